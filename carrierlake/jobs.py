@@ -15,12 +15,28 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carrierlake.operators.components import connected_components
+from carrierlake.operators.sketches import approx_distinct, approx_quantiles
+from carrierlake.plans import audit as A
+from carrierlake.plans import governance as G
 from carrierlake.plans import pipeline as P
+from carrierlake.plans import quality as Q
 from carrierlake.plans import reports as R
 from carrierlake.plans import validated as V
+from carrierlake.schemas import STAR_TABLES
 from carrierlake.session import run_folder
-from carrierlake.sources.raw import raw_claims, raw_policies, type_policies
+from carrierlake.sources import policy_csv as CSV
+from carrierlake.sources.claims import flatten_claims
+from carrierlake.sources.raw import raw_claims, raw_policies, read_table, type_policies
+from carrierlake.streaming import loads as S
+
+# Defaults of the parameterised jobs.
+DEFAULT_READER = "ra_multi_900"
+DEFAULT_AS_OF = "2026-04-01 00:00:00"
+DEFAULT_PENDING_AFTER = "2026-06-01 00:00:00"
+DEFAULT_ATTACHMENT_AS_OF = "2026-07-01"
 
 _BUILT: dict[tuple[str, str], str] = {}
 
@@ -54,19 +70,206 @@ def typed_raw_policies(spark: SparkSession, folder: str) -> DataFrame:
     return type_policies(raw_policies(spark, folder))
 
 
+def flattened_raw_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten_claims(raw_claims(spark, folder))
+
+
 def load_validated_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate all raw policy loads and upsert them into a new validated table."""
     root = run_folder(spark, "validated")
     P.load_policies(spark, root, raw_policies(spark, folder))
     return P.policy_layer(spark, root).read("validated_policies")
 
 
 def load_validated_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Load policies, then validate all raw claim loads against them and upsert."""
     root = run_folder(spark, "validated")
     P.load_policies(spark, root, raw_policies(spark, folder))
     P.load_claims(spark, root, raw_claims(spark, folder))
     return P.claim_layer(spark, root).read("validated_claims")
 
 
+def validated_policies_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return V.validated_policies(raw_policies(spark, folder), as_of)
+
+
+def validated_claims_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return V.validated_claims(raw_claims(spark, folder), raw_policies(spark, folder), as_of)
+
+
+def rejected_policy_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of a full load: raw policy rows failing validation, with their rules."""
+    root = run_folder(spark, "quarantine")
+    P.load_policies(spark, root, raw_policies(spark, folder))
+    return P.policy_quarantine(spark, root).read()
+
+
+def rejected_claim_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of a full load: malformed or invalid claim lines, with their rules."""
+    root = run_folder(spark, "quarantine")
+    P.load_policies(spark, root, raw_policies(spark, folder))
+    P.load_claims(spark, root, raw_claims(spark, folder))
+    return P.claim_quarantine(spark, root).read()
+
+
+def resubmit_orphan_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined claims whose policy has arrived since, ready to upsert again."""
+    root = _curated_root(spark, folder)
+    policies, claims = validated_tables(spark, folder)
+    return V.orphan_claims_to_resubmit(P.claim_quarantine(spark, root).read(), policies, claims)
+
+
+def validated_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed written by a full load: INSERT or UPDATE per key and load."""
+    return P.change_log(spark, _curated_root(spark, folder)).read()
+
+
+def stamp_batch_hash(spark: SparkSession, folder: str) -> DataFrame:
+    return A.stamp_batch_hash(raw_policies(spark, folder))
+
+
+def load_audit_policies(spark: SparkSession, folder: str) -> DataFrame:
+    raw = raw_policies(spark, folder)
+    return A.load_audit_policies(raw, V.rejected_policy_rows(raw), V.valid_policy_rows(raw))
+
+
+def load_audit_claims(spark: SparkSession, folder: str) -> DataFrame:
+    claims, policies = raw_claims(spark, folder), raw_policies(spark, folder)
+    first = V.first_valid_policy_loads(policies)
+    checked = V.checked_claim_lines(claims, first)
+    return A.load_audit_claims(claims, checked.where(~F.col("is_valid")), checked.where("is_valid"))
+
+
+def pending_raw_changes(spark: SparkSession, folder: str, after: str = DEFAULT_PENDING_AFTER) -> DataFrame:
+    return Q.pending_raw_changes(raw_policies(spark, folder), after)
+
+
+def raw_duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.raw_duplicate_summary(raw_policies(spark, folder))
+
+
+def claim_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return A.claim_file_profile(raw_claims(spark, folder))
+
+
+# --- landing area ---------------------------------------------------------------
+
+def _policy_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "policy_csv_files")
+
+
+def list_pending_policy_files(spark: SparkSession, folder: str) -> DataFrame:
+    return CSV.list_files(_policy_files(spark, folder))
+
+
+def policy_file_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    return CSV.header_check(_policy_files(spark, folder))
+
+
+def ingest_policy_csv_files(spark: SparkSession, folder: str, load_time: datetime | None = None) -> DataFrame:
+    """Parse every pending policy file once and append the records to a raw layer."""
+    load_time = load_time or datetime.now().replace(microsecond=0)
+    raw_root = run_folder(spark, "raw")
+    taken = S.ingested_files_log(spark, raw_root)
+    files = _policy_files(spark, folder).join(taken.read().select("file_name"), "file_name", "left_anti")
+    CSV.parse_policy_files(files, load_time).write.mode("append").parquet(f"{raw_root}/raw_policies/batch=0")
+    taken.append_new(files.select("file_name", F.lit(0).cast("bigint").alias("batch_id")))
+    return spark.read.parquet(f"{raw_root}/raw_policies").drop("batch")
+
+
+def stream_policy_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Take every file arrived so far with one availableNow run of the file stream."""
+    raw_root = run_folder(spark, "raw")
+    query = S.stream_policy_csv_files(spark, folder, raw_root, f"{raw_root}/_checkpoint",
+                                      pattern="policy_csv_files.parquet")
+    query.awaitTermination()
+    return spark.read.parquet(f"{raw_root}/raw_policies").drop("batch")
+
+
+# --- streaming loads -----------------------------------------------------------
+
+def stream_policy_loads(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream")
+    S.stream_policy_loads(spark, folder, root, f"{root}/_cp_policies",
+                          pattern="raw_policies.parquet").awaitTermination()
+    return P.policy_layer(spark, root).read("validated_policies")
+
+
+def stream_claim_loads(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream")
+    S.stream_policy_loads(spark, folder, root, f"{root}/_cp_policies",
+                          pattern="raw_policies.parquet").awaitTermination()
+    S.stream_claim_loads(spark, folder, root, f"{root}/_cp_claims",
+                         pattern="raw_claims.parquet").awaitTermination()
+    return P.claim_layer(spark, root).read("validated_claims")
+
+
+def stream_curated_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream")
+    S.stream_policy_loads(spark, folder, root, f"{root}/_cp_policies",
+                          pattern="raw_policies.parquet").awaitTermination()
+    S.stream_claim_loads(spark, folder, root, f"{root}/_cp_claims",
+                         pattern="raw_claims.parquet").awaitTermination()
+    S.stream_curated_refresh(spark, P.change_log(spark, root).path, root, f"{root}/_cp_curated").awaitTermination()
+    return P.star_layer(spark, root).row_counts()
+
+
+# --- curated layer --------------------------------------------------------------
+
+def _fresh_star(spark: SparkSession, folder: str) -> tuple[str, dict[str, DataFrame]]:
+    root = run_folder(spark, "curated")
+    P.backfill(spark, root, raw_policies(spark, folder), raw_claims(spark, folder),
+               datetime.now().replace(microsecond=0))
+    return root, P.star_layer(spark, root).read_all()
+
+
+def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return _fresh_star(spark, folder)[1]["dim_customer"]
+
+
+def build_dim_agent(spark: SparkSession, folder: str) -> DataFrame:
+    return _fresh_star(spark, folder)[1]["dim_agent"]
+
+
+def build_dim_policy(spark: SparkSession, folder: str) -> DataFrame:
+    return _fresh_star(spark, folder)[1]["dim_policy"]
+
+
+def build_fact_policy(spark: SparkSession, folder: str) -> DataFrame:
+    return _fresh_star(spark, folder)[1]["fact_policy"]
+
+
+def build_fact_claim(spark: SparkSession, folder: str) -> DataFrame:
+    return _fresh_star(spark, folder)[1]["fact_claim"]
+
+
+def refresh_curated_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the validated layers, refresh the star from them, report rows per table."""
+    root, _ = _fresh_star(spark, folder)
+    return P.star_layer(spark, root).row_counts()
+
+
+def backfill_all_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every layer from the whole raw layer and report rows per written table."""
+    root, star_tables = _fresh_star(spark, folder)
+    tables = {
+        "validated_policies": P.policy_layer(spark, root).read("validated_policies"),
+        "validated_claims": P.claim_layer(spark, root).read("validated_claims"),
+        "rejected_policy_rows": P.policy_quarantine(spark, root).read(),
+        "rejected_claim_rows": P.claim_quarantine(spark, root).read(),
+        **{t: star_tables[t] for t in STAR_TABLES},
+    }
+    counts = [(name, df.count()) for name, df in tables.items()]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    from carrierlake.operators.constraints import star_constraint_violations
+
+    policies, claims = validated_tables(spark, folder)
+    return star_constraint_violations(policies, claims, star(spark, folder))
+
+
 # --- reports --------------------------------------------------------------------
 
 def agent_contact_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +315,106 @@ def concurrent_cross_sell(spark: SparkSession, folder: str) -> DataFrame:
     return R.concurrent_cross_sell(s["fact_policy"], s["dim_policy"], s["dim_agent"])
 
 
-def new_customer_attachment(spark: SparkSession, folder: str) -> DataFrame:
+def new_customer_attachment(spark: SparkSession, folder: str,
+                            as_of: str = DEFAULT_ATTACHMENT_AS_OF) -> DataFrame:
+    s = star(spark, folder)
+    return R.new_customer_attachment(s["fact_policy"], s["dim_policy"], as_of, 30)
+
+
+def approx_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    rows = s["fact_policy"].select("agent_key", "customer_key").join(
+        s["dim_agent"].select("agent_key", "agency_region"), "agent_key")
+    return rows.groupBy("agency_region").agg(
+        F.count(F.lit(1)).alias("policies"), approx_distinct("customer_key").alias("approx_customers"))
+
+
+def premium_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
-    return R.new_customer_attachment(s["fact_policy"], s["dim_policy"], "2026-07-01", 30)
+    rows = s["fact_policy"].select("customer_key", "annual_premium").join(
+        s["dim_customer"].select("customer_key", "state"), "customer_key")
+    return approx_quantiles(rows, ["state"], "annual_premium", [0.5, 0.9, 0.99],
+                            ["p50", "p90", "p99"], "policies")
+
+
+def claim_severity_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    closed = star(spark, folder)["fact_claim"].where(
+        (F.col("closed_claim_flag") == 1) & F.col("state").isNotNull())
+    return approx_quantiles(closed, ["state"], "claim_severity", [0.5, 0.9, 0.99],
+                            ["p50", "p90", "p99"], "closed_claims")
+
+
+# --- quality ---------------------------------------------------------------------
+
+def source_quality_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.source_quality_by_agent(raw_policies(spark, folder))
+
+
+def source_quality_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.source_quality_by_state(raw_policies(spark, folder))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["V"]
+def source_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.source_customer_segments(raw_policies(spark, folder), flatten_claims(raw_claims(spark, folder)))
+
+
+def customer_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.customer_identity_conflicts(V.validated_policies(raw_policies(spark, folder)))
+
+
+def claim_linkage_status(spark: SparkSession, folder: str) -> DataFrame:
+    latest = V.latest_claim_lines(flatten_claims(raw_claims(spark, folder)))
+    return Q.claim_linkage_status(latest, V.validated_policies(raw_policies(spark, folder)))
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    policies = V.validated_policies(raw_policies(spark, folder))
+    return Q.customer_identity_clusters(policies, connected_components)
+
+
+# --- governance -------------------------------------------------------------------
+
+def _access(spark: SparkSession, folder: str):
+    return read_table(spark, folder, "role_grants"), read_table(spark, folder, "user_regions")
+
+
+def secure_fact_policy(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    grants, regions = _access(spark, folder)
+    s = star(spark, folder)
+    return G.secure_fact_policy(s["fact_policy"], s["dim_agent"], regions, G.reader_roles(grants, user), user)
+
+
+def secure_fact_claim(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    grants, regions = _access(spark, folder)
+    s = star(spark, folder)
+    roles = G.reader_roles(grants, user)
+    visible = G.secure_fact_policy(s["fact_policy"], s["dim_agent"], regions, roles, user)
+    return G.secure_fact_claim(s["fact_claim"], visible, roles)
+
+
+def masked_dim_customer(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    grants, _ = _access(spark, folder)
+    return G.masked_customers(star(spark, folder)["dim_customer"], G.reader_roles(grants, user))
+
+
+def masked_validated_policies(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    grants, _ = _access(spark, folder)
+    policies, _ = validated_tables(spark, folder)
+    return G.masked_policies(policies, G.reader_roles(grants, user))
+
+
+def access_review_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    grants, regions = _access(spark, folder)
+    s = star(spark, folder)
+    return G.access_review(grants, regions, s["fact_policy"], s["dim_agent"], s["fact_claim"])
+
+
+def regional_agent_contact_quality(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    return R.agent_contact_quality(secure_fact_policy(spark, folder, user), star(spark, folder)["dim_agent"])
+
+
+def masking_kpi_invariance(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    grants, _ = _access(spark, folder)
+    s = star(spark, folder)
+    masked = dict(s, dim_customer=G.masked_customers(s["dim_customer"], G.reader_roles(grants, user)))
+    return R.compare_reports(R.all_reports(s), R.all_reports(masked))

@@ -27,12 +27,22 @@ REJECTED_CLAIM_SCHEMA = T.StructType([
     T.StructField("load_timestamp", T.TimestampNTZType()), T.StructField("claim_id", T.StringType()),
     T.StructField("failed_rules", T.ArrayType(T.StringType(), False)),
 ])
+CHANGE_LOG_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("business_key", T.StringType()),
+    T.StructField("load_timestamp", T.TimestampNTZType()), T.StructField("change_type", T.StringType()),
+])
 FIRST_VALID_SCHEMA = T.StructType([
     T.StructField("policy_number", T.StringType()),
     T.StructField("first_valid_policy_load", T.TimestampNTZType()),
 ])
 
 
+def _base(layer: Layer, version: int | None) -> int | None:
+    """Version a publish builds on: the current one, or for a given version
+    the newest older one, so re-running a publish never reads its own output."""
+    return layer.current_version() if version is None else layer.version_before(version)
+
+
 def policy_layer(spark: SparkSession, root: str) -> Layer:
     """Validated policies plus the first load at which each policy was valid."""
     return Layer(spark, root, "validated_policies",
@@ -57,6 +67,29 @@ def claim_quarantine(spark: SparkSession, root: str) -> AppendLog:
                      ["file_name", "load_timestamp"])
 
 
+def change_log(spark: SparkSession, root: str) -> AppendLog:
+    """Append-only feed of validated inserts and updates, one entry per key and load."""
+    return AppendLog(spark, f"{root}/validated_change_log", CHANGE_LOG_SCHEMA,
+                     ["feed", "business_key", "load_timestamp"])
+
+
+def _changes(feed: str, valid: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
+    """Change entries of a delta: INSERT for a key's first valid load, else UPDATE."""
+    per_load = valid.select(key, "load_timestamp").distinct()
+    first = per_load.groupBy(key).agg(F.min("load_timestamp").alias("_first"))
+    entries = per_load.join(first, key)
+    if stored is not None:
+        entries = entries.join(stored.select(key).withColumn("_stored", F.lit(True)), key, "left")
+        is_new = F.col("_stored").isNull()
+    else:
+        is_new = F.lit(True)
+    insert = is_new & (F.col("load_timestamp") == F.col("_first"))
+    return entries.select(
+        F.lit(feed).alias("feed"), F.col(key).alias("business_key"), "load_timestamp",
+        F.when(insert, "INSERT").otherwise("UPDATE").alias("change_type"),
+    )
+
+
 def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, version: int | None = None) -> int:
     """Validate new raw policy rows and upsert them into the validated layer.
 
@@ -64,7 +97,7 @@ def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, version:
     the newest valid row per policy wins whatever the order of application.
     """
     layer = policy_layer(spark, root)
-    current = layer.read_all()
+    current = layer.read_all(_base(layer, version))
     valid = V.valid_policy_rows(raw_delta)
     first = valid.groupBy("policy_number").agg(F.min("load_timestamp").alias("first_valid_policy_load"))
     if current is None:
@@ -74,6 +107,8 @@ def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, version:
         first = (current["policy_first_valid"].unionByName(first)
                  .groupBy("policy_number").agg(F.min("first_valid_policy_load").alias("first_valid_policy_load")))
     v = layer.publish({"validated_policies": policies, "policy_first_valid": first}, version)
+    stored = None if current is None else current["validated_policies"]
+    change_log(spark, root).append_new(_changes("POLICY", valid, "policy_number", stored))
     policy_quarantine(spark, root).append_new(V.rejected_policy_rows(raw_delta))
     return v
 
@@ -89,9 +124,11 @@ def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, version: i
     layer = claim_layer(spark, root)
     checked = V.checked_claim_lines(raw_delta, first)
     valid = checked.where("is_valid").select(*CLAIM_SCHEMA.fieldNames())
-    stored = layer.read_all()
+    stored = layer.read_all(_base(layer, version))
     claims = V.merge_validated_claims(None if stored is None else stored["validated_claims"], valid)
     v = layer.publish({"validated_claims": claims}, version)
+    change_log(spark, root).append_new(
+        _changes("CLAIM", valid, "claim_id", None if stored is None else stored["validated_claims"]))
     rejected = checked.where(~F.col("is_valid")).select(
         "raw_data", "file_name", "load_timestamp",
         F.when(~F.col("is_malformed"), F.col("claim_id")).alias("claim_id"), "failed_rules",
@@ -106,7 +143,7 @@ def refresh_curated(spark: SparkSession, root: str, run_ts: datetime | None = No
     policies = policy_layer(spark, root).read("validated_policies")
     claims = claim_layer(spark, root).read("validated_claims")
     star = star_layer(spark, root)
-    new_state = refresh_star(policies, claims, star.read_all(), run_ts)
+    new_state = refresh_star(policies, claims, star.read_all(_base(star, version)), run_ts)
     return star.publish(new_state, version)
 
 

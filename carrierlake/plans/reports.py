@@ -240,3 +240,39 @@ def new_customer_attachment(fact_policy: DataFrame, dim_policy: DataFrame,
         F.coalesce(F.sum("_attached"), F.lit(0)).cast("bigint").alias("attached_customers"),
     )
     return counted.withColumn("attachment_pct", pct("attached_customers", "new_customers"))
+
+
+REPORT_NAMES = [
+    "agent_contact_quality", "policy_validation_by_state", "claim_matching_coverage",
+    "city_premium_benchmark", "top_cities_by_severity", "cross_sell_by_region",
+    "onboarding_attachment_rate", "customer_segments",
+]
+
+
+def all_reports(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The eight standard reports over one star."""
+    fp, fc = star["fact_policy"], star["fact_claim"]
+    dc, da, dp = star["dim_customer"], star["dim_agent"], star["dim_policy"]
+    return {
+        "agent_contact_quality": agent_contact_quality(fp, da),
+        "policy_validation_by_state": policy_validation_by_state(fp, dc),
+        "claim_matching_coverage": claim_matching_coverage(fp, fc),
+        "city_premium_benchmark": city_premium_benchmark(fp, dc),
+        "top_cities_by_severity": top_cities_by_severity(fc, 5),
+        "cross_sell_by_region": cross_sell_by_region(fp, dp, da),
+        "onboarding_attachment_rate": onboarding_attachment_rate(fp, 30),
+        "customer_segments": customer_segments(fp, fc),
+    }
+
+
+def compare_reports(left: dict[str, DataFrame], right: dict[str, DataFrame]) -> DataFrame:
+    """``(report_name, unchanged)``: TRUE when both sides hold the same multiset of rows."""
+    from functools import reduce
+
+    rows = []
+    for name in left:
+        a, b = left[name], right[name]
+        diff = a.exceptAll(b).unionByName(b.exceptAll(a))
+        rows.append(diff.agg((F.count(F.lit(1)) == 0).alias("unchanged"))
+                    .select(F.lit(name).alias("report_name"), "unchanged"))
+    return reduce(DataFrame.unionByName, rows)

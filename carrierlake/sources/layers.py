@@ -53,6 +53,13 @@ class Layer:
             return None
         return commits.agg(F.max("version")).first()[0]
 
+    def version_before(self, version: int) -> int | None:
+        """The newest committed version older than ``version``."""
+        commits = _read_or_none(self.spark, f"{self.base}/_commits", _COMMIT_SCHEMA)
+        if commits is None:
+            return None
+        return commits.where(F.col("version") < version).agg(F.max("version")).first()[0]
+
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The committed state of ``table`` (an empty frame before the first publish)."""
         version = self.current_version() if version is None else version
