@@ -18,7 +18,6 @@ from carrierlake.functions.text import col_
 ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 DMY_DATE = r"^([0-9]{2})-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-([0-9]{4})\z"
-MONTH_ABBREVIATIONS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 
 # yyyy-MM-dd, optionally with T or a space and HH:mm:ss, optionally followed by
 # a zone offset that is ignored (the wall time is kept).
@@ -31,35 +30,19 @@ TIMESTAMP_SHAPE = (
 MONEY_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
-def _iso_from_parts(y: Column, m: Column, d: Column) -> Column:
-    return F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-
-
 def parse_date(c: Column | str) -> Column:
     """Parse ``yyyy-MM-dd``, ``M/d/yyyy`` or ``dd-MMM-yyyy``; NULL otherwise.
 
-    Only real calendar dates parse: ``2026-02-30`` gives NULL.
+    Only real calendar dates parse: ``2026-02-30`` gives NULL.  Cheap length
+    and separator tests pick the one layout a value can have, so each value
+    costs at most one pattern match and one strict parse.
     """
     c = col_(c)
-    iso = F.when(c.rlike(ISO_DATE), c)
-    us = F.when(
-        c.rlike(US_DATE),
-        _iso_from_parts(
-            F.regexp_extract(c, US_DATE, 3),
-            F.regexp_extract(c, US_DATE, 1),
-            F.regexp_extract(c, US_DATE, 2),
-        ),
-    )
-    month = (F.instr(F.lit(MONTH_ABBREVIATIONS), F.regexp_extract(c, DMY_DATE, 2)) + 2) / 3
-    dmy = F.when(
-        c.rlike(DMY_DATE),
-        _iso_from_parts(
-            F.regexp_extract(c, DMY_DATE, 3),
-            month.cast("int").cast("string"),
-            F.regexp_extract(c, DMY_DATE, 1),
-        ),
-    )
-    return F.coalesce(iso, us, dmy).try_cast("date")
+    n = F.length(c)
+    iso = F.when((n == 10) & c.rlike(ISO_DATE), c.try_cast("date"))
+    us = F.when(c.contains("/") & c.rlike(US_DATE), F.try_to_date(c, "M/d/yyyy"))
+    dmy = F.when((n == 11) & c.rlike(DMY_DATE), F.try_to_date(c, "dd-MMM-yyyy"))
+    return F.coalesce(iso, us, dmy)
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -77,5 +60,5 @@ def parse_money(c: Column | str) -> Column:
     Values of 10^10 or more overflow the type and give NULL, as do signs,
     currency symbols, exponents and more than two decimals.
     """
-    text = F.trim(F.regexp_replace(col_(c), ",", ""))
+    text = F.trim(F.replace(col_(c), F.lit(","), F.lit("")))
     return F.when(text.rlike(MONEY_SHAPE), text.try_cast("decimal(12,2)"))

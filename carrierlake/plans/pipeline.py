@@ -98,7 +98,8 @@ def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, version:
     """
     layer = policy_layer(spark, root)
     current = layer.read_all(_base(layer, version))
-    valid = V.valid_policy_rows(raw_delta)
+    checked = V.checked_policy_rows(raw_delta).persist()
+    valid = V.valid_from_checked(checked)
     first = valid.groupBy("policy_number").agg(F.min("load_timestamp").alias("first_valid_policy_load"))
     if current is None:
         policies = V.merge_validated_policies(None, valid)
@@ -109,7 +110,8 @@ def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, version:
     v = layer.publish({"validated_policies": policies, "policy_first_valid": first}, version)
     stored = None if current is None else current["validated_policies"]
     change_log(spark, root).append_new(_changes("POLICY", valid, "policy_number", stored))
-    policy_quarantine(spark, root).append_new(V.rejected_policy_rows(raw_delta))
+    policy_quarantine(spark, root).append_new(V.rejected_from_checked(checked))
+    checked.unpersist()
     return v
 
 
@@ -122,18 +124,15 @@ def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, version: i
     """
     first = policy_layer(spark, root).read("policy_first_valid")
     layer = claim_layer(spark, root)
-    checked = V.checked_claim_lines(raw_delta, first)
+    checked = V.checked_claim_lines(raw_delta, first).persist()
     valid = checked.where("is_valid").select(*CLAIM_SCHEMA.fieldNames())
     stored = layer.read_all(_base(layer, version))
     claims = V.merge_validated_claims(None if stored is None else stored["validated_claims"], valid)
     v = layer.publish({"validated_claims": claims}, version)
     change_log(spark, root).append_new(
         _changes("CLAIM", valid, "claim_id", None if stored is None else stored["validated_claims"]))
-    rejected = checked.where(~F.col("is_valid")).select(
-        "raw_data", "file_name", "load_timestamp",
-        F.when(~F.col("is_malformed"), F.col("claim_id")).alias("claim_id"), "failed_rules",
-    )
-    claim_quarantine(spark, root).append_new(rejected)
+    claim_quarantine(spark, root).append_new(V.rejected_claims_from_checked(checked))
+    checked.unpersist()
     return v
 
 

@@ -58,20 +58,41 @@ def first_valid_policy_loads(raw: DataFrame) -> DataFrame:
     )
 
 
-def rejected_policy_rows(raw: DataFrame) -> DataFrame:
-    """Raw policy rows that fail validation, with the names of every failed rule."""
-    rules = policy_rules(
-        parse_money("annual_premium"),
-        parse_date("effective_date"),
-        parse_date("expiration_date"),
+_TYPED = {"effective_date": "_effective", "expiration_date": "_expiration", "annual_premium": "_premium"}
+
+
+def checked_policy_rows(raw: DataFrame) -> DataFrame:
+    """Raw policy rows with their parsed values and ``failed_rules``.
+
+    Parsing happens once here; ``valid_from_checked`` and
+    ``rejected_from_checked`` split the result without parsing again.
+    """
+    parsed = raw.select(
+        *RAW_POLICY_SCHEMA.fieldNames(),
+        parse_date("effective_date").alias("_effective"),
+        parse_date("expiration_date").alias("_expiration"),
+        parse_money("annual_premium").alias("_premium"),
     )
-    return (
-        raw.select(*RAW_POLICY_SCHEMA.fieldNames())
-        .withColumn("failed_rules", failed_rule_names(rules))
-        .where(F.size("failed_rules") > 0)
+    rules = policy_rules("_premium", "_effective", "_expiration")
+    return parsed.withColumn("failed_rules", failed_rule_names(rules))
+
+
+def valid_from_checked(checked: DataFrame) -> DataFrame:
+    return checked.where(F.size("failed_rules") == 0).select(
+        *[F.col(_TYPED[c]).alias(c) if c in _TYPED else F.col(c) for c in POLICY_FIELDS],
+        F.col("file_name").alias("source_file"), "load_timestamp",
     )
 
 
+def rejected_from_checked(checked: DataFrame) -> DataFrame:
+    return checked.where(F.size("failed_rules") > 0).select(*RAW_POLICY_SCHEMA.fieldNames(), "failed_rules")
+
+
+def rejected_policy_rows(raw: DataFrame) -> DataFrame:
+    """Raw policy rows that fail validation, with the names of every failed rule."""
+    return rejected_from_checked(checked_policy_rows(raw))
+
+
 # --- claims -------------------------------------------------------------------
 
 def checked_claim_lines(raw_claims: DataFrame, first_valid: DataFrame) -> DataFrame:
@@ -115,9 +136,7 @@ def validated_claims(raw_claims: DataFrame, raw_policies: DataFrame, as_of=None)
     return merge_validated_claims(None, valid_claim_rows(claims, policies))
 
 
-def rejected_claim_rows(raw_claims: DataFrame, raw_policies: DataFrame) -> DataFrame:
-    """Non-blank claim lines that are malformed or invalid, with failed rule names."""
-    checked = checked_claim_lines(raw_claims, first_valid_policy_loads(raw_policies))
+def rejected_claims_from_checked(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("is_valid")).select(
         "raw_data", "file_name", "load_timestamp",
         F.when(~F.col("is_malformed"), F.col("claim_id")).alias("claim_id"),
@@ -125,6 +144,11 @@ def rejected_claim_rows(raw_claims: DataFrame, raw_policies: DataFrame) -> DataF
     )
 
 
+def rejected_claim_rows(raw_claims: DataFrame, raw_policies: DataFrame) -> DataFrame:
+    """Non-blank claim lines that are malformed or invalid, with failed rule names."""
+    return rejected_claims_from_checked(checked_claim_lines(raw_claims, first_valid_policy_loads(raw_policies)))
+
+
 def orphan_claims_to_resubmit(rejected: DataFrame, policies: DataFrame,
                               claims: DataFrame) -> DataFrame:
     """Quarantined claims that failed only for an unknown policy that is now known.
