@@ -1,7 +1,343 @@
-"""DuckDB SQL stating the results of jobs whose output SQL can express.
+"""DuckDB SQL stating what the core jobs return, written independently of Spark.
 
-Tables are registered as views under their names.  Tests compare the Spark
-jobs with these statements.
+Each statement runs over the landed tables registered as views under their
+own names (``raw_policies``, ``raw_claims``, ``policy_csv_files``, ...).  The
+test suite runs the Spark jobs and these statements over the same folders and
+compares the rows.  Surrogate keys are arbitrary, so the star is stated on
+business keys; the reports do not expose keys and compare exactly.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+_DATE = """CASE
+  WHEN length({c}) = 10 AND regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({c} AS DATE)
+  WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({c}, '%m/%d/%Y')::DATE
+  WHEN regexp_full_match({c}, '[0-9]{{2}}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{{4}}')
+    THEN try_strptime({c}, '%d-%b-%Y')::DATE
+END"""
+
+_MONEY = """CASE WHEN regexp_full_match(trim(replace({c}, ',', '')), '-?[0-9]+([.][0-9]{{1,2}})?')
+  THEN try_cast(trim(replace({c}, ',', '')) AS DECIMAL(12,2)) END"""
+
+_TS = """CASE WHEN regexp_full_match({c},
+  '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})([T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?)?')
+  THEN try_cast(substr({c}, 1, 10) || ' ' || coalesce(nullif(substr({c}, 12, 8), ''), '00:00:00') AS TIMESTAMP) END"""
+
+_EMAIL = "'[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}'"
+
+_FIELDS = [
+    "policy_number", "customer_id", "first_name", "last_name", "ssn", "email", "phone", "address",
+    "city", "state", "zip", "policy_type", "effective_date", "expiration_date", "annual_premium",
+    "payment_frequency", "renewal_flag", "policy_status", "marital_status", "agent_id",
+    "agency_name", "agency_region",
+]
+_TYPED = {
+    "effective_date": _DATE.format(c="effective_date"),
+    "expiration_date": _DATE.format(c="expiration_date"),
+    "annual_premium": _MONEY.format(c="annual_premium"),
+}
+_REST = [f for f in _FIELDS if f != "policy_number"]
+
+TYPED_POLICIES_SQL = "SELECT " + ",\n  ".join(
+    [f"{_TYPED[f]} AS {f}" if f in _TYPED else f for f in _FIELDS] + ["file_name", "load_timestamp"]
+) + "\nFROM raw_policies"
+
+_POLICY_RULES = f"""
+  policy_number IS NULL AS missing_policy_number,
+  customer_id IS NULL AS missing_customer_id,
+  NOT coalesce(email IS NULL OR regexp_full_match(email, {_EMAIL}), false) AS bad_email,
+  NOT coalesce(ssn IS NULL OR regexp_full_match(ssn, '[0-9-]+'), false) AS bad_ssn,
+  NOT coalesce(t_premium > 0, false) AS bad_premium,
+  NOT coalesce(t_effective < t_expiration, false) AS bad_term"""
+
+CHECKED_POLICIES_SQL = f"""
+SELECT *, {_POLICY_RULES}
+FROM (SELECT *, {_TYPED['effective_date']} AS t_effective, {_TYPED['expiration_date']} AS t_expiration,
+             {_TYPED['annual_premium']} AS t_premium FROM raw_policies)
+"""
+
+_VALID_ROWS = f"""
+SELECT {", ".join(f"t_{ {'effective_date': 'effective', 'expiration_date': 'expiration', 'annual_premium': 'premium'}[f] } AS {f}"
+                 if f in _TYPED else f for f in _FIELDS)},
+       file_name AS source_file, load_timestamp
+FROM ({CHECKED_POLICIES_SQL})
+WHERE NOT (missing_policy_number OR missing_customer_id OR bad_email OR bad_ssn OR bad_premium OR bad_term)
+"""
+
+VALIDATED_POLICIES_SQL = f"""
+SELECT * FROM ({_VALID_ROWS})
+QUALIFY row_number() OVER (PARTITION BY policy_number ORDER BY load_timestamp DESC, source_file DESC,
+  {", ".join(f"{c} DESC NULLS LAST" for c in _REST)}) = 1
+"""
+
+REJECTED_POLICY_ROWS_SQL = f"""
+SELECT {", ".join(_FIELDS)}, file_name, load_timestamp,
+  list_filter([CASE WHEN missing_policy_number THEN 'missing_policy_number' END,
+               CASE WHEN missing_customer_id THEN 'missing_customer_id' END,
+               CASE WHEN bad_email THEN 'bad_email' END,
+               CASE WHEN bad_ssn THEN 'bad_ssn' END,
+               CASE WHEN bad_premium THEN 'bad_premium' END,
+               CASE WHEN bad_term THEN 'bad_term' END], lambda x: x IS NOT NULL) AS failed_rules
+FROM ({CHECKED_POLICIES_SQL})
+WHERE missing_policy_number OR missing_customer_id OR bad_email OR bad_ssn OR bad_premium OR bad_term
+"""
+
+_CLAIM_LINES = f"""
+SELECT raw_data, file_name, load_timestamp,
+  regexp_full_match(raw_data, '\\s*') AS is_blank,
+  coalesce(CASE WHEN json_valid(raw_data) THEN json_type(raw_data) END = 'OBJECT', false) AS is_object
+FROM raw_claims
+"""
+
+_ADDR = """CASE WHEN json_type(doc, '$.address') = 'OBJECT'
+  THEN json_extract_string(doc, '$.address.{f}') ELSE json_extract_string(doc, '$.structured_address.{f}') END"""
+
+FLATTENED_CLAIMS_SQL = f"""
+SELECT
+  json_extract_string(doc, '$.claim_id') AS claim_id,
+  json_extract_string(doc, '$.policy_number') AS policy_number,
+  json_extract_string(doc, '$.customer_id') AS customer_id,
+  {_DATE.format(c="json_extract_string(doc, '$.incident_date')")} AS incident_date,
+  {_TS.format(c="json_extract_string(doc, '$.fnol_datetime')")} AS fnol_datetime,
+  json_extract_string(doc, '$.status') AS claim_status,
+  json_extract_string(doc, '$.report_channel') AS report_channel,
+  {_MONEY.format(c="json_extract_string(doc, '$.total_incurred')")} AS total_incurred,
+  {_MONEY.format(c="json_extract_string(doc, '$.total_paid')")} AS total_paid,
+  {_ADDR.format(f="city")} AS city,
+  {_ADDR.format(f="state")} AS state,
+  {_ADDR.format(f="zip")} AS zip,
+  json_extract_string(doc, '$.claim_type') AS claim_type,
+  file_name AS source_file, load_timestamp
+FROM (SELECT CASE WHEN is_object THEN raw_data END AS doc, * FROM ({_CLAIM_LINES})) WHERE NOT is_blank AND is_object
+"""
+
+_FIRST_VALID = f"""
+SELECT policy_number, min(load_timestamp) AS first_valid FROM ({_VALID_ROWS}) GROUP BY policy_number
+"""
+
+_CLAIM_COLUMNS = ("claim_id, policy_number, customer_id, incident_date, fnol_datetime, claim_status, "
+                  "report_channel, total_incurred, total_paid, city, state, zip, claim_type, source_file, "
+                  "load_timestamp")
+
+VALIDATED_CLAIMS_SQL = f"""
+SELECT {_CLAIM_COLUMNS} FROM (
+  SELECT c.* FROM ({FLATTENED_CLAIMS_SQL}) c LEFT JOIN ({_FIRST_VALID}) f USING (policy_number)
+  WHERE c.claim_id IS NOT NULL AND c.policy_number IS NOT NULL AND c.customer_id IS NOT NULL
+    AND f.first_valid <= c.load_timestamp AND c.incident_date IS NOT NULL AND c.fnol_datetime IS NOT NULL
+    AND c.total_incurred >= 0 AND c.total_paid >= 0)
+QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY load_timestamp DESC, source_file DESC,
+  policy_number DESC NULLS LAST, customer_id DESC NULLS LAST, incident_date DESC NULLS LAST,
+  fnol_datetime DESC NULLS LAST, claim_status DESC NULLS LAST, report_channel DESC NULLS LAST,
+  total_incurred DESC NULLS LAST, total_paid DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST,
+  zip DESC NULLS LAST, claim_type DESC NULLS LAST) = 1
+"""
+
+# The star on business keys: fact rows carry customer_id, agent_id and
+# policy_number instead of surrogate keys.
+_STAR = f"""
+vp AS ({VALIDATED_POLICIES_SQL}),
+vc AS ({VALIDATED_CLAIMS_SQL}),
+dim_customer AS (
+  SELECT customer_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name, ssn,
+         lower(trim(email, ' ')) AS email, regexp_replace(phone, '[^0-9]', '', 'g') AS phone,
+         trim(address, ' ') AS address, trim(city, ' ') AS city, upper(trim(state, ' ')) AS state,
+         trim(zip, ' ') AS zip
+  FROM vp QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_timestamp DESC, policy_number DESC) = 1),
+dim_agent AS (
+  SELECT agent_id, trim(agency_name, ' ') AS agency_name, upper(trim(agency_region, ' ')) AS agency_region
+  FROM vp WHERE agent_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY agent_id ORDER BY load_timestamp DESC, policy_number DESC) = 1),
+dim_policy AS (
+  SELECT policy_number, upper(trim(policy_type, ' ')) AS policy_type FROM vp),
+fact_policy AS (
+  SELECT policy_number, customer_id, agent_id, annual_premium, effective_date, expiration_date,
+    CASE WHEN upper(trim(policy_status, ' ')) = 'ACTIVE' THEN 1 ELSE 0 END AS active_flag,
+    CASE WHEN email IS NULL OR trim(email, ' ') = '' OR phone IS NULL OR trim(phone, ' ') = ''
+              OR zip IS NULL OR trim(zip, ' ') = '' THEN 1 ELSE 0 END AS invalid_contact_flag,
+    CASE WHEN annual_premium < 0 OR annual_premium > 100000 THEN 1 ELSE 0 END AS premium_anomaly_flag,
+    CASE WHEN effective_date IS NULL OR expiration_date IS NULL OR effective_date >= expiration_date
+         THEN 1 ELSE 0 END AS invalid_term_flag
+  FROM vp WHERE agent_id IS NOT NULL),
+fact_claim AS (
+  SELECT vc.claim_id, vc.policy_number, d.customer_id AS claim_customer, trim(vc.city, ' ') AS city,
+         upper(trim(vc.state, ' ')) AS state, vc.total_incurred AS claim_severity,
+         CASE WHEN upper(trim(vc.claim_status, ' ')) IN ('CLOSED', 'SETTLED', 'PAID') THEN 1 ELSE 0 END
+           AS closed_claim_flag
+  FROM vc LEFT JOIN dim_customer d ON d.customer_id = vc.customer_id)
+"""
+
+
+def _pct(a: str, b: str) -> str:
+    """Half-away-from-zero 100*a/b to two decimals with integer arithmetic."""
+    return (f"CASE WHEN {b} > 0 THEN CAST(((20000 * ({a})::HUGEINT + ({b})) // (2 * ({b})::HUGEINT)) "
+            f"AS DECIMAL(18,0)) / 100 END")
+
+
+def _mean(s_cents: str, n: str) -> str:
+    return f"CAST((2 * ({s_cents})::HUGEINT + ({n})) // (2 * ({n})::HUGEINT) AS DECIMAL(18,0)) / 100"
+
+
+AGENT_CONTACT_QUALITY_SQL = f"""
+WITH {_STAR}
+SELECT a.agent_id, a.agency_name, a.agency_region, count(*) AS total_policies,
+       sum(invalid_contact_flag) AS invalid_policies,
+       {_pct('sum(invalid_contact_flag)', 'count(*)')} AS invalid_policy_pct
+FROM fact_policy f JOIN dim_agent a USING (agent_id)
+GROUP BY a.agent_id, a.agency_name, a.agency_region
+"""
+
+POLICY_VALIDATION_BY_STATE_SQL = f"""
+WITH {_STAR}
+SELECT c.state, count(*) AS total_policies, sum(premium_anomaly_flag) AS premium_anomaly_count,
+       sum(invalid_term_flag) AS invalid_term_count,
+       sum(greatest(premium_anomaly_flag, invalid_term_flag)) AS invalid_policy_count,
+       {_pct('sum(greatest(premium_anomaly_flag, invalid_term_flag))', 'count(*)')} AS invalid_policy_pct
+FROM fact_policy f JOIN dim_customer c USING (customer_id)
+GROUP BY c.state
+"""
+
+CLAIM_MATCHING_COVERAGE_SQL = f"""
+WITH {_STAR}
+SELECT count(*) AS total_active_policies,
+       count(*) FILTER (WHERE policy_number IN (SELECT policy_number FROM fact_claim)) AS active_policies_with_claim,
+       {_pct("count(*) FILTER (WHERE policy_number IN (SELECT policy_number FROM fact_claim))", "count(*)")}
+         AS matching_coverage_pct
+FROM fact_policy WHERE active_flag = 1
+"""
+
+CITY_PREMIUM_BENCHMARK_SQL = f"""
+WITH {_STAR},
+city AS (
+  SELECT c.state, c.city, sum(annual_premium * 100)::HUGEINT AS s, count(*) AS n
+  FROM fact_policy f JOIN dim_customer c USING (customer_id) WHERE c.state IS NOT NULL GROUP BY ALL),
+st AS (SELECT *, sum(s) OVER (PARTITION BY state) AS ss, sum(n) OVER (PARTITION BY state) AS sn FROM city)
+SELECT state, city, {_mean('s', 'n')} AS city_avg_premium, {_mean('ss', 'sn')} AS state_avg_premium,
+  sign(s * sn - ss * n) * CAST((2 * abs(s * sn - ss * n) + n * sn) // (2 * n * sn) AS DECIMAL(18,0)) / 100
+    AS premium_diff_from_state_avg,
+  CASE WHEN s * sn > ss * n THEN 'ABOVE_STATE_AVG' WHEN s * sn < ss * n THEN 'BELOW_STATE_AVG'
+       ELSE 'EQUAL_STATE_AVG' END AS comparison_to_state_avg
+FROM st
+"""
+
+TOP_CITIES_BY_SEVERITY_SQL = f"""
+WITH {_STAR},
+city AS (
+  SELECT state, city, sum(claim_severity * 100)::HUGEINT AS s, count(*) AS n FROM fact_claim
+  WHERE closed_claim_flag = 1 AND state IS NOT NULL AND city IS NOT NULL GROUP BY ALL)
+SELECT state, city, {_mean('s', 'n')} AS avg_closed_claim_severity,
+       CAST(row_number() OVER (PARTITION BY state ORDER BY s::DOUBLE / n DESC, city) AS INTEGER) AS city_rank
+FROM city QUALIFY city_rank <= 5
+"""
+
+CROSS_SELL_BY_REGION_SQL = f"""
+WITH {_STAR},
+per AS (
+  SELECT f.customer_id, a.agency_region,
+         max(CASE WHEN p.policy_type = 'AUTO' THEN 1 ELSE 0 END) * max(CASE WHEN p.policy_type = 'HOME' THEN 1 ELSE 0 END) AS both_
+  FROM fact_policy f JOIN dim_agent a USING (agent_id) JOIN dim_policy p USING (policy_number) GROUP BY ALL)
+SELECT agency_region, count(*) AS total_customers, sum(both_) AS auto_home_cross_sell_customers,
+       {_pct('sum(both_)', 'count(*)')} AS auto_home_cross_sell_pct
+FROM per GROUP BY agency_region
+"""
+
+ONBOARDING_ATTACHMENT_RATE_SQL = f"""
+WITH {_STAR},
+firsts AS (SELECT customer_id, min(effective_date) AS first FROM fact_policy GROUP BY customer_id),
+att AS (
+  SELECT DISTINCT f.customer_id FROM fact_policy f JOIN firsts USING (customer_id)
+  WHERE f.effective_date > first AND f.effective_date <= first + INTERVAL 30 DAY)
+SELECT count(*) AS total_customers,
+       CASE WHEN count(*) > 0 THEN count(att.customer_id) END AS customers_attached_within_30_days,
+       {_pct('count(att.customer_id)', 'count(*)')} AS attachment_rate_30_days_pct
+FROM firsts LEFT JOIN att USING (customer_id)
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH {_STAR},
+p AS (SELECT DISTINCT customer_id FROM fact_policy),
+c AS (SELECT DISTINCT claim_customer AS customer_id FROM fact_claim WHERE claim_customer IS NOT NULL)
+SELECT CASE WHEN p.customer_id IS NOT NULL AND c.customer_id IS NOT NULL THEN 'BOTH_POLICY_AND_CLAIM'
+            WHEN p.customer_id IS NOT NULL THEN 'POLICY_ONLY' ELSE 'CLAIM_ONLY' END AS customer_segment,
+       count(*) AS customer_count
+FROM p FULL OUTER JOIN c ON p.customer_id = c.customer_id GROUP BY 1
+"""
+
+SOURCE_QUALITY_BY_AGENT_SQL = f"""
+WITH latest AS (
+  SELECT * FROM raw_policies WHERE policy_number IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY policy_number ORDER BY load_timestamp DESC, file_name DESC,
+    {", ".join(f"{c} DESC NULLS LAST" for c in _REST)}) = 1),
+flagged AS (
+  SELECT agent_id,
+    (email IS NULL OR trim(email, ' ') = '' OR NOT regexp_full_match(email, {_EMAIL})
+     OR phone IS NULL OR trim(phone, ' ') = '' OR zip IS NULL OR trim(zip, ' ') = ''
+     OR (ssn IS NOT NULL AND NOT regexp_full_match(ssn, '[0-9-]+'))) AS bad
+  FROM latest)
+SELECT agent_id, count(*) AS total_policies, count(*) FILTER (WHERE bad) AS invalid_contact_policies,
+       {_pct('count(*) FILTER (WHERE bad)', 'count(*)')} AS invalid_contact_pct
+FROM flagged GROUP BY agent_id
+"""
+
+SOURCE_QUALITY_BY_STATE_SQL = f"""
+WITH latest AS (
+  SELECT * FROM ({CHECKED_POLICIES_SQL}) WHERE policy_number IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY policy_number ORDER BY load_timestamp DESC, file_name DESC,
+    {", ".join(f"{c} DESC NULLS LAST" for c in _REST)}) = 1),
+flagged AS (
+  SELECT upper(trim(state, ' ')) AS state,
+    coalesce(t_premium <= 0 OR t_premium > 100000, true) AS anomaly,
+    coalesce(t_effective >= t_expiration, true) AS bad_term
+  FROM latest)
+SELECT state, count(*) AS total_policies, count(*) FILTER (WHERE anomaly) AS premium_anomaly_count,
+       count(*) FILTER (WHERE bad_term) AS invalid_term_count,
+       count(*) FILTER (WHERE anomaly OR bad_term) AS invalid_policy_count,
+       {_pct('count(*) FILTER (WHERE anomaly OR bad_term)', 'count(*)')} AS invalid_policy_pct
+FROM flagged GROUP BY state
+"""
+
+RAW_DUPLICATE_SUMMARY_SQL = f"""
+WITH combos AS (SELECT file_name, count(*) AS n FROM raw_policies GROUP BY file_name, {", ".join(_FIELDS)}),
+keys AS (SELECT file_name, policy_number, count(*) AS n FROM raw_policies WHERE policy_number IS NOT NULL GROUP BY ALL)
+SELECT c.file_name, sum(n) AS rows, sum(n) - count(*) AS duplicate_rows,
+  (SELECT count(*) FROM keys k WHERE k.file_name = c.file_name AND k.n > 1) AS repeated_keys,
+  (SELECT count(DISTINCT load_timestamp) FROM raw_policies r WHERE r.file_name = c.file_name) AS load_count
+FROM combos c GROUP BY c.file_name
+"""
+
+LIST_PENDING_POLICY_FILES_SQL = """
+SELECT file_name, octet_length(encode(content)) AS size_bytes, modified_at FROM policy_csv_files
+"""
+
+CUSTOMER_IDENTITY_CONFLICTS_SQL = f"""
+WITH vp AS ({VALIDATED_POLICIES_SQL}),
+v AS (
+  SELECT customer_id, count(*) AS policy_count,
+    count(DISTINCT CASE WHEN first_name IS NOT NULL AND last_name IS NOT NULL
+                        THEN upper(trim(first_name, ' ')) || chr(0) || upper(trim(last_name, ' ')) END) AS name_variants,
+    count(DISTINCT nullif(regexp_replace(ssn, '[^0-9]', '', 'g'), '')) AS ssn_variants
+  FROM vp GROUP BY customer_id)
+SELECT * FROM v WHERE name_variants > 1 OR ssn_variants > 1
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "typed_raw_policies": TYPED_POLICIES_SQL,
+    "load_validated_policies": VALIDATED_POLICIES_SQL,
+    "stream_policy_loads": VALIDATED_POLICIES_SQL,
+    "rejected_policy_rows": REJECTED_POLICY_ROWS_SQL,
+    "flattened_raw_claims": FLATTENED_CLAIMS_SQL,
+    "load_validated_claims": VALIDATED_CLAIMS_SQL,
+    "stream_claim_loads": VALIDATED_CLAIMS_SQL,
+    "agent_contact_quality": AGENT_CONTACT_QUALITY_SQL,
+    "policy_validation_by_state": POLICY_VALIDATION_BY_STATE_SQL,
+    "claim_matching_coverage": CLAIM_MATCHING_COVERAGE_SQL,
+    "city_premium_benchmark": CITY_PREMIUM_BENCHMARK_SQL,
+    "top_cities_by_severity": TOP_CITIES_BY_SEVERITY_SQL,
+    "cross_sell_by_region": CROSS_SELL_BY_REGION_SQL,
+    "onboarding_attachment_rate": ONBOARDING_ATTACHMENT_RATE_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
+    "source_quality_by_agent": SOURCE_QUALITY_BY_AGENT_SQL,
+    "source_quality_by_state": SOURCE_QUALITY_BY_STATE_SQL,
+    "raw_duplicate_summary": RAW_DUPLICATE_SUMMARY_SQL,
+    "list_pending_policy_files": LIST_PENDING_POLICY_FILES_SQL,
+    "customer_identity_conflicts": CUSTOMER_IDENTITY_CONFLICTS_SQL,
+}

@@ -186,7 +186,7 @@ def onboarding_attachment_rate(fact_policy: DataFrame, days: int = 30) -> DataFr
     ).select("customer_key").distinct().withColumn("_attached", F.lit(1))
     counted = first.join(attached, "customer_key", "left").agg(
         F.count(F.lit(1)).alias("total_customers"),
-        F.sum("_attached").cast("bigint").alias(f"customers_attached_within_{days}_days"),
+        F.sum(F.coalesce("_attached", F.lit(0))).cast("bigint").alias(f"customers_attached_within_{days}_days"),
     )
     return counted.withColumn(
         f"attachment_rate_{days}_days_pct",
