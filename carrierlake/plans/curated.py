@@ -166,25 +166,32 @@ def merge_fact_claim(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 
 def refresh_star(policies: DataFrame, claims: DataFrame,
-                 stored: dict[str, DataFrame] | None = None, run_ts=None) -> dict[str, DataFrame]:
+                 stored: dict[str, DataFrame] | None = None, run_ts=None,
+                 materialize=None) -> dict[str, DataFrame]:
     """Refresh all five star tables from the whole validated tables.
 
     Dimensions come first so that the facts look up settled keys.  ``stored``
     maps table names to the currently published star (None for a first
-    build).  Returns the new state of every table.
+    build).  ``materialize(name, frame)``, when given, stores a finished
+    table and returns it read back, so the facts are computed from stored
+    dimensions instead of recomputing them.  Returns the new state of every
+    table.
     """
     stored = stored or {}
     now = _ts(run_ts)
-    dim_customer = merge_dimension(customer_rows(policies), stored.get("dim_customer"),
-                                   "customer_id", "customer_key", now, DIM_CUSTOMER_SCHEMA)
-    dim_agent = merge_dimension(agent_rows(policies), stored.get("dim_agent"),
-                                "agent_id", "agent_key", now, DIM_AGENT_SCHEMA)
-    dim_policy = merge_dimension(policy_rows(policies), stored.get("dim_policy"),
-                                 "policy_number", "policy_key", now, DIM_POLICY_SCHEMA)
-    fact_policy = merge_fact_policy(
-        fact_policy_rows(policies, dim_customer, dim_agent, dim_policy), stored.get("fact_policy"))
-    fact_claim = merge_fact_claim(
-        fact_claim_rows(claims, dim_customer, dim_policy), stored.get("fact_claim"))
+    keep = materialize or (lambda name, frame: frame)
+    dim_customer = keep("dim_customer", merge_dimension(
+        customer_rows(policies), stored.get("dim_customer"), "customer_id", "customer_key", now,
+        DIM_CUSTOMER_SCHEMA))
+    dim_agent = keep("dim_agent", merge_dimension(
+        agent_rows(policies), stored.get("dim_agent"), "agent_id", "agent_key", now, DIM_AGENT_SCHEMA))
+    dim_policy = keep("dim_policy", merge_dimension(
+        policy_rows(policies), stored.get("dim_policy"), "policy_number", "policy_key", now,
+        DIM_POLICY_SCHEMA))
+    fact_policy = keep("fact_policy", merge_fact_policy(
+        fact_policy_rows(policies, dim_customer, dim_agent, dim_policy), stored.get("fact_policy")))
+    fact_claim = keep("fact_claim", merge_fact_claim(
+        fact_claim_rows(claims, dim_customer, dim_policy), stored.get("fact_claim")))
     star = {
         "dim_customer": dim_customer, "dim_agent": dim_agent, "dim_policy": dim_policy,
         "fact_policy": fact_policy, "fact_claim": fact_claim,

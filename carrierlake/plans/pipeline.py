@@ -142,8 +142,11 @@ def refresh_curated(spark: SparkSession, root: str, run_ts: datetime | None = No
     policies = policy_layer(spark, root).read("validated_policies")
     claims = claim_layer(spark, root).read("validated_claims")
     star = star_layer(spark, root)
-    new_state = refresh_star(policies, claims, star.read_all(_base(star, version)), run_ts)
-    return star.publish(new_state, version)
+    stored = star.read_all(_base(star, version))
+    version = star.next_version() if version is None else version
+    refresh_star(policies, claims, stored, run_ts,
+                 materialize=lambda name, frame: star.write_table(name, frame, version))
+    return star.commit(version)
 
 
 def backfill(spark: SparkSession, root: str, raw_policies: DataFrame, raw_claims: DataFrame,

@@ -74,16 +74,32 @@ class Layer:
             return None
         return {t: self.read(t, version) for t in self.schemas}
 
+    def next_version(self) -> int:
+        return (self.current_version() or 0) + 1
+
+    def write_table(self, table: str, df: DataFrame, version: int) -> DataFrame:
+        """Write one table of an uncommitted version and return it read back.
+
+        Later tables of the same version can be computed from the read-back
+        frame, so shared inputs are computed once.  Readers do not see the
+        version until ``commit``.
+        """
+        df.select(*self.schemas[table].fieldNames()).write.mode("overwrite").parquet(
+            self.table_path(table, version))
+        return self.spark.read.schema(self.schemas[table]).parquet(self.table_path(table, version))
+
     def publish(self, frames: dict[str, DataFrame], version: int | None = None) -> int:
         """Write every table, then commit the version; returns the version."""
         if set(frames) != set(self.schemas):
             raise ValueError(f"publish needs exactly the tables {sorted(self.schemas)}")
         if version is None:
-            version = (self.current_version() or 0) + 1
+            version = self.next_version()
         for table in self.schemas:
-            frames[table].select(*self.schemas[table].fieldNames()).write.mode("overwrite").parquet(
-                self.table_path(table, version)
-            )
+            self.write_table(table, frames[table], version)
+        return self.commit(version)
+
+    def commit(self, version: int) -> int:
+        """Make ``version`` the committed state; every table must be written."""
         commit = self.spark.createDataFrame(
             [(int(version), datetime.now().replace(microsecond=0))], _COMMIT_SCHEMA
         )
@@ -115,6 +131,7 @@ class AppendLog:
         existing = _read_or_none(self.spark, self.path, self.schema)
         new = entries.select(*self.schema.fieldNames())
         if existing is not None:
+            # Appending to a dataset the plan reads is safe: its files were
+            # listed when the plan was made, and nothing is overwritten.
             new = new.join(existing.select(*self.key).distinct(), self.key, "left_anti")
-            new = new.checkpoint(eager=True)
         new.write.mode("append").parquet(self.path)
