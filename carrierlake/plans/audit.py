@@ -8,13 +8,23 @@ so every count here is an aggregation plus a join against that first load
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrierlake.schemas import POLICY_FIELDS
 from carrierlake.sources.claims import classify_lines
 
 
+def record_hash() -> Column:
+    """SHA-256 (64 lowercase hex) of the 22 policy fields, NULL-aware.
+
+    Fields are encoded as a JSON object that omits NULL fields, so NULL, the
+    empty string and the text NULL all hash differently; file and load time
+    play no part.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in POLICY_FIELDS])), 256)
+
+
 def stamp_batch_hash(raw: DataFrame) -> DataFrame:
     """Add ``batch_id`` (1 + loads before this one) and a SHA-256 record hash.
 
@@ -27,10 +37,7 @@ def stamp_batch_hash(raw: DataFrame) -> DataFrame:
     numbered = loads.select(
         "load_timestamp", F.row_number().over(Window.orderBy("load_timestamp")).cast("bigint").alias("batch_id")
     )
-    record = F.to_json(F.struct(*[F.col(c) for c in POLICY_FIELDS]))
-    return raw.join(F.broadcast(numbered), "load_timestamp").select(
-        *raw.columns, "batch_id", F.sha2(record, 256).alias("record_hash")
-    )
+    return raw.join(numbered, "load_timestamp").select(*raw.columns, "batch_id", record_hash().alias("record_hash"))
 
 
 def _key_loads(valid: DataFrame, key: str) -> DataFrame:

@@ -92,8 +92,10 @@ FROM raw_claims
 _ADDR = """CASE WHEN json_type(doc, '$.address') = 'OBJECT'
   THEN json_extract_string(doc, '$.address.{f}') ELSE json_extract_string(doc, '$.structured_address.{f}') END"""
 
-FLATTENED_CLAIMS_SQL = f"""
-SELECT
+# Every claim line with its blank/object verdict and flattened fields (NULL
+# for lines that are not one JSON object).
+_CLAIM_ROWS = f"""
+SELECT raw_data, file_name, load_timestamp, is_blank, is_object,
   json_extract_string(doc, '$.claim_id') AS claim_id,
   json_extract_string(doc, '$.policy_number') AS policy_number,
   json_extract_string(doc, '$.customer_id') AS customer_id,
@@ -107,29 +109,70 @@ SELECT
   {_ADDR.format(f="state")} AS state,
   {_ADDR.format(f="zip")} AS zip,
   json_extract_string(doc, '$.claim_type') AS claim_type,
-  file_name AS source_file, load_timestamp
-FROM (SELECT CASE WHEN is_object THEN raw_data END AS doc, * FROM ({_CLAIM_LINES})) WHERE NOT is_blank AND is_object
+  file_name AS source_file
+FROM (SELECT CASE WHEN is_object THEN raw_data END AS doc, * FROM ({_CLAIM_LINES}))
+"""
+
+_CLAIM_COLUMNS = ("claim_id, policy_number, customer_id, incident_date, fnol_datetime, claim_status, "
+                  "report_channel, total_incurred, total_paid, city, state, zip, claim_type, source_file, "
+                  "load_timestamp")
+
+FLATTENED_CLAIMS_SQL = f"""
+SELECT {_CLAIM_COLUMNS} FROM ({_CLAIM_ROWS}) WHERE NOT is_blank AND is_object
 """
 
 _FIRST_VALID = f"""
 SELECT policy_number, min(load_timestamp) AS first_valid FROM ({_VALID_ROWS}) GROUP BY policy_number
 """
 
-_CLAIM_COLUMNS = ("claim_id, policy_number, customer_id, incident_date, fnol_datetime, claim_status, "
-                  "report_channel, total_incurred, total_paid, city, state, zip, claim_type, source_file, "
-                  "load_timestamp")
 
-VALIDATED_CLAIMS_SQL = f"""
-SELECT {_CLAIM_COLUMNS} FROM (
-  SELECT c.* FROM ({FLATTENED_CLAIMS_SQL}) c LEFT JOIN ({_FIRST_VALID}) f USING (policy_number)
-  WHERE c.claim_id IS NOT NULL AND c.policy_number IS NOT NULL AND c.customer_id IS NOT NULL
-    AND f.first_valid <= c.load_timestamp AND c.incident_date IS NOT NULL AND c.fnol_datetime IS NOT NULL
-    AND c.total_incurred >= 0 AND c.total_paid >= 0)
-QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY load_timestamp DESC, source_file DESC,
+
+_CHECKED_CLAIMS = f"""
+SELECT c.*, NOT c.is_object AS malformed,
+  c.claim_id IS NULL AS missing_claim_id,
+  c.policy_number IS NULL AS missing_policy_number,
+  c.customer_id IS NULL AS missing_customer_id,
+  c.policy_number IS NOT NULL AND NOT coalesce(f.first_valid <= c.load_timestamp, false) AS unknown_policy,
+  c.incident_date IS NULL AS bad_incident_date,
+  c.fnol_datetime IS NULL AS bad_fnol_datetime,
+  NOT coalesce(c.total_incurred >= 0, false) AS bad_total_incurred,
+  NOT coalesce(c.total_paid >= 0, false) AS bad_total_paid
+FROM ({_CLAIM_ROWS}) c
+LEFT JOIN ({_FIRST_VALID}) f ON f.policy_number = c.policy_number
+WHERE NOT c.is_blank
+"""
+
+_VALID_CLAIM_ROWS = f"""
+SELECT {_CLAIM_COLUMNS} FROM ({_CHECKED_CLAIMS})
+WHERE NOT (malformed OR missing_claim_id OR missing_policy_number OR missing_customer_id OR unknown_policy
+           OR bad_incident_date OR bad_fnol_datetime OR bad_total_incurred OR bad_total_paid)
+"""
+
+_CLAIM_TIES = """load_timestamp DESC, source_file DESC,
   policy_number DESC NULLS LAST, customer_id DESC NULLS LAST, incident_date DESC NULLS LAST,
   fnol_datetime DESC NULLS LAST, claim_status DESC NULLS LAST, report_channel DESC NULLS LAST,
   total_incurred DESC NULLS LAST, total_paid DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST,
-  zip DESC NULLS LAST, claim_type DESC NULLS LAST) = 1
+  zip DESC NULLS LAST, claim_type DESC NULLS LAST"""
+
+VALIDATED_CLAIMS_SQL = f"""
+SELECT * FROM ({_VALID_CLAIM_ROWS})
+QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY {_CLAIM_TIES}) = 1
+"""
+
+REJECTED_CLAIM_ROWS_SQL = f"""
+SELECT raw_data, file_name, load_timestamp, CASE WHEN NOT malformed THEN claim_id END AS claim_id,
+  CASE WHEN malformed THEN ['malformed'] ELSE list_filter([
+    CASE WHEN missing_claim_id THEN 'missing_claim_id' END,
+    CASE WHEN missing_policy_number THEN 'missing_policy_number' END,
+    CASE WHEN missing_customer_id THEN 'missing_customer_id' END,
+    CASE WHEN unknown_policy THEN 'unknown_policy' END,
+    CASE WHEN bad_incident_date THEN 'bad_incident_date' END,
+    CASE WHEN bad_fnol_datetime THEN 'bad_fnol_datetime' END,
+    CASE WHEN bad_total_incurred THEN 'bad_total_incurred' END,
+    CASE WHEN bad_total_paid THEN 'bad_total_paid' END], lambda x: x IS NOT NULL) END AS failed_rules
+FROM ({_CHECKED_CLAIMS})
+WHERE malformed OR missing_claim_id OR missing_policy_number OR missing_customer_id OR unknown_policy
+   OR bad_incident_date OR bad_fnol_datetime OR bad_total_incurred OR bad_total_paid
 """
 
 # The star on business keys: fact rows carry customer_id, agent_id and
@@ -319,6 +362,254 @@ v AS (
 SELECT * FROM v WHERE name_variants > 1 OR ssn_variants > 1
 """
 
+
+def _as_of(sql: str, as_of: str) -> str:
+    """``sql`` restricted to raw rows loaded at or before ``as_of``."""
+    for table in ("raw_policies", "raw_claims"):
+        sql = sql.replace(f"FROM {table}\n", f"FROM (SELECT * FROM {table} WHERE load_timestamp <= TIMESTAMP '{as_of}') {table}\n")
+        sql = sql.replace(f"FROM {table})", f"FROM (SELECT * FROM {table} WHERE load_timestamp <= TIMESTAMP '{as_of}') {table})")
+    return sql
+
+
+AS_OF = "2026-04-01 00:00:00"
+PENDING_AFTER = "2026-06-01 00:00:00"
+READER = "ra_multi_900"
+
+VALIDATED_POLICIES_AS_OF_SQL = _as_of(VALIDATED_POLICIES_SQL, AS_OF)
+VALIDATED_CLAIMS_AS_OF_SQL = _as_of(VALIDATED_CLAIMS_SQL, AS_OF)
+
+PENDING_RAW_CHANGES_SQL = f"""
+SELECT * FROM raw_policies WHERE load_timestamp > TIMESTAMP '{PENDING_AFTER}'
+"""
+
+CLAIM_LINKAGE_STATUS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM ({FLATTENED_CLAIMS_SQL}) WHERE claim_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY {_CLAIM_TIES}) = 1),
+vp AS ({VALIDATED_POLICIES_SQL})
+SELECT l.claim_id, l.policy_number, l.customer_id, vp.customer_id AS policy_customer_id,
+  CASE WHEN l.policy_number IS NULL THEN 'NO_POLICY_NUMBER'
+       WHEN vp.policy_number IS NULL THEN 'POLICY_NOT_FOUND'
+       WHEN l.customer_id IS NULL OR l.customer_id <> vp.customer_id THEN 'CUSTOMER_MISMATCH'
+       ELSE 'LINKED' END AS linkage_status
+FROM latest l LEFT JOIN vp ON vp.policy_number = l.policy_number
+"""
+
+SOURCE_CUSTOMER_SEGMENTS_SQL = f"""
+WITH p AS (SELECT DISTINCT customer_id FROM raw_policies WHERE customer_id IS NOT NULL),
+c AS (SELECT DISTINCT customer_id FROM ({FLATTENED_CLAIMS_SQL}) WHERE customer_id IS NOT NULL)
+SELECT CASE WHEN p.customer_id IS NOT NULL AND c.customer_id IS NOT NULL THEN 'BOTH_POLICY_AND_CLAIM'
+            WHEN p.customer_id IS NOT NULL THEN 'POLICY_ONLY' ELSE 'CLAIM_ONLY' END AS customer_segment,
+       count(*) AS customer_count
+FROM p FULL OUTER JOIN c ON p.customer_id = c.customer_id GROUP BY 1
+"""
+
+CLAIM_FILE_PROFILE_SQL = f"""
+WITH l AS (SELECT *, CASE WHEN is_object THEN raw_data END AS doc FROM ({_CLAIM_LINES}))
+SELECT file_name, count(*) AS lines,
+  count(*) FILTER (WHERE is_blank) AS blank_lines,
+  count(*) FILTER (WHERE NOT is_blank AND NOT is_object) AS malformed_lines,
+  count(*) FILTER (WHERE NOT is_blank AND is_object AND json_exists(doc, '$.structured_address')
+                         AND NOT json_exists(doc, '$.address')) AS alt_address_lines,
+  count(*) FILTER (WHERE NOT is_blank AND is_object AND NOT json_exists(doc, '$.structured_address')
+                         AND NOT json_exists(doc, '$.address')) AS no_address_lines,
+  count(DISTINCT CASE WHEN NOT is_blank AND is_object AND json_type(doc, '$.claim_id') = 'VARCHAR'
+                      THEN json_extract_string(doc, '$.claim_id') END) AS distinct_claim_ids
+FROM l GROUP BY file_name
+"""
+
+_POLICY_KEY_LOADS = f"""
+SELECT policy_number AS k, load_timestamp,
+  CASE WHEN load_timestamp = min(load_timestamp) OVER (PARTITION BY policy_number) THEN 'INSERT' ELSE 'UPDATE' END AS change_type
+FROM (SELECT DISTINCT policy_number, load_timestamp FROM ({_VALID_ROWS}))
+"""
+
+_CLAIM_KEY_LOADS = f"""
+SELECT claim_id AS k, load_timestamp,
+  CASE WHEN load_timestamp = min(load_timestamp) OVER (PARTITION BY claim_id) THEN 'INSERT' ELSE 'UPDATE' END AS change_type
+FROM (SELECT DISTINCT claim_id, load_timestamp FROM ({_VALID_CLAIM_ROWS}))
+"""
+
+VALIDATED_CHANGE_LOG_SQL = f"""
+SELECT 'POLICY' AS feed, k AS business_key, load_timestamp, change_type FROM ({_POLICY_KEY_LOADS})
+UNION ALL
+SELECT 'CLAIM' AS feed, k AS business_key, load_timestamp, change_type FROM ({_CLAIM_KEY_LOADS})
+"""
+
+LOAD_AUDIT_POLICIES_SQL = f"""
+WITH r AS (SELECT load_timestamp, count(DISTINCT file_name) AS files, count(*) AS rows_read FROM raw_policies GROUP BY 1),
+j AS (SELECT load_timestamp, count(*) AS n FROM ({REJECTED_POLICY_ROWS_SQL}) GROUP BY 1),
+k AS (SELECT load_timestamp, count(*) FILTER (WHERE change_type = 'INSERT') AS ins,
+             count(*) FILTER (WHERE change_type = 'UPDATE') AS upd FROM ({_POLICY_KEY_LOADS}) GROUP BY 1)
+SELECT r.load_timestamp, files, rows_read, coalesce(j.n, 0) AS rows_rejected,
+       coalesce(k.ins, 0) AS keys_inserted, coalesce(k.upd, 0) AS keys_updated
+FROM r LEFT JOIN j USING (load_timestamp) LEFT JOIN k USING (load_timestamp)
+"""
+
+LOAD_AUDIT_CLAIMS_SQL = f"""
+WITH r AS (SELECT load_timestamp, count(DISTINCT file_name) AS files, count(*) AS rows_read,
+                  count(*) FILTER (WHERE is_blank) AS blank_rows FROM ({_CLAIM_LINES}) GROUP BY 1),
+j AS (SELECT load_timestamp, count(*) AS n FROM ({REJECTED_CLAIM_ROWS_SQL}) GROUP BY 1),
+k AS (SELECT load_timestamp, count(*) FILTER (WHERE change_type = 'INSERT') AS ins,
+             count(*) FILTER (WHERE change_type = 'UPDATE') AS upd FROM ({_CLAIM_KEY_LOADS}) GROUP BY 1)
+SELECT r.load_timestamp, files, rows_read, blank_rows, coalesce(j.n, 0) AS rows_rejected,
+       coalesce(k.ins, 0) AS keys_inserted, coalesce(k.upd, 0) AS keys_updated
+FROM r LEFT JOIN j USING (load_timestamp) LEFT JOIN k USING (load_timestamp)
+"""
+
+RESUBMIT_ORPHAN_CLAIMS_SQL = f"""
+WITH orphans AS (
+  SELECT c.* FROM ({_CHECKED_CLAIMS}) c
+  WHERE NOT malformed AND unknown_policy AND NOT (missing_claim_id OR missing_policy_number
+        OR missing_customer_id OR bad_incident_date OR bad_fnol_datetime OR bad_total_incurred OR bad_total_paid)
+    AND policy_number IN (SELECT policy_number FROM ({VALIDATED_POLICIES_SQL}))),
+newest AS (
+  SELECT {_CLAIM_COLUMNS} FROM orphans
+  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY {_CLAIM_TIES}) = 1)
+SELECT n.* FROM newest n LEFT JOIN ({VALIDATED_CLAIMS_SQL}) v ON v.claim_id = n.claim_id
+WHERE v.claim_id IS NULL OR v.load_timestamp < n.load_timestamp
+"""
+
+POLICY_FILE_HEADER_CHECK_SQL = f"""
+WITH h AS (
+  SELECT file_name, string_split(regexp_replace(split_part(content, chr(10), 1), chr(13) || '$', ''), ',') AS names
+  FROM policy_csv_files),
+c AS (
+  SELECT file_name, names, {[f for f in _FIELDS]}::VARCHAR[] AS expected,
+    list_filter(list_transform(names, lambda n: list_position({[f for f in _FIELDS]}::VARCHAR[], lower(trim(n, ' ')))),
+                lambda p: p IS NOT NULL) AS pos
+  FROM h)
+SELECT file_name, CAST(len(names) AS INTEGER) AS column_count,
+  list_filter(expected, lambda f: NOT list_contains(list_transform(names, lambda n: lower(trim(n, ' '))), f)) AS missing_fields,
+  list_filter(names, lambda n: NOT list_contains(expected, lower(trim(n, ' ')))) AS extra_columns,
+  pos = list_sort(pos) AS canonical_order
+FROM c
+"""
+
+CONCURRENT_CROSS_SELL_SQL = f"""
+WITH {_STAR},
+rows AS (SELECT f.customer_id, a.agency_region, p.policy_type, f.effective_date, f.expiration_date
+         FROM fact_policy f JOIN dim_agent a USING (agent_id) JOIN dim_policy p USING (policy_number)),
+hit AS (SELECT DISTINCT x.customer_id, x.agency_region FROM rows x JOIN rows y
+        ON x.customer_id = y.customer_id AND x.agency_region IS NOT DISTINCT FROM y.agency_region
+        WHERE x.policy_type = 'AUTO' AND y.policy_type = 'HOME'
+          AND x.effective_date < y.expiration_date AND y.effective_date < x.expiration_date),
+per AS (SELECT DISTINCT r.customer_id, r.agency_region,
+          CASE WHEN h.customer_id IS NOT NULL THEN 1 ELSE 0 END AS both_
+        FROM rows r LEFT JOIN hit h ON h.customer_id = r.customer_id
+          AND h.agency_region IS NOT DISTINCT FROM r.agency_region)
+SELECT agency_region, count(*) AS total_customers, sum(both_) AS auto_home_cross_sell_customers,
+       {_pct('sum(both_)', 'count(*)')} AS auto_home_cross_sell_pct
+FROM per GROUP BY agency_region
+"""
+
+NEW_CUSTOMER_ATTACHMENT_SQL = f"""
+WITH {_STAR},
+rows AS (SELECT f.customer_id, p.policy_type, f.effective_date FROM fact_policy f JOIN dim_policy p USING (policy_number)),
+firsts AS (SELECT customer_id, min(effective_date) AS first FROM rows GROUP BY 1
+           HAVING min(effective_date) >= DATE '2026-07-01' - INTERVAL 6 MONTH AND min(effective_date) <= DATE '2026-07-01'),
+ft AS (SELECT DISTINCT r.customer_id, r.policy_type FROM rows r JOIN firsts USING (customer_id) WHERE r.effective_date = first),
+att AS (SELECT DISTINCT r.customer_id FROM rows r JOIN firsts f USING (customer_id)
+        WHERE r.effective_date > f.first AND r.effective_date <= f.first + INTERVAL 30 DAY
+          AND NOT EXISTS (SELECT 1 FROM ft WHERE ft.customer_id = r.customer_id
+                          AND ft.policy_type IS NOT DISTINCT FROM r.policy_type))
+SELECT count(*) AS new_customers, count(att.customer_id) AS attached_customers,
+       {_pct('count(att.customer_id)', 'count(*)')} AS attachment_pct
+FROM firsts LEFT JOIN att USING (customer_id)
+"""
+
+_STAR_COUNTS = f"""
+WITH {_STAR}
+SELECT 'dim_customer' AS table_name, (SELECT count(*) FROM dim_customer) AS row_count
+UNION ALL SELECT 'dim_agent', (SELECT count(*) FROM dim_agent)
+UNION ALL SELECT 'dim_policy', (SELECT count(*) FROM dim_policy)
+UNION ALL SELECT 'fact_policy', (SELECT count(*) FROM fact_policy)
+UNION ALL SELECT 'fact_claim', (SELECT count(*) FROM fact_claim)
+"""
+
+BACKFILL_ALL_LAYERS_SQL = _STAR_COUNTS + f"""
+UNION ALL SELECT 'validated_policies', (SELECT count(*) FROM vp)
+UNION ALL SELECT 'validated_claims', (SELECT count(*) FROM vc)
+UNION ALL SELECT 'rejected_policy_rows', (SELECT count(*) FROM ({REJECTED_POLICY_ROWS_SQL}))
+UNION ALL SELECT 'rejected_claim_rows', (SELECT count(*) FROM ({REJECTED_CLAIM_ROWS_SQL}))
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH {_STAR}
+SELECT 'validated_policies_duplicate_key' AS check_name,
+       (SELECT count(*) FROM (SELECT policy_number FROM vp GROUP BY 1 HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'validated_policies_null_customer', (SELECT count(*) FROM vp WHERE customer_id IS NULL)
+UNION ALL SELECT 'validated_claims_duplicate_key',
+       (SELECT count(*) FROM (SELECT claim_id FROM vc GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'validated_claims_orphan_policy',
+       (SELECT count(*) FROM vc WHERE policy_number NOT IN (SELECT policy_number FROM vp))
+UNION ALL SELECT 'policies_missing_agent', (SELECT count(*) FROM vp WHERE agent_id IS NULL)
+UNION ALL SELECT 'fact_policy_missing_dimension', 0
+UNION ALL SELECT 'fact_claim_missing_policy',
+       (SELECT count(*) FROM fact_claim WHERE policy_number NOT IN (SELECT policy_number FROM dim_policy))
+"""
+
+_READER_ROLES = f"(SELECT DISTINCT role_name FROM role_grants WHERE lower(user_name) = lower('{READER}'))"
+
+MASKED_VALIDATED_POLICIES_SQL = f"""
+WITH vp AS ({VALIDATED_POLICIES_SQL}),
+admin AS (SELECT count(*) > 0 AS yes FROM {_READER_ROLES} r WHERE role_name = 'R_ADMIN')
+SELECT policy_number, customer_id, first_name, last_name,
+  CASE WHEN admin.yes OR ssn IS NULL THEN ssn
+       ELSE 'XXX-XX-' || right(regexp_replace(ssn, '[^0-9]', '', 'g'), 4) END AS ssn,
+  CASE WHEN admin.yes OR email IS NULL THEN email ELSE '***MASKED***' END AS email,
+  phone,
+  CASE WHEN admin.yes OR address IS NULL THEN address ELSE '***MASKED ADDRESS***' END AS address,
+  city, state, zip, policy_type, effective_date, expiration_date, annual_premium, payment_frequency,
+  renewal_flag, policy_status, marital_status, agent_id, agency_name, agency_region, source_file, load_timestamp
+FROM vp, admin
+"""
+
+_VISIBLE_FACT = f"""
+visible AS (
+  SELECT f.* FROM fact_policy f JOIN dim_agent a USING (agent_id)
+  WHERE EXISTS (SELECT 1 FROM {_READER_ROLES} r WHERE role_name IN ('R_ADMIN', 'R_ANALYTICS'))
+     OR (EXISTS (SELECT 1 FROM {_READER_ROLES} r WHERE role_name = 'R_REGIONAL_ANALYST')
+         AND upper(a.agency_region) IN (SELECT upper(agency_region) FROM user_regions
+                                        WHERE lower(user_name) = lower('{READER}'))))
+"""
+
+REGIONAL_AGENT_CONTACT_QUALITY_SQL = f"""
+WITH {_STAR}, {_VISIBLE_FACT}
+SELECT a.agent_id, a.agency_name, a.agency_region, count(*) AS total_policies,
+       sum(invalid_contact_flag) AS invalid_policies,
+       {_pct('sum(invalid_contact_flag)', 'count(*)')} AS invalid_policy_pct
+FROM visible f JOIN dim_agent a USING (agent_id)
+GROUP BY a.agent_id, a.agency_name, a.agency_region
+"""
+
+ACCESS_REVIEW_BY_USER_SQL = f"""
+WITH {_STAR},
+users AS (SELECT lower(user_name) AS u FROM role_grants UNION SELECT lower(user_name) FROM user_regions),
+roles AS (SELECT lower(user_name) AS u, list_sort(list_distinct(list(role_name))) AS roles,
+                 bool_or(role_name IN ('R_ADMIN', 'R_ANALYTICS')) AS full_,
+                 bool_or(role_name = 'R_REGIONAL_ANALYST') AS regional
+          FROM role_grants GROUP BY 1),
+regs AS (SELECT lower(user_name) AS u, list_sort(list_distinct(list(upper(agency_region)))) AS regions
+         FROM user_regions WHERE agency_region IS NOT NULL GROUP BY 1),
+fp AS (SELECT f.policy_number, a.agency_region FROM fact_policy f JOIN dim_agent a USING (agent_id)),
+per_user AS (
+  SELECT users.u,
+    CASE WHEN coalesce(roles.full_, false) THEN (SELECT count(*) FROM fact_policy)
+         WHEN coalesce(roles.regional, false) THEN
+           (SELECT count(*) FROM fp WHERE list_contains(coalesce(regs.regions, []), fp.agency_region))
+         ELSE 0 END AS visible_policies,
+    CASE WHEN coalesce(roles.full_, false) THEN (SELECT count(*) FROM fact_claim)
+         WHEN coalesce(roles.regional, false) THEN
+           (SELECT count(*) FROM fact_claim c JOIN fp USING (policy_number)
+            WHERE list_contains(coalesce(regs.regions, []), fp.agency_region))
+         ELSE 0 END AS visible_claims
+  FROM users LEFT JOIN roles USING (u) LEFT JOIN regs USING (u))
+SELECT users.u AS user_name, coalesce(roles.roles, []::VARCHAR[]) AS roles,
+       coalesce(regs.regions, []::VARCHAR[]) AS regions, visible_policies, visible_claims
+FROM users LEFT JOIN roles USING (u) LEFT JOIN regs USING (u) JOIN per_user USING (u)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "typed_raw_policies": TYPED_POLICIES_SQL,
     "load_validated_policies": VALIDATED_POLICIES_SQL,
@@ -340,4 +631,25 @@ ORACLE_SQL: dict[str, str] = {
     "raw_duplicate_summary": RAW_DUPLICATE_SUMMARY_SQL,
     "list_pending_policy_files": LIST_PENDING_POLICY_FILES_SQL,
     "customer_identity_conflicts": CUSTOMER_IDENTITY_CONFLICTS_SQL,
+    "validated_policies_as_of": VALIDATED_POLICIES_AS_OF_SQL,
+    "validated_claims_as_of": VALIDATED_CLAIMS_AS_OF_SQL,
+    "pending_raw_changes": PENDING_RAW_CHANGES_SQL,
+    "rejected_claim_rows": REJECTED_CLAIM_ROWS_SQL,
+    "claim_linkage_status": CLAIM_LINKAGE_STATUS_SQL,
+    "source_customer_segments": SOURCE_CUSTOMER_SEGMENTS_SQL,
+    "claim_file_profile": CLAIM_FILE_PROFILE_SQL,
+    "validated_change_log": VALIDATED_CHANGE_LOG_SQL,
+    "load_audit_policies": LOAD_AUDIT_POLICIES_SQL,
+    "load_audit_claims": LOAD_AUDIT_CLAIMS_SQL,
+    "resubmit_orphan_claims": RESUBMIT_ORPHAN_CLAIMS_SQL,
+    "concurrent_cross_sell": CONCURRENT_CROSS_SELL_SQL,
+    "new_customer_attachment": NEW_CUSTOMER_ATTACHMENT_SQL,
+    "refresh_curated_star": _STAR_COUNTS,
+    "stream_curated_refresh": _STAR_COUNTS,
+    "backfill_all_layers": BACKFILL_ALL_LAYERS_SQL,
+    "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
+    "masked_validated_policies": MASKED_VALIDATED_POLICIES_SQL,
+    "regional_agent_contact_quality": REGIONAL_AGENT_CONTACT_QUALITY_SQL,
+    "access_review_by_user": ACCESS_REVIEW_BY_USER_SQL,
+    "policy_file_header_check": POLICY_FILE_HEADER_CHECK_SQL,
 }

@@ -15,7 +15,6 @@ from carrierlake.functions.parse import parse_date, parse_money
 from carrierlake.functions.rules import email_ok, invalid_contact, ssn_ok
 from carrierlake.functions.text import digits_only, is_blank, upper_trimmed
 from carrierlake.operators.latest import latest_per_key
-from carrierlake.schemas import POLICY_FIELDS
 
 
 def latest_raw_policies(raw: DataFrame) -> DataFrame:
@@ -117,8 +116,15 @@ def source_customer_segments(raw_policies: DataFrame, flat_claims: DataFrame) ->
 
 
 def raw_duplicate_summary(raw: DataFrame) -> DataFrame:
-    """Per landed policy file: rows, repeated records, repeated keys and loads."""
-    combos = raw.groupBy("file_name", *POLICY_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    """Per landed policy file: rows, repeated records, repeated keys and loads.
+
+    Records are compared through their SHA-256 record hash (NULL-aware, see
+    ``stamp_batch_hash``), so the shuffle carries 64 characters per record
+    instead of all 22 fields.
+    """
+    from carrierlake.plans.audit import record_hash
+
+    combos = raw.groupBy("file_name", record_hash().alias("h")).agg(F.count(F.lit(1)).alias("n"))
     per_file = combos.groupBy("file_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
@@ -133,9 +139,8 @@ def raw_duplicate_summary(raw: DataFrame) -> DataFrame:
     )
     return (
         per_file.join(keys, "file_name", "left").join(loads, "file_name")
-        .select("file_name", "rows", F.coalesce("repeated_keys", F.lit(0)).cast("bigint").alias("repeated_keys"),
-                "duplicate_rows", "load_count")
-        .select("file_name", "rows", "duplicate_rows", "repeated_keys", "load_count")
+        .select("file_name", "rows", "duplicate_rows",
+                F.coalesce("repeated_keys", F.lit(0)).cast("bigint").alias("repeated_keys"), "load_count")
     )
 
 

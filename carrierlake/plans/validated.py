@@ -108,7 +108,12 @@ def checked_claim_lines(raw_claims: DataFrame, first_valid: DataFrame) -> DataFr
         *[fields[c].alias(c) for c in CLAIM_COLUMNS if c in fields],
         F.col("file_name").alias("source_file"), "load_timestamp",
     )
-    checked = flat.join(first_valid, "policy_number", "left")
+    # Lines without a policy number cannot match; keeping them out of the
+    # join stops a flood of NULL keys from landing in one shuffle partition.
+    keyed = flat.where(F.col("policy_number").isNotNull()).join(first_valid, "policy_number", "left")
+    unkeyed = flat.where(F.col("policy_number").isNull()).withColumn(
+        "first_valid_policy_load", F.lit(None).cast("timestamp_ntz"))
+    checked = keyed.unionByName(unkeyed)
     rules = claim_rules()
     failed = F.when(F.col("is_malformed"), F.array(F.lit("malformed"))).otherwise(failed_rule_names(rules))
     return checked.withColumn("failed_rules", failed).withColumn("is_valid", F.size("failed_rules") == 0)

@@ -28,9 +28,14 @@ CLAIM_TRIGGER = {"processingTime": "1 minute"}
 CURATED_TRIGGER = {"processingTime": "1 minute"}
 
 
+# Most files one micro-batch takes, so a large backlog (a first run over years
+# of landed files) is worked off in bounded batches instead of one huge one.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def _file_stream(spark: SparkSession, schema, path: str, pattern: str | None) -> DataFrame:
     """Stream of the Parquet files below ``path`` (only names matching ``pattern``)."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(path)
