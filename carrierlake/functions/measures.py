@@ -62,5 +62,12 @@ def sign_of_diff(s1: Column, n1: Column, s2: Column, n2: Column) -> Column:
 
 
 def mean_sort_key(total_cents: Column | str, count: Column | str) -> Column:
-    """A high-precision mean used only to order groups by their exact mean."""
-    return col_(total_cents).cast("decimal(38,0)").cast("decimal(38,12)") / col_(count)
+    """floor(total_cents * 10^15 / count), used only to order groups by their mean.
+
+    Two different means s1/n1 and s2/n2 differ by at least 1/(n1*n2) cents, so
+    the key orders them exactly while n1*n2 stays below 10^15 (groups of up to
+    about 30 million rows each); equal means get equal keys.
+    """
+    x = col_(total_cents).cast("decimal(38,0)") * F.lit(10**15).cast("decimal(38,0)")
+    n = col_(count).cast("decimal(38,0)")
+    return ((x - F.pmod(x, n)) / n).cast("decimal(38,0)")
