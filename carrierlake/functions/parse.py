@@ -46,11 +46,14 @@ def parse_date(c: Column | str) -> Column:
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """Parse an ISO date with optional time and ignored offset to timestamp_ntz."""
+    """Parse an ISO date with optional time and ignored offset to timestamp_ntz.
+
+    Once the shape matches, the date and time sit at fixed positions, so they
+    are cut out by position instead of by further pattern matches.
+    """
     c = col_(c)
-    day = F.regexp_extract(c, TIMESTAMP_SHAPE, 1)
-    time = F.regexp_extract(c, TIMESTAMP_SHAPE, 2)
-    text = F.concat(day, F.lit(" "), F.when(time == "", F.lit("00:00:00")).otherwise(time))
+    time = F.substring(c, 12, 8)
+    text = F.concat(F.substring(c, 1, 10), F.lit(" "), F.when(time == "", F.lit("00:00:00")).otherwise(time))
     return F.when(c.rlike(TIMESTAMP_SHAPE), text.try_cast("timestamp_ntz"))
 
 

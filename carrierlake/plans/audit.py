@@ -106,14 +106,18 @@ def load_audit_claims(raw: DataFrame, rejected: DataFrame, valid: DataFrame) ->
 
 
 def claim_file_profile(raw: DataFrame) -> DataFrame:
-    """Per landed claim file: lines, blank and malformed lines, address variants, claim ids."""
-    lines = classify_lines(raw)
+    """Per landed claim file: lines, blank and malformed lines, address variants, claim ids.
+
+    Key presence (a key holding JSON null still counts as present) and the
+    JSON type of ``claim_id`` are read from a VARIANT of the line.
+    """
+    lines = classify_lines(raw).withColumn("v", F.try_parse_json("raw_data"))
     is_obj = ~F.col("is_blank") & ~F.col("is_malformed")
-    has_address = F.try_variant_get("doc", "$.address", "variant").isNotNull()
-    has_alt = F.try_variant_get("doc", "$.structured_address", "variant").isNotNull()
-    claim_id = F.try_variant_get("doc", "$.claim_id", "variant")
+    has_address = F.try_variant_get("v", "$.address", "variant").isNotNull()
+    has_alt = F.try_variant_get("v", "$.structured_address", "variant").isNotNull()
+    claim_id = F.try_variant_get("v", "$.claim_id", "variant")
     string_id = F.when(
-        is_obj & (F.schema_of_variant(claim_id) == "STRING"), F.try_variant_get("doc", "$.claim_id", "string")
+        is_obj & (F.schema_of_variant(claim_id) == "STRING"), F.try_variant_get("v", "$.claim_id", "string")
     )
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),

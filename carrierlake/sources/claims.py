@@ -1,8 +1,11 @@
 """Flattening of landed claim documents.
 
-Each raw line is parsed once into a VARIANT; fields are then read by path, so
-long free-text keys cost nothing unless read.  A line counts as one JSON object
-only when it parses and its text is an object from first to last character.
+Each raw line is parsed once with ``from_json`` against a schema of text
+fields (numbers come back as their JSON text, objects as JSON text), with a
+corrupt-record column to tell broken JSON apart.  A line counts as one JSON
+object only when its text is an object from first to last character and it
+parses.  The address object is read from ``address`` when that is an object,
+else from ``structured_address``.
 """
 
 from __future__ import annotations
@@ -13,57 +16,57 @@ from pyspark.sql import functions as F
 from carrierlake.functions.parse import parse_date, parse_money, parse_timestamp
 from carrierlake.schemas import CLAIM_COLUMNS
 
-_BLANK = r"^\s*\z"
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*\z"
+# White space around a document (JSON's four, plus vertical tab and form feed).
+_WHITE_SPACE = " \t\n\r\u000b\u000c"
 
+# Top-level keys read from a claim document, all as text.
+CLAIM_KEYS = [
+    "claim_id", "policy_number", "customer_id", "address", "structured_address", "claim_type",
+    "incident_date", "fnol_datetime", "status", "report_channel", "total_incurred", "total_paid",
+]
+_DOC_SCHEMA = ", ".join(f"{k} string" for k in CLAIM_KEYS) + ", _corrupt string"
+_ADDRESS_SCHEMA = "city string, state string, zip string"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
-def _get(v: Column, path: str, kind: str = "string") -> Column:
-    return F.try_variant_get(v, path, kind)
 
-
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def classify_lines(raw: DataFrame) -> DataFrame:
+    """Add ``doc`` (the parsed document), ``is_blank`` and ``is_malformed``."""
+    doc = F.from_json("raw_data", _DOC_SCHEMA, _JSON_OPTIONS)
+    text = F.btrim("raw_data", F.lit(_WHITE_SPACE))
+    blank = F.coalesce(text == "", F.lit(True))
+    parsed = raw.withColumn("doc", doc).withColumn("is_blank", blank)
+    whole_object = text.startswith("{") & text.endswith("}")
+    is_object = whole_object & F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
+    return parsed.withColumn("is_malformed", ~F.col("is_blank") & ~F.coalesce(is_object, F.lit(False)))
 
 
-def classify_lines(raw: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed VARIANT), ``is_blank`` and ``is_malformed``."""
-    doc = F.try_parse_json("raw_data")
-    blank = F.coalesce(F.col("raw_data").rlike(_BLANK), F.lit(True))
-    return (
-        raw.withColumn("doc", doc)
-        .withColumn("is_blank", blank)
-        .withColumn(
-            "is_malformed",
-            ~F.col("is_blank")
-            & ~(F.col("raw_data").rlike(_OBJECT_TEXT) & F.coalesce(_is_object(F.col("doc")), F.lit(False))),
-        )
-    )
+def _address(text: Column) -> Column:
+    """The address struct of a key whose value is a JSON object, else NULL."""
+    return F.when(F.ltrim(text).startswith("{"), F.from_json(text, _ADDRESS_SCHEMA))
 
 
 def claim_fields(doc: Column) -> dict[str, Column]:
     """The claim columns read from a parsed document, as text or typed values."""
-    address = _get(doc, "$.address", "variant")
-    use_address = _is_object(address)
+    primary = _address(doc["address"])
+    fallback = _address(doc["structured_address"])
 
     def place(field: str) -> Column:
-        return F.when(use_address, _get(doc, f"$.address.{field}")).otherwise(
-            _get(doc, f"$.structured_address.{field}")
-        )
+        return F.when(primary.isNotNull(), primary[field]).otherwise(fallback[field])
 
     return {
-        "claim_id": _get(doc, "$.claim_id"),
-        "policy_number": _get(doc, "$.policy_number"),
-        "customer_id": _get(doc, "$.customer_id"),
-        "incident_date": parse_date(_get(doc, "$.incident_date")),
-        "fnol_datetime": parse_timestamp(_get(doc, "$.fnol_datetime")),
-        "claim_status": _get(doc, "$.status"),
-        "report_channel": _get(doc, "$.report_channel"),
-        "total_incurred": parse_money(_get(doc, "$.total_incurred")),
-        "total_paid": parse_money(_get(doc, "$.total_paid")),
+        "claim_id": doc["claim_id"],
+        "policy_number": doc["policy_number"],
+        "customer_id": doc["customer_id"],
+        "incident_date": parse_date(doc["incident_date"]),
+        "fnol_datetime": parse_timestamp(doc["fnol_datetime"]),
+        "claim_status": doc["status"],
+        "report_channel": doc["report_channel"],
+        "total_incurred": parse_money(doc["total_incurred"]),
+        "total_paid": parse_money(doc["total_paid"]),
         "city": place("city"),
         "state": place("state"),
         "zip": place("zip"),
-        "claim_type": _get(doc, "$.claim_type"),
+        "claim_type": doc["claim_type"],
     }
 
 
