@@ -359,17 +359,16 @@ def source_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.customer_identity_conflicts(V.validated_policies(raw_policies(spark, folder)))
+    return Q.customer_identity_conflicts(validated_tables(spark, folder)[0])
 
 
 def claim_linkage_status(spark: SparkSession, folder: str) -> DataFrame:
     latest = V.latest_claim_lines(flatten_claims(raw_claims(spark, folder)))
-    return Q.claim_linkage_status(latest, V.validated_policies(raw_policies(spark, folder)))
+    return Q.claim_linkage_status(latest, validated_tables(spark, folder)[0])
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    policies = V.validated_policies(raw_policies(spark, folder))
-    return Q.customer_identity_clusters(policies, connected_components)
+    return Q.customer_identity_clusters(validated_tables(spark, folder)[0], connected_components)
 
 
 # --- governance -------------------------------------------------------------------

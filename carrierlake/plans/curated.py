@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from carrierlake.functions.rules import CLOSED_STATUSES, flag, invalid_contact, invalid_term, premium_anomaly
 from carrierlake.functions.text import digits_only, lower_trimmed, trim_spaces, upper_trimmed
-from carrierlake.operators.keys import assign_surrogate_keys
+from carrierlake.operators.keys import assign_surrogate_keys, number_rows
 from carrierlake.operators.latest import latest_per_key
 from carrierlake.schemas import (
     DIM_AGENT_SCHEMA, DIM_CUSTOMER_SCHEMA, DIM_POLICY_SCHEMA, FACT_CLAIM_SCHEMA,
@@ -87,10 +87,13 @@ def merge_dimension(rows: DataFrame, stored: DataFrame | None, key: str, surroga
     ``created_at``; new keys are numbered; stored rows without a match stay.
     """
     now = _ts(run_ts)
+    if stored is None:
+        # First build: number the rows themselves, no key lookup needed.
+        numbered = number_rows(rows, 0, surrogate)
+        return numbered.withColumn("created_at", now).withColumn("updated_at", now).select(*schema.fieldNames())
     keys = assign_surrogate_keys(rows.select(key), stored, key, surrogate)
     merged = rows.join(keys, key)
     if stored is None:
-        merged = merged.withColumn("created_at", now)
         kept = None
     else:
         merged = merged.join(stored.select(key, F.col("created_at").alias("_created")), key, "left")
@@ -157,6 +160,8 @@ def fact_claim_rows(claims: DataFrame, dim_customer: DataFrame, dim_policy: Data
 def merge_fact_claim(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Upsert claim fact rows on claim_id, numbering new claims."""
     cols = FACT_CLAIM_SCHEMA.fieldNames()
+    if stored is None:
+        return number_rows(rows, 0, "claim_fact_key").select(*cols)
     keys = assign_surrogate_keys(rows.select("claim_id"), stored, "claim_id", "claim_fact_key")
     merged = rows.join(keys, "claim_id").select(*cols)
     if stored is None:
