@@ -122,7 +122,12 @@ def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, version: i
     invalid lines, including claims whose policy was not yet known, go to the
     claim quarantine.  Load policies of a load time before its claims.
     """
-    first = policy_layer(spark, root).read("policy_first_valid")
+    # Only the policies the delta names matter; a semi join against the
+    # delta's distinct policy numbers keeps a small micro-batch from shuffling
+    # the whole first-load table.
+    wanted = raw_delta.select(
+        F.from_json("raw_data", "policy_number string")["policy_number"].alias("policy_number")).distinct()
+    first = policy_layer(spark, root).read("policy_first_valid").join(wanted, "policy_number", "left_semi")
     layer = claim_layer(spark, root)
     checked = V.checked_claim_lines(raw_delta, first).persist()
     valid = checked.where("is_valid").select(*CLAIM_SCHEMA.fieldNames())
