@@ -168,13 +168,10 @@ def policy_file_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_policy_csv_files(spark: SparkSession, folder: str, load_time: datetime | None = None) -> DataFrame:
     """Parse every pending policy file once and append the records to a raw layer."""
-    load_time = load_time or datetime.now().replace(microsecond=0)
     raw_root = run_folder(spark, "raw")
-    taken = S.ingested_files_log(spark, raw_root)
-    files = _policy_files(spark, folder).join(taken.read().select("file_name"), "file_name", "left_anti")
-    CSV.parse_policy_files(files, load_time).write.mode("append").parquet(f"{raw_root}/raw_policies/batch=0")
-    taken.append_new(files.select("file_name", F.lit(0).cast("bigint").alias("batch_id")))
-    return spark.read.parquet(f"{raw_root}/raw_policies").drop("batch")
+    S.ingest_policy_files(spark, _policy_files(spark, folder), raw_root,
+                          load_time or datetime.now().replace(microsecond=0))
+    return S.read_landed_policies(spark, raw_root)
 
 
 def stream_policy_csv_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +180,7 @@ def stream_policy_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     query = S.stream_policy_csv_files(spark, folder, raw_root, f"{raw_root}/_checkpoint",
                                       pattern="policy_csv_files.parquet")
     query.awaitTermination()
-    return spark.read.parquet(f"{raw_root}/raw_policies").drop("batch")
+    return S.read_landed_policies(spark, raw_root)
 
 
 # --- streaming loads -----------------------------------------------------------

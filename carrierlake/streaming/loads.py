@@ -106,6 +106,25 @@ def stream_policy_csv_files(spark: SparkSession, files_path: str, raw_root: str,
     return _start(stream, apply, checkpoint, trigger, "policy_csv_files")
 
 
+def ingest_policy_files(spark: SparkSession, files: DataFrame, raw_root: str, load_time: datetime,
+                        batch: int = 0) -> None:
+    """Parse pending policy files not taken before and append their records.
+
+    Records land under ``{raw_root}/raw_policies/batch={batch}`` and the taken
+    file names in the ingested-files log, so running it again over the same
+    files adds nothing.
+    """
+    taken = ingested_files_log(spark, raw_root)
+    new_files = files.join(taken.read().select("file_name"), "file_name", "left_anti").dropDuplicates(["file_name"])
+    parse_policy_files(new_files, load_time).write.mode("append").parquet(f"{raw_root}/raw_policies/batch={batch}")
+    taken.append_new(new_files.select("file_name", F.lit(batch).cast("bigint").alias("batch_id")))
+
+
+def read_landed_policies(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The raw policy records appended below ``raw_root``."""
+    return spark.read.schema(RAW_POLICY_SCHEMA).parquet(f"{raw_root}/raw_policies")
+
+
 def ingested_files_log(spark: SparkSession, raw_root: str) -> AppendLog:
     from pyspark.sql import types as T
 

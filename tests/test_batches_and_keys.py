@@ -83,3 +83,14 @@ def test_keys_survive_a_refresh_with_new_data(spark, sf0001):
     created = {r.customer_id: r.created_at for r in after["dim_customer"]}
     assert all(created[r.customer_id] == datetime(2026, 3, 1, 5) for r in before["dim_customer"])
     assert all(r.updated_at == datetime(2026, 7, 2, 5) for r in after["dim_customer"])
+
+
+def test_batch_ingest_twice_adds_nothing(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/policy_csv_files.parquet")
+    raw_root = run_folder(spark, "raw")
+    S.ingest_policy_files(spark, files, raw_root, datetime(2026, 7, 1, 2))
+    once = S.read_landed_policies(spark, raw_root).count()
+    S.ingest_policy_files(spark, files, raw_root, datetime(2026, 7, 2, 2), batch=1)
+    landed = S.read_landed_policies(spark, raw_root)
+    assert landed.count() == once > 0
+    assert {r.load_timestamp for r in landed.select("load_timestamp").distinct().collect()} == {datetime(2026, 7, 1, 2)}
