@@ -35,6 +35,13 @@ def pct(part: Column | str, whole: Column | str) -> Column:
     return F.when(whole > 0, (hundredths / 100).cast("decimal(5,2)"))
 
 
+def pct_of_amounts(part_cents: Column | str, whole_cents: Column | str, out: str = "decimal(12,2)") -> Column:
+    """100 * part / whole for cent amounts, half away from zero; NULL if whole is 0."""
+    part, whole = col_(part_cents), col_(whole_cents)
+    hundredths = _rounded_quotient(part.cast(_WIDE) * 10000, whole)
+    return F.when(whole > 0, (hundredths / 100).cast(out))
+
+
 def cents(amount: Column | str) -> Column:
     """A decimal(.,2) money value as an exact integral number of cents."""
     return (col_(amount) * 100).cast(_WIDE)

@@ -341,8 +341,16 @@ def claim_severity_quantiles_by_state(spark: SparkSession, folder: str) -> DataF
                             ["p50", "p90", "p99"], "closed_claims")
 
 
+def claim_payment_ratio_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return R.claim_payment_ratio_by_type(star(spark, folder)["fact_claim"])
+
+
 # --- quality ---------------------------------------------------------------------
 
+def late_arriving_policies(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    return Q.late_arriving_policies(V.valid_policy_rows(raw_policies(spark, folder)), days)
+
+
 def source_quality_by_agent(spark: SparkSession, folder: str) -> DataFrame:
     return Q.source_quality_by_agent(raw_policies(spark, folder))
 

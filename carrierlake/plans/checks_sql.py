@@ -610,6 +610,24 @@ SELECT users.u AS user_name, coalesce(roles.roles, []::VARCHAR[]) AS roles,
 FROM users LEFT JOIN roles USING (u) LEFT JOIN regs USING (u) JOIN per_user USING (u)
 """
 
+CLAIM_PAYMENT_RATIO_BY_TYPE_SQL = f"""
+WITH {_STAR},
+t AS (
+  SELECT upper(trim(vc.claim_type, ' ')) AS claim_type, count(*) AS closed_claims,
+         sum(vc.total_incurred * 100)::HUGEINT AS i, sum(vc.total_paid * 100)::HUGEINT AS p
+  FROM vc WHERE upper(trim(vc.claim_status, ' ')) IN ('CLOSED', 'SETTLED', 'PAID') GROUP BY 1)
+SELECT claim_type, closed_claims, i / 100 AS total_incurred, p / 100 AS total_paid,
+       {_pct('p', 'i')} AS paid_ratio_pct
+FROM t
+"""
+
+LATE_ARRIVING_POLICIES_SQL = f"""
+SELECT load_timestamp, count(*) AS valid_rows,
+       count(*) FILTER (WHERE CAST(load_timestamp AS DATE) - effective_date > 90) AS late_rows,
+       max(CAST(load_timestamp AS DATE) - effective_date) AS max_lag_days
+FROM ({_VALID_ROWS}) GROUP BY load_timestamp
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "typed_raw_policies": TYPED_POLICIES_SQL,
     "load_validated_policies": VALIDATED_POLICIES_SQL,
@@ -652,4 +670,6 @@ ORACLE_SQL: dict[str, str] = {
     "regional_agent_contact_quality": REGIONAL_AGENT_CONTACT_QUALITY_SQL,
     "access_review_by_user": ACCESS_REVIEW_BY_USER_SQL,
     "policy_file_header_check": POLICY_FILE_HEADER_CHECK_SQL,
+    "claim_payment_ratio_by_type": CLAIM_PAYMENT_RATIO_BY_TYPE_SQL,
+    "late_arriving_policies": LATE_ARRIVING_POLICIES_SQL,
 }

@@ -171,3 +171,18 @@ def customer_identity_clusters(policies: DataFrame, components) -> DataFrame:
     )
     sizes = labeled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labeled.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
+
+
+def late_arriving_policies(valid_rows: DataFrame, days: int = 90) -> DataFrame:
+    """Per policy load, the valid rows whose term started more than ``days`` before the load.
+
+    Late rows change history that reports may already have shown (backdated
+    policies and corrections), so as-of replays and restarts must expect them.
+    ``valid_rows`` are typed valid policy rows with their ``load_timestamp``.
+    """
+    lag = F.datediff(F.to_date("load_timestamp"), F.col("effective_date"))
+    return valid_rows.groupBy("load_timestamp").agg(
+        F.count(F.lit(1)).alias("valid_rows"),
+        F.count(F.when(lag > days, 1)).alias("late_rows"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )

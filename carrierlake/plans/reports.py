@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrierlake.functions.measures import (
-    cents, diff_of_means, mean_from_cents, mean_sort_key, pct, sign_of_diff,
+    cents, diff_of_means, mean_from_cents, mean_sort_key, pct, pct_of_amounts, sign_of_diff,
 )
 
 
@@ -242,6 +242,26 @@ def new_customer_attachment(fact_policy: DataFrame, dim_policy: DataFrame,
     return counted.withColumn("attachment_pct", pct("attached_customers", "new_customers"))
 
 
+def claim_payment_ratio_by_type(fact_claim: DataFrame) -> DataFrame:
+    """Per claim type, closed claims, their incurred and paid totals and the paid share.
+
+    Paid may exceed incurred, so the share can pass 100.  A NULL claim type
+    forms its own row.
+    """
+    closed = fact_claim.where(F.col("closed_claim_flag") == 1)
+    per_type = closed.groupBy("claim_type").agg(
+        F.count(F.lit(1)).alias("closed_claims"),
+        F.sum(cents("total_incurred")).alias("_incurred"),
+        F.sum(cents("total_paid")).alias("_paid"),
+    )
+    return per_type.select(
+        "claim_type", "closed_claims",
+        (F.col("_incurred") / 100).cast("decimal(18,2)").alias("total_incurred"),
+        (F.col("_paid") / 100).cast("decimal(18,2)").alias("total_paid"),
+        pct_of_amounts("_paid", "_incurred").alias("paid_ratio_pct"),
+    )
+
+
 REPORT_NAMES = [
     "agent_contact_quality", "policy_validation_by_state", "claim_matching_coverage",
     "city_premium_benchmark", "top_cities_by_severity", "cross_sell_by_region",
