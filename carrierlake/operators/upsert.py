@@ -1,0 +1,44 @@
+"""Keyed upsert of a DataFrame into a stored DataFrame.
+
+Matched rows are replaced, new keys inserted and stored rows without a match
+kept.  Columns named in ``keep`` retain their stored value on a match (for
+example a creation time or a surrogate key).  Which side a row comes from is
+decided by a presence marker, never by ``coalesce``, so a NULL in the source
+overwrites a stored value as a replacement must.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
+           keep: Sequence[str] = ()) -> DataFrame:
+    """The new state of ``target`` after upserting ``source`` on ``keys``.
+
+    ``source`` must hold at most one row per key.  Without ``keep`` this is an
+    anti join plus a union; with ``keep`` a full outer join picks each column
+    from the side the row comes from.
+    """
+    keys, keep = list(keys), list(keep)
+    if target is None:
+        return source
+    columns = target.columns
+    if not keep:
+        kept = target.join(source.select(*keys), keys, "left_anti")
+        return source.select(*columns).unionByName(kept.select(*columns))
+    s = source.withColumn("_in_source", F.lit(True)).alias("s")
+    t = target.withColumn("_in_target", F.lit(True)).alias("t")
+    joined = s.join(t, keys, "full")
+    picked = []
+    for c in columns:
+        if c in keys:
+            picked.append(F.col(c))
+        elif c in keep:
+            picked.append(F.when(F.col("_in_target").isNotNull(), F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
+        else:
+            picked.append(F.when(F.col("_in_source").isNotNull(), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+    return joined.select(*picked)

@@ -23,6 +23,7 @@ from carrierlake.functions.rules import CLOSED_STATUSES, flag, invalid_contact,
 from carrierlake.functions.text import digits_only, lower_trimmed, trim_spaces, upper_trimmed
 from carrierlake.operators.keys import assign_surrogate_keys, number_rows
 from carrierlake.operators.latest import latest_per_key
+from carrierlake.operators.upsert import upsert
 from carrierlake.schemas import (
     DIM_AGENT_SCHEMA, DIM_CUSTOMER_SCHEMA, DIM_POLICY_SCHEMA, FACT_CLAIM_SCHEMA,
     FACT_POLICY_SCHEMA, STAR_TABLES,
@@ -127,10 +128,8 @@ def fact_policy_rows(validated: DataFrame, dim_customer: DataFrame, dim_agent: D
 
 def merge_fact_policy(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Upsert policy fact rows on policy_number; stored rows without a match stay."""
-    if stored is None:
-        return rows.select(*FACT_POLICY_SCHEMA.fieldNames())
-    kept = stored.join(rows.select("policy_number"), "policy_number", "left_anti")
-    return rows.select(*FACT_POLICY_SCHEMA.fieldNames()).unionByName(kept.select(*FACT_POLICY_SCHEMA.fieldNames()))
+    cols = FACT_POLICY_SCHEMA.fieldNames()
+    return upsert(None if stored is None else stored.select(*cols), rows.select(*cols), ["policy_number"])
 
 
 def fact_claim_rows(claims: DataFrame, dim_customer: DataFrame, dim_policy: DataFrame) -> DataFrame:
@@ -164,10 +163,7 @@ def merge_fact_claim(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
         return number_rows(rows, 0, "claim_fact_key").select(*cols)
     keys = assign_surrogate_keys(rows.select("claim_id"), stored, "claim_id", "claim_fact_key")
     merged = rows.join(keys, "claim_id").select(*cols)
-    if stored is None:
-        return merged
-    kept = stored.join(rows.select("claim_id"), "claim_id", "left_anti").select(*cols)
-    return merged.unionByName(kept)
+    return upsert(stored.select(*cols), merged, ["claim_id"])
 
 
 def refresh_star(policies: DataFrame, claims: DataFrame,
