@@ -628,6 +628,45 @@ SELECT load_timestamp, count(*) AS valid_rows,
 FROM ({_VALID_ROWS}) GROUP BY load_timestamp
 """
 
+MASKING_KPI_INVARIANCE_SQL = """
+SELECT * FROM (VALUES ('agent_contact_quality', true), ('policy_validation_by_state', true),
+  ('claim_matching_coverage', true), ('city_premium_benchmark', true), ('top_cities_by_severity', true),
+  ('cross_sell_by_region', true), ('onboarding_attachment_rate', true), ('customer_segments', true))
+  AS t(report_name, unchanged)
+"""
+
+# The star's tables without surrogate keys and run times, for tests that map
+# keys back to business keys.
+DIM_CUSTOMER_ATTRIBUTES_SQL = f"WITH {_STAR} SELECT * FROM dim_customer"
+DIM_AGENT_ATTRIBUTES_SQL = f"WITH {_STAR} SELECT * FROM dim_agent"
+DIM_POLICY_ATTRIBUTES_SQL = f"""
+WITH vp AS ({VALIDATED_POLICIES_SQL})
+SELECT policy_number, upper(trim(policy_type, ' ')) AS policy_type,
+       upper(trim(payment_frequency, ' ')) AS payment_frequency, upper(trim(renewal_flag, ' ')) AS renewal_flag,
+       upper(trim(policy_status, ' ')) AS policy_status, upper(trim(marital_status, ' ')) AS marital_status,
+       effective_date, expiration_date
+FROM vp
+"""
+FACT_POLICY_ATTRIBUTES_SQL = f"""
+WITH {_STAR}
+SELECT policy_number, customer_id, agent_id, annual_premium, effective_date, expiration_date, active_flag,
+       invalid_contact_flag, premium_anomaly_flag, invalid_term_flag
+FROM fact_policy
+"""
+FACT_CLAIM_ATTRIBUTES_SQL = f"""
+WITH vc AS ({VALIDATED_CLAIMS_SQL}),
+vp AS ({VALIDATED_POLICIES_SQL}),
+customers AS (SELECT DISTINCT customer_id FROM vp)
+SELECT claim_id, vc.policy_number, c.customer_id AS known_customer, upper(trim(claim_type, ' ')) AS claim_type,
+       incident_date, fnol_datetime, upper(trim(claim_status, ' ')) AS claim_status,
+       upper(trim(report_channel, ' ')) AS report_channel, trim(city, ' ') AS city,
+       upper(trim(state, ' ')) AS state, trim(zip, ' ') AS zip, total_incurred, total_paid,
+       total_incurred AS claim_severity,
+       CASE WHEN upper(trim(claim_status, ' ')) IN ('CLOSED', 'SETTLED', 'PAID') THEN 1 ELSE 0 END AS closed_claim_flag,
+       source_file, load_timestamp
+FROM vc LEFT JOIN customers c ON c.customer_id = vc.customer_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "typed_raw_policies": TYPED_POLICIES_SQL,
     "load_validated_policies": VALIDATED_POLICIES_SQL,
@@ -672,4 +711,5 @@ ORACLE_SQL: dict[str, str] = {
     "policy_file_header_check": POLICY_FILE_HEADER_CHECK_SQL,
     "claim_payment_ratio_by_type": CLAIM_PAYMENT_RATIO_BY_TYPE_SQL,
     "late_arriving_policies": LATE_ARRIVING_POLICIES_SQL,
+    "masking_kpi_invariance": MASKING_KPI_INVARIANCE_SQL,
 }
