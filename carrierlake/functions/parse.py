@@ -65,3 +65,14 @@ def parse_money(c: Column | str) -> Column:
     """
     text = F.trim(F.replace(col_(c), F.lit(","), F.lit("")))
     return F.when(text.rlike(MONEY_SHAPE), text.try_cast("decimal(12,2)"))
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a datetime or ISO text, free of time zones.
+
+    A naive Python datetime would otherwise be read in the driver's zone and
+    shifted by the session zone on the way to ``timestamp_ntz``.
+    """
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")

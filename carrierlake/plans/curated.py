@@ -19,6 +19,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrierlake.functions.parse import ntz_literal
 from carrierlake.functions.rules import CLOSED_STATUSES, flag, invalid_contact, invalid_term, premium_anomaly
 from carrierlake.functions.text import digits_only, lower_trimmed, trim_spaces, upper_trimmed
 from carrierlake.operators.keys import assign_surrogate_keys, number_rows
@@ -35,7 +36,7 @@ _DIM_ORDER = ["load_timestamp", "policy_number"]
 def _ts(run_ts) -> Column:
     if isinstance(run_ts, Column):
         return run_ts.cast("timestamp_ntz")
-    return F.lit(run_ts or datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+    return ntz_literal(run_ts or datetime.now().replace(microsecond=0))
 
 
 def _latest_policy_per(validated: DataFrame, key: str) -> DataFrame:

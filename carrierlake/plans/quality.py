@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrierlake.functions.measures import pct
-from carrierlake.functions.parse import parse_date, parse_money
+from carrierlake.functions.parse import ntz_literal, parse_date, parse_money
 from carrierlake.functions.rules import email_ok, invalid_contact, ssn_ok
 from carrierlake.functions.text import digits_only, is_blank, upper_trimmed
 from carrierlake.operators.latest import latest_per_key
@@ -146,7 +146,7 @@ def raw_duplicate_summary(raw: DataFrame) -> DataFrame:
 
 def pending_raw_changes(raw: DataFrame, after) -> DataFrame:
     """Raw rows landed strictly after ``after``, read without consuming anything."""
-    return raw.where(F.col("load_timestamp") > F.lit(after).cast("timestamp_ntz"))
+    return raw.where(F.col("load_timestamp") > ntz_literal(after))
 
 
 def identity_tokens(policies: DataFrame) -> DataFrame:

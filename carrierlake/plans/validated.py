@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrierlake.functions.parse import parse_date, parse_money
+from carrierlake.functions.parse import ntz_literal, parse_date, parse_money
 from carrierlake.functions.rules import all_pass, claim_rules, failed_rule_names, policy_rules
 from carrierlake.operators.latest import latest_per_key
 from carrierlake.schemas import CLAIM_COLUMNS, POLICY_FIELDS, RAW_POLICY_SCHEMA, VALIDATED_POLICY_COLUMNS
@@ -25,7 +25,7 @@ CLAIM_ORDER = ["load_timestamp", "source_file"]
 
 
 def _up_to(df: DataFrame, as_of) -> DataFrame:
-    return df if as_of is None else df.where(F.col("load_timestamp") <= F.lit(as_of).cast("timestamp_ntz"))
+    return df if as_of is None else df.where(F.col("load_timestamp") <= ntz_literal(as_of))
 
 
 # --- policies -----------------------------------------------------------------

@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrierlake.functions.parse import ntz_literal
+
 
 def list_landing_files(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """``(file_name, path, size_bytes, modified_at)`` of the files below ``path``.
@@ -30,7 +32,7 @@ def read_claim_files(spark: SparkSession, path: str, load_time: datetime | Colum
     Each line is kept whole as ``raw_data`` (blank and broken lines included,
     so validation can report them), with the file's name and the load time.
     """
-    stamp = load_time if isinstance(load_time, Column) else F.lit(load_time)
+    stamp = load_time if isinstance(load_time, Column) else ntz_literal(load_time)
     return spark.read.text(path).select(
         F.col("value").alias("raw_data"),
         F.col("_metadata.file_name").alias("file_name"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carrierlake.functions.parse import ntz_literal
 from carrierlake.schemas import POLICY_FIELDS
 
 _CSV_OPTIONS = {
@@ -117,7 +118,7 @@ def parse_policy_files(files: DataFrame, load_time, width: int | None = None) ->
         value = F.when(pos > 0, F.element_at("_values", F.greatest(pos, F.lit(1)).cast("int")))
         return F.when(~value.isin(*NULL_TOKENS), value).alias(name)
 
-    stamp = load_time if isinstance(load_time, Column) else F.lit(load_time)
+    stamp = load_time if isinstance(load_time, Column) else ntz_literal(load_time)
     return bound.select(
         *[field(f) for f in POLICY_FIELDS],
         "file_name",
