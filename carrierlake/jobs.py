@@ -45,7 +45,7 @@ def _curated_root(spark: SparkSession, folder: str) -> str:
     """Folder of the layers built from ``folder`` in this session, built on first use."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     root = _BUILT.get(key)
-    if root is None:
+    if root is None or P.star_layer(spark, root).current_version() is None:
         root = run_folder(spark, "layers")
         P.backfill(spark, root, raw_policies(spark, folder), raw_claims(spark, folder),
                    datetime.now().replace(microsecond=0))

@@ -37,4 +37,4 @@ def sf0001(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
-    return str(data_dir.parent / "odd") if (data_dir.parent / "odd").exists() else str(data_dir / "odd")
+    return str(data_dir / "odd")
