@@ -140,39 +140,47 @@ def concurrent_cross_sell(fact_policy: DataFrame, dim_policy: DataFrame, dim_age
     """Per agency region, the share of customers with an AUTO and a HOME term overlapping.
 
     Terms overlap when some AUTO policy A and HOME policy H satisfy
-    ``A.start < H.end and H.start < A.end``.  Instead of pairing every AUTO
-    with every HOME policy, the HOME terms of a customer and region are
-    ordered by start and the running maximum of their ends is kept; an AUTO
-    term overlaps some HOME term exactly when the latest-ending HOME term that
-    starts before the AUTO term ends also ends after the AUTO term starts.
-    Both sides become one sorted stream per customer and region, with no
-    pairwise expansion.
+    ``A.start < H.end and H.start < A.end``.  For an AUTO term that is the
+    same as: the latest end among HOME terms starting before ``A.end`` lies
+    after ``A.start``.  So instead of pairing policies, HOME terms are reduced
+    to one row per customer, region and start day (the latest end), a running
+    maximum over earlier days is taken per customer and region, and each AUTO
+    term looks up that maximum on its end day.  The running maximum works on
+    distinct days, so its window holds at most one row per calendar day for a
+    customer and region however many policies they hold; the reductions are
+    aggregations that combine map-side.
     """
     rows = _policy_region_type(fact_policy, dim_policy, dim_agent)
-    typed = rows.where(F.col("policy_type").isin("AUTO", "HOME"))
     group = ["customer_key", "agency_region"]
-    # HOME terms become events at their start carrying their end; AUTO terms
-    # become probes at their end carrying their start.
-    home = typed.where(F.col("policy_type") == "HOME").select(
-        *group, F.col("effective_date").alias("t"), F.lit(0).alias("kind"),
-        F.col("expiration_date").alias("home_end"), F.lit(None).cast("date").alias("auto_start"),
+    home_days = (
+        rows.where((F.col("policy_type") == "HOME") & F.col("effective_date").isNotNull())
+        .groupBy(*group, F.col("effective_date").alias("day"))
+        .agg(F.max("expiration_date").alias("home_end"))
     )
-    auto = typed.where(F.col("policy_type") == "AUTO").select(
-        *group, F.col("expiration_date").alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast("date").alias("home_end"), F.col("effective_date").alias("auto_start"),
+    autos = rows.where((F.col("policy_type") == "AUTO") & F.col("expiration_date").isNotNull()).select(
+        *group, F.col("expiration_date").alias("day"), F.col("effective_date").alias("auto_start"))
+    probe_days = autos.select(*group, "day").distinct().withColumn("home_end", F.lit(None).cast("date"))
+    days = home_days.unionByName(probe_days).groupBy(*group, "day").agg(F.max("home_end").alias("home_end"))
+    earlier = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    reach = days.withColumn("home_end_before", F.max("home_end").over(earlier)).select(*group, "day", "home_end_before")
+    on = (
+        (F.col("a.customer_key") == F.col("r.customer_key"))
+        & F.col("a.agency_region").eqNullSafe(F.col("r.agency_region"))
+        & (F.col("a.day") == F.col("r.day"))
     )
-    events = home.unionByName(auto).where(F.col("t").isNotNull())
-    # A probe sees only HOME terms starting strictly before the AUTO end, so at
-    # equal times probes sort before HOME events.
-    sweep = Window.partitionBy(*group).orderBy(F.col("t"), F.col("kind").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    hits = (
+        autos.alias("a").join(reach.alias("r"), on)
+        .where(F.col("r.home_end_before") > F.col("a.auto_start"))
+        .select("a.customer_key", "a.agency_region").distinct().withColumn("both", F.lit(1))
     )
-    probed = events.withColumn("max_home_end", F.max("home_end").over(sweep))
-    hits = probed.where(
-        (F.col("kind") == 1) & (F.col("max_home_end") > F.col("auto_start"))
-    ).select(*group).distinct().withColumn("both", F.lit(1))
     customers = rows.select(*group).distinct()
-    per_customer = customers.join(hits, group, "left").fillna(0, subset=["both"])
+    # NULL regions must still match their own row, so join null-safely.
+    per_customer = customers.alias("c").join(
+        hits.alias("h"),
+        (F.col("c.customer_key") == F.col("h.customer_key"))
+        & F.col("c.agency_region").eqNullSafe(F.col("h.agency_region")),
+        "left",
+    ).select("c.customer_key", "c.agency_region", F.coalesce("h.both", F.lit(0)).alias("both"))
     return _share_by_region(per_customer)
 
 

@@ -141,3 +141,24 @@ def test_refresh_keeps_keys_and_replay_changes_nothing(spark, layers):
     assert after == before
     keys = [r.customer_key for r in star.read("dim_customer").collect()]
     assert len(keys) == len(set(keys)) and min(keys) >= 1
+
+
+def test_concurrent_cross_sell_against_pairs(spark):
+    # Made-up policies of three customers, one of them in a region that is NULL.
+    from carrierlake.plans.reports import concurrent_cross_sell
+    from datetime import date
+
+    fact = spark.createDataFrame([
+        (1, 10, 100, date(2026, 1, 1), date(2026, 6, 1)),   # AUTO
+        (1, 10, 101, date(2026, 6, 1), date(2027, 1, 1)),   # HOME starting on the AUTO end: no overlap
+        (2, 10, 102, date(2026, 1, 1), date(2026, 6, 1)),   # AUTO
+        (2, 10, 103, date(2025, 1, 1), date(2026, 1, 2)),   # HOME ending a day after the AUTO start
+        (3, 11, 104, date(2026, 1, 1), date(2026, 3, 1)),   # AUTO, agent without a region
+        (3, 11, 105, date(2026, 2, 1), date(2026, 2, 2)),   # HOME inside it
+    ], "customer_key long, agent_key long, policy_key long, effective_date date, expiration_date date")
+    policies = spark.createDataFrame([(100, "AUTO"), (101, "HOME"), (102, "AUTO"), (103, "HOME"), (104, "AUTO"),
+                                      (105, "HOME")], "policy_key long, policy_type string")
+    agents = spark.createDataFrame([(10, "EAST"), (11, None)], "agent_key long, agency_region string")
+    rows = sorted((r.agency_region or "", r.total_customers, r.auto_home_cross_sell_customers)
+                  for r in concurrent_cross_sell(fact, policies, agents).collect())
+    assert rows == [("", 1, 1), ("EAST", 2, 1)]
