@@ -37,10 +37,17 @@ FIRST_VALID_SCHEMA = T.StructType([
 ])
 
 
-def _base(layer: Layer, version: int | None) -> int | None:
-    """Version a publish builds on: the current one, or for a given version
-    the newest older one, so re-running a publish never reads its own output."""
-    return layer.current_version() if version is None else layer.version_before(version)
+def _state_before(layer: Layer, tag: str | None) -> tuple[int | None, int | None]:
+    """``(done, base)`` for a load tagged ``tag``.
+
+    ``done`` is the version a retried micro-batch already committed (None if
+    it has not), ``base`` the version the load builds on: the one before
+    ``done``, or the current one.  A retry therefore never reads its own
+    output and never publishes twice.
+    """
+    done = layer.version_of(tag) if tag else None
+    base = layer.version_before(done) if done is not None else layer.current_version()
+    return done, base
 
 
 def policy_layer(spark: SparkSession, root: str) -> Layer:
@@ -90,37 +97,43 @@ def _changes(feed: str, valid: DataFrame, key: str, stored: DataFrame | None) ->
     )
 
 
-def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, version: int | None = None) -> int:
+def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str | None = None) -> None:
     """Validate new raw policy rows and upsert them into the validated layer.
 
-    Also quarantines the rejected rows.  Replaying a delta changes nothing:
-    the newest valid row per policy wins whatever the order of application.
+    Also records the changes and quarantines the rejected rows.  Replaying a
+    delta changes nothing: the newest valid row per policy wins whatever the
+    order of application.  ``tag`` names a micro-batch; a retried batch whose
+    tag is already committed does not publish again, and its appends to the
+    change feed and quarantine skip entries already written.
     """
     layer = policy_layer(spark, root)
-    current = layer.read_all(_base(layer, version))
+    done, base = _state_before(layer, tag)
+    current = layer.read_all(base)
     checked = V.checked_policy_rows(raw_delta).persist()
     valid = V.valid_from_checked(checked)
-    first = valid.groupBy("policy_number").agg(F.min("load_timestamp").alias("first_valid_policy_load"))
-    if current is None:
-        policies = V.merge_validated_policies(None, valid)
-    else:
-        policies = V.merge_validated_policies(current["validated_policies"], valid)
-        first = (current["policy_first_valid"].unionByName(first)
-                 .groupBy("policy_number").agg(F.min("first_valid_policy_load").alias("first_valid_policy_load")))
-    v = layer.publish({"validated_policies": policies, "policy_first_valid": first}, version)
+    if done is None:
+        first = valid.groupBy("policy_number").agg(F.min("load_timestamp").alias("first_valid_policy_load"))
+        if current is None:
+            policies = V.merge_validated_policies(None, valid)
+        else:
+            policies = V.merge_validated_policies(current["validated_policies"], valid)
+            first = (current["policy_first_valid"].unionByName(first)
+                     .groupBy("policy_number")
+                     .agg(F.min("first_valid_policy_load").alias("first_valid_policy_load")))
+        layer.publish({"validated_policies": policies, "policy_first_valid": first}, tag=tag)
     stored = None if current is None else current["validated_policies"]
     change_log(spark, root).append_new(_changes("POLICY", valid, "policy_number", stored))
     policy_quarantine(spark, root).append_new(V.rejected_from_checked(checked))
     checked.unpersist()
-    return v
 
 
-def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, version: int | None = None) -> int:
+def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str | None = None) -> None:
     """Validate new raw claim lines against the policies known at their load.
 
     Valid claims are upserted into the validated claim layer; malformed and
     invalid lines, including claims whose policy was not yet known, go to the
     claim quarantine.  Load policies of a load time before its claims.
+    ``tag`` works as for ``load_policies``.
     """
     # Only the policies the delta names matter; a semi join against the
     # delta's distinct policy numbers keeps a small micro-batch from shuffling
@@ -129,29 +142,31 @@ def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, version: i
         F.from_json("raw_data", "policy_number string")["policy_number"].alias("policy_number")).distinct()
     first = policy_layer(spark, root).read("policy_first_valid").join(wanted, "policy_number", "left_semi")
     layer = claim_layer(spark, root)
+    done, base = _state_before(layer, tag)
+    current = layer.read_all(base)
+    stored = None if current is None else current["validated_claims"]
     checked = V.checked_claim_lines(raw_delta, first).persist()
     valid = checked.where("is_valid").select(*CLAIM_SCHEMA.fieldNames())
-    stored = layer.read_all(_base(layer, version))
-    claims = V.merge_validated_claims(None if stored is None else stored["validated_claims"], valid)
-    v = layer.publish({"validated_claims": claims}, version)
-    change_log(spark, root).append_new(
-        _changes("CLAIM", valid, "claim_id", None if stored is None else stored["validated_claims"]))
+    if done is None:
+        layer.publish({"validated_claims": V.merge_validated_claims(stored, valid)}, tag=tag)
+    change_log(spark, root).append_new(_changes("CLAIM", valid, "claim_id", stored))
     claim_quarantine(spark, root).append_new(V.rejected_claims_from_checked(checked))
     checked.unpersist()
-    return v
 
 
 def refresh_curated(spark: SparkSession, root: str, run_ts: datetime | None = None,
-                    version: int | None = None) -> int:
+                    tag: str | None = None) -> None:
     """Refresh the whole star from the committed validated layers and publish it."""
+    star = star_layer(spark, root)
+    done, base = _state_before(star, tag)
+    if done is not None:
+        return
     policies = policy_layer(spark, root).read("validated_policies")
     claims = claim_layer(spark, root).read("validated_claims")
-    star = star_layer(spark, root)
-    stored = star.read_all(_base(star, version))
-    version = star.next_version() if version is None else version
-    refresh_star(policies, claims, stored, run_ts,
+    version = star.next_version()
+    refresh_star(policies, claims, star.read_all(base), run_ts,
                  materialize=lambda name, frame: star.write_table(name, frame, version))
-    return star.commit(version)
+    star.commit(version, tag)
 
 
 def backfill(spark: SparkSession, root: str, raw_policies: DataFrame, raw_claims: DataFrame,

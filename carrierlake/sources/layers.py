@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("tag", T.StringType()),
 ])
 
 
@@ -53,6 +54,13 @@ class Layer:
             return None
         return commits.agg(F.max("version")).first()[0]
 
+    def version_of(self, tag: str) -> int | None:
+        """The committed version published under ``tag`` (a micro-batch id), if any."""
+        commits = _read_or_none(self.spark, f"{self.base}/_commits", _COMMIT_SCHEMA)
+        if commits is None:
+            return None
+        return commits.where(F.col("tag") == tag).agg(F.max("version")).first()[0]
+
     def version_before(self, version: int) -> int | None:
         """The newest committed version older than ``version``."""
         commits = _read_or_none(self.spark, f"{self.base}/_commits", _COMMIT_SCHEMA)
@@ -88,7 +96,7 @@ class Layer:
             self.table_path(table, version))
         return self.spark.read.schema(self.schemas[table]).parquet(self.table_path(table, version))
 
-    def publish(self, frames: dict[str, DataFrame], version: int | None = None) -> int:
+    def publish(self, frames: dict[str, DataFrame], version: int | None = None, tag: str | None = None) -> int:
         """Write every table, then commit the version; returns the version."""
         if set(frames) != set(self.schemas):
             raise ValueError(f"publish needs exactly the tables {sorted(self.schemas)}")
@@ -96,12 +104,12 @@ class Layer:
             version = self.next_version()
         for table in self.schemas:
             self.write_table(table, frames[table], version)
-        return self.commit(version)
+        return self.commit(version, tag)
 
-    def commit(self, version: int) -> int:
+    def commit(self, version: int, tag: str | None = None) -> int:
         """Make ``version`` the committed state; every table must be written."""
         commit = self.spark.createDataFrame(
-            [(int(version), datetime.now().replace(microsecond=0))], _COMMIT_SCHEMA
+            [(int(version), datetime.now().replace(microsecond=0), tag)], _COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(f"{self.base}/_commits")
         return version

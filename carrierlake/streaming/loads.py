@@ -4,9 +4,9 @@ Each stream reads newly landed Parquet files of a table, and a
 ``foreachBatch`` function applies the same batch job as the scheduled loads.
 The stream position lives in the checkpoint, so a restart reads only files not
 yet consumed, and a trigger without new files runs nothing.  Every micro-batch
-publishes the layer version ``batch_id + 1`` built on the newest older
-version, so a micro-batch that is run again after a failure rewrites exactly
-its own output.  There is no event-time state: the newest valid row per key
+publishes under a tag made of its checkpoint and batch id, so a micro-batch
+that is run again after a failure finds its own commit and does not publish
+twice.  There is no event-time state: the newest valid row per key
 wins whatever the arrival order, so no watermark is needed.
 """
 
@@ -52,7 +52,7 @@ def stream_policy_loads(spark: SparkSession, raw_path: str, root: str, checkpoin
     stream = _file_stream(spark, RAW_POLICY_SCHEMA, raw_path, pattern)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        P.load_policies(spark, root, batch, version=batch_id + 1)
+        P.load_policies(spark, root, batch, tag=f"{checkpoint}#{batch_id}")
 
     return _start(stream, apply, checkpoint, trigger, "policy_loads")
 
@@ -67,7 +67,7 @@ def stream_claim_loads(spark: SparkSession, raw_path: str, root: str, checkpoint
     stream = _file_stream(spark, RAW_CLAIM_SCHEMA, raw_path, pattern)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        P.load_claims(spark, root, batch, version=batch_id + 1)
+        P.load_claims(spark, root, batch, tag=f"{checkpoint}#{batch_id}")
 
     return _start(stream, apply, checkpoint, trigger, "claim_loads")
 
@@ -78,7 +78,7 @@ def stream_curated_refresh(spark: SparkSession, change_log_path: str, root: str,
     stream = _file_stream(spark, P.CHANGE_LOG_SCHEMA, change_log_path, None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        P.refresh_curated(spark, root, datetime.now().replace(microsecond=0), version=batch_id + 1)
+        P.refresh_curated(spark, root, datetime.now().replace(microsecond=0), tag=f"{checkpoint}#{batch_id}")
 
     return _start(stream, apply, checkpoint, trigger, "curated_refresh")
 

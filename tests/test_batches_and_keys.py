@@ -94,3 +94,24 @@ def test_batch_ingest_twice_adds_nothing(spark, sf001):
     landed = S.read_landed_policies(spark, raw_root)
     assert landed.count() == once > 0
     assert {r.load_timestamp for r in landed.select("load_timestamp").distinct().collect()} == {datetime(2026, 7, 1, 2)}
+
+
+def test_retried_micro_batch_publishes_once(spark, sf0001):
+    root = run_folder(spark, "retry")
+    raw = raw_policies(spark, sf0001)
+    claims = raw_claims(spark, sf0001)
+    P.load_policies(spark, root, raw, tag="cp#0")
+    P.load_claims(spark, root, claims, tag="cp#0")
+    layers = [P.policy_layer(spark, root), P.claim_layer(spark, root)]
+    versions = [layer.current_version() for layer in layers]
+    tables = [sorted(map(tuple, P.policy_layer(spark, root).read("validated_policies").collect())),
+              sorted(map(tuple, P.claim_layer(spark, root).read("validated_claims").collect()))]
+    logs = [P.change_log(spark, root).read().count(), P.policy_quarantine(spark, root).read().count(),
+            P.claim_quarantine(spark, root).read().count()]
+    P.load_policies(spark, root, raw, tag="cp#0")   # the same micro-batch run again
+    P.load_claims(spark, root, claims, tag="cp#0")
+    assert [layer.current_version() for layer in layers] == versions
+    assert tables == [sorted(map(tuple, P.policy_layer(spark, root).read("validated_policies").collect())),
+                      sorted(map(tuple, P.claim_layer(spark, root).read("validated_claims").collect()))]
+    assert logs == [P.change_log(spark, root).read().count(), P.policy_quarantine(spark, root).read().count(),
+                    P.claim_quarantine(spark, root).read().count()]
