@@ -59,6 +59,7 @@ def star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def validated_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The published validated policy and claim tables built from ``folder``."""
     root = _curated_root(spark, folder)
     return (P.policy_layer(spark, root).read("validated_policies"),
             P.claim_layer(spark, root).read("validated_claims"))
@@ -67,10 +68,12 @@ def validated_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 # --- raw and validated layers ---------------------------------------------------
 
 def typed_raw_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw policy row with both dates and the premium parsed (NULL where parsing fails); other columns unchanged."""
     return type_policies(raw_policies(spark, folder))
 
 
 def flattened_raw_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed claim line that holds one JSON object, flattened to typed claim columns with lineage."""
     return flatten_claims(raw_claims(spark, folder))
 
 
@@ -90,10 +93,12 @@ def load_validated_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validated_policies_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The validated policy table as it stood after the loads up to ``as_of``."""
     return V.validated_policies(raw_policies(spark, folder), as_of)
 
 
 def validated_claims_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The validated claim table as it stood after the loads up to ``as_of``."""
     return V.validated_claims(raw_claims(spark, folder), raw_policies(spark, folder), as_of)
 
 
@@ -125,15 +130,18 @@ def validated_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stamp_batch_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw policy rows with a load number and a SHA-256 hash of their 22 fields."""
     return A.stamp_batch_hash(raw_policies(spark, folder))
 
 
 def load_audit_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per policy load: files, rows read and rejected, policies inserted and updated."""
     raw = raw_policies(spark, folder)
     return A.load_audit_policies(raw, V.rejected_policy_rows(raw), V.valid_policy_rows(raw))
 
 
 def load_audit_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Per claim load: files, lines read, blank and rejected lines, claims inserted and updated."""
     claims, policies = raw_claims(spark, folder), raw_policies(spark, folder)
     first = V.first_valid_policy_loads(policies)
     checked = V.checked_claim_lines(claims, first)
@@ -141,14 +149,17 @@ def load_audit_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_raw_changes(spark: SparkSession, folder: str, after: str = DEFAULT_PENDING_AFTER) -> DataFrame:
+    """Raw policy rows landed after ``after``, read without consuming them."""
     return Q.pending_raw_changes(raw_policies(spark, folder), after)
 
 
 def raw_duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed policy file: rows, repeated records, repeated keys and how often it was loaded."""
     return Q.raw_duplicate_summary(raw_policies(spark, folder))
 
 
 def claim_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed claim file: lines, blank and malformed lines, address variants and distinct claim ids."""
     return A.claim_file_profile(raw_claims(spark, folder))
 
 
@@ -159,10 +170,12 @@ def _policy_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_pending_policy_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending policy files with their size in bytes and modification time."""
     return CSV.list_files(_policy_files(spark, folder))
 
 
 def policy_file_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pending policy file's header against the 22 fields: missing, unknown and reordered columns."""
     return CSV.header_check(_policy_files(spark, folder))
 
 
@@ -186,6 +199,7 @@ def stream_policy_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming loads -----------------------------------------------------------
 
 def stream_policy_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated policy table after a file stream over the raw policies has taken every row."""
     root = run_folder(spark, "stream")
     S.stream_policy_loads(spark, folder, root, f"{root}/_cp_policies",
                           pattern="raw_policies.parquet").awaitTermination()
@@ -193,6 +207,7 @@ def stream_policy_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_claim_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated claim table after the policy stream and then the claim stream have run."""
     root = run_folder(spark, "stream")
     S.stream_policy_loads(spark, folder, root, f"{root}/_cp_policies",
                           pattern="raw_policies.parquet").awaitTermination()
@@ -202,6 +217,7 @@ def stream_claim_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_curated_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per star table after the curated stream has consumed the whole change feed."""
     root = run_folder(spark, "stream")
     S.stream_policy_loads(spark, folder, root, f"{root}/_cp_policies",
                           pattern="raw_policies.parquet").awaitTermination()
@@ -214,6 +230,7 @@ def stream_curated_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # --- curated layer --------------------------------------------------------------
 
 def _fresh_star(spark: SparkSession, folder: str) -> tuple[str, dict[str, DataFrame]]:
+    """Build every layer from the raw tables in a new run folder; returns it and the star."""
     root = run_folder(spark, "curated")
     P.backfill(spark, root, raw_policies(spark, folder), raw_claims(spark, folder),
                datetime.now().replace(microsecond=0))
@@ -221,22 +238,27 @@ def _fresh_star(spark: SparkSession, folder: str) -> tuple[str, dict[str, DataFr
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension of a star built from the raw tables."""
     return _fresh_star(spark, folder)[1]["dim_customer"]
 
 
 def build_dim_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """The agent dimension of a star built from the raw tables."""
     return _fresh_star(spark, folder)[1]["dim_agent"]
 
 
 def build_dim_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """The policy dimension of a star built from the raw tables."""
     return _fresh_star(spark, folder)[1]["dim_policy"]
 
 
 def build_fact_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """The policy fact of a star built from the raw tables."""
     return _fresh_star(spark, folder)[1]["fact_policy"]
 
 
 def build_fact_claim(spark: SparkSession, folder: str) -> DataFrame:
+    """The claim fact of a star built from the raw tables."""
     return _fresh_star(spark, folder)[1]["fact_claim"]
 
 
@@ -261,6 +283,7 @@ def backfill_all_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the key, not-null and reference constraints of the validated tables and the star."""
     from carrierlake.operators.constraints import star_constraint_violations
 
     policies, claims = validated_tables(spark, folder)
@@ -270,55 +293,66 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports --------------------------------------------------------------------
 
 def agent_contact_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent, the share of policies whose customer's e-mail, phone or ZIP is missing or blank."""
     s = star(spark, folder)
     return R.agent_contact_quality(s["fact_policy"], s["dim_agent"])
 
 
 def policy_validation_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state, the share of policies with a premium anomaly or an invalid term."""
     s = star(spark, folder)
     return R.policy_validation_by_state(s["fact_policy"], s["dim_customer"])
 
 
 def claim_matching_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of active policies with at least one claim of any status."""
     s = star(spark, folder)
     return R.claim_matching_coverage(s["fact_policy"], s["fact_claim"])
 
 
 def city_premium_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean premium per city against its state's mean, with the difference and a label."""
     s = star(spark, folder)
     return R.city_premium_benchmark(s["fact_policy"], s["dim_customer"])
 
 
 def top_cities_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """The five cities per state with the highest mean severity of closed claims."""
     return R.top_cities_by_severity(star(spark, folder)["fact_claim"], 5)
 
 
 def cross_sell_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agency region, the share of customers holding both AUTO and HOME policies there."""
     s = star(spark, folder)
     return R.cross_sell_by_region(s["fact_policy"], s["dim_policy"], s["dim_agent"])
 
 
 def onboarding_attachment_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of customers starting another policy within 30 days of their first."""
     return R.onboarding_attachment_rate(star(spark, folder)["fact_policy"], 30)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with both policies and claims, only policies, or only claims in the star."""
     s = star(spark, folder)
     return R.customer_segments(s["fact_policy"], s["fact_claim"])
 
 
 def concurrent_cross_sell(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agency region, the share of customers whose AUTO and HOME terms overlap."""
     s = star(spark, folder)
     return R.concurrent_cross_sell(s["fact_policy"], s["dim_policy"], s["dim_agent"])
 
 
 def new_customer_attachment(spark: SparkSession, folder: str,
                             as_of: str = DEFAULT_ATTACHMENT_AS_OF) -> DataFrame:
+    """Of customers who started in the six months to ``as_of``, the share adding another line within 30 days."""
     s = star(spark, folder)
     return R.new_customer_attachment(s["fact_policy"], s["dim_policy"], as_of, 30)
 
 
 def approx_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agency region, policies and an HLL estimate of distinct customers."""
     s = star(spark, folder)
     rows = s["fact_policy"].select("agent_key", "customer_key").join(
         s["dim_agent"].select("agent_key", "agency_region"), "agent_key")
@@ -327,6 +361,7 @@ def approx_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def premium_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state, policies and approximate premium quantiles (50, 90, 99)."""
     s = star(spark, folder)
     rows = s["fact_policy"].select("customer_key", "annual_premium").join(
         s["dim_customer"].select("customer_key", "state"), "customer_key")
@@ -335,6 +370,7 @@ def premium_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_severity_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per claim state, closed claims and approximate severity quantiles (50, 90, 99)."""
     closed = star(spark, folder)["fact_claim"].where(
         (F.col("closed_claim_flag") == 1) & F.col("state").isNotNull())
     return approx_quantiles(closed, ["state"], "claim_severity", [0.5, 0.9, 0.99],
@@ -342,37 +378,45 @@ def claim_severity_quantiles_by_state(spark: SparkSession, folder: str) -> DataF
 
 
 def claim_payment_ratio_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per claim type, closed claims, incurred and paid totals and the paid share."""
     return R.claim_payment_ratio_by_type(star(spark, folder)["fact_claim"])
 
 
 # --- quality ---------------------------------------------------------------------
 
 def late_arriving_policies(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """Per policy load, valid rows whose term began more than ``days`` before the load."""
     return Q.late_arriving_policies(V.valid_policy_rows(raw_policies(spark, folder)), days)
 
 
 def source_quality_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Agent contact quality on the newest source record of each policy, before validation."""
     return Q.source_quality_by_agent(raw_policies(spark, folder))
 
 
 def source_quality_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Premium and term problems per state on the newest source record of each policy."""
     return Q.source_quality_by_state(raw_policies(spark, folder))
 
 
 def source_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids found in both source feeds, only in policy files or only in claim files."""
     return Q.source_customer_segments(raw_policies(spark, folder), flatten_claims(raw_claims(spark, folder)))
 
 
 def customer_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids whose validated policies disagree on the holder's name or SSN."""
     return Q.customer_identity_conflicts(validated_tables(spark, folder)[0])
 
 
 def claim_linkage_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each claim's newest line classified by whether its policy is known and held by the claimant."""
     latest = V.latest_claim_lines(flatten_claims(raw_claims(spark, folder)))
     return Q.claim_linkage_status(latest, validated_tables(spark, folder)[0])
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids grouped transitively through shared SSNs or e-mails."""
     return Q.customer_identity_clusters(validated_tables(spark, folder)[0], connected_components)
 
 
@@ -383,12 +427,14 @@ def _access(spark: SparkSession, folder: str):
 
 
 def secure_fact_policy(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    """The policy fact rows ``user`` may see."""
     grants, regions = _access(spark, folder)
     s = star(spark, folder)
     return G.secure_fact_policy(s["fact_policy"], s["dim_agent"], regions, G.reader_roles(grants, user), user)
 
 
 def secure_fact_claim(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    """The claim fact rows ``user`` may see, by the region of each claim's policy."""
     grants, regions = _access(spark, folder)
     s = star(spark, folder)
     roles = G.reader_roles(grants, user)
@@ -397,27 +443,32 @@ def secure_fact_claim(spark: SparkSession, folder: str, user: str = DEFAULT_READ
 
 
 def masked_dim_customer(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    """The customer dimension as ``user`` sees it: personal fields masked unless an administrator."""
     grants, _ = _access(spark, folder)
     return G.masked_customers(star(spark, folder)["dim_customer"], G.reader_roles(grants, user))
 
 
 def masked_validated_policies(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    """Validated policies as ``user`` sees them: SSN, e-mail and address masked unless an administrator."""
     grants, _ = _access(spark, folder)
     policies, _ = validated_tables(spark, folder)
     return G.masked_policies(policies, G.reader_roles(grants, user))
 
 
 def access_review_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Per known reader: roles, mapped regions, and the policies and claims they can see."""
     grants, regions = _access(spark, folder)
     s = star(spark, folder)
     return G.access_review(grants, regions, s["fact_policy"], s["dim_agent"], s["fact_claim"])
 
 
 def regional_agent_contact_quality(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    """Agent contact quality over the policy rows ``user`` may see."""
     return R.agent_contact_quality(secure_fact_policy(spark, folder, user), star(spark, folder)["dim_agent"])
 
 
 def masking_kpi_invariance(spark: SparkSession, folder: str, user: str = DEFAULT_READER) -> DataFrame:
+    """Per standard report, whether masking the customer dimension leaves its rows unchanged."""
     grants, _ = _access(spark, folder)
     s = star(spark, folder)
     masked = dict(s, dim_customer=G.masked_customers(s["dim_customer"], G.reader_roles(grants, user)))
