@@ -118,10 +118,15 @@ def rejected_claim_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resubmit_orphan_claims(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined claims whose policy has arrived since, ready to upsert again."""
-    root = _curated_root(spark, folder)
-    policies, claims = validated_tables(spark, folder)
-    return V.orphan_claims_to_resubmit(P.claim_quarantine(spark, root).read(), policies, claims)
+    """Quarantined claims whose policy has arrived since, upserted again.
+
+    Runs the loads into a new run folder, then resubmits: the returned claims
+    are upserted into that folder's validated claims and leave its quarantine.
+    """
+    root = run_folder(spark, "resubmit")
+    P.load_policies(spark, root, raw_policies(spark, folder))
+    P.load_claims(spark, root, raw_claims(spark, folder))
+    return P.resubmit_orphan_claims(spark, root)
 
 
 def validated_change_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,10 @@ CHANGE_LOG_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("business_key", T.StringType()),
     T.StructField("load_timestamp", T.TimestampNTZType()), T.StructField("change_type", T.StringType()),
 ])
+RESOLVED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("load_timestamp", T.TimestampNTZType()),
+    T.StructField("line_hash", T.StringType()),
+])
 FIRST_VALID_SCHEMA = T.StructType([
     T.StructField("policy_number", T.StringType()),
     T.StructField("first_valid_policy_load", T.TimestampNTZType()),
@@ -69,9 +73,32 @@ def policy_quarantine(spark: SparkSession, root: str) -> AppendLog:
                      ["file_name", "load_timestamp"])
 
 
-def claim_quarantine(spark: SparkSession, root: str) -> AppendLog:
-    return AppendLog(spark, f"{root}/quarantine/rejected_claim_rows", REJECTED_CLAIM_SCHEMA,
-                     ["file_name", "load_timestamp"])
+class ClaimQuarantine(AppendLog):
+    """Quarantined claim lines minus those resubmitted since.
+
+    Lines are never rewritten: a resubmission appends the line's identity to
+    a resolved log, and reading the quarantine leaves resolved lines out.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, f"{root}/quarantine/rejected_claim_rows", REJECTED_CLAIM_SCHEMA,
+                         ["file_name", "load_timestamp"])
+        self.resolved = AppendLog(spark, f"{root}/quarantine/resolved_claim_lines", RESOLVED_SCHEMA,
+                                  ["file_name", "load_timestamp", "line_hash"])
+
+    def read(self) -> DataFrame:
+        lines = super().read().withColumn("line_hash", F.sha2("raw_data", 256))
+        return lines.join(self.resolved.read(), ["file_name", "load_timestamp", "line_hash"], "left_anti") \
+            .drop("line_hash")
+
+    def resolve(self, lines: DataFrame) -> None:
+        """Take quarantined ``lines`` (with raw_data, file_name, load_timestamp) out of the view."""
+        self.resolved.append_new(lines.select("file_name", "load_timestamp",
+                                              F.sha2("raw_data", 256).alias("line_hash")).distinct())
+
+
+def claim_quarantine(spark: SparkSession, root: str) -> ClaimQuarantine:
+    return ClaimQuarantine(spark, root)
 
 
 def change_log(spark: SparkSession, root: str) -> AppendLog:
@@ -154,6 +181,34 @@ def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str |
     checked.unpersist()
 
 
+def resubmit_orphan_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Re-check quarantined claims that failed only for a policy not yet known.
+
+    Those whose policy is now validated are upserted into the validated claim
+    layer (with their change entries) and taken out of the quarantine.
+    Returns the resubmitted claim rows, stored in the run folder before the
+    claim layer changes.
+    """
+    policies = policy_layer(spark, root).read("validated_policies")
+    layer = claim_layer(spark, root)
+    claims = layer.read("validated_claims")
+    quarantine = claim_quarantine(spark, root)
+    pending = quarantine.read()
+    rows = V.orphan_claims_to_resubmit(pending, policies, claims)
+    staged_path = f"{root}/resubmitted/v={(layer.current_version() or 0) + 1}"
+    rows.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.schema(CLAIM_SCHEMA).parquet(staged_path)
+    layer.publish({"validated_claims": V.merge_validated_claims(claims, staged)})
+    change_log(spark, root).append_new(_changes("CLAIM", staged, "claim_id", claims))
+    qualifying = pending.where(F.col("failed_rules") == F.array(F.lit("unknown_policy"))).join(
+        policies.select("policy_number"),
+        F.from_json("raw_data", "policy_number string")["policy_number"] == F.col("policy_number"),
+        "left_semi",
+    )
+    quarantine.resolve(qualifying)
+    return staged
+
+
 def refresh_curated(spark: SparkSession, root: str, run_ts: datetime | None = None,
                     tag: str | None = None) -> None:
     """Refresh the whole star from the committed validated layers and publish it."""

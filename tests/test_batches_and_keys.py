@@ -115,3 +115,23 @@ def test_retried_micro_batch_publishes_once(spark, sf0001):
                       sorted(map(tuple, P.claim_layer(spark, root).read("validated_claims").collect()))]
     assert logs == [P.change_log(spark, root).read().count(), P.policy_quarantine(spark, root).read().count(),
                     P.claim_quarantine(spark, root).read().count()]
+
+
+def test_resubmission_upserts_and_clears_the_quarantine(spark, sf001):
+    root = run_folder(spark, "resubmit-test")
+    P.load_policies(spark, root, raw_policies(spark, sf001))
+    P.load_claims(spark, root, raw_claims(spark, sf001))
+    before = P.claim_quarantine(spark, root).read().count()
+    claims_before = P.claim_layer(spark, root).read("validated_claims").count()
+    sent = P.resubmit_orphan_claims(spark, root)
+    ids = {r.claim_id for r in sent.collect()}
+    assert ids
+    validated = {r.claim_id: r for r in P.claim_layer(spark, root).read("validated_claims").collect()}
+    assert ids <= set(validated)
+    assert len(validated) >= claims_before
+    left = P.claim_quarantine(spark, root).read()
+    assert left.count() < before
+    assert left.where(F.col("failed_rules") == F.array(F.lit("unknown_policy"))).join(
+        sent.select("claim_id"), "claim_id", "left_semi").count() == 0
+    # A second run finds nothing left to resubmit.
+    assert P.resubmit_orphan_claims(spark, root).count() == 0
