@@ -140,17 +140,31 @@ def stamp_batch_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_audit_policies(spark: SparkSession, folder: str) -> DataFrame:
-    """Per policy load: files, rows read and rejected, policies inserted and updated."""
+    """Per policy load: files, rows read and rejected, policies inserted and updated.
+
+    Audit rows are appended to an append-only log; loads already audited are
+    not written again.
+    """
     raw = raw_policies(spark, folder)
-    return A.load_audit_policies(raw, V.rejected_policy_rows(raw), V.valid_policy_rows(raw))
+    checked = V.checked_policy_rows(raw)
+    audit = A.load_audit_policies(raw, V.rejected_from_checked(checked), V.valid_from_checked(checked))
+    log = P.policy_audit_log(spark, run_folder(spark, "audit"))
+    log.append_new(audit)
+    return log.read()
 
 
 def load_audit_claims(spark: SparkSession, folder: str) -> DataFrame:
-    """Per claim load: files, lines read, blank and rejected lines, claims inserted and updated."""
+    """Per claim load: files, lines read, blank and rejected lines, claims inserted and updated.
+
+    Audit rows are appended to an append-only log; loads already audited are
+    not written again.
+    """
     claims, policies = raw_claims(spark, folder), raw_policies(spark, folder)
-    first = V.first_valid_policy_loads(policies)
-    checked = V.checked_claim_lines(claims, first)
-    return A.load_audit_claims(claims, checked.where(~F.col("is_valid")), checked.where("is_valid"))
+    checked = V.checked_claim_lines(claims, V.first_valid_policy_loads(policies))
+    audit = A.load_audit_claims(claims, checked.where(~F.col("is_valid")), checked.where("is_valid"))
+    log = P.claim_audit_log(spark, run_folder(spark, "audit"))
+    log.append_new(audit)
+    return log.read()
 
 
 def pending_raw_changes(spark: SparkSession, folder: str, after: str = DEFAULT_PENDING_AFTER) -> DataFrame:

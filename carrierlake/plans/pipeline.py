@@ -41,6 +41,29 @@ FIRST_VALID_SCHEMA = T.StructType([
 ])
 
 
+POLICY_AUDIT_SCHEMA = T.StructType([
+    T.StructField("load_timestamp", T.TimestampNTZType()), T.StructField("files", T.LongType()),
+    T.StructField("rows_read", T.LongType()), T.StructField("rows_rejected", T.LongType()),
+    T.StructField("keys_inserted", T.LongType()), T.StructField("keys_updated", T.LongType()),
+])
+CLAIM_AUDIT_SCHEMA = T.StructType([
+    T.StructField("load_timestamp", T.TimestampNTZType()), T.StructField("files", T.LongType()),
+    T.StructField("rows_read", T.LongType()), T.StructField("blank_rows", T.LongType()),
+    T.StructField("rows_rejected", T.LongType()), T.StructField("keys_inserted", T.LongType()),
+    T.StructField("keys_updated", T.LongType()),
+])
+
+
+def policy_audit_log(spark: SparkSession, root: str) -> AppendLog:
+    """Append-only audit of policy loads, one row per load time."""
+    return AppendLog(spark, f"{root}/audit/policy_loads", POLICY_AUDIT_SCHEMA, ["load_timestamp"])
+
+
+def claim_audit_log(spark: SparkSession, root: str) -> AppendLog:
+    """Append-only audit of claim loads, one row per load time."""
+    return AppendLog(spark, f"{root}/audit/claim_loads", CLAIM_AUDIT_SCHEMA, ["load_timestamp"])
+
+
 def _state_before(layer: Layer, tag: str | None) -> tuple[int | None, int | None]:
     """``(done, base)`` for a load tagged ``tag``.
 
