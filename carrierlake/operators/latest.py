@@ -35,3 +35,24 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def first_per_key(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
     """Smallest ``value`` per key, e.g. the first load in which a key was valid."""
     return df.groupBy(*keys).agg(F.min(value).alias(alias))
+
+
+def merge_latest(stored: DataFrame | None, delta: DataFrame, keys: Sequence[str],
+                 order: Sequence[str]) -> DataFrame:
+    """Upsert ``delta`` into ``stored`` keeping the greatest row by ``order`` per key.
+
+    Only keys that occur in the delta are re-aggregated: stored rows of other
+    keys pass through an anti join against the delta's keys, which adaptive
+    execution broadcasts when the delta is small, so a small micro-batch does
+    not shuffle the whole stored table.  Because the greatest row wins, the
+    result does not depend on the order in which deltas are applied.
+    """
+    keys, order = list(keys), list(order)
+    latest = latest_per_key(delta, keys, order)
+    if stored is None:
+        return latest
+    stored = stored.select(*delta.columns)
+    delta_keys = latest.select(*keys)
+    untouched = stored.join(delta_keys, keys, "left_anti")
+    touched = stored.join(delta_keys, keys, "left_semi")
+    return untouched.unionByName(latest_per_key(touched.unionByName(latest), keys, order))

@@ -136,7 +136,10 @@ def _changes(feed: str, valid: DataFrame, key: str, stored: DataFrame | None) ->
     first = per_load.groupBy(key).agg(F.min("load_timestamp").alias("_first"))
     entries = per_load.join(first, key)
     if stored is not None:
-        entries = entries.join(stored.select(key).withColumn("_stored", F.lit(True)), key, "left")
+        # Look up only the delta's keys among the stored ones, so a small
+        # delta does not shuffle the stored table's keys.
+        known = stored.select(key).join(first.select(key), key, "left_semi").withColumn("_stored", F.lit(True))
+        entries = entries.join(known, key, "left")
         is_new = F.col("_stored").isNull()
     else:
         is_new = F.lit(True)

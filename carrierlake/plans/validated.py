@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carrierlake.functions.parse import ntz_literal, parse_date, parse_money
 from carrierlake.functions.rules import all_pass, claim_rules, failed_rule_names, policy_rules
-from carrierlake.operators.latest import latest_per_key
+from carrierlake.operators.latest import latest_per_key, merge_latest
 from carrierlake.schemas import CLAIM_COLUMNS, POLICY_FIELDS, RAW_POLICY_SCHEMA, VALIDATED_POLICY_COLUMNS
 from carrierlake.sources.claims import classify_lines, claim_fields
 from carrierlake.sources.raw import type_policies
@@ -40,8 +40,7 @@ def valid_policy_rows(raw: DataFrame) -> DataFrame:
 
 def merge_validated_policies(stored: DataFrame | None, valid_rows: DataFrame) -> DataFrame:
     """Upsert valid policy rows into a stored validated table on policy_number."""
-    rows = valid_rows if stored is None else stored.select(*VALIDATED_POLICY_COLUMNS).unionByName(valid_rows)
-    return latest_per_key(rows, ["policy_number"], POLICY_ORDER)
+    return merge_latest(stored, valid_rows.select(*VALIDATED_POLICY_COLUMNS), ["policy_number"], POLICY_ORDER)
 
 
 def validated_policies(raw: DataFrame, as_of=None) -> DataFrame:
@@ -126,8 +125,7 @@ def valid_claim_rows(raw_claims: DataFrame, raw_policies: DataFrame) -> DataFram
 
 def merge_validated_claims(stored: DataFrame | None, valid_rows: DataFrame) -> DataFrame:
     """Upsert valid claim rows into a stored validated table on claim_id."""
-    rows = valid_rows if stored is None else stored.select(*CLAIM_COLUMNS).unionByName(valid_rows)
-    return latest_per_key(rows, ["claim_id"], CLAIM_ORDER)
+    return merge_latest(stored, valid_rows.select(*CLAIM_COLUMNS), ["claim_id"], CLAIM_ORDER)
 
 
 def validated_claims(raw_claims: DataFrame, raw_policies: DataFrame, as_of=None) -> DataFrame:
