@@ -112,7 +112,7 @@ class ClaimQuarantine(AppendLog):
     def read(self) -> DataFrame:
         lines = super().read().withColumn("line_hash", F.sha2("raw_data", 256))
         return lines.join(self.resolved.read(), ["file_name", "load_timestamp", "line_hash"], "left_anti") \
-            .drop("line_hash")
+            .select(*REJECTED_CLAIM_SCHEMA.fieldNames())
 
     def resolve(self, lines: DataFrame) -> None:
         """Take quarantined ``lines`` (with raw_data, file_name, load_timestamp) out of the view."""
