@@ -87,3 +87,22 @@ def test_identity_clusters_cover_every_customer(spark, sf001):
         sizes[r.cluster_id] = sizes.get(r.cluster_id, 0) + 1
         assert r.cluster_id <= r.customer_id
     assert all(sizes[r.cluster_id] == r.cluster_size for r in rows)
+
+
+def test_identity_clusters_match_union_find_on_landed_data(spark, sf001):
+    policies = jobs.validated_tables(spark, sf001)[0].select("customer_id", "ssn", "email").collect()
+    pairs, by_token = [], {}
+    for r in policies:
+        digits = "".join(ch for ch in (r.ssn or "") if ch.isdigit())
+        email = (r.email or "").strip(" ").lower()
+        for token in ([f"s{digits}"] if len(digits) == 9 else []) + ([f"e{email}"] if email else []):
+            by_token.setdefault(token, []).append(r.customer_id)
+        pairs.append((r.customer_id, r.customer_id))
+    for ids in by_token.values():
+        pairs += [(ids[0], other) for other in ids]
+    expected = _union_find(pairs)
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in jobs.customer_identity_clusters(spark, sf001).collect()}
+    sizes: dict = {}
+    for root in expected.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    assert got == {c: (root, sizes[root]) for c, root in expected.items()}
