@@ -210,20 +210,20 @@ fact_claim AS (
 """
 
 
-def _pct(a: str, b: str) -> str:
+def _pct(a: str, b: str, out: str = "DECIMAL(5,2)") -> str:
     """Half-away-from-zero 100*a/b to two decimals with integer arithmetic."""
-    return (f"CASE WHEN {b} > 0 THEN CAST(((20000 * ({a})::HUGEINT + ({b})) // (2 * ({b})::HUGEINT)) "
-            f"AS DECIMAL(18,0)) / 100 END")
+    return (f"CASE WHEN {b} > 0 THEN CAST(CAST(((20000 * ({a})::HUGEINT + ({b})) // (2 * ({b})::HUGEINT)) "
+            f"AS DECIMAL(18,0)) / 100 AS {out}) END")
 
 
 def _mean(s_cents: str, n: str) -> str:
-    return f"CAST((2 * ({s_cents})::HUGEINT + ({n})) // (2 * ({n})::HUGEINT) AS DECIMAL(18,0)) / 100"
+    return f"CAST(CAST((2 * ({s_cents})::HUGEINT + ({n})) // (2 * ({n})::HUGEINT) AS DECIMAL(18,0)) / 100 AS DECIMAL(12,2))"
 
 
 AGENT_CONTACT_QUALITY_SQL = f"""
 WITH {_STAR}
 SELECT a.agent_id, a.agency_name, a.agency_region, count(*) AS total_policies,
-       sum(invalid_contact_flag) AS invalid_policies,
+       sum(invalid_contact_flag)::BIGINT AS invalid_policies,
        {_pct('sum(invalid_contact_flag)', 'count(*)')} AS invalid_policy_pct
 FROM fact_policy f JOIN dim_agent a USING (agent_id)
 GROUP BY a.agent_id, a.agency_name, a.agency_region
@@ -231,9 +231,9 @@ GROUP BY a.agent_id, a.agency_name, a.agency_region
 
 POLICY_VALIDATION_BY_STATE_SQL = f"""
 WITH {_STAR}
-SELECT c.state, count(*) AS total_policies, sum(premium_anomaly_flag) AS premium_anomaly_count,
-       sum(invalid_term_flag) AS invalid_term_count,
-       sum(greatest(premium_anomaly_flag, invalid_term_flag)) AS invalid_policy_count,
+SELECT c.state, count(*) AS total_policies, sum(premium_anomaly_flag)::BIGINT AS premium_anomaly_count,
+       sum(invalid_term_flag)::BIGINT AS invalid_term_count,
+       sum(greatest(premium_anomaly_flag, invalid_term_flag))::BIGINT AS invalid_policy_count,
        {_pct('sum(greatest(premium_anomaly_flag, invalid_term_flag))', 'count(*)')} AS invalid_policy_pct
 FROM fact_policy f JOIN dim_customer c USING (customer_id)
 GROUP BY c.state
@@ -255,8 +255,8 @@ city AS (
   FROM fact_policy f JOIN dim_customer c USING (customer_id) WHERE c.state IS NOT NULL GROUP BY ALL),
 st AS (SELECT *, sum(s) OVER (PARTITION BY state) AS ss, sum(n) OVER (PARTITION BY state) AS sn FROM city)
 SELECT state, city, {_mean('s', 'n')} AS city_avg_premium, {_mean('ss', 'sn')} AS state_avg_premium,
-  sign(s * sn - ss * n) * CAST((2 * abs(s * sn - ss * n) + n * sn) // (2 * n * sn) AS DECIMAL(18,0)) / 100
-    AS premium_diff_from_state_avg,
+  CAST(sign(s * sn - ss * n) * CAST((2 * abs(s * sn - ss * n) + n * sn) // (2 * n * sn) AS DECIMAL(18,0)) / 100
+    AS DECIMAL(13,2)) AS premium_diff_from_state_avg,
   CASE WHEN s * sn > ss * n THEN 'ABOVE_STATE_AVG' WHEN s * sn < ss * n THEN 'BELOW_STATE_AVG'
        ELSE 'EQUAL_STATE_AVG' END AS comparison_to_state_avg
 FROM st
@@ -278,7 +278,7 @@ per AS (
   SELECT f.customer_id, a.agency_region,
          max(CASE WHEN p.policy_type = 'AUTO' THEN 1 ELSE 0 END) * max(CASE WHEN p.policy_type = 'HOME' THEN 1 ELSE 0 END) AS both_
   FROM fact_policy f JOIN dim_agent a USING (agent_id) JOIN dim_policy p USING (policy_number) GROUP BY ALL)
-SELECT agency_region, count(*) AS total_customers, sum(both_) AS auto_home_cross_sell_customers,
+SELECT agency_region, count(*) AS total_customers, sum(both_)::BIGINT AS auto_home_cross_sell_customers,
        {_pct('sum(both_)', 'count(*)')} AS auto_home_cross_sell_pct
 FROM per GROUP BY agency_region
 """
@@ -341,7 +341,7 @@ FROM flagged GROUP BY state
 RAW_DUPLICATE_SUMMARY_SQL = f"""
 WITH combos AS (SELECT file_name, count(*) AS n FROM raw_policies GROUP BY file_name, {", ".join(_FIELDS)}),
 keys AS (SELECT file_name, policy_number, count(*) AS n FROM raw_policies WHERE policy_number IS NOT NULL GROUP BY ALL)
-SELECT c.file_name, sum(n) AS rows, sum(n) - count(*) AS duplicate_rows,
+SELECT c.file_name, sum(n)::BIGINT AS rows, (sum(n) - count(*))::BIGINT AS duplicate_rows,
   (SELECT count(*) FROM keys k WHERE k.file_name = c.file_name AND k.n > 1) AS repeated_keys,
   (SELECT count(DISTINCT load_timestamp) FROM raw_policies r WHERE r.file_name = c.file_name) AS load_count
 FROM combos c GROUP BY c.file_name
@@ -498,7 +498,7 @@ per AS (SELECT DISTINCT r.customer_id, r.agency_region,
           CASE WHEN h.customer_id IS NOT NULL THEN 1 ELSE 0 END AS both_
         FROM rows r LEFT JOIN hit h ON h.customer_id = r.customer_id
           AND h.agency_region IS NOT DISTINCT FROM r.agency_region)
-SELECT agency_region, count(*) AS total_customers, sum(both_) AS auto_home_cross_sell_customers,
+SELECT agency_region, count(*) AS total_customers, sum(both_)::BIGINT AS auto_home_cross_sell_customers,
        {_pct('sum(both_)', 'count(*)')} AS auto_home_cross_sell_pct
 FROM per GROUP BY agency_region
 """
@@ -577,7 +577,7 @@ visible AS (
 REGIONAL_AGENT_CONTACT_QUALITY_SQL = f"""
 WITH {_STAR}, {_VISIBLE_FACT}
 SELECT a.agent_id, a.agency_name, a.agency_region, count(*) AS total_policies,
-       sum(invalid_contact_flag) AS invalid_policies,
+       sum(invalid_contact_flag)::BIGINT AS invalid_policies,
        {_pct('sum(invalid_contact_flag)', 'count(*)')} AS invalid_policy_pct
 FROM visible f JOIN dim_agent a USING (agent_id)
 GROUP BY a.agent_id, a.agency_name, a.agency_region
@@ -616,15 +616,16 @@ t AS (
   SELECT upper(trim(vc.claim_type, ' ')) AS claim_type, count(*) AS closed_claims,
          sum(vc.total_incurred * 100)::HUGEINT AS i, sum(vc.total_paid * 100)::HUGEINT AS p
   FROM vc WHERE upper(trim(vc.claim_status, ' ')) IN ('CLOSED', 'SETTLED', 'PAID') GROUP BY 1)
-SELECT claim_type, closed_claims, i / 100 AS total_incurred, p / 100 AS total_paid,
-       {_pct('p', 'i')} AS paid_ratio_pct
+SELECT claim_type, closed_claims, CAST(CAST(i AS DECIMAL(30,0)) / 100 AS DECIMAL(18,2)) AS total_incurred,
+       CAST(CAST(p AS DECIMAL(30,0)) / 100 AS DECIMAL(18,2)) AS total_paid,
+       {_pct('p', 'i', 'DECIMAL(12,2)')} AS paid_ratio_pct
 FROM t
 """
 
 LATE_ARRIVING_POLICIES_SQL = f"""
 SELECT load_timestamp, count(*) AS valid_rows,
        count(*) FILTER (WHERE CAST(load_timestamp AS DATE) - effective_date > 90) AS late_rows,
-       max(CAST(load_timestamp AS DATE) - effective_date) AS max_lag_days
+       max(CAST(load_timestamp AS DATE) - effective_date)::INTEGER AS max_lag_days
 FROM ({_VALID_ROWS}) GROUP BY load_timestamp
 """
 
