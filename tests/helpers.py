@@ -29,7 +29,9 @@ def rows_of_sql(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in TABLES:
         path = Path(folder) / f"{t}.parquet"
-        if path.exists():
+        if path.is_dir():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        elif path.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return sorted((tuple(norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
 
