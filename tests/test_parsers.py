@@ -1,4 +1,4 @@
-"""The Spark parsers against plain-Python reference parsers on generated text."""
+"""The Spark parsers against straightforward Python parsers on generated text."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from carrierlake.functions.parse import parse_date, parse_money, parse_timestamp
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
-def ref_date(s):
+def py_date(s):
     if s is None:
         return None
     try:
@@ -31,7 +31,7 @@ def ref_date(s):
     return None
 
 
-def ref_money(s):
+def py_money(s):
     if s is None:
         return None
     t = s.replace(",", "").strip(" ")
@@ -41,7 +41,7 @@ def ref_money(s):
     return v.quantize(Decimal("0.01")) if abs(v) < Decimal(10) ** 10 else None
 
 
-def ref_timestamp(s):
+def py_timestamp(s):
     if s is None:
         return None
     m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?", s)
@@ -83,12 +83,12 @@ stamps = st.one_of(
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(dates, min_size=300, max_size=300), st.lists(money, min_size=300, max_size=300),
        st.lists(stamps, min_size=300, max_size=300))
-def test_parsers_match_reference(spark, ds, ms, ts):
+def test_parsers_match_python(spark, ds, ms, ts):
     rows = list(zip(ds, ms, ts)) + [(None, None, None)]
     df = spark.createDataFrame(rows, "d string, m string, t string")
     out = df.select("d", "m", "t", parse_date("d").alias("pd"), parse_money("m").alias("pm"),
                     parse_timestamp("t").alias("pt")).collect()
     for r in out:
-        assert r.pd == ref_date(r.d), r.d
-        assert r.pm == ref_money(r.m), r.m
-        assert r.pt == ref_timestamp(r.t), r.t
+        assert r.pd == py_date(r.d), r.d
+        assert r.pm == py_money(r.m), r.m
+        assert r.pt == py_timestamp(r.t), r.t
