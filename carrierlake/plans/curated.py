@@ -94,15 +94,9 @@ def merge_dimension(rows: DataFrame, stored: DataFrame | None, key: str, surroga
         numbered = number_rows(rows, 0, surrogate)
         return numbered.withColumn("created_at", now).withColumn("updated_at", now).select(*schema.fieldNames())
     keys = assign_surrogate_keys(rows.select(key), stored, key, surrogate)
-    merged = rows.join(keys, key)
-    if stored is None:
-        kept = None
-    else:
-        merged = merged.join(stored.select(key, F.col("created_at").alias("_created")), key, "left")
-        merged = merged.withColumn("created_at", F.coalesce("_created", now))
-        kept = stored.join(rows.select(key), key, "left_anti").select(*schema.fieldNames())
-    merged = merged.withColumn("updated_at", now).select(*schema.fieldNames())
-    return merged if kept is None else merged.unionByName(kept)
+    fresh = rows.join(keys, key).withColumn("created_at", now).withColumn("updated_at", now)
+    cols = schema.fieldNames()
+    return upsert(stored.select(*cols), fresh.select(*cols), [key], keep=["created_at"])
 
 
 def fact_policy_rows(validated: DataFrame, dim_customer: DataFrame, dim_agent: DataFrame,
