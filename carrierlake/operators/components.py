@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrierlake.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame, entity: str, token: str, max_rounds: int = 100) -> DataFrame:
     """``(entity, component)`` where component is the smallest entity id of its component.
@@ -21,6 +23,7 @@ def connected_components(edges: DataFrame, entity: str, token: str, max_rounds:
     ``edges`` holds ``(entity, token)`` pairs.  Entities without tokens are
     not in ``edges``; callers add them as components of their own.
     """
+    checkpoint_root(edges.sparkSession)
     links = edges.select(entity, token).where(F.col(token).isNotNull()).distinct().checkpoint(eager=True)
     labels = links.select(entity).distinct().withColumn("label", F.col(entity)).checkpoint(eager=True)
     for _ in range(max_rounds):

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from carrierlake.session import checkpoint_root
+
 _PARTITION_BITS = 33
 
 
@@ -23,6 +25,7 @@ def number_rows(df: DataFrame, start_after: int = 0, name: str = "row_number") -
     The frame is checkpointed to the session's checkpoint folder first, so the
     numbering is stable when the result is read more than once.
     """
+    checkpoint_root(df.sparkSession)
     fixed = df.checkpoint(eager=True)
     with_id = fixed.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), _PARTITION_BITS)
