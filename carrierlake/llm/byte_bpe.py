@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from carrierlake.llm.batches import gather_runs, once_per_worker, text_slices
 
@@ -230,7 +231,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids_column: st
     """
     vocabulary = encoded.sparkSession.sparkContext.broadcast(ranks)
     source = encoded.drop("decoded")
-    schema = source.schema.add("decoded", "binary")
+    schema = StructType([*source.schema.fields, StructField("decoded", BinaryType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = dict(zip(vocabulary.value.values(), vocabulary.value))
