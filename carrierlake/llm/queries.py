@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierlake.llm import byte_bpe
+from carrierlake.llm import byte_bpe, language
 from carrierlake.sources.raw import read_table
 
 
@@ -36,3 +36,17 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def held_out(folds: int, remainder: int) -> Column:
+    """Whether a document belongs to the fold kept out of training, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
+
+
+def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, learned from the labelled documents of three folds out of four."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    kept_out = held_out(4, 2)
+    found = language.identify_language(F.col("text"), language.fit_dictionaries(docs.where(~kept_out)))
+    return docs.select("doc_id", kept_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.decided")
