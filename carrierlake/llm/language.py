@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from carrierlake.llm.batches import once_per_worker
 
 # Bytes of text in a language's dictionary, and the most that one text gives to it.
-DICTIONARY_BYTES = 32 * 1024
+DICTIONARY_BYTES = 64 * 1024
 PIECE_BYTES = 512
 # Texts are compressed in blocks, so that a long text cannot become its own dictionary.
 BLOCK_BYTES = 4096
@@ -37,6 +37,7 @@ NARROW_MARGIN = 0.002
 
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
+_NO_LETTERS = bytes(b for b in range(33, 128) if not chr(b).isalpha())
 
 
 def fit_dictionaries(labelled: DataFrame, text_column: str = "text",
@@ -56,10 +57,18 @@ def fit_dictionaries(labelled: DataFrame, text_column: str = "text",
         .withColumn("rank", F.row_number().over(ranked))
         .where(F.col("rank") <= DICTIONARY_BYTES // PIECE_BYTES)
     )
-    pieces: dict[str, list[str]] = {}
+    pieces: dict[str, list[bytes]] = {}
     for row in sample.orderBy("language", "rank").collect():
-        pieces.setdefault(row["language"], []).append(row["text"].lower())
-    return {name: "\n".join(texts).encode()[:DICTIONARY_BYTES] for name, texts in pieces.items()}
+        pieces.setdefault(row["language"], []).append(plain(row["text"]))
+    return {name: b"".join(texts)[:DICTIONARY_BYTES] for name, texts in pieces.items()}
+
+
+def plain(text: str) -> bytes:
+    """Lower-case UTF-8 without ASCII signs and digits, which say nothing of the language.
+
+    A space on either side lets the first and last word match like any other.
+    """
+    return b" " + text.lower().encode().translate(None, _NO_LETTERS) + b" "
 
 
 def _compressor(dictionary: bytes, strategy: int) -> zstandard.ZstdCompressor:
@@ -80,7 +89,7 @@ class Identifier:
         self.thorough = [_compressor(dictionaries[name], zstandard.STRATEGY_GREEDY) for name in self.languages]
 
     def sizes(self, text: str) -> np.ndarray:
-        data = text.lower().encode()
+        data = plain(text)
         blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
         compressors = self.thorough if len(data) < SHORT_BYTES else self.quick
         return np.array([sum(len(c.compress(b)) for b in blocks) for c in compressors], np.float64)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierlake.llm import byte_bpe, language
+from carrierlake.llm import byte_bpe, exact_dedup, language
 from carrierlake.sources.raw import read_table
 
 
@@ -50,3 +50,8 @@ def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = language.identify_language(F.col("text"), language.fit_dictionaries(docs.where(~kept_out)))
     return docs.select("doc_id", kept_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.decided")
+
+
+def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which document of its group of equal texts stays, and the size of the group."""
+    return exact_dedup.group_copies(read_table(spark, folder, "documents"))
