@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierlake.llm import byte_bpe, exact_dedup, language
+from carrierlake.llm import byte_bpe, exact_dedup, language, mixing, sharding
 from carrierlake.sources.raw import read_table
 
 
@@ -55,3 +55,17 @@ def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which document of its group of equal texts stays, and the size of the group."""
     return exact_dedup.group_copies(read_table(spark, folder, "documents"))
+
+
+def shards_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes."""
+    placed = sharding.shard_documents(read_table(spark, folder, "documents").select("doc_id", "text"), 24)
+    return placed.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixture_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's slot in a mixture where large sources weigh less than their size."""
+    mixed = mixing.mix_sources(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "source", "mix.*")
