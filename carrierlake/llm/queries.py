@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierlake.llm import byte_bpe, exact_dedup, language, mixing, sharding
+from carrierlake.llm import byte_bpe, chat, exact_dedup, language, mixing, ngram_join, sharding
 from carrierlake.sources.raw import read_table
 
 
@@ -69,3 +69,28 @@ def mixture_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's slot in a mixture where large sources weigh less than their size."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
     return mixed.select("doc_id", "source", "mix.*")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Training examples of every conversation, read back into digests of its turns and its trained text."""
+    examples = chat.expand_replies(conversations)
+    reply = chat.target_text(F.col("text"), F.col("target_start"), F.col("target_chars"))
+    read = examples.withColumn("reply", reply).groupBy("conv_id").agg(
+        F.max_by("text", "example").alias("longest"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "reply"))), lambda r: r["reply"]),
+                     "").alias("trained"),
+        F.sum(F.length("text")).alias("formatted_chars"))
+    turns = F.col("turns")
+    return read.withColumn("turns", chat.read_turns(F.col("longest"))).select(
+        "conv_id",
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""),
+               256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 90 % or more on three-word shingles."""
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents"), words=3, percent=90)
