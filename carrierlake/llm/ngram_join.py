@@ -15,9 +15,9 @@ Counting: for candidate pairs the overlap is counted separately in every
 fragment and summed per pair.
 
 Large groups of near copies are not expanded into all pairs.  First each
-document is compared with the most connected document of its group, then with
-a few others, and at last only pairs that are still in different components
-are compared, all of them, so no link that joins two components is lost.
+document is compared with the most connected document of its group.  Those
+still apart from the rest are then compared with the whole group in blocks,
+which return only links that join two components, so none of these is lost.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ from carrierlake.session import run_folder
 # Fragments in which overlaps are counted.
 COUNT_FRAGMENTS = 8
 LONGEST_SET = 1 << 40
+# N-grams on either side of a block comparison, and columns of its matrices.
+BLOCK_GRAMS = 300_000
+GRAMS_AT_ONCE = 4096
 
 # Fixed random numbers of the hashes; the same on every machine.
 _NUMBERS = np.random.default_rng(20240229).integers(1, 1 << 63, 512, dtype=np.uint64) | np.uint64(1)
@@ -308,41 +311,89 @@ def _link_components(shared: DataFrame, sets: DataFrame, pieces: DataFrame, perc
     weight = shared.join(crowd, "signature").groupBy("set_key").agg(F.sum("crowd").alias("weight"))
     centre = (shared.join(weight, "set_key").groupBy("signature")
               .agg(F.max(F.struct("weight", "set_key"))["set_key"].alias("a")))
-    links = stored(linked_pairs(_pairs(shared, centre), sets, pieces, percent), "links-centre")
-
-    # A random set of each signature that still spans several components.
-    labelled = stored(_spanning(shared, links), "spanning")
-    if labelled.isEmpty():
-        return links
-    other = labelled.groupBy("signature").agg(
-        F.min(F.struct(F.xxhash64("signature", "set_key"), "set_key", "component")).alias("other")).select(
-        "signature", F.col("other.set_key").alias("a"), F.col("other.component").alias("component_a"))
-    apart = labelled.join(other, "signature").where("component <> component_a").select(
-        F.least("a", "set_key").alias("a"), F.greatest("a", "set_key").alias("b")).distinct()
-    links = links.union(stored(linked_pairs(apart, sets, pieces, percent), "links-other"))
-
-    # All pairs that are still apart.
-    labelled = stored(_spanning(shared, links), "apart")
-    if labelled.isEmpty():
-        return links
-    members = labelled.select("signature", "component").distinct()
-    across = (members.toDF("signature", "component_a").join(members.toDF("signature", "component_b"), "signature")
-              .where("component_a < component_b"))
-    apart = (across.join(labelled.toDF("signature", "a", "component_a"), ["signature", "component_a"])
-             .join(labelled.toDF("signature", "b", "component_b"), ["signature", "component_b"])
-             .select("a", "b").distinct())
-    return links.union(stored(linked_pairs(apart, sets, pieces, percent), "links-apart"))
-
-
-def _pairs(shared: DataFrame, centre: DataFrame) -> DataFrame:
-    return (shared.join(centre, "signature").where("a <> set_key")
-            .select(F.least("a", "set_key").alias("a"), F.greatest("a", "set_key").alias("b")).distinct())
-
-
-def _spanning(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """``(signature, set_key, component)`` for signatures whose sets are in several components."""
-    found = smallest_in_component(links, "a", "b").withColumnRenamed("id", "set_key")
-    labelled = shared.join(found, "set_key", "left").select(
-        "signature", "set_key", F.coalesce("component", "set_key").alias("component"))
-    several = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return labelled.join(several.where("low <> high").select("signature"), "signature")
+    pairs = stored(shared.join(centre, "signature").where("a <> set_key")
+                   .select("a", F.col("set_key").alias("b")).distinct(), "pairs")
+    links = stored(linked_pairs(pairs, sets, pieces, percent), "links-centre")
+    return links.union(stored(_links_between(pairs, links, sets, pieces, percent), "links-between"))
+
+
+def _links_between(pairs: DataFrame, links: DataFrame, sets: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
+    """Links that join components of ``links`` within the clusters that candidate ``pairs`` connect.
+
+    The sets outside a cluster's largest component are compared with all of
+    the cluster, block by block, so no pair is ever a row of its own.
+    """
+    cluster = smallest_in_component(pairs, "a", "b").toDF("set_key", "cluster")
+    component = smallest_in_component(links, "a", "b").toDF("set_key", "component")
+    members = (cluster.join(component, "set_key", "left").join(sets.select("set_key", "n"), "set_key")
+               .withColumn("component", F.coalesce("component", "set_key")))
+    parts = members.groupBy("cluster", "component").agg(F.sum("n").alias("grams"))
+    blocks = parts.groupBy("cluster").agg(
+        F.max(F.struct("grams", "component")).alias("largest"), F.sum("grams").alias("grams"), F.count("*").alias("parts"),
+    ).where("parts > 1").select(
+        "cluster", F.col("largest.component").alias("largest"),
+        F.ceil((F.col("grams") - F.col("largest.grams")) / BLOCK_GRAMS).cast("int").alias("rows"),
+        F.ceil(F.col("grams") / BLOCK_GRAMS).cast("int").alias("columns"))
+    placed = members.join(blocks, "cluster")
+    place = F.abs(F.hash("set_key"))
+    outside = placed.where("component <> largest").withColumns({
+        "outside": F.lit(True), "row": place % F.col("rows"), "column": F.expr("explode(sequence(0, columns - 1))")})
+    all_of_it = placed.withColumns({
+        "outside": F.lit(False), "column": place % F.col("columns"), "row": F.expr("explode(sequence(0, rows - 1))")})
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _join_blocks(table.to_pandas(), percent)
+
+    return (outside.unionByName(all_of_it).join(pieces, "set_key")
+            .select("cluster", "row", "column", "outside", "set_key", "component", "n", "fragment", "grams")
+            .groupBy("cluster", "row", "column").applyInArrow(compare, "a long, b long"))
+
+
+def _join_blocks(rows: pd.DataFrame, percent: int) -> pa.Table:
+    """Links between two blocks of sets that join components, one link for each join.
+
+    The overlaps of all pairs are counted fragment by fragment, as products of
+    incidence matrices over a bounded number of n-grams, and summed.
+    """
+    sides = [rows[rows["outside"]], rows[~rows["outside"]]]
+    heads = [side.drop_duplicates("set_key").reset_index(drop=True) for side in sides]
+    common = np.zeros((len(heads[0]), len(heads[1])), np.float32)
+    for fragment in range(COUNT_FRAGMENTS):
+        grams, owners = [], []
+        for side, head in zip(sides, heads):
+            held = side[side["fragment"] == fragment]
+            values = [np.frombuffer(g, np.uint64) for g in held["grams"]]
+            number = pd.Index(head["set_key"]).get_indexer(held["set_key"])
+            owners.append(np.repeat(number, [len(v) for v in values]))
+            grams.append(np.concatenate(values) if values else np.zeros(0, np.uint64))
+        shared = np.intersect1d(*map(np.unique, grams), assume_unique=True)
+        for start in range(0, len(shared), GRAMS_AT_ONCE):
+            some = shared[start:start + GRAMS_AT_ONCE]
+            matrices = []
+            for values, owner, head in zip(grams, owners, heads):
+                at = np.searchsorted(some, values).clip(max=len(some) - 1)
+                here = some[at] == values
+                matrix = np.zeros((len(head), len(some)), np.float32)
+                matrix[owner[here], at[here]] = 1
+                matrices.append(matrix)
+            common += matrices[0] @ matrices[1].T
+    count = common.astype(np.int64)
+    union = heads[0]["n"].to_numpy()[:, None] + heads[1]["n"].to_numpy()[None, :] - count
+    linked = 100 * count >= percent * union
+
+    leader: dict[int, int] = {}
+
+    def find(component: int) -> int:
+        while (above := leader.get(component, component)) != component:
+            component = above
+        return component
+
+    keys, components = [h["set_key"].tolist() for h in heads], [h["component"].tolist() for h in heads]
+    a, b = [], []
+    for i, j in zip(*np.nonzero(linked)):
+        x, y = find(components[0][i]), find(components[1][j])
+        if x != y:
+            leader[max(x, y)] = min(x, y)
+            a.append(keys[0][i])
+            b.append(keys[1][j])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
