@@ -15,10 +15,183 @@ task returns only the nearest of a query, never all candidates.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from scipy.special import ndtr
+
+TABLES = 5
+PROJECTIONS = 6
+# Chance, per table, that a query visits the bucket of a vector at the fitted distance.
+TABLE_SUCCESS = 0.6
+# Rows that the distance is fitted on, and slot width in units of that distance.
+SAMPLE_ROWS = 2000
+WIDTH = 2.0
+# Rows of a bucket that one task compares, and entries that one group of buckets should hold.
+BUCKET_ROWS = 20_000
+GROUP_ENTRIES = 50_000
+
+# The standard normal distribution function, read off a fine grid.
+_GRID = np.linspace(-8, 8, 4001)
+_NORMAL = np.array([0.5 * math.erfc(-x / math.sqrt(2)) for x in _GRID])
+# Steps to neighbouring slots: every combination of -1, 0 and 1.
+_STEPS = np.array(list(itertools.product((0, 1, 2), repeat=PROJECTIONS)))
+
+
+@dataclass
+class Index:
+    """Random projections in slots, for vectors whose neighbours lie within ``distance``."""
+
+    directions: np.ndarray  # tables x projections x dimensions
+    shifts: np.ndarray
+    width: float
+    distance: float
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, neighbours: int, seed: int = 7) -> Index:
+        squares = (sample ** 2).sum(1)
+        apart = np.sqrt((squares[:, None] + squares[None, :] - 2 * sample @ sample.T).clip(0))
+        nearest = np.partition(apart, min(neighbours, len(sample) - 1), axis=1)[:, min(neighbours, len(sample) - 1)]
+        distance = float(np.quantile(nearest, 0.9)) or 1.0
+        random = np.random.default_rng(seed)
+        width = WIDTH * distance
+        return cls(random.normal(size=(TABLES, PROJECTIONS, sample.shape[1])),
+                   random.uniform(0, width, (TABLES, PROJECTIONS)), width, distance)
+
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        """Tables x vectors x projections, in units of a slot."""
+        return (np.einsum("tpd,nd->tnp", self.directions, vectors) + self.shifts[:, None, :]) / self.width
+
+    @staticmethod
+    def bucket(table: int, slots: np.ndarray) -> np.ndarray:
+        """One number per tuple of slots."""
+        mixed = np.full(slots.shape[:-1], table + 1, np.uint64)
+        for i in range(slots.shape[-1]):
+            mixed = (mixed ^ slots[..., i].astype(np.int64).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+        return mixed.astype(np.int64)
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """The bucket of every vector in every table."""
+        return np.array([self.bucket(t, np.floor(p)) for t, p in enumerate(self.places(vectors))])
+
+    def visits(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per table: query numbers and the buckets they visit, most promising first."""
+        spread = self.distance / self.width
+        for table, place in enumerate(self.places(vectors)):
+            slot = np.floor(place)
+            edges = (np.arange(-1, 3)[None, None, :] - (place - slot)[:, :, None]) / spread
+            chances = np.diff(np.interp(edges, _GRID, _NORMAL), axis=2)
+            joint = np.ones((len(vectors), len(_STEPS)))
+            for i in range(PROJECTIONS):
+                joint *= chances[:, i, _STEPS[:, i]]
+            order = np.argsort(-joint, axis=1)
+            reached = np.cumsum(np.take_along_axis(joint, order, 1), axis=1)
+            visited = np.concatenate([np.ones((len(vectors), 1), bool), reached[:, :-1] < TABLE_SUCCESS], axis=1)
+            query, rank = np.nonzero(visited)
+            yield query, self.bucket(table, slot[query] + _STEPS[order[query, rank]] - 1)
+
+
+def usable(vector: Column) -> Column:
+    """Whether a vector can be compared: finite components only, and not all zero."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
+
+
+def _stack(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+
+
+def _nearest(group: pa.Table, neighbours: int) -> pa.Table:
+    """The nearest rows of every query within some buckets, by exact distance."""
+    bucket = group["bucket"].to_numpy()
+    is_query = group["is_query"].to_numpy(zero_copy_only=False)
+    ids = group["id"].to_numpy()
+    vectors = _stack(group["vector"].combine_chunks())
+    order = np.lexsort((is_query, bucket))
+    found = []
+    for rows in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        queries, members = rows[is_query[rows]], rows[~is_query[rows]]
+        if not len(queries) or not len(members):
+            continue
+        base, squares = vectors[members], (vectors[members] ** 2).sum(1)
+        for some in np.array_split(queries, len(queries) * len(members) // 4_000_000 + 1):
+            about = squares[None, :] - 2 * vectors[some] @ base.T
+            last = min(neighbours, len(members) - 1)
+            limit = np.partition(about, last, axis=1)[:, last] + 1e-9 * squares.max()
+            q, m = np.nonzero(about <= limit[:, None])
+            score = np.sqrt(((vectors[some[q]] - base[m]) ** 2).sum(1))
+            found.append(pd.DataFrame({"query_id": ids[some[q]], "id": ids[members[m]], "score": score}))
+    if not found:
+        return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+    best = pd.concat(found).drop_duplicates(["query_id", "id"])
+    best = best[best["query_id"] != best["id"]].sort_values(["query_id", "score", "id"])
+    return pa.Table.from_pandas(best.groupby("query_id").head(neighbours), preserve_index=False)
+
+
+def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = 10, id_column: str = "vec_id",
+                       vector_column: str = "embedding") -> DataFrame:
+    """``(query_id, rank, id_column, score)``: the nearest rows found for every query, nearest first.
+
+    ``score`` is the Euclidean distance in double precision; ties go to the
+    smaller id, and a query is no neighbour of itself.  Vectors that are null,
+    zero or not finite take no part, nor do vectors of another length than the
+    first of the sample.  Ids are integers.  A query that finds fewer rows than
+    there are gets what it found.
+    """
+    def read(table: DataFrame) -> DataFrame:
+        return table.select(F.col(id_column).cast("long").alias("id"),
+                            F.col(vector_column).cast("array<double>").alias("vector")).where(usable(F.col("vector")))
+
+    # Of equal vectors only the smallest ids can be among the nearest, so no group of copies grows large.
+    copies = Window.partitionBy("vector").orderBy("id")
+    base = read(rows).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1).drop("copy")
+    asked = read(queries)
+    sample = [r["vector"] for r in read(rows).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).collect()]
+    result = f"query_id long, rank int, `{id_column}` long, score double"
+    if not sample:
+        return rows.sparkSession.createDataFrame([], result)
+    size = len(sample[0])
+    index = Index.fit(np.array([v for v in sample if len(v) == size]), neighbours)
+    base, asked = base.where(F.size("vector") == size), asked.where(F.size("vector") == size)
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for buckets in index.buckets(_stack(batch.column("vector"))):
+                yield pa.RecordBatch.from_arrays([pa.array(buckets), *batch.columns], names=["bucket", "id", "vector"])
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                for query, buckets in index.visits(_stack(part.column("vector"))):
+                    yield pa.RecordBatch.from_arrays([pa.array(buckets), *part.take(pa.array(query)).columns],
+                                                     names=["bucket", "id", "vector"])
+
+    schema = "bucket long, id long, vector array<double>"
+    entries, visits = base.mapInArrow(enter, schema), asked.mapInArrow(visit, schema)
+    sizes = entries.groupBy("bucket").count()
+    crowded = sizes.where(F.col("count") > BUCKET_ROWS).select(
+        "bucket", F.ceil(F.col("count") / BUCKET_ROWS).cast("int").alias("parts"))
+    groups = max(1, (sizes.agg(F.sum("count")).first()[0] or 0) // GROUP_ENTRIES)
+    parts = F.coalesce("parts", F.lit(1))
+    met = (entries.join(crowded, "bucket", "left").withColumns({
+               "part": F.pmod(F.xxhash64("id"), parts), "is_query": F.lit(False)})
+           .unionByName(visits.join(crowded, "bucket", "left").withColumns({
+               "part": F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)), "is_query": F.lit(True)}))
+           .withColumn("group", F.pmod(F.xxhash64("bucket", "part"), F.lit(groups)))
+           .withColumn("bucket", F.xxhash64("bucket", "part")))
+
+    def compare(group: pa.Table) -> pa.Table:
+        return _nearest(group, neighbours)
+
+    found = (met.select("group", "bucket", "id", "vector", "is_query").groupBy("group")
+             .applyInArrow(compare, "query_id long, id long, score double"))
+    best = F.slice(F.sort_array(F.collect_set(F.struct("score", "id"))), 1, neighbours)
+    return found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "near")).select(
+        "query_id", (F.col("at") + 1).alias("rank"), F.col("near.id").alias(id_column), "near.score")

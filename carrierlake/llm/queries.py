@@ -8,11 +8,13 @@ table, with digests derived from the operator's own output.  ``folder`` holds
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierlake.llm import byte_bpe, chat, exact_dedup, language, mixing, ngram_join, sharding
+from carrierlake.llm import byte_bpe, chat, exact_dedup, language, mixing, neighbours, ngram_join
+from carrierlake.llm import pseudonyms, sharding, toxicity
 from carrierlake.sources.raw import read_table
 
 
@@ -94,3 +96,30 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 90 % or more on three-word shingles."""
     return ngram_join.near_duplicates(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled documents of four folds out of five."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    kept_out = held_out(5, 0)
+    network = toxicity.train_on(docs.join(labels.where(~kept_out), "doc_id"))
+    return toxicity.score_documents(docs, network).select(
+        "doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def neighbours_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest rows found for every hundredth embedding."""
+    rows = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where(F.col("vec_id") % 100 == 0))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with pseudonyms for its personal data, and the kinds of data replaced.
+
+    PSEUDONYM_KEY holds the secret key; without it each run draws a new one.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+    done = read_table(spark, folder, "documents").select(
+        "doc_id", pseudonyms.pseudonymise(F.col("text"), key).alias("done"))
+    return done.select("doc_id", "done.text", "done.kinds")
