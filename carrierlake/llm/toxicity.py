@@ -27,14 +27,16 @@ from pyspark.sql import functions as F
 from carrierlake.llm.batches import once_per_worker, text_slices
 
 # Labelled texts per class that training reads, and the windows it takes from each.
-SAMPLE_TEXTS = 1500
-SAMPLE_WINDOWS = 24
+SAMPLE_TEXTS = 800
+SAMPLE_WINDOWS = 10
+SAMPLE_WORDS = 2000
 # Words in a window, and words from one window to the next.
 SPAN, STRIDE = 32, 24
 FEATURES, WIDTH, HIDDEN = 1 << 15, 16, 12
-BATCH, PASSES, RATE = 256, 5, 0.01
+BATCH, PASSES, RATE = 128, 4, 0.02
 # Words that a worker remembers.
 KNOWN_WORDS = 200_000
+WINDOWS_AT_ONCE = 1024
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -42,10 +44,20 @@ _WORD = re.compile(r"[^\W\d_]+")
 def word_features(word: str) -> list[int]:
     """Rows of the embedding table for a word: itself and its character n-grams."""
     framed = f"<{word[:40]}>"
-    grams = {framed[i:i + n] for n in (3, 4, 5) for i in range(len(framed) - n + 1)}
+    grams = {framed[i:i + n] for n in (3, 5) for i in range(len(framed) - n + 1)}
     return [zlib.crc32(g.encode()) % FEATURES for g in ["=" + word, *sorted(grams)]]
 
 
+def sum_rows(values: np.ndarray, at: np.ndarray, count: int) -> np.ndarray:
+    """Sum the rows of ``values`` that share a place; ``count`` places."""
+    out = np.zeros((count, values.shape[1]), np.float32)
+    order = np.argsort(at, kind="stable")
+    places, first = np.unique(at[order], return_index=True)
+    if len(places):
+        out[places] = np.add.reduceat(values[order], first)
+    return out
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -108,6 +120,7 @@ class Network:
         to_inputs = np.zeros_like(inputs)
         for side in (0, 1):
             back = np.zeros((len(windows), h), np.float32)
+            told_all = np.zeros((SPAN, len(windows), 3 * h), np.float32)
             for t in range(SPAN - 1, -1, -1) if side == 0 else range(SPAN):
                 state, held, update, reset, new, here = keep[side, t]
                 back = back + to_states[t, :, side * h:(side + 1) * h]
@@ -118,8 +131,10 @@ class Network:
                 told = np.concatenate([to_update, to_reset, to_new], axis=1)
                 carried = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
                 grads["carry"][side] += state.T @ carried
-                np.add.at(to_inputs[side], windows[:, t][here[:, 0]], told[here[:, 0]])
+                told_all[t] = told
                 back = np.where(here, step * update, back) + carried @ w["carry"][side].T
+            # A place without a word got no gradient; it counts for word 0, adding nothing.
+            to_inputs[side] = sum_rows(told_all.reshape(-1, 3 * h), windows.T.ravel().clip(0), len(words))
         grads["enter"] = np.einsum("we,swg->seg", words, to_inputs)
         grads["bias"] = to_inputs.sum(1, keepdims=True)
         return grads, np.einsum("swg,seg->we", to_inputs, w["enter"])
@@ -133,6 +148,10 @@ class Words:
         self.rows: list[int] = []
         self.stops: list[int] = [0]
 
+    def forget_features(self) -> None:
+        """Keep the numbers; the features of words that are worked into the inputs are not needed again."""
+        self.rows, self.stops = [], [0]
+
     def number(self, words: list[str]) -> np.ndarray:
         for word in set(words).difference(self.known):
             self.known[word] = len(self.known)
@@ -159,7 +178,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> Network:
         network.weights["out"][:] = 0
         network.weights["offset"][:] = 4 if len(texts) and toxic.min() else -4
         return network
-    found = [_WORD.findall(t.lower()) for t in texts]
+    found = [_WORD.findall(t.lower())[:SAMPLE_WORDS] for t in texts]
     numbers = words.number([w for f in found for w in f])
     windows, text = cut_windows(numbers, np.array([len(f) for f in found]))
     rows, stops = np.array(words.rows), np.array(words.stops)
@@ -194,8 +213,8 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> Network:
             vectors = np.add.reduceat(network.weights["table"][features], first) / np.sqrt(lengths[held])[:, None]
             grads, to_words = network.gradients(vectors.astype(np.float32), place.reshape(len(some), SPAN) - skip, label[some])
             used, where = np.unique(features, return_inverse=True)
-            to_table = np.zeros((len(used), WIDTH), np.float32)
-            np.add.at(to_table, where, np.repeat(to_words / np.sqrt(lengths[held])[:, None], lengths[held], axis=0))
+            each = np.repeat(to_words / np.sqrt(lengths[held])[:, None], lengths[held], axis=0)
+            to_table = sum_rows(each.astype(np.float32), where, len(used))
             step("table", to_table, 5 * RATE, used)
             for name, gradient in grads.items():
                 step(name, gradient, RATE)
@@ -222,17 +241,18 @@ class Scorer:
         self.words = Words()
         self.inputs = np.zeros((2, 0, 3 * HIDDEN), np.float32)
 
-    def _learn(self, words: Words, done: int) -> np.ndarray:
-        stops = np.array(words.stops[done:])
+    def _learn(self, words: Words) -> np.ndarray:
+        stops = np.array(words.stops)
         if len(stops) < 2:
             return np.zeros((2, 0, 3 * HIDDEN), np.float32)
         lengths = np.diff(stops)
-        vectors = np.add.reduceat(self.network.weights["table"][np.array(words.rows[stops[0]:])], stops[:-1] - stops[0])
+        vectors = np.add.reduceat(self.network.weights["table"][np.array(words.rows)], stops[:-1])
         return self.network.inputs((vectors / np.sqrt(lengths)[:, None]).astype(np.float32))
 
     def score_windows(self, windows: np.ndarray, words: Words | None = None) -> np.ndarray:
-        inputs = self.inputs if words is None else self._learn(words, 0)
-        parts = [self.network.forward(inputs, windows[i:i + 4096]) for i in range(0, len(windows), 4096)]
+        inputs = self.inputs if words is None else self._learn(words)
+        parts = [self.network.forward(inputs, windows[i:i + WINDOWS_AT_ONCE])
+                 for i in range(0, len(windows), WINDOWS_AT_ONCE)]
         return np.concatenate(parts) if parts else np.zeros(0)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
@@ -240,9 +260,9 @@ class Scorer:
         found = [_WORD.findall((t or "").lower()) for t in texts]
         if len(self.words.known) > KNOWN_WORDS:
             self._forget()
-        done = len(self.words.known)
         numbers = self.words.number([w for f in found for w in f])
-        self.inputs = np.concatenate([self.inputs, self._learn(self.words, done)], axis=1)
+        self.inputs = np.concatenate([self.inputs, self._learn(self.words)], axis=1)
+        self.words.forget_features()
         windows, text = cut_windows(numbers, np.array([len(f) for f in found]))
         best = np.full(len(texts), -np.inf)
         np.maximum.at(best, text, self.score_windows(windows))
