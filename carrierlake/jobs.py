@@ -206,11 +206,28 @@ def ingest_policy_csv_files(spark: SparkSession, folder: str, load_time: datetim
     return S.read_landed_policies(spark, raw_root)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
+def _stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a file stream finds a table: its own folder, or the folder its single file lies in."""
+    path = f"{folder}/{name}.parquet"
+    return path if _is_directory(spark, path) else folder
+
+
+def _name_filter(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The file name a stream over the parent folder is held to; None for a table with its own folder."""
+    return None if _is_directory(spark, f"{folder}/{name}.parquet") else f"{name}.parquet"
+
+
 def stream_policy_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Take every file arrived so far with one availableNow run of the file stream."""
     raw_root = run_folder(spark, "raw")
-    query = S.stream_policy_csv_files(spark, folder, raw_root, f"{raw_root}/_checkpoint",
-                                      pattern="policy_csv_files.parquet")
+    query = S.stream_policy_csv_files(spark, _stream_path(spark, folder, "policy_csv_files"), raw_root, f"{raw_root}/_checkpoint",
+                                      pattern=_name_filter(spark, folder, "policy_csv_files"))
     query.awaitTermination()
     return S.read_landed_policies(spark, raw_root)
 
@@ -220,28 +237,28 @@ def stream_policy_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_policy_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The validated policy table after a file stream over the raw policies has taken every row."""
     root = run_folder(spark, "stream")
-    S.stream_policy_loads(spark, folder, root, f"{root}/_cp_policies",
-                          pattern="raw_policies.parquet").awaitTermination()
+    S.stream_policy_loads(spark, _stream_path(spark, folder, "raw_policies"), root, f"{root}/_cp_policies",
+                          pattern=_name_filter(spark, folder, "raw_policies")).awaitTermination()
     return P.policy_layer(spark, root).read("validated_policies")
 
 
 def stream_claim_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The validated claim table after the policy stream and then the claim stream have run."""
     root = run_folder(spark, "stream")
-    S.stream_policy_loads(spark, folder, root, f"{root}/_cp_policies",
-                          pattern="raw_policies.parquet").awaitTermination()
-    S.stream_claim_loads(spark, folder, root, f"{root}/_cp_claims",
-                         pattern="raw_claims.parquet").awaitTermination()
+    S.stream_policy_loads(spark, _stream_path(spark, folder, "raw_policies"), root, f"{root}/_cp_policies",
+                          pattern=_name_filter(spark, folder, "raw_policies")).awaitTermination()
+    S.stream_claim_loads(spark, _stream_path(spark, folder, "raw_claims"), root, f"{root}/_cp_claims",
+                         pattern=_name_filter(spark, folder, "raw_claims")).awaitTermination()
     return P.claim_layer(spark, root).read("validated_claims")
 
 
 def stream_curated_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per star table after the curated stream has consumed the whole change feed."""
     root = run_folder(spark, "stream")
-    S.stream_policy_loads(spark, folder, root, f"{root}/_cp_policies",
-                          pattern="raw_policies.parquet").awaitTermination()
-    S.stream_claim_loads(spark, folder, root, f"{root}/_cp_claims",
-                         pattern="raw_claims.parquet").awaitTermination()
+    S.stream_policy_loads(spark, _stream_path(spark, folder, "raw_policies"), root, f"{root}/_cp_policies",
+                          pattern=_name_filter(spark, folder, "raw_policies")).awaitTermination()
+    S.stream_claim_loads(spark, _stream_path(spark, folder, "raw_claims"), root, f"{root}/_cp_claims",
+                         pattern=_name_filter(spark, folder, "raw_claims")).awaitTermination()
     S.stream_curated_refresh(spark, P.change_log(spark, root).path, root, f"{root}/_cp_curated").awaitTermination()
     return P.star_layer(spark, root).row_counts()
 

@@ -5,8 +5,8 @@ normalised SSN or e-mail).  Labels start as each entity's own id and the
 smallest label flows through shared tokens until nothing changes.  Each round
 is two aggregations (per token, then per entity) that combine map-side, and
 the labels are checkpointed every round so the plan does not grow with the
-number of rounds.  Rounds needed grow with the longest chain of links, which
-is short for identity data.
+number of rounds.  Each round also replaces a label by that label's own label,
+so a long chain needs far fewer rounds than it has links.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carrierlake.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, entity: str, token: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, entity: str, token: str) -> DataFrame:
     """``(entity, component)`` where component is the smallest entity id of its component.
 
     ``edges`` holds ``(entity, token)`` pairs.  Entities without tokens are
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, entity: str, token: str, max_rounds:
     checkpoint_root(edges.sparkSession)
     links = edges.select(entity, token).where(F.col(token).isNotNull()).distinct().checkpoint(eager=True)
     labels = links.select(entity).distinct().withColumn("label", F.col(entity)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         token_label = links.join(labels, entity).groupBy(token).agg(F.min("label").alias("tl"))
         proposed = links.join(token_label, token).groupBy(entity).agg(F.min("tl").alias("pl"))
         updated = (
@@ -35,10 +35,11 @@ def connected_components(edges: DataFrame, entity: str, token: str, max_rounds:
                     (F.coalesce("pl", "label") < F.col("label")).alias("_changed"))
             .checkpoint(eager=True)
         )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+        if updated.where("_changed").isEmpty():
+            labels = updated.drop("_changed")
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        above = updated.select(F.col(entity).alias("label"), F.col("label").alias("_above"))
+        labels = (updated.drop("_changed").join(above, "label", "left")
+                  .select(entity, F.least("label", F.coalesce("_above", "label")).alias("label"))
+                  .checkpoint(eager=True))
     return labels.withColumnRenamed("label", "component")

@@ -1,11 +1,10 @@
 """Flattening of landed claim documents.
 
-Each raw line is parsed once with ``from_json`` against a schema of text
-fields (numbers come back as their JSON text, objects as JSON text), with a
-corrupt-record column to tell broken JSON apart.  A line counts as one JSON
-object only when its text is an object from first to last character and it
-parses.  The address object is read from ``address`` when that is an object,
-else from ``structured_address``.
+Bare numbers are put in quotes before parsing, so amounts and codes arrive as
+they were written.  The line is then parsed as the only element of an array:
+a second object, trailing text, single quotes or NaN make it malformed.  The
+address object is read from ``address`` when that is an object, else from
+``structured_address``.
 """
 
 from __future__ import annotations
@@ -24,19 +23,24 @@ CLAIM_KEYS = [
     "claim_id", "policy_number", "customer_id", "address", "structured_address", "claim_type",
     "incident_date", "fnol_datetime", "status", "report_channel", "total_incurred", "total_paid",
 ]
-_DOC_SCHEMA = ", ".join(f"{k} string" for k in CLAIM_KEYS) + ", _corrupt string"
+_DOC_SCHEMA = "array<struct<" + ", ".join(f"{k}: string" for k in CLAIM_KEYS) + ">>"
+# A bare JSON number (group 2) after text that holds no other (group 1), strings skipped whole.
+_BARE_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)')
 _ADDRESS_SCHEMA = "city string, state string, zip string"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def classify_lines(raw: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed document), ``is_blank`` and ``is_malformed``."""
-    doc = F.from_json("raw_data", _DOC_SCHEMA, _JSON_OPTIONS)
+    quoted = F.regexp_replace("raw_data", F.lit(_BARE_NUMBER), F.lit('$1"$2"'))
+    docs = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), _DOC_SCHEMA, _JSON_OPTIONS)
     text = F.btrim("raw_data", F.lit(_WHITE_SPACE))
     blank = F.coalesce(text == "", F.lit(True))
-    parsed = raw.withColumn("doc", doc).withColumn("is_blank", blank)
+    parsed = raw.withColumn("_docs", docs).withColumns({
+        "doc": F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0))), "is_blank": blank}).drop("_docs")
     whole_object = text.startswith("{") & text.endswith("}")
-    is_object = whole_object & F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
+    is_object = whole_object & F.col("doc").isNotNull()
     return parsed.withColumn("is_malformed", ~F.col("is_blank") & ~F.coalesce(is_object, F.lit(False)))
 
 
