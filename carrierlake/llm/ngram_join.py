@@ -40,8 +40,10 @@ from carrierlake.session import run_folder
 # Fragments in which overlaps are counted.
 COUNT_FRAGMENTS = 8
 LONGEST_SET = 1 << 40
-# N-grams on either side of a block comparison, and columns of its matrices.
-BLOCK_GRAMS = 300_000
+# Size of either side of a block comparison: n-grams, and so many more for every set, as
+# the table of all its pairs has to fit into memory too.  Then the columns of its matrices.
+BLOCK_GRAMS = 1_200_000
+SET_GRAMS = 400
 GRAMS_AT_ONCE = 4096
 
 # Fixed random numbers of the hashes; the same on every machine.
@@ -327,7 +329,7 @@ def _links_between(pairs: DataFrame, links: DataFrame, sets: DataFrame, pieces:
     component = smallest_in_component(links, "a", "b").toDF("set_key", "component")
     members = (cluster.join(component, "set_key", "left").join(sets.select("set_key", "n"), "set_key")
                .withColumn("component", F.coalesce("component", "set_key")))
-    parts = members.groupBy("cluster", "component").agg(F.sum("n").alias("grams"))
+    parts = members.groupBy("cluster", "component").agg(F.sum(F.col("n") + SET_GRAMS).alias("grams"))
     blocks = parts.groupBy("cluster").agg(
         F.max(F.struct("grams", "component")).alias("largest"), F.sum("grams").alias("grams"), F.count("*").alias("parts"),
     ).where("parts > 1").select(
@@ -377,9 +379,11 @@ def _join_blocks(rows: pd.DataFrame, percent: int) -> pa.Table:
                 matrix[owner[here], at[here]] = 1
                 matrices.append(matrix)
             common += matrices[0] @ matrices[1].T
-    count = common.astype(np.int64)
-    union = heads[0]["n"].to_numpy()[:, None] + heads[1]["n"].to_numpy()[None, :] - count
-    linked = 100 * count >= percent * union
+    # 100 * common >= percent * (n + m - common), row by row to save memory.
+    sizes = [head["n"].to_numpy() for head in heads]
+    linked = np.zeros(common.shape, bool)
+    for i, n in enumerate(sizes[0]):
+        linked[i] = (100 + percent) * common[i].astype(np.int64) >= percent * (n + sizes[1])
 
     leader: dict[int, int] = {}
 
