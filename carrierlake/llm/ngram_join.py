@@ -280,9 +280,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = stored(sign_documents(texts, words, percent), "signed")
+    signatures = stored(sign_documents(texts, words, percent), "signatures")
+    signed = stored(signatures.drop("signatures"), "signed")
     sets = stored(signed.where("n > 0").groupBy("set_key").agg(F.max("n").alias("n"), F.min("id").alias("id")), "sets")
-    shared = stored(shared_signatures(signed), "shared")
+    shared = stored(shared_signatures(signatures), "shared")
+    # The signatures have served their purpose and are the largest table of this run.
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/signatures")
+    done.getFileSystem(spark._jsc.hadoopConfiguration()).delete(done, True)
 
     involved = shared.select("set_key").distinct().join(sets, "set_key").select("set_key", "id")
     pieces = stored(cut_sets(texts.join(involved, "id").select("set_key", "text"), words), "pieces")
