@@ -15,9 +15,11 @@ Counting: for candidate pairs the overlap is counted separately in every
 fragment and summed per pair.
 
 Large groups of near copies are not expanded into all pairs.  First each
-document is compared with the most connected document of its group.  Those
-still apart from the rest are then compared with the whole group in blocks,
-which return only links that join two components, so none of these is lost.
+document is compared with the most connected document of its group.  For
+documents that agree in a fragment and are still apart, outlines decide: a
+short row of parities that never differs in more places than the sets do, so
+outlines too far apart rule a link out.  What they leave is compared in
+blocks, which return only links that join two components, so none is lost.
 """
 
 from __future__ import annotations
@@ -45,6 +47,9 @@ LONGEST_SET = 1 << 40
 BLOCK_GRAMS = 1_200_000
 SET_GRAMS = 400
 GRAMS_AT_ONCE = 4096
+# Number of a set's outline among its pieces, and the most outlines on either side of one comparison.
+OUTLINE = -1
+BLOCK_OUTLINES = 4096
 
 # Fixed random numbers of the hashes; the same on every machine.
 _NUMBERS = np.random.default_rng(20240229).integers(1, 1 << 63, 512, dtype=np.uint64) | np.uint64(1)
@@ -225,8 +230,23 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
             .mapInArrow(keep_shared, "signature long, set_key long"))
 
 
+def outline(grams: np.ndarray) -> np.ndarray:
+    """For each of two to four places per n-gram, whether an odd number of n-grams falls there, as bits."""
+    places = 1 << max(6, (2 * len(grams) - 1).bit_length())
+    held = np.bincount((grams & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((held & 1).astype(bool), bitorder="little").view(np.uint64)
+
+
+def narrowed(bits: np.ndarray, size: int) -> np.ndarray:
+    """The outline that the same set has with fewer places."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
+
+
 def cut_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``(set_key, fragment, grams binary)``: every document's n-grams, cut into the counting fragments."""
+    """``(set_key, fragment, grams binary)``: every document's n-grams, cut into the counting fragments.
+
+    One more row per document, with fragment ``OUTLINE``, holds its outline.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.arange(1, COUNT_FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // COUNT_FRAGMENTS)
         for batch in batches:
@@ -237,6 +257,9 @@ def cut_sets(docs: DataFrame, words: int) -> DataFrame:
                         keys.append(key)
                         numbers.append(number)
                         pieces.append(piece.tobytes())
+                    keys.append(key)
+                    numbers.append(OUTLINE)
+                    pieces.append(outline(grams).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()), pa.array(pieces, pa.binary())],
                     names=["set_key", "fragment", "grams"])
@@ -291,7 +314,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     involved = shared.select("set_key").distinct().join(sets, "set_key").select("set_key", "id")
     pieces = stored(cut_sets(texts.join(involved, "id").select("set_key", "text"), words), "pieces")
 
-    links = _link_components(shared, sets, pieces, percent, stored)
+    links = _link_components(shared, sets, pieces.where(F.col("fragment") != OUTLINE),
+                             pieces.where(F.col("fragment") == OUTLINE), percent, stored)
     found = smallest_in_component(
         links.join(sets.select(F.col("set_key").alias("a"), F.col("id").alias("x")), "a")
         .join(sets.select(F.col("set_key").alias("b"), F.col("id").alias("y")), "b"), "x", "y")
@@ -310,7 +334,8 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
 
 
-def _link_components(shared: DataFrame, sets: DataFrame, pieces: DataFrame, percent: int, stored) -> DataFrame:
+def _link_components(shared: DataFrame, sets: DataFrame, pieces: DataFrame, outlines: DataFrame, percent: int,
+                     stored) -> DataFrame:
     """Links that connect the same sets as all links would."""
     # The most connected set of a signature: the one whose signatures the most others share.
     crowd = shared.groupBy("signature").agg(F.count("*").alias("crowd"))
@@ -320,17 +345,112 @@ def _link_components(shared: DataFrame, sets: DataFrame, pieces: DataFrame, perc
     pairs = stored(shared.join(centre, "signature").where("a <> set_key")
                    .select("a", F.col("set_key").alias("b")).distinct(), "pairs")
     links = stored(linked_pairs(pairs, sets, pieces, percent), "links-centre")
-    return links.union(stored(_links_between(pairs, links, sets, pieces, percent), "links-between"))
+    component = stored(smallest_in_component(links, "a", "b").toDF("set_key", "component"), "components-centre")
+    near = stored(_near_outlines(shared, component, sets, outlines, percent), "near")
+    return links.union(stored(_links_between(near.union(links), component, sets, pieces, percent), "links-between"))
+
+
+def _near_outlines(shared: DataFrame, component: DataFrame, sets: DataFrame, outlines: DataFrame,
+                   percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that connect all sets which share a signature, lie in different components and may be similar.
+
+    Within a signature the sets outside its largest component are compared
+    with all of its sets, in blocks of at most ``BLOCK_OUTLINES`` a side.
+    """
+    members = shared.join(component, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    parts = members.groupBy("signature", "component").agg(
+        F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_key")).alias("content"))
+    mixed = parts.groupBy("signature").agg(
+        F.max(F.struct("sets", "component")).alias("largest"), F.sum("sets").alias("sets"),
+        F.bit_xor("content").alias("content"), F.count("*").alias("parts")).where("parts > 1")
+    # Signatures with the same sets need one comparison.
+    groups = mixed.groupBy("sets", "content").agg(F.min(F.struct("signature", "largest")).alias("one")).select(
+        "one.signature", F.col("one.largest.component").alias("largest"),
+        F.ceil((F.col("sets") - F.col("one.largest.sets")) / BLOCK_OUTLINES).cast("int").alias("rows"),
+        F.ceil(F.col("sets") / BLOCK_OUTLINES).cast("int").alias("columns"))
+    sides = _in_blocks(members.join(groups, "signature"))
+    cell = ["signature", "row", "column"]
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Rows arrive sorted by cell; the last cell of a frame may go on in the next one.
+        held = None
+        for frame in frames:
+            held = frame if held is None else pd.concat([held, frame], ignore_index=True)
+            last = (held[cell] == held[cell].iloc[-1]).all(axis=1).to_numpy()
+            yield _near_in_cells(held[~last], cell, percent)
+            held = held[last]
+        if held is not None:
+            yield _near_in_cells(held, cell, percent)
+
+    return (sides.join(sets.select("set_key", "n"), "set_key")
+            .join(outlines.select("set_key", F.col("grams").alias("outline")), "set_key")
+            .select(*cell, "outside", "set_key", "component", "n", "outline")
+            .repartition(*cell).sortWithinPartitions(*cell)
+            .mapInPandas(compare, "a long, b long").distinct())
+
+
+def _near_in_cells(rows: pd.DataFrame, cell: list[str], percent: int) -> pd.DataFrame:
+    """Pairs of sets with near outlines, one for each join of two components in a cell."""
+    a, b = [], []
+    keys, components, sizes = (rows[c].to_numpy() for c in ("set_key", "component", "n"))
+    outside = rows["outside"].to_numpy(bool)
+    bits = [np.frombuffer(o, np.uint64) for o in rows["outline"]]
+    places = rows[cell].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (np.diff(places, axis=0) != 0).any(axis=1)]) if len(rows) else []
+    for start, stop in zip(starts, [*starts[1:], len(rows)]):
+        size = min(map(len, bits[start:stop]))
+        outlines = np.stack([narrowed(o, size) for o in bits[start:stop]])
+        here = np.arange(start, stop)
+        others = here[~outside[start:stop]]
+        against = outlines[others - start]
+        joined = Joined()
+        for i in here[outside[start:stop]]:
+            apart = np.bitwise_count(against ^ outlines[i - start]).sum(axis=1, dtype=np.int64)
+            near = others[((100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i]))
+                          & (components[others] != components[i])]
+            for component, first in zip(*np.unique(components[near], return_index=True)):
+                if joined.join(int(components[i]), int(component)):
+                    a.append(keys[i])
+                    b.append(keys[near[first]])
+    return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
+
+
+class Joined:
+    """Which components have been joined so far."""
+
+    def __init__(self):
+        self.leader: dict[int, int] = {}
+
+    def find(self, component: int) -> int:
+        while (above := self.leader.get(component, component)) != component:
+            component = above
+        return component
+
+    def join(self, a: int, b: int) -> bool:
+        """Join two components; false if they were joined before."""
+        x, y = self.find(a), self.find(b)
+        if x != y:
+            self.leader[max(x, y)] = min(x, y)
+        return x != y
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal ``members`` to the cells of a grid: ``outside`` the largest component by row, all of them by column."""
+    place = F.hash("set_key")
+    outside = members.where("component <> largest").withColumns({
+        "outside": F.lit(True), "row": F.pmod(place, F.col("rows")), "column": F.expr("explode(sequence(0, columns - 1))")})
+    every = members.withColumns({
+        "outside": F.lit(False), "column": F.pmod(place, F.col("columns")), "row": F.expr("explode(sequence(0, rows - 1))")})
+    return outside.unionByName(every)
 
 
-def _links_between(pairs: DataFrame, links: DataFrame, sets: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
-    """Links that join components of ``links`` within the clusters that candidate ``pairs`` connect.
+def _links_between(pairs: DataFrame, component: DataFrame, sets: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
+    """Links that join components within the clusters that ``pairs`` connect.
 
     The sets outside a cluster's largest component are compared with all of
     the cluster, block by block, so no pair is ever a row of its own.
     """
     cluster = smallest_in_component(pairs, "a", "b").toDF("set_key", "cluster")
-    component = smallest_in_component(links, "a", "b").toDF("set_key", "component")
     members = (cluster.join(component, "set_key", "left").join(sets.select("set_key", "n"), "set_key")
                .withColumn("component", F.coalesce("component", "set_key")))
     parts = members.groupBy("cluster", "component").agg(F.sum(F.col("n") + SET_GRAMS).alias("grams"))
@@ -340,17 +460,10 @@ def _links_between(pairs: DataFrame, links: DataFrame, sets: DataFrame, pieces:
         "cluster", F.col("largest.component").alias("largest"),
         F.ceil((F.col("grams") - F.col("largest.grams")) / BLOCK_GRAMS).cast("int").alias("rows"),
         F.ceil(F.col("grams") / BLOCK_GRAMS).cast("int").alias("columns"))
-    placed = members.join(blocks, "cluster")
-    place = F.abs(F.hash("set_key"))
-    outside = placed.where("component <> largest").withColumns({
-        "outside": F.lit(True), "row": place % F.col("rows"), "column": F.expr("explode(sequence(0, columns - 1))")})
-    all_of_it = placed.withColumns({
-        "outside": F.lit(False), "column": place % F.col("columns"), "row": F.expr("explode(sequence(0, rows - 1))")})
-
     def compare(table: pa.Table) -> pa.Table:
         return _join_blocks(table.to_pandas(), percent)
 
-    return (outside.unionByName(all_of_it).join(pieces, "set_key")
+    return (_in_blocks(members.join(blocks, "cluster")).join(pieces, "set_key")
             .select("cluster", "row", "column", "outside", "set_key", "component", "n", "fragment", "grams")
             .groupBy("cluster", "row", "column").applyInArrow(compare, "a long, b long"))
 
@@ -389,19 +502,11 @@ def _join_blocks(rows: pd.DataFrame, percent: int) -> pa.Table:
     for i, n in enumerate(sizes[0]):
         linked[i] = (100 + percent) * common[i].astype(np.int64) >= percent * (n + sizes[1])
 
-    leader: dict[int, int] = {}
-
-    def find(component: int) -> int:
-        while (above := leader.get(component, component)) != component:
-            component = above
-        return component
-
+    joined = Joined()
     keys, components = [h["set_key"].tolist() for h in heads], [h["component"].tolist() for h in heads]
     a, b = [], []
     for i, j in zip(*np.nonzero(linked)):
-        x, y = find(components[0][i]), find(components[1][j])
-        if x != y:
-            leader[max(x, y)] = min(x, y)
+        if joined.join(components[0][i], components[1][j]):
             a.append(keys[0][i])
             b.append(keys[1][j])
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
