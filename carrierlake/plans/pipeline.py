@@ -150,14 +150,26 @@ def _changes(feed: str, valid: DataFrame, key: str, stored: DataFrame | None) ->
     )
 
 
+def _quarantine(log: AppendLog, rejected: DataFrame, tag: str | None) -> None:
+    """Keep every rejected row of a load, also if a file's rows arrive in several micro-batches.
+
+    A load without a tag takes whole files, and files already in the log are skipped.
+    """
+    if tag:
+        log.write_part(rejected, tag)
+    else:
+        log.append_new(rejected)
+
+
 def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str | None = None) -> None:
     """Validate new raw policy rows and upsert them into the validated layer.
 
     Also records the changes and quarantines the rejected rows.  Replaying a
     delta changes nothing: the newest valid row per policy wins whatever the
     order of application.  ``tag`` names a micro-batch; a retried batch whose
-    tag is already committed does not publish again, and its appends to the
-    change feed and quarantine skip entries already written.
+    tag is already committed does not publish again, its appends to the change
+    feed skip entries already written, and its rejected rows replace those of
+    the first attempt.
     """
     layer = policy_layer(spark, root)
     done, base = _state_before(layer, tag)
@@ -176,7 +188,7 @@ def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str
         layer.publish({"validated_policies": policies, "policy_first_valid": first}, tag=tag)
     stored = None if current is None else current["validated_policies"]
     change_log(spark, root).append_new(_changes("POLICY", valid, "policy_number", stored))
-    policy_quarantine(spark, root).append_new(V.rejected_from_checked(checked))
+    _quarantine(policy_quarantine(spark, root), V.rejected_from_checked(checked), tag)
     checked.unpersist()
 
 
@@ -203,7 +215,7 @@ def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str |
     if done is None:
         layer.publish({"validated_claims": V.merge_validated_claims(stored, valid)}, tag=tag)
     change_log(spark, root).append_new(_changes("CLAIM", valid, "claim_id", stored))
-    claim_quarantine(spark, root).append_new(V.rejected_claims_from_checked(checked))
+    _quarantine(claim_quarantine(spark, root), V.rejected_claims_from_checked(checked), tag)
     checked.unpersist()
 
 

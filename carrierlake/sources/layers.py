@@ -9,10 +9,13 @@ rewrites that version's folders, which no reader of the committed state uses.
 
 An ``AppendLog`` only ever adds rows: entries whose key is already present are
 not written again, so re-running a load never rewrites or repeats entries.
+Rows that may repeat have no such key; a micro-batch writes them as a part of
+its own, which a retry replaces.
 """
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -28,7 +31,8 @@ _COMMIT_SCHEMA = T.StructType([
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    reader = spark.read if schema is None else spark.read.schema(schema)
+    reader = spark.read.option("recursiveFileLookup", True)
+    reader = reader if schema is None else reader.schema(schema)
     try:
         df = reader.parquet(path)
         df.schema  # resolve now so a missing path fails here
@@ -143,3 +147,8 @@ class AppendLog:
             # listed when the plan was made, and nothing is overwritten.
             new = new.join(existing.select(*self.key).distinct(), self.key, "left_anti")
         new.write.mode("append").parquet(self.path)
+
+    def write_part(self, entries: DataFrame, tag: str) -> None:
+        """Write all entries of the micro-batch ``tag``, in place of those an earlier attempt wrote."""
+        part = hashlib.sha256(tag.encode()).hexdigest()[:32]
+        entries.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/part-{part}")

@@ -12,6 +12,8 @@ wins whatever the arrival order, so no watermark is needed.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,45 +90,48 @@ def stream_policy_csv_files(spark: SparkSession, files_path: str, raw_root: str,
     """Parse newly arrived policy CSV files and append their records to the raw layer.
 
     ``files_path`` is read as a stream of ``(file_name, modified_at, content)``
-    rows, one per file.  Each micro-batch writes its records under its own
-    ``batch=`` folder (rewritten whole on a retry) and records the file names
-    it took; files already taken are skipped.
+    rows, one per file.  Each micro-batch writes its records under a ``batch=``
+    folder named by its checkpoint and number (rewritten whole on a retry) and
+    records the file names it took; files already taken are skipped.
     """
     stream = _file_stream(spark, POLICY_FILE_SCHEMA, files_path, pattern)
     taken = ingested_files_log(spark, raw_root)
+    stream_name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         load_time = datetime.now().replace(microsecond=0)
-        before = taken.read().where(F.col("batch_id") < batch_id).select("file_name")
+        name = f"{stream_name}-{batch_id}"
+        before = taken.read().where(~F.col("batch").eqNullSafe(name)).select("file_name")
         new_files = batch.join(before, "file_name", "left_anti").dropDuplicates(["file_name"])
         records = parse_policy_files(new_files, load_time)
-        records.write.mode("overwrite").parquet(f"{raw_root}/raw_policies/batch={batch_id}")
-        taken.append_new(new_files.select("file_name", F.lit(batch_id).cast("bigint").alias("batch_id")))
+        records.write.mode("overwrite").parquet(f"{raw_root}/raw_policies/batch={name}")
+        taken.append_new(new_files.select("file_name", F.lit(name).alias("batch")))
 
     return _start(stream, apply, checkpoint, trigger, "policy_csv_files")
 
 
-def ingest_policy_files(spark: SparkSession, files: DataFrame, raw_root: str, load_time: datetime,
-                        batch: int = 0) -> None:
+def ingest_policy_files(spark: SparkSession, files: DataFrame, raw_root: str, load_time: datetime) -> None:
     """Parse pending policy files not taken before and append their records.
 
-    Records land under ``{raw_root}/raw_policies/batch={batch}`` and the taken
-    file names in the ingested-files log, so running it again over the same
-    files adds nothing.
+    Records land in a new ``batch=`` folder under ``{raw_root}/raw_policies``
+    and the taken file names in the ingested-files log, so running it again
+    over the same files adds nothing.
     """
     taken = ingested_files_log(spark, raw_root)
+    name = f"files-{uuid.uuid4().hex}"
     new_files = files.join(taken.read().select("file_name"), "file_name", "left_anti").dropDuplicates(["file_name"])
-    parse_policy_files(new_files, load_time).write.mode("append").parquet(f"{raw_root}/raw_policies/batch={batch}")
-    taken.append_new(new_files.select("file_name", F.lit(batch).cast("bigint").alias("batch_id")))
+    parse_policy_files(new_files, load_time).write.parquet(f"{raw_root}/raw_policies/batch={name}")
+    taken.append_new(new_files.select("file_name", F.lit(name).alias("batch")))
 
 
 def read_landed_policies(spark: SparkSession, raw_root: str) -> DataFrame:
     """The raw policy records appended below ``raw_root``."""
-    return spark.read.schema(RAW_POLICY_SCHEMA).parquet(f"{raw_root}/raw_policies")
+    return (spark.read.schema(RAW_POLICY_SCHEMA).option("recursiveFileLookup", True)
+            .parquet(f"{raw_root}/raw_policies"))
 
 
 def ingested_files_log(spark: SparkSession, raw_root: str) -> AppendLog:
     from pyspark.sql import types as T
 
-    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("batch_id", T.LongType())])
+    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("batch", T.StringType())])
     return AppendLog(spark, f"{raw_root}/_ingested_files", schema, ["file_name"])

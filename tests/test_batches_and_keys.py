@@ -90,12 +90,40 @@ def test_batch_ingest_twice_adds_nothing(spark, sf001):
     raw_root = run_folder(spark, "raw")
     S.ingest_policy_files(spark, files, raw_root, datetime(2026, 7, 1, 2))
     once = S.read_landed_policies(spark, raw_root).count()
-    S.ingest_policy_files(spark, files, raw_root, datetime(2026, 7, 2, 2), batch=1)
+    S.ingest_policy_files(spark, files, raw_root, datetime(2026, 7, 2, 2))
     landed = S.read_landed_policies(spark, raw_root)
     assert landed.count() == once > 0
     assert {r.load_timestamp for r in landed.select("load_timestamp").distinct().collect()} == {datetime(2026, 7, 1, 2)}
 
 
+def test_stream_after_batch_ingest_keeps_its_records(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/policy_csv_files.parquet")
+    names = sorted(r.file_name for r in files.select("file_name").collect())
+    raw_root, landing = run_folder(spark, "raw"), run_folder(spark, "landing")
+    files.write.parquet(landing)
+    S.ingest_policy_files(spark, files.where(F.col("file_name") == names[0]), raw_root, datetime(2026, 7, 1, 2))
+    S.stream_policy_csv_files(spark, landing, raw_root, f"{raw_root}/_cp").awaitTermination()
+    alone = run_folder(spark, "raw")
+    S.ingest_policy_files(spark, files, alone, datetime(2026, 7, 1, 2))
+    rows = [sorted(map(repr, S.read_landed_policies(spark, r).drop("load_timestamp").collect())) for r in (raw_root, alone)]
+    assert rows[0] == rows[1]
+
+
+def test_rejected_rows_survive_a_file_arriving_in_parts(spark, sf0001):
+    raw, claims = raw_policies(spark, sf0001), raw_claims(spark, sf0001)
+    whole, parts = run_folder(spark, "whole"), run_folder(spark, "parts")
+    P.load_policies(spark, whole, raw)
+    P.load_claims(spark, whole, claims)
+    # The second part of each is run twice, as after a failure.
+    for number in (0, 1, 1):
+        P.load_policies(spark, parts, raw.where(F.abs(F.xxhash64(*raw.columns) % 2) == number), tag=f"cp#{number}")
+    for number in (0, 1, 1):
+        P.load_claims(spark, parts, claims.where(F.abs(F.xxhash64("raw_data") % 2) == number), tag=f"cp#{number}")
+    for log in (P.policy_quarantine, P.claim_quarantine):
+        rows = [sorted(map(repr, log(spark, root).read().collect())) for root in (whole, parts)]
+        assert rows[0] == rows[1] != []
+
+
 def test_retried_micro_batch_publishes_once(spark, sf0001):
     root = run_folder(spark, "retry")
     raw = raw_policies(spark, sf0001)
