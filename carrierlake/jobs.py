@@ -7,7 +7,8 @@ fresh run folder and return what they wrote, read back from storage.
 
 Reports read the curated star built from ``folder``; within one session the
 star of a folder is built once and then read by every report, the way report
-views read a published curated layer.
+views read a published curated layer.  It is built again once the landed tables
+have changed.
 """
 
 from __future__ import annotations
@@ -38,18 +39,31 @@ DEFAULT_AS_OF = "2026-04-01 00:00:00"
 DEFAULT_PENDING_AFTER = "2026-06-01 00:00:00"
 DEFAULT_ATTACHMENT_AS_OF = "2026-07-01"
 
-_BUILT: dict[tuple[str, str], str] = {}
+# The layers built in this session, with the state of the landed tables they were built from.
+_BUILT: dict[tuple[str, str], tuple[list, str]] = {}
+
+
+def _landed_state(spark: SparkSession, folder: str) -> list[tuple[int, int, int]]:
+    """Size, number of files and modification time of the landed tables that layers are built from."""
+    state = []
+    for name in ("raw_policies", "raw_claims"):
+        place = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+        system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+        content = system.getContentSummary(place)
+        state.append((content.getLength(), content.getFileCount(), system.getFileStatus(place).getModificationTime()))
+    return state
 
 
 def _curated_root(spark: SparkSession, folder: str) -> str:
-    """Folder of the layers built from ``folder`` in this session, built on first use."""
+    """Folder of the layers built from ``folder`` in this session, built on first use and after new data landed."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    root = _BUILT.get(key)
-    if root is None or P.star_layer(spark, root).current_version() is None:
+    landed = _landed_state(spark, folder)
+    built_from, root = _BUILT.get(key, (None, None))
+    if built_from != landed or P.star_layer(spark, root).current_version() is None:
         root = run_folder(spark, "layers")
         P.backfill(spark, root, raw_policies(spark, folder), raw_claims(spark, folder),
                    datetime.now().replace(microsecond=0))
-        _BUILT[key] = root
+        _BUILT[key] = landed, root
     return root
 
 
@@ -260,7 +274,7 @@ def stream_curated_refresh(spark: SparkSession, folder: str) -> DataFrame:
     S.stream_claim_loads(spark, _stream_path(spark, folder, "raw_claims"), root, f"{root}/_cp_claims",
                          pattern=_name_filter(spark, folder, "raw_claims")).awaitTermination()
     S.stream_curated_refresh(spark, P.change_log(spark, root).path, root, f"{root}/_cp_curated").awaitTermination()
-    return P.star_layer(spark, root).row_counts()
+    return P.star_layer(spark, root).row_counts(STAR_TABLES)
 
 
 # --- curated layer --------------------------------------------------------------
@@ -301,7 +315,7 @@ def build_fact_claim(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_curated_star(spark: SparkSession, folder: str) -> DataFrame:
     """Build the validated layers, refresh the star from them, report rows per table."""
     root, _ = _fresh_star(spark, folder)
-    return P.star_layer(spark, root).row_counts()
+    return P.star_layer(spark, root).row_counts(STAR_TABLES)
 
 
 def backfill_all_layers(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,19 +44,16 @@ def number_rows(df: DataFrame, start_after: int = 0, name: str = "row_number") -
     return numbered.drop("_mid", "_part", "_offset")
 
 
-def assign_surrogate_keys(business_keys: DataFrame, existing: DataFrame | None,
-                          key: str, surrogate: str) -> DataFrame:
-    """Map every business key to a surrogate key, keeping stored ones.
+def with_surrogate_keys(rows: DataFrame, known: DataFrame | None, key: str, surrogate: str) -> DataFrame:
+    """Add ``surrogate`` to ``rows``, which hold one row per ``key``.
 
-    ``business_keys`` holds the distinct keys of the new state, ``existing`` the
-    stored ``(key, surrogate)`` pairs.  Returns ``(key, surrogate)`` for every
-    key of ``business_keys``; new keys are numbered after the stored maximum.
+    ``known`` holds every key numbered before with its surrogate key; its other
+    columns come along and are NULL for new keys.  Only rows with a new key are
+    numbered, after the largest known number.
     """
-    keys = business_keys.select(key).where(F.col(key).isNotNull()).distinct()
-    if existing is None:
-        return number_rows(keys, 0, surrogate)
-    stored = existing.select(key, surrogate)
-    known = keys.join(stored, key, "inner")
-    new = keys.join(stored, key, "left_anti")
-    top = stored.agg(F.max(surrogate)).first()[0] or 0
-    return known.unionByName(number_rows(new, int(top), surrogate))
+    if known is None:
+        return number_rows(rows, 0, surrogate)
+    found = rows.join(known, key, "left")
+    top = known.agg(F.max(surrogate)).first()[0] or 0
+    new = number_rows(found.where(F.col(surrogate).isNull()).drop(surrogate), int(top), surrogate)
+    return found.where(F.col(surrogate).isNotNull()).unionByName(new)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from carrierlake.schemas import POLICY_FIELDS
 from carrierlake.sources.claims import classify_lines
 
+# Up to so many load numbers (a few MB) are sent to every executor; more are joined by shuffle.
+MOST_LOADS_TO_SEND = 100_000
+
 
 def record_hash() -> Column:
     """SHA-256 (64 lowercase hex) of the 22 policy fields, NULL-aware.
@@ -37,6 +40,9 @@ def stamp_batch_hash(raw: DataFrame) -> DataFrame:
     numbered = loads.select(
         "load_timestamp", F.row_number().over(Window.orderBy("load_timestamp")).cast("bigint").alias("batch_id")
     )
+    if loads.count() <= MOST_LOADS_TO_SEND:
+        # Few loads hold all rows, which a shuffle by load would put into few tasks.
+        numbered = F.broadcast(numbered)
     return raw.join(numbered, "load_timestamp").select(*raw.columns, "batch_id", record_hash().alias("record_hash"))
 
 

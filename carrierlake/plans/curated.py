@@ -1,9 +1,11 @@
 """The curated star schema: three type-1 dimensions and two facts.
 
-Every refresh reads the whole validated tables, keeps stored surrogate keys,
-numbers only new business keys and never deletes a stored row ("replace
-matched, insert new, keep the rest").  ``created_at`` marks the first insert
-and ``updated_at`` the last write, which is every refresh.
+Every refresh reads the whole validated tables and publishes exactly the rows
+they support, as a rebuild would; it keeps stored surrogate keys and numbers
+only new business keys.  A customer or agent that no validated policy names any
+more leaves its dimension, and its key is kept in ``retired_keys`` in case it
+returns.  ``created_at`` marks the first insert and ``updated_at`` the last
+write, which is every refresh.
 
 Scale notes: the agent dimension is small and is broadcast by adaptive
 execution once its size is measured; the customer and policy dimensions grow
@@ -22,15 +24,17 @@ from pyspark.sql import functions as F
 from carrierlake.functions.parse import ntz_literal
 from carrierlake.functions.rules import CLOSED_STATUSES, flag, invalid_contact, invalid_term, premium_anomaly
 from carrierlake.functions.text import digits_only, lower_trimmed, trim_spaces, upper_trimmed
-from carrierlake.operators.keys import assign_surrogate_keys, number_rows
+from carrierlake.operators.keys import with_surrogate_keys
 from carrierlake.operators.latest import latest_per_key
-from carrierlake.operators.upsert import upsert
-from carrierlake.schemas import (
-    DIM_AGENT_SCHEMA, DIM_CUSTOMER_SCHEMA, DIM_POLICY_SCHEMA, FACT_CLAIM_SCHEMA,
-    FACT_POLICY_SCHEMA, STAR_TABLES,
-)
+from carrierlake.schemas import FACT_CLAIM_SCHEMA, RETIRED_KEY_SCHEMA, STAR_SCHEMAS, STAR_TABLES
 
 _DIM_ORDER = ["load_timestamp", "policy_number"]
+# Business key and surrogate key of each dimension.
+_DIM_KEYS = {
+    "dim_customer": ("customer_id", "customer_key"),
+    "dim_agent": ("agent_id", "agent_key"),
+    "dim_policy": ("policy_number", "policy_key"),
+}
 
 
 def _ts(run_ts) -> Column:
@@ -81,22 +85,30 @@ def policy_rows(validated: DataFrame) -> DataFrame:
     )
 
 
-def merge_dimension(rows: DataFrame, stored: DataFrame | None, key: str, surrogate: str,
-                    run_ts, schema) -> DataFrame:
-    """Type-1 upsert of dimension ``rows`` into ``stored`` on ``key``.
+def known_keys(name: str, stored: dict[str, DataFrame]) -> DataFrame | None:
+    """Every key that dimension ``name`` ever gave, with its ``created_at``; None before the first build."""
+    if name not in stored:
+        return None
+    key, surrogate = _DIM_KEYS[name]
+    retired = stored["retired_keys"].where(F.col("dimension") == name).select(
+        F.col("business_key").alias(key), F.col("surrogate_key").alias(surrogate), "created_at")
+    return stored[name].select(key, surrogate, "created_at").unionByName(retired)
 
-    Matched rows take the new values and keep their surrogate key and
-    ``created_at``; new keys are numbered; stored rows without a match stay.
-    """
+
+def keyed_dimension(name: str, rows: DataFrame, known: DataFrame | None, run_ts) -> DataFrame:
+    """Dimension ``name`` holding exactly ``rows``; known keys keep their number and ``created_at``."""
     now = _ts(run_ts)
-    if stored is None:
-        # First build: number the rows themselves, no key lookup needed.
-        numbered = number_rows(rows, 0, surrogate)
-        return numbered.withColumn("created_at", now).withColumn("updated_at", now).select(*schema.fieldNames())
-    keys = assign_surrogate_keys(rows.select(key), stored, key, surrogate)
-    fresh = rows.join(keys, key).withColumn("created_at", now).withColumn("updated_at", now)
-    cols = schema.fieldNames()
-    return upsert(stored.select(*cols), fresh.select(*cols), [key], keep=["created_at"])
+    keyed = with_surrogate_keys(rows, known, *_DIM_KEYS[name])
+    created = now if known is None else F.coalesce("created_at", now)
+    return keyed.withColumns({"created_at": created, "updated_at": now}).select(*STAR_SCHEMAS[name].fieldNames())
+
+
+def retired_keys(name: str, known: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The known keys that ``dimension`` no longer holds."""
+    key, surrogate = _DIM_KEYS[name]
+    return known.join(dimension.select(key), key, "left_anti").select(
+        F.lit(name).alias("dimension"), F.col(key).alias("business_key"), F.col(surrogate).alias("surrogate_key"),
+        "created_at")
 
 
 def fact_policy_rows(validated: DataFrame, dim_customer: DataFrame, dim_agent: DataFrame,
@@ -121,12 +133,6 @@ def fact_policy_rows(validated: DataFrame, dim_customer: DataFrame, dim_agent: D
     )
 
 
-def merge_fact_policy(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Upsert policy fact rows on policy_number; stored rows without a match stay."""
-    cols = FACT_POLICY_SCHEMA.fieldNames()
-    return upsert(None if stored is None else stored.select(*cols), rows.select(*cols), ["policy_number"])
-
-
 def fact_claim_rows(claims: DataFrame, dim_customer: DataFrame, dim_policy: DataFrame) -> DataFrame:
     """One row per validated claim with optional customer and policy keys."""
     joined = (
@@ -151,20 +157,10 @@ def fact_claim_rows(claims: DataFrame, dim_customer: DataFrame, dim_policy: Data
     )
 
 
-def merge_fact_claim(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Upsert claim fact rows on claim_id, numbering new claims."""
-    cols = FACT_CLAIM_SCHEMA.fieldNames()
-    if stored is None:
-        return number_rows(rows, 0, "claim_fact_key").select(*cols)
-    keys = assign_surrogate_keys(rows.select("claim_id"), stored, "claim_id", "claim_fact_key")
-    merged = rows.join(keys, "claim_id").select(*cols)
-    return upsert(stored.select(*cols), merged, ["claim_id"])
-
-
 def refresh_star(policies: DataFrame, claims: DataFrame,
                  stored: dict[str, DataFrame] | None = None, run_ts=None,
                  materialize=None) -> dict[str, DataFrame]:
-    """Refresh all five star tables from the whole validated tables.
+    """Refresh all five star tables, and the retired keys, from the whole validated tables.
 
     Dimensions come first so that the facts look up settled keys.  ``stored``
     maps table names to the currently published star (None for a first
@@ -176,20 +172,18 @@ def refresh_star(policies: DataFrame, claims: DataFrame,
     stored = stored or {}
     now = _ts(run_ts)
     keep = materialize or (lambda name, frame: frame)
-    dim_customer = keep("dim_customer", merge_dimension(
-        customer_rows(policies), stored.get("dim_customer"), "customer_id", "customer_key", now,
-        DIM_CUSTOMER_SCHEMA))
-    dim_agent = keep("dim_agent", merge_dimension(
-        agent_rows(policies), stored.get("dim_agent"), "agent_id", "agent_key", now, DIM_AGENT_SCHEMA))
-    dim_policy = keep("dim_policy", merge_dimension(
-        policy_rows(policies), stored.get("dim_policy"), "policy_number", "policy_key", now,
-        DIM_POLICY_SCHEMA))
-    fact_policy = keep("fact_policy", merge_fact_policy(
-        fact_policy_rows(policies, dim_customer, dim_agent, dim_policy), stored.get("fact_policy")))
-    fact_claim = keep("fact_claim", merge_fact_claim(
-        fact_claim_rows(claims, dim_customer, dim_policy), stored.get("fact_claim")))
-    star = {
-        "dim_customer": dim_customer, "dim_agent": dim_agent, "dim_policy": dim_policy,
-        "fact_policy": fact_policy, "fact_claim": fact_claim,
-    }
-    return {name: star[name] for name in STAR_TABLES}
+    rows = {"dim_customer": customer_rows(policies), "dim_agent": agent_rows(policies),
+            "dim_policy": policy_rows(policies)}
+    star, retired = {}, policies.sparkSession.createDataFrame([], RETIRED_KEY_SCHEMA)
+    for name in rows:
+        known = known_keys(name, stored)
+        star[name] = keep(name, keyed_dimension(name, rows[name], known, now))
+        if known is not None:
+            retired = retired.unionByName(retired_keys(name, known, star[name]))
+    star["fact_policy"] = keep("fact_policy", fact_policy_rows(
+        policies, star["dim_customer"], star["dim_agent"], star["dim_policy"]))
+    numbered = stored["fact_claim"].select("claim_id", "claim_fact_key") if stored else None
+    star["fact_claim"] = keep("fact_claim", with_surrogate_keys(
+        fact_claim_rows(claims, star["dim_customer"], star["dim_policy"]), numbered, "claim_id", "claim_fact_key",
+    ).select(*FACT_CLAIM_SCHEMA.fieldNames()))
+    return {name: star[name] for name in STAR_TABLES} | {"retired_keys": keep("retired_keys", retired)}

@@ -7,6 +7,7 @@ re-run after a failure and a reader always sees a complete layer.
 
 from __future__ import annotations
 
+import threading
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from carrierlake.plans import validated as V
 from carrierlake.plans.curated import refresh_star
-from carrierlake.schemas import CLAIM_SCHEMA, STAR_SCHEMAS, VALIDATED_POLICY_SCHEMA
+from carrierlake.schemas import CLAIM_SCHEMA, RAW_CLAIM_SCHEMA, RETIRED_KEY_SCHEMA, STAR_SCHEMAS, VALIDATED_POLICY_SCHEMA
 from carrierlake.sources.layers import AppendLog, Layer
 
 REJECTED_POLICY_SCHEMA = T.StructType(
@@ -40,6 +41,9 @@ FIRST_VALID_SCHEMA = T.StructType([
     T.StructField("first_valid_policy_load", T.TimestampNTZType()),
 ])
 
+# The claim layer is written by claim loads and, for claims that came before
+# their policy, by policy loads.  They take turns, so run both in one application.
+_CLAIM_WRITER = threading.Lock()
 
 POLICY_AUDIT_SCHEMA = T.StructType([
     T.StructField("load_timestamp", T.TimestampNTZType()), T.StructField("files", T.LongType()),
@@ -88,7 +92,7 @@ def claim_layer(spark: SparkSession, root: str) -> Layer:
 
 
 def star_layer(spark: SparkSession, root: str) -> Layer:
-    return Layer(spark, root, "star", STAR_SCHEMAS)
+    return Layer(spark, root, "star", STAR_SCHEMAS | {"retired_keys": RETIRED_KEY_SCHEMA})
 
 
 def policy_quarantine(spark: SparkSession, root: str) -> AppendLog:
@@ -169,7 +173,7 @@ def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str
     order of application.  ``tag`` names a micro-batch; a retried batch whose
     tag is already committed does not publish again, its appends to the change
     feed skip entries already written, and its rejected rows replace those of
-    the first attempt.
+    the first attempt.  Claims that came before their policy are admitted last.
     """
     layer = policy_layer(spark, root)
     done, base = _state_before(layer, tag)
@@ -190,6 +194,8 @@ def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str
     change_log(spark, root).append_new(_changes("POLICY", valid, "policy_number", stored))
     _quarantine(policy_quarantine(spark, root), V.rejected_from_checked(checked), tag)
     checked.unpersist()
+    with _CLAIM_WRITER:
+        _admit_waiting_claims(spark, root)
 
 
 def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str | None = None) -> None:
@@ -197,15 +203,27 @@ def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str |
 
     Valid claims are upserted into the validated claim layer; malformed and
     invalid lines, including claims whose policy was not yet known, go to the
-    claim quarantine.  Load policies of a load time before its claims.
+    claim quarantine.  Claims may be loaded before the policies of the same
+    load time: the policy load admits them from the quarantine.
     ``tag`` works as for ``load_policies``.
     """
-    # Only the policies the delta names matter; a semi join against the
-    # delta's distinct policy numbers keeps a small micro-batch from shuffling
-    # the whole first-load table.
-    wanted = raw_delta.select(
+    with _CLAIM_WRITER:
+        _load_claims(spark, root, raw_delta, tag)
+
+
+def _first_valid_of(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
+    """First valid loads of the policies that claim ``lines`` name.
+
+    A semi join against the distinct policy numbers keeps a small delta from
+    shuffling the whole first-load table.
+    """
+    wanted = lines.select(
         F.from_json("raw_data", "policy_number string")["policy_number"].alias("policy_number")).distinct()
-    first = policy_layer(spark, root).read("policy_first_valid").join(wanted, "policy_number", "left_semi")
+    return policy_layer(spark, root).read("policy_first_valid").join(wanted, "policy_number", "left_semi")
+
+
+def _load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str | None) -> None:
+    first = _first_valid_of(spark, root, raw_delta)
     layer = claim_layer(spark, root)
     done, base = _state_before(layer, tag)
     current = layer.read_all(base)
@@ -213,12 +231,33 @@ def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str |
     checked = V.checked_claim_lines(raw_delta, first).persist()
     valid = checked.where("is_valid").select(*CLAIM_SCHEMA.fieldNames())
     if done is None:
+        # The quarantine comes first: a retry after the publish may see more
+        # policies, and must not take lines out that it does not publish.
+        _quarantine(claim_quarantine(spark, root), V.rejected_claims_from_checked(checked), tag)
         layer.publish({"validated_claims": V.merge_validated_claims(stored, valid)}, tag=tag)
     change_log(spark, root).append_new(_changes("CLAIM", valid, "claim_id", stored))
-    _quarantine(claim_quarantine(spark, root), V.rejected_claims_from_checked(checked), tag)
     checked.unpersist()
 
 
+def _admit_waiting_claims(spark: SparkSession, root: str) -> None:
+    """Upsert quarantined claims whose policy proves valid at their load, and take them out of the quarantine.
+
+    They lacked nothing but a policy that was loaded after them.  Claims older
+    than their policy's first valid load stay.
+    """
+    quarantine = claim_quarantine(spark, root)
+    waiting = quarantine.read().where(F.col("failed_rules") == F.array(F.lit("unknown_policy"))).select(
+        *RAW_CLAIM_SCHEMA.fieldNames())
+    valid = V.checked_claim_lines(waiting, _first_valid_of(spark, root, waiting)).where("is_valid").persist()
+    if not valid.isEmpty():
+        layer = claim_layer(spark, root)
+        stored, claims = layer.read("validated_claims"), valid.select(*CLAIM_SCHEMA.fieldNames())
+        layer.publish({"validated_claims": V.merge_validated_claims(stored, claims)})
+        change_log(spark, root).append_new(_changes("CLAIM", claims, "claim_id", stored))
+        quarantine.resolve(valid)
+    valid.unpersist()
+
+
 def resubmit_orphan_claims(spark: SparkSession, root: str) -> DataFrame:
     """Re-check quarantined claims that failed only for a policy not yet known.
 
@@ -227,6 +266,11 @@ def resubmit_orphan_claims(spark: SparkSession, root: str) -> DataFrame:
     Returns the resubmitted claim rows, stored in the run folder before the
     claim layer changes.
     """
+    with _CLAIM_WRITER:
+        return _resubmit_orphan_claims(spark, root)
+
+
+def _resubmit_orphan_claims(spark: SparkSession, root: str) -> DataFrame:
     policies = policy_layer(spark, root).read("validated_policies")
     layer = claim_layer(spark, root)
     claims = layer.read("validated_claims")

@@ -124,6 +124,11 @@ STAR_SCHEMAS: dict[str, T.StructType] = {
     "fact_claim": FACT_CLAIM_SCHEMA,
 }
 STAR_TABLES = list(STAR_SCHEMAS)
+# Surrogate keys of dimension rows that have left the star.
+RETIRED_KEY_SCHEMA = _struct([
+    ("dimension", T.StringType()), ("business_key", T.StringType()), ("surrogate_key", T.LongType()),
+    ("created_at", T.TimestampNTZType()),
+])
 
 USER_REGION_SCHEMA = _struct([("user_name", T.StringType()), ("agency_region", T.StringType())])
 ROLE_GRANT_SCHEMA = _struct([("user_name", T.StringType()), ("role_name", T.StringType())])

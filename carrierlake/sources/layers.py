@@ -118,10 +118,10 @@ class Layer:
         commit.coalesce(1).write.mode("append").parquet(f"{self.base}/_commits")
         return version
 
-    def row_counts(self, version: int | None = None) -> DataFrame:
-        """``(table_name, row_count)`` of every table in a committed version."""
-        version = self.current_version() if version is None else version
-        counts = [(t, self.read(t, version).count()) for t in self.schemas]
+    def row_counts(self, tables: list[str] | None = None) -> DataFrame:
+        """``(table_name, row_count)`` of ``tables`` (all if None) in the committed version."""
+        version = self.current_version()
+        counts = [(t, self.read(t, version).count()) for t in tables or self.schemas]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -2,30 +2,26 @@
 
 Files are handled as rows ``(file_name, modified_at, content)``, whether they
 come from a landing folder (``read_landing_folder``) or from a table of
-pending files.  Parsing stays on the JVM: content is split into lines, lines
-are joined into records wherever a quoted value spans a line break (a line
-continues a record while the count of quotes before it is odd), every record
-is parsed with Spark's CSV parser, and values are bound to the 22 policy
-fields through the file's own header, so files with different column orders,
-letter case, missing or extra columns all land correctly.
+pending files.  Parsing stays on the JVM and needs no shuffle: patterns split
+each file's content into records and each record into values, and values are
+bound to the 22 policy fields through the file's own header, so files with
+different column orders, letter case, missing or extra columns all land
+correctly.  A quote opens a quoted value only at its start and only if it is
+closed again; any other quote is text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrierlake.functions.parse import ntz_literal
 from carrierlake.schemas import POLICY_FIELDS
 
-_CSV_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
-    "mode": "PERMISSIVE",
-}
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# One value with the spaces around it; a quoted one may hold commas and line breaks.
+_VALUE = rf" *+(?:{_QUOTED} *+(?=[,\n]|\z)|[^,\n]*+)"
+_RECORD = rf"({_VALUE}(?:,{_VALUE})*+)(?:\n|\z)"
 # Values that mean "no value" after unquoting.
 NULL_TOKENS = ["", "NULL", "null"]
 
@@ -69,58 +65,43 @@ def header_check(files: DataFrame) -> DataFrame:
     )
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """``(file_name, record_no, record)`` with quoted line breaks kept inside records."""
-    lines = files.select(
-        "file_name", F.posexplode(F.split("content", "\r?\n", -1)).alias("line_no", "line")
-    )
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
-    before = F.coalesce(F.sum(quotes).over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = lines.withColumn("_starts", (before % 2 == 0).cast("int"))
-    numbered = starts.withColumn("record_no", F.sum("_starts").over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
-    grouped = numbered.groupBy("file_name", "record_no").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts")
-    )
-    return grouped.select(
-        "file_name", "record_no",
-        F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"),
-    )
+def _values(record: Column) -> Column:
+    """The values of a record: spaces outside quotes removed, quoted values unquoted."""
+    def plain(value: Column) -> Column:
+        text = F.trim(value)
+        inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(text)
 
+    # A comma before the first value too, so that no match is empty.
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_VALUE})"), F.lit(1)), plain)
 
-def parse_policy_files(files: DataFrame, load_time, width: int | None = None) -> DataFrame:
+
+def parse_policy_files(files: DataFrame, load_time) -> DataFrame:
     """Raw policy records of every file, bound to the 22 fields by header name.
 
-    ``load_time`` stamps ``load_timestamp`` (a value or a Column); ``width`` is
-    the most columns any file has (measured from the headers when None).
-    Fields a file lacks are NULL, unknown columns are dropped, and empty,
-    ``NULL`` and ``null`` values become NULL.
+    ``load_time`` stamps ``load_timestamp`` (a value or a Column).  Fields a
+    file lacks are NULL, unknown columns are dropped, and empty, ``NULL`` and
+    ``null`` values become NULL.
     """
-    records = _records(files.select("file_name", "content"))
-    if width is None:
-        width = files.select(F.size(F.split(_header_line(F.col("content")), ",", -1)).alias("w")) \
-            .agg(F.max("w")).first()[0] or len(POLICY_FIELDS)
-    width = max(int(width), len(POLICY_FIELDS))
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = records.withColumn("_v", F.from_csv("record", schema, _CSV_OPTIONS))
-    values = F.array(*[F.col(f"_v.c{i}") for i in range(width)])
-    header = (
-        parsed.where(F.col("record_no") == 1)
-        .select("file_name", F.transform(values, lambda n: F.lower(F.trim(n))).alias("_names"))
-    )
-    data = parsed.where((F.col("record_no") > 1) & (F.trim("record") != "")).select(
-        "file_name", "record_no", values.alias("_values")
+    content = files.select("file_name", F.replace("content", F.lit("\r\n"), F.lit("\n")).alias("content"))
+    names = F.transform(_values(F.regexp_extract("content", _RECORD, 1)), lambda n: F.lower(F.trim(n)))
+    # Where each of the 22 fields stands in the file's records; 0 if it is missing.
+    places = F.transform(F.array(*[F.lit(f) for f in POLICY_FIELDS]), lambda f: F.array_position(names, f).cast("int"))
+    records = (
+        content.select("file_name", places.alias("places"),
+                       F.regexp_extract_all("content", F.lit(_RECORD), F.lit(1)).alias("records"))
+        .select("file_name", "places", F.posexplode("records").alias("number", "record"))
+        .where((F.col("number") > 0) & (F.trim("record") != ""))
+        .select("file_name", "places", _values(F.col("record")).alias("record"))
     )
-    bound = data.join(header, "file_name")
 
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("_names"), F.lit(name))
-        value = F.when(pos > 0, F.element_at("_values", F.greatest(pos, F.lit(1)).cast("int")))
+    def field(number: int, name: str) -> Column:
+        value = F.get("record", F.get("places", F.lit(number)) - 1)
         return F.when(~value.isin(*NULL_TOKENS), value).alias(name)
 
     stamp = load_time if isinstance(load_time, Column) else ntz_literal(load_time)
-    return bound.select(
-        *[field(f) for f in POLICY_FIELDS],
+    return records.select(
+        *[field(i, f) for i, f in enumerate(POLICY_FIELDS)],
         "file_name",
         stamp.cast("timestamp_ntz").alias("load_timestamp"),
     )

@@ -63,8 +63,9 @@ def stream_claim_loads(spark: SparkSession, raw_path: str, root: str, checkpoint
                        trigger: dict | None = None, pattern: str | None = None) -> StreamingQuery:
     """Validate newly landed claim lines against the policies known at their load.
 
-    Run the policy load for a load time before the claims of that time; claims
-    whose policy is unknown go to the quarantine and are not retried here.
+    Claims whose policy is unknown go to the quarantine; the policy stream
+    admits those that only came before their policy.  Run both streams in one
+    application, as both write the claim layer.
     """
     stream = _file_stream(spark, RAW_CLAIM_SCHEMA, raw_path, pattern)
 

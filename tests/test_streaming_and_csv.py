@@ -91,6 +91,20 @@ def test_csv_binding_by_header(spark):
     assert all(r.load_timestamp is not None for r in got)
 
 
+def test_stray_quotes_and_tabs_are_text(spark):
+    # Made-up damaged values: quotes inside a value, quotes never closed, tabs around text.
+    content = ('policy_number,customer_id,city\n'
+               'P1,C"1,Austin\n'
+               'P2,"C2,Reno\n'
+               'P3,\tC3\t,"a ""b"", c"\n'
+               ',C4,"two\nlines" \n'
+               'P5,C5')
+    files = spark.createDataFrame([("x.csv", content)], "file_name string, content string")
+    got = [(r.policy_number, r.customer_id, r.city) for r in CSV.parse_policy_files(files, "2026-07-01 00:00:00").collect()]
+    assert got == [("P1", 'C"1', "Austin"), ("P2", '"C2', "Reno"), ("P3", "\tC3\t", 'a "b", c'),
+                   (None, "C4", "two\nlines"), ("P5", "C5", None)]
+
+
 def test_header_check(spark):
     files = spark.createDataFrame(list(FILES.items()), "file_name string, content string")
     rows = {r.file_name: r for r in CSV.header_check(files).collect()}
