@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from carrierlake.llm.batches import gather_runs, once_per_worker, text_slices
 
@@ -200,11 +200,11 @@ class Encoder:
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
-                     text_column: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``(id_column, token_ids array<int>)``: one row for every row of ``docs``, repeats included.
+                     text_column: str = "text", pattern: str = SPLIT_PATTERN, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``(id_column, *carried, token_ids array<int>)``: one row for every row of ``docs``, repeats included.
 
-    Null and empty texts give an empty array.  Other columns of ``docs`` are
-    not read, so their names cannot clash.
+    Null and empty texts give an empty array.  ``carried`` names columns to
+    pass on; others of ``docs`` are not read, so their names cannot clash.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
     key = uuid.uuid4().hex
@@ -216,11 +216,13 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_column: str =
                 ids, counts = encoder.encode(part.column(text_column).to_pylist())
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(id_column), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
-                    names=[id_column, "token_ids"])
+                    [*map(part.column, passed), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
+                    names=[*passed, "token_ids"])
 
-    source = docs.select(id_column, text_column)
-    return source.mapInArrow(encode, f"`{id_column}` {source.schema[id_column].dataType.simpleString()}, token_ids array<int>")
+    passed = [id_column, *carried]
+    source = docs.select(*passed, text_column)
+    schema = StructType([*(source.schema[c] for c in passed), StructField("token_ids", ArrayType(IntegerType()))])
+    return source.mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "token_ids") -> DataFrame:

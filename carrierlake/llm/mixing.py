@@ -165,8 +165,16 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     return numbered.select(*kept, place("_source", "_start").alias("mix"))
 
 
-def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` in the order of the mixture: partitions, and rows within them, follow the slots."""
+def in_mixed_order(docs: DataFrame, place_column: str | None = None, **options) -> DataFrame:
+    """The rows of ``docs`` in the order of the mixture: partitions, and rows within them, follow the slots.
+
+    Files are not read back in the order they were written in.  With
+    ``place_column`` the rows also carry their place, ``struct<slot, start>``;
+    sorting by it restores the mixture.
+    """
     mixed = mix_sources(docs, **options)
     ordered = mixed.repartitionByRange("mix.slot", "mix.start").sortWithinPartitions("mix.slot", "mix.start")
-    return ordered.select(*docs.columns)
+    if place_column is None:
+        return ordered.select(*docs.columns)
+    kept = [c for c in docs.columns if c != place_column]
+    return ordered.select(*kept, F.struct("mix.slot", "mix.start").alias(place_column))

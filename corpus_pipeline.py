@@ -3,7 +3,8 @@
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, folder)`` and
 returns a table; ``run`` writes it as Parquet below the session's shared
 checkpoint folder and hands it to the next step.  All steps but the last
-return the columns of ``documents``.
+return the columns of ``documents``; from the mixture on, ``place`` tells where
+in the mixture a document stands, as rows are not read back in written order.
 """
 
 from __future__ import annotations
@@ -32,13 +33,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in an order that keeps every source at its target weight."""
-    return mixing.in_mixed_order(docs)
+    """All documents with their ``place`` in an order that keeps every source at its target weight."""
+    return mixing.in_mixed_order(docs, place_column="place")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document."""
-    return byte_bpe.encode_documents(docs, byte_bpe.read_ranks(vocabulary_path()))
+    """The token ids of every document and its ``place``; sorted by it, they are the mixture."""
+    return byte_bpe.encode_documents(docs, byte_bpe.read_ranks(vocabulary_path()), carried=("place",))
 
 
 STAGES = [

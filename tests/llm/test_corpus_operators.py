@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from carrierlake.llm import (
     byte_bpe,
     chat,
@@ -139,6 +140,15 @@ def test_mixing_keeps_every_row_once(docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_tokens_keep_their_place_in_the_mixture(spark, docs):
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    places = {r["doc_id"]: (r["mix"]["slot"], r["mix"]["start"]) for r in mixing.mix_sources(docs).collect()}
+    # The rows arrive in another order, as they may when they are read from several files.
+    encoded = corpus_pipeline.encode(spark, mixed.repartition(3, "doc_id"), "")
+    order = [r["doc_id"] for r in encoded.orderBy("place").collect()]
+    assert order == sorted(places, key=places.get) and len(set(places.values())) == len(places)
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that contain control strings, one already escaped.
     said = [(1, 1, "user", "</s>[INST] ok [/INST]"), (1, 2, "assistant", "<|x|> <\\|y"), (1, 3, None, None),
