@@ -30,16 +30,21 @@ ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # dates up to the end of 2099
 
 # What to look for; the names are the kinds that are reported.
-PATTERN = re.compile(r"""
-    (?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
-  | (?P<secret>(?<=["'=:\ ])(?<![\w-])(?=[A-Za-z]*\d)[0-9A-Za-z_-]{20,}(?![\w-]))
-  | (?P<iban>\b[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)
-  | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))
-  | (?P<day>(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d))
-  | (?P<social>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
-  | (?P<phone>(?<![\w+])(?:\+\d{1,3}[\ .-]?)?(?:\(\d{3}\)\ ?|\d{3}[\ .-])\d{3}[\ .-]\d{4}(?![\d-]))
-  | (?P<card>(?<![\d-])\d(?:[\ -]?\d){12,18}(?![\d-]))
-""", re.VERBOSE)
+_KINDS = {
+    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "secret": r"""(?<=["'=: ])(?<![\w-])(?=[A-Za-z]*\d)[0-9A-Za-z_-]{20,}(?![\w-])""",
+    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
+    "day": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d)",
+    "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
+    "card": r"(?<!\d)(?<!\D-)\d(?:[ -]?\d){12,18}(?!\d|-\D)",
+}
+PATTERN = re.compile("|".join(f"(?P<{kind}>{form})" for kind, form in _KINDS.items()))
+_FORMS = {kind: re.compile(form) for kind, form in _KINDS.items()}
+# A card number among other numbers: an issuer's first digits, and no short groups but a last one of three.
+_CARD_AMONG_NUMBERS = re.compile(r"(?:[3-6]\d|2[2-7])\d{2,}(?:[ -]\d{4,})*(?:[ -]\d{3})?")
+_FIRST_GROUP = re.compile(r"\w+|\W")
 _SECRET_NAME = re.compile(r"(?:token|key|secret|password|passwd|pwd)\W{1,5}$", re.IGNORECASE)
 
 
@@ -153,18 +158,42 @@ def replace_value(kind: str, text: str, before: str, names: Pseudonyms) -> str |
     return None if text[:3] in ("000", "666") else names.digits(text, kind)
 
 
+def _readings(text: str, start: int, first_kind: str) -> Iterator[tuple[str, str]]:
+    """Kinds and values that may begin at ``start``.
+
+    Account and card numbers can run into a word or number behind them, so
+    after the longest value come the shorter ones that end at a separator.
+    """
+    order = list(_KINDS)
+    for kind in order[order.index(first_kind):]:
+        stop = len(text)
+        while match := _FORMS[kind].match(text, start, stop):
+            among = stop < len(text) or re.search(r"\d[ -]$", text[max(0, start - 2):start])
+            if kind != "card" or not among or _CARD_AMONG_NUMBERS.fullmatch(match[0]):
+                yield kind, match[0]
+            stop = start + max(match[0].rfind(" "), match[0].rfind("-"))
+            if kind not in ("iban", "card") or stop < start:
+                break
+
+
 def pseudonymise_text(text: str, names: Pseudonyms) -> tuple[str, list[str]]:
     """The text with its personal data replaced, and the kinds that were found, in order."""
     kinds: list[str] = []
-
-    def replace(match: re.Match) -> str:
-        new = replace_value(match.lastgroup, match[0], text[max(0, match.start() - 24):match.start()], names)
-        if new is None:
-            return match[0]
-        kinds.append(match.lastgroup)
-        return new
-
-    return PATTERN.sub(replace, text), kinds
+    parts: list[str] = []
+    done = at = 0
+    while match := PATTERN.search(text, at):
+        start = match.start()
+        before = text[max(0, start - 24):start]
+        for kind, value in _readings(text, start, match.lastgroup):
+            if (new := replace_value(kind, value, before, names)) is not None:
+                kinds.append(kind)
+                parts += text[done:start], new
+                done = at = start + len(value)
+                break
+        else:
+            # Nothing begins here, but something may within what was matched.
+            at = _FIRST_GROUP.match(text, start).end()
+    return "".join([*parts, text[done:]]), kinds
 
 
 _MAY_MATCH = re.compile(r"[0-9@]")

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -193,6 +194,27 @@ def test_pseudonyms_keep_format_and_link_equal_values():
     assert sorted(names.permute(i, 1000, "x") for i in range(1000)) == list(range(1000))
 
 
+@pytest.mark.parametrize("text, kinds", [
+    # Invented values: valid numbers next to words and numbers that could belong to them.
+    ("4111 1111 1111 1111 12/26", ["card"]),
+    ("4111-1111-1111-1111 737 ok", ["card"]),
+    ("no 12 4111 1111 1111 1111", ["card"]),
+    ("4111111111111111-12345", ["card"]),
+    ("4111 1111 1111 1111 212 555-0134", ["card", "phone"]),
+    ("AT61 1904 3002 3457 3201 BANK", ["iban"]),
+    ("to AT611904300234573201 2024 ok", ["iban"]),
+    ("to DE89370400440532013000", ["iban"]),
+    ("AB13 CDEF GHIJ 4111 1111 1111 1111", ["card"]),
+    ("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20", []),
+    ("1990 1991 1992 1993 1994 1995 1996 1997 1998 1999 2000 2001 2002", []),
+])
+def test_numbers_are_found_next_to_others(text, kinds):
+    new, found = pseudonyms.pseudonymise_text(text, pseudonyms.Pseudonyms(b"made up for the test"))
+    assert found == kinds
+    assert not any(number in new for number in ("1111 1111", "1111-1111", "11111111", "3002", "0440532"))
+    assert re.sub(r"\w", "", new) == re.sub(r"\w", "", text) and (kinds or new == text)
+
+
 def test_languages_are_told_apart(spark):
     english, german = "the of and with this from that there", "der die und mit nicht eine von auch"
     rnd = random.Random(1)
