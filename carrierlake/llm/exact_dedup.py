@@ -131,6 +131,20 @@ def group_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; columns unchanged."""
-    dropped = group_copies(docs, id_column, text_column).where(~F.col("kept")).select(id_column)
-    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
+    """One row of every group of equal texts, also if rows repeat an id; columns unchanged."""
+    spark = docs.sparkSession
+    folder = run_folder(spark, "text-copies")
+    found = group_copies(docs, id_column, text_column)
+    found.groupBy(id_column).agg(F.count("*").alias("times"), F.bool_and("kept").alias("kept")).where(
+        "times > 1 or not kept").write.parquet(f"{folder}/ids")
+    ids = spark.read.parquet(f"{folder}/ids")
+    single = docs.join(ids.select(id_column), id_column, "left_anti").select(*docs.columns)
+    repeated = ids.where("times > 1").select(id_column)
+    if repeated.isEmpty():
+        return single
+    # The id does not tell these rows apart, so they are judged by id and text.
+    kept = found.where("kept").select(id_column, F.col("text_sha256").alias("_digest"))
+    rows = (docs.join(repeated, id_column, "left_semi")
+            .withColumn("_digest", F.sha2(normalised(F.col(text_column)), 256))
+            .join(kept, [id_column, "_digest"], "left_semi").dropDuplicates([id_column, "_digest"]))
+    return single.unionByName(rows.select(*docs.columns))

@@ -180,7 +180,7 @@ class Fragments:
 
 
 def sign_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(id, n, set_key, signatures)`` per row; equal sets of a batch sign once."""
+    """``(id, text_hash, n, set_key, signatures)`` per row; equal sets of a batch sign once."""
     fragments = Fragments(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,11 +197,11 @@ def sign_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 offsets = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
                 values = np.concatenate(signatures).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                    [part.column("id"), part.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                    names=["id", "n", "set_key", "signatures"])
+                    names=["id", "text_hash", "n", "set_key", "signatures"])
 
-    return docs.mapInArrow(sign, "id long, n long, set_key long, signatures array<long>")
+    return docs.mapInArrow(sign, "id long, text_hash long, n long, set_key long, signatures array<long>")
 
 
 def shared_signatures(signed: DataFrame) -> DataFrame:
@@ -302,17 +302,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash"),
+                        F.col(text_column).alias("text"))
     signatures = stored(sign_documents(texts, words, percent), "signatures")
     signed = stored(signatures.drop("signatures"), "signed")
-    sets = stored(signed.where("n > 0").groupBy("set_key").agg(F.max("n").alias("n"), F.min("id").alias("id")), "sets")
+    sets = stored(signed.where("n > 0").groupBy("set_key").agg(
+        F.max("n").alias("n"), F.min(F.struct("id", "text_hash")).alias("first")).select("set_key", "n", "first.*"), "sets")
     shared = stored(shared_signatures(signatures), "shared")
     # The signatures have served their purpose and are the largest table of this run.
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/signatures")
     done.getFileSystem(spark._jsc.hadoopConfiguration()).delete(done, True)
 
-    involved = shared.select("set_key").distinct().join(sets, "set_key").select("set_key", "id")
-    pieces = stored(cut_sets(texts.join(involved, "id").select("set_key", "text"), words), "pieces")
+    involved = shared.select("set_key").distinct().join(sets, "set_key").select("set_key", "id", "text_hash")
+    # Rows may repeat an id and its text; a set that is cut twice would count its overlaps twice.
+    once = texts.join(involved, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
+    pieces = stored(cut_sets(once.select("set_key", "text"), words), "pieces")
 
     links = _link_components(shared, sets, pieces.where(F.col("fragment") != OUTLINE),
                              pieces.where(F.col("fragment") == OUTLINE), percent, stored)

@@ -109,6 +109,18 @@ def test_near_duplicates_equal_brute_force(docs, texts, words, percent):
     assert found == {i: (len(s), leader[i]) for i, s in enumerate(sets)}
 
 
+def test_a_repeated_row_links_nothing_and_stays_once(spark):
+    rnd = random.Random(4)
+    rows = []
+    for i in range(0, 40, 2):
+        said = [f"w{rnd.randrange(10 ** 6)}" for _ in range(40)]
+        # The second text shares about half of the n-grams, far from the threshold.
+        rows += 3 * [(i, " ".join(said))] + [(i + 1, " ".join(said[:26] + [w + "x" for w in said[26:]]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert all(r["component_id"] == r["doc_id"] for r in ngram_join.near_duplicates(table).collect())
+    assert sorted(r["doc_id"] for r in exact_dedup.drop_copies(table).collect()) == list(range(40))
+
+
 def test_shards_are_even_and_slots_have_no_gaps(docs, texts, nothing):
     rows = sharding.shard_documents(docs.where("length(text) < 4000 or text is null"), 5).collect()
     size, slots = collections.Counter(), collections.defaultdict(list)
