@@ -6,16 +6,18 @@ is released at slot ``floor(i / w)`` and due by ``ceil((i + 1) / w)``; the
 released block with the earliest deadline gets the slot.  So at every point of
 the output each source is less than one block away from its share.
 
-With weights rounded to whole shares of a cycle the schedule repeats, so only
-one cycle is worked out (``CYCLE`` slots); the slot of any block follows from
-it by arithmetic, in parallel.  When a source runs out, its share goes to the
-others in proportion and a new phase begins.  Every row appears exactly once.
+The schedule follows the exact weights over its whole length, in whole-number
+arithmetic.  It is worked out once, for blocks only; the rows find their slots
+in it in parallel.  When a source runs out, its share goes to the others in
+proportion and a new phase begins.  Every row appears exactly once.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -25,8 +27,10 @@ from pyspark.sql import functions as F
 from carrierlake.session import run_folder
 
 BLOCK_BYTES = 256 << 10
-# Slots after which the schedule repeats; weights are rounded to this many shares.
-CYCLE = 1000
+# Blocks in the schedule of a table, about; a larger table gets larger blocks, so that the schedule fits into memory.
+MOST_BLOCKS = 1 << 20
+# Deadlines of sources with a tiny weight can lie beyond what a column holds.
+LATEST = 1 << 62
 # Ranges into which the rows of a source are numbered, so that a large source is no single group.
 RANGES = 256
 
@@ -38,37 +42,11 @@ def tempered_weights(sizes: dict[str, int], exponent: float = 0.5) -> dict[str,
     return {s: w / total for s, w in raw.items()}
 
 
-def whole_shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Round weights to positive whole shares that add up to a cycle, largest remainders first."""
-    cycle = max(cycle, 8 * len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * cycle for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (shares[s] - exact[s], s))
-    spare = cycle - sum(shares.values())
-    for i in range(abs(spare)):
-        if spare > 0:
-            shares[order[i % len(order)]] += 1
-        else:
-            shares[max(shares, key=lambda s: (shares[s], s))] -= 1
-    return shares
-
-
-def earliest_deadline_first(shares: dict[str, int]) -> list[str]:
-    """The source of every slot of one cycle."""
-    cycle = sum(shares.values())
-    released = [(0, s, 0) for s in sorted(shares)]
-    due: list[tuple[int, str, int]] = []
-    slots = []
-    for now in range(cycle):
-        while released and released[0][0] <= now:
-            _, source, i = heapq.heappop(released)
-            heapq.heappush(due, (-(-(i + 1) * cycle // shares[source]), source, i))
-        _, source, i = heapq.heappop(due)
-        slots.append(source)
-        if i + 1 < shares[source]:
-            heapq.heappush(released, ((i + 1) * cycle // shares[source], source, i + 1))
-    return slots
+def whole_shares(weights: dict[str, float]) -> dict[str, int]:
+    """Whole numbers in exactly the proportions of the weights."""
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    common = math.lcm(*(w.denominator for w in exact.values()))
+    return {s: int(w * common) for s, w in exact.items()}
 
 
 @dataclass
@@ -78,25 +56,39 @@ class Phase:
     start: int
     shares: dict[str, int]
     first_block: dict[str, int]
-    slots: dict[str, np.ndarray]  # of each source's blocks within a cycle
+    blocks: dict[str, np.ndarray]  # release, deadline and slot of each source's blocks, from the phase's start
+
+
+def earliest_deadline_first(shares: dict[str, int], left: dict[str, int]) -> tuple[dict[str, np.ndarray], int]:
+    """Release, deadline and slot of every source's blocks until a source has none left, and the number of slots."""
+    total = sum(shares.values())
+    released = [(0, s, 0) for s in sorted(shares)]
+    due: list[tuple[int, str, int]] = []
+    placed: dict[str, list[tuple[int, int, int]]] = {s: [] for s in shares}
+    now = 0
+    while True:
+        while released and released[0][0] <= now:
+            _, source, i = heapq.heappop(released)
+            heapq.heappush(due, (-(-(i + 1) * total // shares[source]), source, i))
+        deadline, source, i = heapq.heappop(due)
+        if i == left[source]:
+            return {s: np.array(p, np.int64).reshape(-1, 3).T for s, p in placed.items()}, now
+        placed[source].append((i * total // shares[source], min(deadline, LATEST), now))
+        heapq.heappush(released, ((i + 1) * total // shares[source], source, i + 1))
+        now += 1
 
 
-def plan_phases(blocks: dict[str, int], weights: dict[str, float], cycle: int = CYCLE) -> list[Phase]:
+def plan_phases(blocks: dict[str, int], weights: dict[str, float]) -> list[Phase]:
     """Phases until every source has placed all its blocks; each ends when a source runs out."""
     placed = dict.fromkeys(blocks, 0)
     start, phases = 0, []
     while active := {s: weights[s] for s in blocks if placed[s] < blocks[s]}:
-        shares = whole_shares(active, cycle)
-        order = earliest_deadline_first(shares)
-        slots = {s: np.flatnonzero(np.array([x == s for x in order])) for s in active}
-        phases.append(Phase(start, shares, {s: placed[s] for s in active}, slots))
-        left = {s: blocks[s] - placed[s] for s in active}
-        # The first slot that finds its source empty ends the phase.
-        ends = [left[s] // shares[s] * len(order) + int(slots[s][left[s] % shares[s]]) for s in active]
-        end = min(ends)
+        shares = whole_shares(active)
+        found, slots = earliest_deadline_first(shares, {s: blocks[s] - placed[s] for s in active})
+        phases.append(Phase(start, shares, {s: placed[s] for s in active}, found))
         for s in active:
-            placed[s] += end // len(order) * shares[s] + int(np.searchsorted(slots[s], end % len(order)))
-        start += end
+            placed[s] += found[s].shape[1]
+        start += slots
     return phases
 
 
@@ -108,11 +100,8 @@ def place_blocks(phases: list[Phase], source: str, blocks: np.ndarray) -> tuple[
     for k in np.unique(at):
         number, phase = own[k]
         here = at == k
-        share, cycle = phase.shares[source], sum(phase.shares.values())
-        i = blocks[here] - phase.first_block[source]
-        begin = phase.start + i // share * cycle
-        found[:, here] = (np.full(len(i), number), begin + i % share * cycle // share,
-                          begin - (-(i % share + 1) * cycle // share), begin + phase.slots[source][i % share])
+        found[0, here] = number
+        found[1:, here] = phase.start + phase.blocks[source][:, blocks[here] - phase.first_block[source]]
     return tuple(found)
 
 
@@ -143,7 +132,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     sizes = {s: n for s, n in ranges.groupBy("_source").agg(F.sum("_bytes")).collect()}
     given = weights or {}
     target = {s: given.get(s, w) for s, w in tempered_weights(sizes).items()}
-    phases = plan_phases({s: -(-n // block_bytes) for s, n in sizes.items()}, target)
+    block_bytes = max(block_bytes, -(-sum(sizes.values()) // MOST_BLOCKS))
+    schedule = spark.sparkContext.broadcast(plan_phases({s: -(-n // block_bytes) for s, n in sizes.items()}, target))
 
     before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.select("_source", "_range", F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_offset"))
@@ -155,7 +145,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
         block = start.to_numpy() // block_bytes
         found = np.zeros((4, len(block)), np.int64)
         for name, rows in source.groupby(source).indices.items():
-            found[:, rows] = place_blocks(phases, name, block[rows])
+            found[:, rows] = place_blocks(schedule.value, name, block[rows])
         return pd.DataFrame({"phase": found[0].astype(np.int32), "block": block, "release": found[1],
                              "deadline": found[2], "slot": found[3], "start": start})
 

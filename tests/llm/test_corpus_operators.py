@@ -146,6 +146,19 @@ def test_every_prefix_of_the_mixture_is_less_than_a_block_off():
             assert abs((slot < end).sum() - share * end) < 1
 
 
+def test_the_mixture_follows_the_given_weights_over_its_whole_length():
+    # A third for one source, one far below a thousandth, and the rest for 18 others.
+    weights = {"large": 1 / 3, "tiny": 0.0002} | {f"s{i}": (2 / 3 - 0.0002) / 18 for i in range(18)}
+    blocks = {s: int(w * 60_000) + 1 for s, w in weights.items()}
+    phases = mixing.plan_phases(blocks, weights)
+    end = phases[1].start
+    assert end > 50_000
+    for source, n in blocks.items():
+        slot = mixing.place_blocks(phases, source, np.arange(n))[3]
+        placed = np.searchsorted(slot, np.arange(end + 1))
+        assert np.abs(placed - weights[source] * np.arange(end + 1)).max() < 1
+
+
 def test_mixing_keeps_every_row_once(docs, nothing):
     mixed = mixing.in_mixed_order(docs, block_bytes=500)
     assert mixed.columns == docs.columns
