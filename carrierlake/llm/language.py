@@ -20,10 +20,11 @@ import numpy as np
 import pandas as pd
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrierlake.llm.batches import once_per_worker
+from carrierlake.llm.samples import distinct_texts
 
 # Bytes of text in a language's dictionary, and the most that one text gives to it.
 DICTIONARY_BYTES = 64 * 1024
@@ -44,22 +45,17 @@ def fit_dictionaries(labelled: DataFrame, text_column: str = "text",
                      language_column: str = "lang") -> dict[str, bytes]:
     """One dictionary per language from a bounded sample of ``labelled``.
 
-    The sample is the ``DICTIONARY_BYTES / PIECE_BYTES`` texts of a language
-    with the smallest text hash, whatever the order of the rows.  Rows without
-    a text or a language are left out; a table without any gives no language.
+    The sample is ``DICTIONARY_BYTES / PIECE_BYTES`` different beginnings of
+    texts of a language, whatever the order of the rows and the number of
+    copies.  Rows without a text or a language are left out; a table without
+    any gives no language.
     """
     text, language = F.col(text_column), F.col(language_column)
-    ranked = Window.partitionBy("language").orderBy("hash", "text")
-    sample = (
-        labelled.where(text.isNotNull() & language.isNotNull() & (F.length(text) > 0))
-        .select(language.cast("string").alias("language"), F.substring(text, 1, PIECE_BYTES).alias("text"),
-                F.xxhash64(text).alias("hash"))
-        .withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= DICTIONARY_BYTES // PIECE_BYTES)
-    )
+    beginnings = labelled.where(text.isNotNull() & language.isNotNull() & (F.length(text) > 0)).select(
+        language.cast("string").alias("label"), F.substring(text, 1, PIECE_BYTES).alias("text"))
     pieces: dict[str, list[bytes]] = {}
-    for row in sample.orderBy("language", "rank").collect():
-        pieces.setdefault(row["language"], []).append(plain(row["text"]))
+    for row in distinct_texts(beginnings, DICTIONARY_BYTES // PIECE_BYTES):
+        pieces.setdefault(row["label"], []).append(plain(row["text"]))
     return {name: b"".join(texts)[:DICTIONARY_BYTES] for name, texts in pieces.items()}
 
 

@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrierlake.llm.batches import once_per_worker, text_slices
+from carrierlake.llm.samples import distinct_texts
 
 # Labelled texts per class that training reads, and the windows it takes from each.
 SAMPLE_TEXTS = 800
@@ -270,16 +271,14 @@ class Scorer:
 
 
 def train_on(labelled: DataFrame, text_column: str = "text", toxic_column: str = "toxic") -> Network:
-    """Fit a network to a bounded sample of ``labelled``, at most ``SAMPLE_TEXTS`` of either class.
+    """Fit a network to a bounded sample of ``labelled``, at most ``SAMPLE_TEXTS`` different texts of either class.
 
     Rows with a null text or label are left out.  The sample is taken by the
     hash of the text, whatever the order of the rows.
     """
-    known = labelled.select(F.col(text_column).alias("text"), (F.col(toxic_column) > 0).alias("toxic")).dropna()
-    ranked = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
-    sample = known.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= SAMPLE_TEXTS)
-    rows = sample.orderBy("toxic", "rank").select("text", "toxic").collect()
-    return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], bool))
+    known = labelled.select((F.col(toxic_column) > 0).alias("label"), F.col(text_column).alias("text")).dropna()
+    rows = distinct_texts(known, SAMPLE_TEXTS)
+    return train([r["text"] for r in rows], np.array([r["label"] for r in rows], bool))
 
 
 def score_documents(docs: DataFrame, network: Network, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

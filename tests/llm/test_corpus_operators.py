@@ -251,6 +251,18 @@ def test_languages_are_told_apart(spark):
     assert all(found[i] == lang for i, _, lang in rows[100:200]) and {found[i] for i in (200, 201, 202)} == {"und"}
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_training_sample(spark, monkeypatch):
+    table = spark.createDataFrame([(f"{'abcdefghij'[i % 10] * 3} {'klmnopqrst'[i // 10] * 3}", "en", 1) for i in range(100)],
+                                  "text string, lang string, toxic int")
+    first = table.orderBy(F.xxhash64("text")).limit(1)
+    copied = table.union(first.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(900)))).drop("n"))
+    texts = sorted(r["text"] for r in table.collect())
+    pieces = language.fit_dictionaries(copied)["en"].decode().strip().split("  ")
+    assert sorted(pieces) == texts
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: texts)
+    assert sorted(toxicity.train_on(copied)) == texts
+
+
 def test_toxic_words_are_learned_and_found_anywhere_in_a_text():
     rnd = random.Random(2)
     words = ["".join(rnd.choice("aeioulmnrst") for _ in range(6)) for _ in range(300)]
