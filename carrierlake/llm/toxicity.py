@@ -8,8 +8,8 @@ score of a text is that of its most toxic window.
 
 Labels hold for whole texts, so training picks its windows itself: at first
 all windows of a toxic text count as toxic, later only those that score
-highest.  Training reads a bounded sample of labelled texts
-(``SAMPLE_TEXTS``); scoring reads every window of every text in one pass.
+highest.  Training reads a bounded number of labelled texts
+(``SAMPLE_TEXTS``), each as a whole; scoring reads every window of every text in one pass.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from carrierlake.llm.samples import distinct_texts
 # Labelled texts per class that training reads, and the windows it takes from each.
 SAMPLE_TEXTS = 800
 SAMPLE_WINDOWS = 10
-SAMPLE_WORDS = 2000
 # Words in a window, and words from one window to the next.
 SPAN, STRIDE = 32, 24
 FEATURES, WIDTH, HIDDEN = 1 << 15, 16, 12
@@ -179,7 +178,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> Network:
         network.weights["out"][:] = 0
         network.weights["offset"][:] = 4 if len(texts) and toxic.min() else -4
         return network
-    found = [_WORD.findall(t.lower())[:SAMPLE_WORDS] for t in texts]
+    found = [_WORD.findall(t.lower()) for t in texts]
     numbers = words.number([w for f in found for w in f])
     windows, text = cut_windows(numbers, np.array([len(f) for f in found]))
     rows, stops = np.array(words.rows), np.array(words.stops)

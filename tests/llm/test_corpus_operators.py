@@ -251,6 +251,16 @@ def test_languages_are_told_apart(spark):
     assert all(found[i] == lang for i, _, lang in rows[100:200]) and {found[i] for i in (200, 201, 202)} == {"und"}
 
 
+def test_training_judges_whole_texts_as_scoring_does():
+    rnd = random.Random(6)
+    words = ["".join(rnd.choice("aeioulmnrst") for _ in range(6)) for _ in range(200)]
+    # Toxic texts say nothing toxic in their first 2100 words.
+    texts = [" ".join(rnd.choices(words, k=2100) + rnd.choices(words + ["badword"] * 200 * (i % 2), k=900)) for i in range(60)]
+    labels = np.array([i % 2 == 1 for i in range(60)])
+    scores = toxicity.Scorer(toxicity.train(texts, labels)).score(texts)
+    assert ((scores >= 0.5) == labels).mean() >= 0.95
+
+
 def test_copies_do_not_crowd_other_texts_out_of_the_training_sample(spark, monkeypatch):
     table = spark.createDataFrame([(f"{'abcdefghij'[i % 10] * 3} {'klmnopqrst'[i // 10] * 3}", "en", 1) for i in range(100)],
                                   "text string, lang string, toxic int")
