@@ -140,8 +140,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = 10
 
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller id, and a query is no neighbour of itself.  Vectors that are null,
-    zero or not finite take no part, nor do vectors of another length than the
-    first of the sample.  Ids are integers.  A query that finds fewer rows than
+    zero or not finite take no part, nor do vectors of another length than most
+    rows have.  Ids are integers.  A query that finds fewer rows than
     there are gets what it found.
     """
     def read(table: DataFrame) -> DataFrame:
@@ -152,12 +152,12 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = 10
     copies = Window.partitionBy("vector").orderBy("id")
     base = read(rows).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1).drop("copy")
     asked = read(queries)
-    sample = [r["vector"] for r in read(rows).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).collect()]
-    result = f"query_id long, rank int, `{id_column}` long, score double"
-    if not sample:
-        return rows.sparkSession.createDataFrame([], result)
-    size = len(sample[0])
-    index = Index.fit(np.array([v for v in sample if len(v) == size]), neighbours)
+    lengths = read(rows).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if lengths is None:
+        return rows.sparkSession.createDataFrame([], f"query_id long, rank int, `{id_column}` long, score double")
+    size = lengths["size"]
+    sample = read(rows).where(F.size("vector") == size).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).collect()
+    index = Index.fit(np.array([r["vector"] for r in sample]), neighbours)
     base, asked = base.where(F.size("vector") == size), asked.where(F.size("vector") == size)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

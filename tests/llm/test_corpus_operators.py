@@ -206,6 +206,13 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert found[100] == list(range(101, 111))
 
 
+def test_one_vector_of_odd_length_does_not_hide_the_others(spark):
+    first = spark.range(60).orderBy(F.xxhash64("id")).first()["id"]
+    rows = [(i, [1.0] if i == first else [float(i), 1.0]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert neighbours.nearest_neighbours(table, table).select("query_id").distinct().count() == 59
+
+
 def test_pseudonyms_keep_format_and_link_equal_values():
     names = pseudonyms.Pseudonyms(b"made up for the test")
     # Invented values; the second card number fails its check and stays.
