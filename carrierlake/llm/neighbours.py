@@ -10,6 +10,10 @@ and each query keeps its nearest.
 The width is fitted on a bounded sample; every row is indexed.  Rows and
 queries meet bucket by bucket, crowded buckets are split among tasks, and each
 task returns only the nearest of a query, never all candidates.
+
+Queries in sparse regions have their neighbours farther away than the width
+was fitted for.  Those that found too few rows, or only farther ones, search
+again with wider slots; the last few are compared with all rows.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carrierlake.session import run_folder
+
 TABLES = 5
 PROJECTIONS = 6
 # Chance, per table, that a query visits the bucket of a vector at the fitted distance.
@@ -35,6 +42,9 @@ WIDTH = 2.0
 # Rows of a bucket that one task compares, and entries that one group of buckets should hold.
 BUCKET_ROWS = 20_000
 GROUP_ENTRIES = 50_000
+# Times that the slots are doubled for queries whose neighbours lie far, and queries few enough to meet all rows.
+WIDENINGS = 3
+FEW_QUERIES = 10_000
 
 # The standard normal distribution function, read off a fine grid.
 _GRID = np.linspace(-8, 8, 4001)
@@ -63,6 +73,10 @@ class Index:
         return cls(random.normal(size=(TABLES, PROJECTIONS, sample.shape[1])),
                    random.uniform(0, width, (TABLES, PROJECTIONS)), width, distance)
 
+    def widened(self) -> Index:
+        """The same projections for neighbours twice as far."""
+        return Index(self.directions, 2 * self.shifts, 2 * self.width, 2 * self.distance)
+
     def places(self, vectors: np.ndarray) -> np.ndarray:
         """Tables x vectors x projections, in units of a slot."""
         return (np.einsum("tpd,nd->tnp", self.directions, vectors) + self.shifts[:, None, :]) / self.width
@@ -141,8 +155,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = 10
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller id, and a query is no neighbour of itself.  Vectors that are null,
     zero or not finite take no part, nor do vectors of another length than most
-    rows have.  Ids are integers.  A query that finds fewer rows than
-    there are gets what it found.
+    rows have.  Ids are integers.  A query gets fewer rows only if there
+    are no more.
     """
     def read(table: DataFrame) -> DataFrame:
         return table.select(F.col(id_column).cast("long").alias("id"),
@@ -174,7 +188,41 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = 10
                                                      names=["bucket", "id", "vector"])
 
     schema = "bucket long, id long, vector array<double>"
-    entries, visits = base.mapInArrow(enter, schema), asked.mapInArrow(visit, schema)
+    folder = run_folder(rows.sparkSession, "neighbours")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return rows.sparkSession.read.parquet(f"{folder}/{name}")
+
+    results = []
+    for turn in range(WIDENINGS + 1):
+        met = _compare(base.mapInArrow(enter, schema), asked.mapInArrow(visit, schema), neighbours)
+        results.append(stored(met, f"found-{turn}"))
+        reached = results[-1].groupBy(F.col("query_id").alias("id")).agg(
+            F.count("*").alias("found"), F.max("score").alias("farthest"))
+        settled = reached.where((F.col("found") >= neighbours) & (F.col("farthest") <= index.distance))
+        asked = stored(asked.join(settled, "id", "left_anti"), f"open-{turn}")
+        left = asked.count()
+        if left <= FEW_QUERIES:
+            break
+        index = index.widened()
+    if left:
+        # Every row meets every query that is still open, in blocks of queries.
+        blocks = -(-left // FEW_QUERIES)
+        every = base.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("bucket"), "id", "vector")
+        results.append(_compare(every, asked.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("bucket"), "id", "vector"), neighbours))
+    return _best(reduce(DataFrame.unionByName, results), neighbours).withColumnRenamed("id", id_column)
+
+
+def _best(found: DataFrame, neighbours: int) -> DataFrame:
+    """``(query_id, rank, id, score)``: the nearest of the rows found for every query."""
+    best = F.slice(F.sort_array(F.collect_set(F.struct("score", "id"))), 1, neighbours)
+    return found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "near")).select(
+        "query_id", (F.col("at") + 1).alias("rank"), "near.id", "near.score")
+
+
+def _compare(entries: DataFrame, visits: DataFrame, neighbours: int) -> DataFrame:
+    """``(query_id, rank, id, score)``: the nearest rows among those that share a bucket with a query."""
     sizes = entries.groupBy("bucket").count()
     crowded = sizes.where(F.col("count") > BUCKET_ROWS).select(
         "bucket", F.ceil(F.col("count") / BUCKET_ROWS).cast("int").alias("parts"))
@@ -192,6 +240,4 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = 10
 
     found = (met.select("group", "bucket", "id", "vector", "is_query").groupBy("group")
              .applyInArrow(compare, "query_id long, id long, score double"))
-    best = F.slice(F.sort_array(F.collect_set(F.struct("score", "id"))), 1, neighbours)
-    return found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "near")).select(
-        "query_id", (F.col("at") + 1).alias("rank"), F.col("near.id").alias(id_column), "near.score")
+    return _best(found, neighbours)

@@ -206,6 +206,21 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert found[100] == list(range(101, 111))
 
 
+@pytest.mark.parametrize("few", [10_000, 3])
+def test_queries_in_sparse_regions_find_their_neighbours(spark, monkeypatch, few):
+    monkeypatch.setattr(neighbours, "FEW_QUERIES", few)
+    rnd = np.random.default_rng(8)
+    vectors = np.concatenate([rnd.normal(size=(1400, 12)), 40 * rnd.normal(size=(60, 12))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(list)
+    for r in neighbours.nearest_neighbours(table, table.where("vec_id >= 1440")).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["vec_id"])
+    for query in range(1440, 1460):
+        apart = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
+        apart[query] = np.inf
+        assert found[query] == list(np.argsort(apart)[:10])
+
+
 def test_one_vector_of_odd_length_does_not_hide_the_others(spark):
     first = spark.range(60).orderBy(F.xxhash64("id")).first()["id"]
     rows = [(i, [1.0] if i == first else [float(i), 1.0]) for i in range(60)]
