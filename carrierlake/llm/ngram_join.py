@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from carrierlake.llm.batches import SLICE_BYTES, text_buffers, text_slices
-from carrierlake.operators.stars import smallest_in_component
+from carrierlake.llm.stars import smallest_in_component
 from carrierlake.session import run_folder
 
 # Fragments in which overlaps are counted.

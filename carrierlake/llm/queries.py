@@ -7,14 +7,16 @@ table, with digests derived from the operator's own output.  ``folder`` holds
 
 from __future__ import annotations
 
+import hashlib
 import os
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierlake.llm import byte_bpe, chat, exact_dedup, language, mixing, neighbours, ngram_join
-from carrierlake.llm import pseudonyms, sharding, toxicity
+from carrierlake.llm import byte_bpe, centroids, chat, exact_dedup, language, mixing, neighbours, ngram_join
+from carrierlake.llm import pseudonyms, sharding, simhash, toxicity, whitening
 from carrierlake.sources.raw import read_table
 
 
@@ -123,3 +125,54 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     done = read_table(spark, folder, "documents").select(
         "doc_id", pseudonyms.pseudonymise(F.col("text"), key).alias("done"))
     return done.select("doc_id", "done.text", "done.kinds")
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint of four-word shingles, and the group it is linked to by at most four bits."""
+    return simhash.near_copies(read_table(spark, folder, "documents"), words=4, bits=4)
+
+
+def whole_numbers(vector: Column, scale: Callable[[Column], Column]) -> Column:
+    """Every component of a vector scaled to a whole number; NULL for a vector with missing or infinite components."""
+    return F.when(whitening.usable(vector), F.transform(vector, lambda c: scale(c.cast("double"))))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to eight whitened components of every embedding, one row each, fitted to all embeddings.
+
+    Components are scaled to whole numbers first, so that every sum is exact.
+    ``deviation`` is the squared distance from the mean times the squared
+    number of embeddings, NULL where that exceeds a long.
+    """
+    scaled = whole_numbers(F.col("embedding"), lambda c: F.floor(1024 * c) + 100000)
+    done, fitted = whitening.whiten(read_table(spark, folder, "embeddings").select("vec_id", scaled.alias("vector")), 8, "vector")
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    n, sums = fitted.moments.count, F.lit([int(s) for s in fitted.moments.sums])
+    apart = F.zip_with("vector", sums, lambda x, s: (n * x - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    error = whitening.identity_error(done.select("whitened"), len(fitted.variances))
+    return (done.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(F.lit(fitted.explained.tolist()), F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding of 64 components after three rounds from 16 seeds, and how tight the clusters are.
+
+    Components are scaled to whole numbers.  The seeds are the embeddings whose
+    ids hash lowest.
+    """
+    scaled = whole_numbers(F.col("embedding"), lambda c: F.floor(64 * c))
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", scaled.alias("vector")).where(F.size("vector") == 64)
+    place = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    seeds = vectors.where("vec_id is not null").orderBy(place, "vec_id", "vector").limit(16)
+    found, final = centroids.cluster_vectors(vectors, seeds)
+    sums = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    facts = [(number, total, sum(sums.values()), hashlib.sha256(",".join(map(str, final[number].tolist())).encode()).hexdigest())
+             for number, total in sums.items()]
+    # One row per cluster, 16 at most.
+    clusters = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
