@@ -3,8 +3,9 @@
 Encoding works on many documents at once: the distinct pieces of their texts
 are laid out side by side, an inverted index maps the rank of every adjacent
 token pair to the positions where the pair stands, and the merges are replayed
-from the lowest rank up.  A merge touches only its two neighbours, whose new
-pairs enter the index.  The ids equal those of encoding each piece alone.
+from the lowest rank up, those of frequent pairs at all their positions
+together.  A merge touches only its two neighbours, whose new pairs enter the
+index.  The ids equal those of encoding each piece alone.
 
 Nothing is shuffled: each task encodes the documents of its own partition and
 keeps what it learned about frequent pieces for the next batch.
@@ -30,6 +31,9 @@ from carrierlake.llm.batches import gather_runs, once_per_worker, text_slices
 # other symbols and white space, each with at most one leading space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Pairs of the lowest ranks are so frequent that all their places in pieces of up to so many bytes merge together.
+FREQUENT_RANKS = 1500
+SHORT_PIECE = 64
 # Pieces held in a worker's memory, merged in one replay, and looked up in one step.
 KNOWN_PIECES = 600_000
 REPLAY_PIECES = 100_000
@@ -42,35 +46,102 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
-def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """Token ids of every piece, all merges applied in rank order over all pieces at once.
+class Merges:
+    """Which two tokens merge into which; a token's id is the rank of its merge."""
 
-    A pair formed by a merge can have a lower rank than the merge itself.  The
-    rest of that piece then waits until the lower rank is done, as it would if
-    the piece were encoded alone.
+    def __init__(self, ranks: dict[bytes, int]):
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.table: dict[int, int] = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    self.table[left << 32 | right] = rank
+        pairs = np.array([(-1, -1), *self.table.items()], np.int64)
+        self.pairs, self.ranks = pairs[np.argsort(pairs[:, 0])].T.copy()
+
+    def look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of every pair, -1 for pairs that never merge."""
+        wanted = left << 32 | right
+        at = np.searchsorted(self.pairs, wanted).clip(max=len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.ranks[at], -1)
+
+
+def _index(ranks: np.ndarray, places: np.ndarray) -> dict[int, np.ndarray]:
+    """The inverted index: the places of every rank."""
+    order = np.argsort(ranks, kind="stable")
+    present, starts = np.unique(ranks[order], return_index=True)
+    return dict(zip(present.tolist(), np.split(places[order], starts[1:])))
+
+
+def replay_merges(pieces: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all pieces in one array, and the number of ids of each piece.
+
+    All merges are applied in rank order over all pieces at once.  A pair
+    formed by a merge can have a lower rank than the merge itself.  The rest of
+    that piece then waits until the lower rank is done, as it would if the
+    piece were encoded alone.
     """
     data = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     ends = np.cumsum(sizes)
     piece_of = np.repeat(np.arange(len(pieces)), sizes)
-    single = [bytes([b]) for b in range(256)]
-    tokens = [single[b] for b in data.tolist()]
+    tokens = merges.single[data]
     after = np.arange(1, len(data) + 1)
     after[ends[sizes > 0] - 1] = -1
     before = np.arange(-1, len(data) - 1)
     before[(ends - sizes)[sizes > 0]] = -1
-    first = np.array([[ranks.get(a + b, -1) for b in single] for a in single], np.int64)
     pairs = np.full(len(data), -1, np.int64)
-    pairs[:-1] = np.where(after[:-1] >= 0, first[data[:-1], data[1:]], -1)
-
-    # The index: positions by the rank of the pair that starts there.
-    order = np.argsort(pairs, kind="stable")
-    order = order[np.searchsorted(pairs[order], 0):]
-    present, starts = np.unique(pairs[order], return_index=True)
-    index = {rank: places.tolist() for rank, places in zip(present.tolist(), np.split(order, starts[1:]))}
+    inside = np.flatnonzero(after >= 0)
+    pairs[inside] = merges.look_up(tokens[inside], tokens[inside + 1])
+    _merge_frequent(tokens, after, before, pairs, piece_of, np.repeat(sizes <= SHORT_PIECE, sizes), merges)
+    tokens = _merge_rest(tokens, after, before, pairs, piece_of, merges)
+    left = tokens >= 0
+    return tokens[left], np.bincount(piece_of[left], minlength=len(pieces))
+
+
+def _merge_frequent(tokens: np.ndarray, after: np.ndarray, before: np.ndarray, pairs: np.ndarray, piece_of: np.ndarray,
+                    short: np.ndarray, merges: Merges) -> None:
+    """Apply the merges of the lowest ranks to short pieces, all places of a rank together."""
+    start = np.flatnonzero((pairs >= 0) & (pairs < FREQUENT_RANKS) & short)
+    index = {rank: [places] for rank, places in _index(pairs[start], start).items()}
     waiting = list(index)
-    after, before, pair_rank, piece_of = after.tolist(), before.tolist(), pairs.tolist(), piece_of.tolist()
-    rank_of = ranks.get
+    heapq.heapify(waiting)
+    while waiting:
+        rank = heapq.heappop(waiting)
+        places = np.unique(np.concatenate(index.pop(rank)))
+        places = places[pairs[places] == rank]
+        # One place of a piece at a time: the next one waits, as a merge may form a pair of lower rank.
+        first = np.diff(piece_of[places], prepend=-1) != 0
+        entered = {rank: places[~first]} if not first.all() else {}
+        places = places[first]
+        gone = after[places]
+        tokens[places], tokens[gone], pairs[gone] = rank, -1, -1
+        following, left = after[gone], before[places]
+        after[places] = following
+        held, led = following >= 0, left >= 0
+        before[following[held]] = places[held]
+        changed = np.concatenate([places[held], left[led]])
+        pairs[places] = -1
+        pairs[changed] = merges.look_up(tokens[changed], tokens[after[changed]])
+        new = changed[(pairs[changed] >= 0) & (pairs[changed] < FREQUENT_RANKS)]
+        for entries in (entered, _index(pairs[new], new)):
+            for number, where in entries.items():
+                if number in index:
+                    index[number].append(where)
+                else:
+                    index[number] = [where]
+                    heapq.heappush(waiting, number)
+
+
+def _merge_rest(tokens: np.ndarray, after: np.ndarray, before: np.ndarray, pairs: np.ndarray, piece_of: np.ndarray,
+                merges: Merges) -> np.ndarray:
+    """Apply all merges that are left, place by place; returns the tokens, -1 where one was merged into another."""
+    start = np.flatnonzero(pairs >= 0)
+    index = {rank: places.tolist() for rank, places in _index(pairs[start], start).items()}
+    waiting = sorted(index)
+    tokens, after, before, pair_rank, piece_of = (a.tolist() for a in (tokens, after, before, pairs, piece_of))
+    rank_of = merges.table.get
 
     while waiting:
         rank = heapq.heappop(waiting)
@@ -87,13 +158,13 @@ def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int
                 _enter(index, waiting, rank, at)
                 continue
             gone = after[at]
-            tokens[at] += tokens[gone]
+            tokens[at], tokens[gone] = rank, -1
             pair_rank[gone] = -1
             pair_rank[at] = -1
             following = after[at] = after[gone]
             if following >= 0:
                 before[following] = at
-                new = rank_of(tokens[at] + tokens[following])
+                new = rank_of(rank << 32 | tokens[following])
                 if new is not None:
                     pair_rank[at] = new
                     _enter(index, waiting, new, at)
@@ -101,19 +172,13 @@ def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int
                         held = piece_of[at]
             left = before[at]
             if left >= 0:
-                new = rank_of(tokens[left] + tokens[at])
+                new = rank_of(tokens[left] << 32 | rank)
                 pair_rank[left] = -1 if new is None else new
                 if new is not None:
                     _enter(index, waiting, new, left)
                     if new < rank:
                         held = piece_of[at]
-            tokens[gone] = b""
-
-    ids: list[list[int]] = [[] for _ in pieces]
-    for token, number in zip(tokens, piece_of):
-        if token:
-            ids[number].append(ranks[token])
-    return ids
+    return np.array(tokens, np.int64)
 
 
 def _enter(index: dict[int, list[int]], waiting: list[int], rank: int, at: int) -> None:
@@ -130,6 +195,7 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
+        self.merges = Merges(ranks)
         self.pattern = regex.compile(pattern)
         self._forget()
 
@@ -144,14 +210,17 @@ class Encoder:
         for start in range(0, len(pieces), REPLAY_PIECES):
             part = pieces[start:start + REPLAY_PIECES]
             encoded = [p.encode() for p in part]
-            whole = [self.ranks.get(p) for p in encoded]
-            merged = iter(replay_merges([p for p, w in zip(encoded, whole) if w is None], self.ranks))
-            ids = [next(merged) if w is None else [w] for w in whole]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            whole = np.fromiter((self.ranks.get(p, -1) for p in encoded), np.int64, len(part))
+            rest = np.flatnonzero(whole < 0)
+            ids, counts = replay_merges([encoded[i] for i in rest.tolist()], self.merges)
+            # A piece that is a token needs no merges; its id comes before those of the others.
+            lengths, starts = np.ones(len(part), np.int64), np.cumsum(whole >= 0) - 1
+            lengths[rest] = counts
+            starts[rest] = len(part) - len(rest) + np.cumsum(counts) - counts
             self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+            self.starts = np.concatenate([self.starts, len(self.ids) + starts])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.int32, int(lengths.sum()))])
+            self.ids = np.concatenate([self.ids, whole[whole >= 0].astype(np.int32), ids.astype(np.int32)])
 
     def _lookup(self, pieces: list[str]) -> np.ndarray:
         new = set(pieces).difference(self.known)
