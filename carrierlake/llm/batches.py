@@ -26,6 +26,11 @@ def once_per_worker(key: str, build: Callable[[], Any]) -> Any:
     return _BUILT[key]
 
 
+def free_worker() -> None:
+    """Let go of what earlier tasks kept in this Python worker, for tasks that need its memory."""
+    _BUILT.clear()
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and row offsets of a text column; null counts as empty."""
     column = column.fill_null("").cast(pa.large_string())

@@ -143,8 +143,8 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     if repeated.isEmpty():
         return single
     # The id does not tell these rows apart, so they are judged by id and text.
-    kept = found.where("kept").select(id_column, F.col("text_sha256").alias("_digest"))
-    rows = (docs.join(repeated, id_column, "left_semi")
-            .withColumn("_digest", F.sha2(normalised(F.col(text_column)), 256))
-            .join(kept, [id_column, "_digest"], "left_semi").dropDuplicates([id_column, "_digest"]))
-    return single.unionByName(rows.select(*docs.columns))
+    kept = found.where("kept").select(F.col(id_column).alias("id"), F.col("text_sha256").alias("digest"))
+    rows = docs.join(repeated, id_column, "left_semi").select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_column).alias("id"),
+        F.sha2(normalised(F.col(text_column)), 256).alias("digest"))
+    return single.unionByName(rows.join(kept, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]).select("row.*"))

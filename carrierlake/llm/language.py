@@ -31,8 +31,6 @@ DICTIONARY_BYTES = 64 * 1024
 PIECE_BYTES = 512
 # Texts are compressed in blocks, so that a long text cannot become its own dictionary.
 BLOCK_BYTES = 4096
-# Texts of fewer bytes get the more thorough match search; it decides little in longer ones.
-SHORT_BYTES = 512
 # A text is rejected if the best language saves less than this share of the next one's bytes.
 NARROW_MARGIN = 0.002
 
@@ -45,16 +43,19 @@ def fit_dictionaries(labelled: DataFrame, text_column: str = "text",
                      language_column: str = "lang") -> dict[str, bytes]:
     """One dictionary per language from a bounded sample of ``labelled``.
 
-    The sample is ``DICTIONARY_BYTES / PIECE_BYTES`` different beginnings of
-    texts of a language, whatever the order of the rows and the number of
-    copies.  Rows without a text or a language are left out; a table without
-    any gives no language.
+    The sample is one piece from each of ``DICTIONARY_BYTES / PIECE_BYTES``
+    different texts of a language, whatever the order of the rows and the
+    number of copies.  Where in its text a piece starts follows from the text's
+    hash, so all parts of texts are drawn on alike.  Rows without a text or a
+    language are left out; a table without any gives no language.
     """
     text, language = F.col(text_column), F.col(language_column)
-    beginnings = labelled.where(text.isNotNull() & language.isNotNull() & (F.length(text) > 0)).select(
-        language.cast("string").alias("label"), F.substring(text, 1, PIECE_BYTES).alias("text"))
+    start = F.pmod(F.xxhash64(text), F.greatest(F.lit(1), F.length(text) - (PIECE_BYTES - 1))).cast("int") + 1
+    drawn = labelled.where(text.isNotNull() & language.isNotNull() & (F.length(text) > 0)).select(
+        language.cast("string").alias("label"), F.substring(text, start, F.lit(PIECE_BYTES)).alias("text"))
     pieces: dict[str, list[bytes]] = {}
-    for row in distinct_texts(beginnings, DICTIONARY_BYTES // PIECE_BYTES):
+    for row in distinct_texts(drawn.select("label", F.xxhash64("text").alias("hash")), drawn.select("text"),
+                              DICTIONARY_BYTES // PIECE_BYTES):
         pieces.setdefault(row["label"], []).append(plain(row["text"]))
     return {name: b"".join(texts)[:DICTIONARY_BYTES] for name, texts in pieces.items()}
 
@@ -67,9 +68,9 @@ def plain(text: str) -> bytes:
     return b" " + text.lower().encode().translate(None, _NO_LETTERS) + b" "
 
 
-def _compressor(dictionary: bytes, strategy: int) -> zstandard.ZstdCompressor:
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=strategy, min_match=4, window_log=18, hash_log=16, chain_log=16, search_log=6,
+        strategy=zstandard.STRATEGY_GREEDY, min_match=4, window_log=18, hash_log=16, chain_log=16, search_log=6,
         target_length=64, write_content_size=False, write_dict_id=False)
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
@@ -81,14 +82,12 @@ class Identifier:
 
     def __init__(self, dictionaries: dict[str, bytes]):
         self.languages = sorted(dictionaries)
-        self.quick = [_compressor(dictionaries[name], zstandard.STRATEGY_FAST) for name in self.languages]
-        self.thorough = [_compressor(dictionaries[name], zstandard.STRATEGY_GREEDY) for name in self.languages]
+        self.compressors = [_compressor(dictionaries[name]) for name in self.languages]
 
     def sizes(self, text: str) -> np.ndarray:
         data = plain(text)
         blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-        compressors = self.thorough if len(data) < SHORT_BYTES else self.quick
-        return np.array([sum(len(c.compress(b)) for b in blocks) for c in compressors], np.float64)
+        return np.array([sum(len(c.compress(b)) for b in blocks) for c in self.compressors], np.float64)
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """The language, a confidence from 0 to 1, and whether the margin is wide enough."""
@@ -107,7 +106,8 @@ def identify_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
 
     ``language`` is one of the fitted languages, or ``und`` with score 0 if the
     text is null or has no letter.  ``decided`` is false for those and for
-    texts whose two best languages are too close.
+    texts whose two best languages are too close.  Equal texts get equal
+    results, and an empty table stays empty.
     """
     key = uuid.uuid4().hex
 

@@ -120,24 +120,28 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.drop("mix").withColumns({
-        "_source": F.coalesce(F.col(source_column).cast("string"), F.lit("")),
-        "_size": F.octet_length(text).cast("long") + 8,
-        "_hash": F.xxhash64(F.col(id_column)),
-    }).withColumn("_range", F.pmod(F.shiftright("_hash", 32), F.lit(RANGES)))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "mix"]
+    # The row travels as one value, so that none of its columns clashes with those of the schedule.
+    keyed = docs.select(
+        F.struct(*kept).alias("row"),
+        F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source"),
+        (F.octet_length(text).cast("long") + 8).alias("size"),
+        F.col(id_column).alias("id"),
+        F.xxhash64(F.col(id_column)).alias("hash"),
+    ).withColumn("range", F.pmod(F.shiftright("hash", 32), F.lit(RANGES)))
 
     folder = f"{run_folder(spark, 'mixing')}/ranges"
-    keyed.groupBy("_source", "_range").agg(F.sum("_size").alias("_bytes")).write.parquet(folder)
+    keyed.groupBy("source", "range").agg(F.sum("size").alias("bytes")).write.parquet(folder)
     ranges = spark.read.parquet(folder)
-    sizes = {s: n for s, n in ranges.groupBy("_source").agg(F.sum("_bytes")).collect()}
+    sizes = {s: n for s, n in ranges.groupBy("source").agg(F.sum("bytes")).collect()}
     given = weights or {}
     target = {s: given.get(s, w) for s, w in tempered_weights(sizes).items()}
     block_bytes = max(block_bytes, -(-sum(sizes.values()) // MOST_BLOCKS))
     schedule = spark.sparkContext.broadcast(plan_phases({s: -(-n // block_bytes) for s, n in sizes.items()}, target))
 
-    before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranges.select("_source", "_range", F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_offset"))
-    within = (Window.partitionBy("_source", "_range").orderBy("_hash", id_column)
+    before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("source", "range", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("offset"))
+    within = (Window.partitionBy("source", "range").orderBy("hash", "id")
               .rowsBetween(Window.unboundedPreceding, -1))
 
     @F.pandas_udf("phase int, block long, release long, deadline long, slot long, start long")
@@ -149,10 +153,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
         return pd.DataFrame({"phase": found[0].astype(np.int32), "block": block, "release": found[1],
                              "deadline": found[2], "slot": found[3], "start": start})
 
-    numbered = keyed.join(offsets, ["_source", "_range"]).withColumn(
-        "_start", F.col("_offset") + F.coalesce(F.sum("_size").over(within), F.lit(0)))
-    kept = [c for c in docs.columns if c != "mix"]
-    return numbered.select(*kept, place("_source", "_start").alias("mix"))
+    numbered = keyed.join(offsets, ["source", "range"]).withColumn(
+        "start", F.col("offset") + F.coalesce(F.sum("size").over(within), F.lit(0)))
+    return numbered.select("row.*", place("source", "start").alias("mix"))
 
 
 def in_mixed_order(docs: DataFrame, place_column: str | None = None, **options) -> DataFrame:

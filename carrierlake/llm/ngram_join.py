@@ -35,13 +35,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from carrierlake.llm.batches import SLICE_BYTES, text_buffers, text_slices
+from carrierlake.llm.batches import SLICE_BYTES, free_worker, text_buffers, text_slices
 from carrierlake.llm.stars import smallest_in_component
 from carrierlake.session import run_folder
 
 # Fragments in which overlaps are counted.
 COUNT_FRAGMENTS = 8
 LONGEST_SET = 1 << 40
+# Text bytes that are hashed at once; the arrays of their words take about thirty times as much memory.
+HASH_BYTES = 1 << 20
 # Size of either side of a block comparison: n-grams, and so many more for every set, as
 # the table of all its pairs has to fit into memory too.  Then the columns of its matrices.
 BLOCK_GRAMS = 1_200_000
@@ -184,9 +186,10 @@ def sign_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     fragments = Fragments(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             seen: set[int] = set()
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", HASH_BYTES):
                 sizes, keys, signatures = [], [], []
                 for grams in shingle_sets(part.column("text"), words):
                     key = int((_mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))).astype(np.int64))
@@ -250,7 +253,7 @@ def cut_sets(docs: DataFrame, words: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.arange(1, COUNT_FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // COUNT_FRAGMENTS)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", HASH_BYTES):
                 keys, numbers, pieces = [], [], []
                 for key, grams in zip(part.column("set_key").to_pylist(), shingle_sets(part.column("text"), words)):
                     for number, piece in enumerate(np.split(grams, np.searchsorted(grams, edges))):
@@ -314,9 +317,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     done.getFileSystem(spark._jsc.hadoopConfiguration()).delete(done, True)
 
     involved = shared.select("set_key").distinct().join(sets, "set_key").select("set_key", "id", "text_hash")
-    # Rows may repeat an id and its text; a set that is cut twice would count its overlaps twice.
-    once = texts.join(involved, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
-    pieces = stored(cut_sets(once.select("set_key", "text"), words), "pieces")
+    # Rows may repeat an id and its text, and a set that is cut twice would count its overlaps twice.
+    # Ids and hashes tell which; only the texts of those rows are shuffled.
+    repeated = signed.groupBy("id", "text_hash").count().where("count > 1").join(involved, ["id", "text_hash"]).select(
+        involved.columns).checkpoint(eager=True)
+    once = texts.join(involved, ["id", "text_hash"]).select("set_key", "text")
+    if not repeated.isEmpty():
+        single = texts.join(involved.join(repeated, "set_key", "left_anti"), ["id", "text_hash"])
+        once = single.unionByName(texts.join(repeated, ["id", "text_hash"]).dropDuplicates(["set_key"])).select("set_key", "text")
+    pieces = stored(cut_sets(once, words), "pieces")
 
     links = _link_components(shared, sets, pieces.where(F.col("fragment") != OUTLINE),
                              pieces.where(F.col("fragment") == OUTLINE), percent, stored)

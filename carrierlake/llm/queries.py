@@ -105,7 +105,7 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     kept_out = held_out(5, 0)
-    network = toxicity.train_on(docs.join(labels.where(~kept_out), "doc_id"))
+    network = toxicity.train_on(docs, labels.where(~kept_out))
     return toxicity.score_documents(docs, network).select(
         "doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -150,10 +150,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
                                          "explained double, identity_error double")
     n, sums = fitted.moments.count, F.lit([int(s) for s in fitted.moments.sums])
-    apart = F.zip_with("vector", sums, lambda x, s: (n * x - s).cast("decimal(19,0)"))
-    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    squares = F.zip_with("vector", sums, lambda x, s: F.try_multiply(n * x - s, n * x - s))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
     error = whitening.identity_error(done.select("whitened"), len(fitted.variances))
-    return (done.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return (done.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
                     F.get(F.lit(fitted.explained.tolist()), F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
 

@@ -148,13 +148,16 @@ def shard_documents(docs: DataFrame, shards: int, id_column: str = "doc_id", tex
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.drop("size", "shard", "slot").withColumns({
-        "size": F.octet_length(text).cast("long") + ROW_BYTES,
-        "_hash": F.xxhash64(text),
-        "_id": F.coalesce(F.col(id_column).cast("long"), F.lit(0)),
-    })
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("size", "shard", "slot")]
+    # The row travels as one value, so that none of its columns clashes with the keys.
+    keyed = docs.select(
+        F.struct(*kept).alias("row"),
+        (F.octet_length(text).cast("long") + ROW_BYTES).alias("size"),
+        F.xxhash64(text).alias("hash"),
+        F.coalesce(F.col(id_column).cast("long"), F.lit(0)).alias("id"),
+    )
     keys = f"{run_folder(spark, 'sharding')}/keys"
-    keyed.select(F.col("_hash").alias("hash"), F.col("_id").alias("id"), "size").write.parquet(keys)
+    keyed.select("hash", "id", "size").write.parquet(keys)
     rows = spark.read.parquet(keys)
 
     total = rows.agg(F.sum("size")).first()[0] or 0
@@ -175,9 +178,9 @@ def shard_documents(docs: DataFrame, shards: int, id_column: str = "doc_id", tex
             first[at] += np.searchsorted(ids[cut:last[at[0]]], id.to_numpy()[at], side="right")
         return pd.Series(first.astype(np.int32))
 
-    dealt = keyed.withColumn("_piece", piece_of("_hash", "_id")).repartition(shards * pieces, "_piece")
-    order = Window.partitionBy("_piece").orderBy("_hash", "_id")
-    return dealt.withColumns({
-        "shard": F.floor(F.col("_piece") / pieces).cast("int"),
-        "slot": F.get(F.lit(np.array(earlier, np.int64)), F.col("_piece")) + F.row_number().over(order) - 1,
-    }).drop("_hash", "_id", "_piece")
+    dealt = keyed.withColumn("piece", piece_of("hash", "id")).repartition(shards * pieces, "piece")
+    order = Window.partitionBy("piece").orderBy("hash", "id")
+    return dealt.select(
+        "row.*", "size",
+        F.floor(F.col("piece") / pieces).cast("int").alias("shard"),
+        (F.get(F.lit(np.array(earlier, np.int64)), F.col("piece")) + F.row_number().over(order) - 1).alias("slot"))

@@ -38,12 +38,26 @@ BATCH, PASSES, RATE = 128, 4, 0.02
 KNOWN_WORDS = 200_000
 WINDOWS_AT_ONCE = 1024
 
+# Longer runs of letters, as in scripts without spaces, are read as overlapping pieces, each a word of its own.
+LONGEST_WORD = 40
+PIECE, PIECE_STEP = 12, 8
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def read_words(text: str | None) -> list[str]:
+    """The words of a text in lower case."""
+    words = _WORD.findall((text or "").lower())
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [piece for word in words for piece in (
+        [word] if len(word) <= LONGEST_WORD else
+        [word[i:i + PIECE] for i in range(0, len(word) - PIECE + PIECE_STEP, PIECE_STEP)])]
+
+
 def word_features(word: str) -> list[int]:
     """Rows of the embedding table for a word: itself and its character n-grams."""
-    framed = f"<{word[:40]}>"
+    framed = f"<{word}>"
     grams = {framed[i:i + n] for n in (3, 5) for i in range(len(framed) - n + 1)}
     return [zlib.crc32(g.encode()) % FEATURES for g in ["=" + word, *sorted(grams)]]
 
@@ -178,7 +192,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> Network:
         network.weights["out"][:] = 0
         network.weights["offset"][:] = 4 if len(texts) and toxic.min() else -4
         return network
-    found = [_WORD.findall(t.lower()) for t in texts]
+    found = [read_words(t) for t in texts]
     numbers = words.number([w for f in found for w in f])
     windows, text = cut_windows(numbers, np.array([len(f) for f in found]))
     rows, stops = np.array(words.rows), np.array(words.stops)
@@ -257,7 +271,7 @@ class Scorer:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """From 0 to 1 per text; 0 for a text without words."""
-        found = [_WORD.findall((t or "").lower()) for t in texts]
+        found = [read_words(t) for t in texts]
         if len(self.words.known) > KNOWN_WORDS:
             self._forget()
         numbers = self.words.number([w for f in found for w in f])
@@ -269,19 +283,27 @@ class Scorer:
         return _sigmoid(best)
 
 
-def train_on(labelled: DataFrame, text_column: str = "text", toxic_column: str = "toxic") -> Network:
-    """Fit a network to a bounded sample of ``labelled``, at most ``SAMPLE_TEXTS`` different texts of either class.
+def train_on(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+             toxic_column: str = "toxic") -> Network:
+    """Fit a network to a bounded sample of the documents that ``labels`` mark, ``SAMPLE_TEXTS`` different texts of either class.
 
-    Rows with a null text or label are left out.  The sample is taken by the
-    hash of the text, whatever the order of the rows.
+    Null texts, ids and labels are left out; without any labelled text every
+    score is low.  The sample is taken by the hash of the text, whatever the
+    order of the rows, and only the chosen texts leave their files.
     """
-    known = labelled.select((F.col(toxic_column) > 0).alias("label"), F.col(text_column).alias("text")).dropna()
-    rows = distinct_texts(known, SAMPLE_TEXTS)
+    texts = docs.where(F.col(text_column).isNotNull())
+    marks = labels.select(id_column, (F.col(toxic_column) > 0).alias("label")).dropna()
+    hashed = texts.select(id_column, F.xxhash64(text_column).alias("hash")).join(marks, id_column)
+    rows = distinct_texts(hashed, texts.select(F.col(text_column).alias("text")), SAMPLE_TEXTS)
     return train([r["text"] for r in rows], np.array([r["label"] for r in rows], bool))
 
 
 def score_documents(docs: DataFrame, network: Network, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id_column, score double)`` for every row of ``docs``; null and empty texts score 0."""
+    """``(id_column, score double)`` for every row of ``docs``, repeated rows included.
+
+    Null and empty texts and texts without letters score 0.  Other columns are
+    not read, so their names cannot clash; an empty table gives an empty result.
+    """
     model = docs.sparkSession.sparkContext.broadcast(network)
     key = uuid.uuid4().hex
 

@@ -26,6 +26,7 @@ from carrierlake.llm import (
     sharding,
     toxicity,
 )
+from carrierlake.llm.samples import distinct_texts
 
 LONG = "word and other " * 30_000
 # Made up for the tests: nulls, empty and very long texts, repeated rows, signs of several scripts.
@@ -292,7 +293,32 @@ def test_copies_do_not_crowd_other_texts_out_of_the_training_sample(spark, monke
     pieces = language.fit_dictionaries(copied)["en"].decode().strip().split("  ")
     assert sorted(pieces) == texts
     monkeypatch.setattr(toxicity, "train", lambda texts, toxic: texts)
-    assert sorted(toxicity.train_on(copied)) == texts
+    numbered = copied.withColumn("doc_id", F.monotonically_increasing_id()).cache()
+    assert sorted(toxicity.train_on(numbered.select("doc_id", "text"), numbered.select("doc_id", "toxic"))) == texts
+
+
+def test_a_sample_holds_the_lowest_hashes_of_every_label(spark):
+    table = spark.range(3000).select(F.concat(F.lit("text "), F.col("id") % 1000).alias("text"), (F.col("id") % 1000 % 2).alias("label"))
+    hashed = table.select("label", F.xxhash64("text").alias("hash"))
+    found = [(r["label"], r["text"]) for r in distinct_texts(hashed, table.select("text"), 7)]
+    rows = sorted({(r["label"], r["hash"], r["text"]) for r in table.withColumn("hash", F.xxhash64("text")).collect()})
+    assert found == [(label, text) for n in (0, 1) for label, _, text in [r for r in rows if r[0] == n][:7]]
+
+
+def test_the_end_of_a_sentence_without_spaces_is_read():
+    beginning = "abcdefghij" * 8
+    one, other = (toxicity.read_words(beginning + end) for end in ("klmnopqrst", "uvwxyzklmn"))
+    assert one[:9] == other[:9] and one != other and "".join(w[:8] for w in one).startswith(beginning)
+    assert toxicity.read_words("Two WORDS, 3") == ["two", "words"]
+
+
+def test_columns_named_like_working_columns_come_back_unchanged(spark):
+    names = ["_hash", "_id", "_piece", "_size", "_digest", "_source", "_range", "hash", "id", "piece", "row", "range", "digest", "start"]
+    rows = [(i, f"text {i % 3}", "s", *range(i, i + len(names))) for i in (1, 2, 3, 4, 4)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for result in (sharding.shard_documents(table, 2), mixing.mix_sources(table)):
+        assert sorted(tuple(r) for r in result.select(table.columns).collect()) == sorted(rows)
+    assert sorted(tuple(r) for r in exact_dedup.drop_copies(table).collect()) == sorted(rows[1:4])
 
 
 def test_toxic_words_are_learned_and_found_anywhere_in_a_text():
