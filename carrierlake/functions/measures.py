@@ -20,7 +20,7 @@ def _floor_div(x: Column, y: Column) -> Column:
     return ((x - F.pmod(x, y)) / y).cast(_WIDE)
 
 
-def _rounded_quotient(num: Column, den: Column) -> Column:
+def rounded_quotient(num: Column, den: Column) -> Column:
     """round-half-away-from-zero(num / den) for integral num and den > 0."""
     num = num.cast(_WIDE)
     den = den.cast(_WIDE)
@@ -31,14 +31,14 @@ def _rounded_quotient(num: Column, den: Column) -> Column:
 def pct(part: Column | str, whole: Column | str) -> Column:
     """100 * part / whole as decimal(5,2), half away from zero; NULL if whole is 0."""
     part, whole = col_(part), col_(whole)
-    hundredths = _rounded_quotient(part.cast(_WIDE) * 10000, whole)
+    hundredths = rounded_quotient(part.cast(_WIDE) * 10000, whole)
     return F.when(whole > 0, (hundredths / 100).cast("decimal(5,2)"))
 
 
 def pct_of_amounts(part_cents: Column | str, whole_cents: Column | str, out: str = "decimal(12,2)") -> Column:
     """100 * part / whole for cent amounts, half away from zero; NULL if whole is 0."""
     part, whole = col_(part_cents), col_(whole_cents)
-    hundredths = _rounded_quotient(part.cast(_WIDE) * 10000, whole)
+    hundredths = rounded_quotient(part.cast(_WIDE) * 10000, whole)
     return F.when(whole > 0, (hundredths / 100).cast(out))
 
 
@@ -51,7 +51,7 @@ def mean_from_cents(total_cents: Column | str, count: Column | str,
                     out: str = "decimal(12,2)") -> Column:
     """Exact mean of money values given their sum in cents, rounded to cents."""
     total_cents, count = col_(total_cents), col_(count)
-    return F.when(count > 0, (_rounded_quotient(total_cents, count) / 100).cast(out))
+    return F.when(count > 0, (rounded_quotient(total_cents, count) / 100).cast(out))
 
 
 def diff_of_means(s1: Column, n1: Column, s2: Column, n2: Column,
@@ -59,7 +59,7 @@ def diff_of_means(s1: Column, n1: Column, s2: Column, n2: Column,
     """Exact s1/n1 - s2/n2 (sums in cents), rounded half away from zero to cents."""
     num = s1.cast(_WIDE) * n2.cast(_WIDE) - s2.cast(_WIDE) * n1.cast(_WIDE)
     den = n1.cast(_WIDE) * n2.cast(_WIDE)
-    return (_rounded_quotient(num, den) / 100).cast(out)
+    return (rounded_quotient(num, den) / 100).cast(out)
 
 
 def sign_of_diff(s1: Column, n1: Column, s2: Column, n2: Column) -> Column:

@@ -13,7 +13,7 @@ have changed.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +22,18 @@ from carrierlake.operators.components import connected_components
 from carrierlake.operators.sketches import approx_distinct, approx_quantiles
 from carrierlake.plans import audit as A
 from carrierlake.plans import governance as G
+from carrierlake.plans import history as H
+from carrierlake.plans import incremental as I
 from carrierlake.plans import pipeline as P
 from carrierlake.plans import quality as Q
 from carrierlake.plans import reports as R
 from carrierlake.plans import validated as V
+from carrierlake.plans import withdrawal as W
 from carrierlake.schemas import STAR_TABLES
 from carrierlake.session import run_folder
 from carrierlake.sources import policy_csv as CSV
 from carrierlake.sources.claims import flatten_claims
+from carrierlake.sources.raw_layer import raw_claim_layer, raw_policy_layer
 from carrierlake.sources.raw import raw_claims, raw_policies, read_table, type_policies
 from carrierlake.streaming import loads as S
 
@@ -94,15 +98,15 @@ def flattened_raw_claims(spark: SparkSession, folder: str) -> DataFrame:
 def load_validated_policies(spark: SparkSession, folder: str) -> DataFrame:
     """Validate all raw policy loads and upsert them into a new validated table."""
     root = run_folder(spark, "validated")
-    P.load_policies(spark, root, raw_policies(spark, folder))
+    P.load_policies(spark, root, raw_policies(spark, folder), "backfill")
     return P.policy_layer(spark, root).read("validated_policies")
 
 
 def load_validated_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Load policies, then validate all raw claim loads against them and upsert."""
     root = run_folder(spark, "validated")
-    P.load_policies(spark, root, raw_policies(spark, folder))
-    P.load_claims(spark, root, raw_claims(spark, folder))
+    P.load_policies(spark, root, raw_policies(spark, folder), "backfill")
+    P.load_claims(spark, root, raw_claims(spark, folder), "backfill")
     return P.claim_layer(spark, root).read("validated_claims")
 
 
@@ -119,15 +123,15 @@ def validated_claims_as_of(spark: SparkSession, folder: str, as_of: str = DEFAUL
 def rejected_policy_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of a full load: raw policy rows failing validation, with their rules."""
     root = run_folder(spark, "quarantine")
-    P.load_policies(spark, root, raw_policies(spark, folder))
+    P.load_policies(spark, root, raw_policies(spark, folder), "backfill")
     return P.policy_quarantine(spark, root).read()
 
 
 def rejected_claim_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of a full load: malformed or invalid claim lines, with their rules."""
     root = run_folder(spark, "quarantine")
-    P.load_policies(spark, root, raw_policies(spark, folder))
-    P.load_claims(spark, root, raw_claims(spark, folder))
+    P.load_policies(spark, root, raw_policies(spark, folder), "backfill")
+    P.load_claims(spark, root, raw_claims(spark, folder), "backfill")
     return P.claim_quarantine(spark, root).read()
 
 
@@ -138,8 +142,8 @@ def resubmit_orphan_claims(spark: SparkSession, folder: str) -> DataFrame:
     are upserted into that folder's validated claims and leave its quarantine.
     """
     root = run_folder(spark, "resubmit")
-    P.load_policies(spark, root, raw_policies(spark, folder))
-    P.load_claims(spark, root, raw_claims(spark, folder))
+    P.load_policies(spark, root, raw_policies(spark, folder), "backfill")
+    P.load_claims(spark, root, raw_claims(spark, folder), "backfill")
     return P.resubmit_orphan_claims(spark, root)
 
 
@@ -154,31 +158,13 @@ def stamp_batch_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_audit_policies(spark: SparkSession, folder: str) -> DataFrame:
-    """Per policy load: files, rows read and rejected, policies inserted and updated.
-
-    Audit rows are appended to an append-only log; loads already audited are
-    not written again.
-    """
-    raw = raw_policies(spark, folder)
-    checked = V.checked_policy_rows(raw)
-    audit = A.load_audit_policies(raw, V.rejected_from_checked(checked), V.valid_from_checked(checked))
-    log = P.policy_audit_log(spark, run_folder(spark, "audit"))
-    log.append_new(audit)
-    return log.read()
+    """Per policy load: files, rows read and rejected, policies inserted and updated, as the loads wrote them."""
+    return P.policy_audit_log(spark, _curated_root(spark, folder)).read()
 
 
 def load_audit_claims(spark: SparkSession, folder: str) -> DataFrame:
-    """Per claim load: files, lines read, blank and rejected lines, claims inserted and updated.
-
-    Audit rows are appended to an append-only log; loads already audited are
-    not written again.
-    """
-    claims, policies = raw_claims(spark, folder), raw_policies(spark, folder)
-    checked = V.checked_claim_lines(claims, V.first_valid_policy_loads(policies))
-    audit = A.load_audit_claims(claims, checked.where(~F.col("is_valid")), checked.where("is_valid"))
-    log = P.claim_audit_log(spark, run_folder(spark, "audit"))
-    log.append_new(audit)
-    return log.read()
+    """Per claim load: files, lines read, blank and rejected lines, claims inserted and updated, as the loads wrote them."""
+    return P.claim_audit_log(spark, _curated_root(spark, folder)).read()
 
 
 def pending_raw_changes(spark: SparkSession, folder: str, after: str = DEFAULT_PENDING_AFTER) -> DataFrame:
@@ -214,10 +200,54 @@ def policy_file_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_policy_csv_files(spark: SparkSession, folder: str, load_time: datetime | None = None) -> DataFrame:
     """Parse every pending policy file once and append the records to a raw layer."""
-    raw_root = run_folder(spark, "raw")
-    S.ingest_policy_files(spark, _policy_files(spark, folder), raw_root,
-                          load_time or datetime.now().replace(microsecond=0))
-    return S.read_landed_policies(spark, raw_root)
+    raw = raw_policy_layer(spark, run_folder(spark, "raw"))
+    raw.ingest(_policy_files(spark, folder), load_time or datetime.now().replace(microsecond=0))
+    return raw.read()
+
+
+def ingest_claim_files(spark: SparkSession, folder: str, load_time: datetime | None = None) -> DataFrame:
+    """Append every line of the pending claim files to a raw layer, as written, each file once."""
+    raw = raw_claim_layer(spark, run_folder(spark, "raw"))
+    raw.ingest(read_table(spark, folder, "claim_json_files"), load_time or datetime.now().replace(microsecond=0))
+    return raw.read()
+
+
+def load_pending_files(spark: SparkSession, folder: str, load_time: datetime | None = None) -> DataFrame:
+    """Rows per table before and after all pending files are taken into layers built from the landed tables.
+
+    The files land one second after the last stored load unless ``load_time``
+    is given.  The layers are built in a new folder first, as a deployment
+    that has been running would have them.
+    """
+    root = run_folder(spark, "deployment")
+    stored = {"raw_policies": raw_policies(spark, folder), "raw_claims": raw_claims(spark, folder)}
+    if load_time is None:
+        last = [rows.agg(F.max("load_timestamp")).first()[0] for rows in stored.values()]
+        load_time = max((t for t in last if t), default=datetime.now().replace(microsecond=0)) + timedelta(seconds=1)
+    I.land_tables(spark, root, **stored)
+    I.load_landed(spark, root)
+    return I.load_files(spark, root, _policy_files(spark, folder), read_table(spark, folder, "claim_json_files"), load_time)
+
+
+def policy_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of pending and partner policy files that do not fit their header, as written to the ingest quarantine."""
+    files = _policy_files(spark, folder).unionByName(read_table(spark, folder, "partner_csv_files"))
+    return P.file_quarantine(spark, run_folder(spark, "raw")).write_part(CSV.rejected_records(files), "pending")
+
+
+def withdraw_policy_file(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """Policies and claims that change when a policy file is withdrawn, by default the last one loaded.
+
+    The layers are built in a new folder first; there the file's rows leave the
+    validated tables and the star.
+    """
+    if file_name is None:
+        last = raw_policies(spark, folder).agg(F.max(F.struct("load_timestamp", "file_name"))["file_name"]).first()[0]
+        file_name = last or ""
+    root, _ = _fresh_star(spark, folder)
+    changed = W.withdraw_policy_file(spark, root, file_name)
+    P.refresh_curated(spark, root)
+    return changed
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -243,7 +273,7 @@ def stream_policy_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     query = S.stream_policy_csv_files(spark, _stream_path(spark, folder, "policy_csv_files"), raw_root, f"{raw_root}/_checkpoint",
                                       pattern=_name_filter(spark, folder, "policy_csv_files"))
     query.awaitTermination()
-    return S.read_landed_policies(spark, raw_root)
+    return raw_policy_layer(spark, raw_root).read()
 
 
 # --- streaming loads -----------------------------------------------------------
@@ -432,6 +462,35 @@ def claim_payment_ratio_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return R.claim_payment_ratio_by_type(star(spark, folder)["fact_claim"])
 
 
+# --- history ---------------------------------------------------------------------
+
+def premium_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per policy, each change of premium or status from load to load."""
+    return H.premium_change_history(V.valid_policy_rows(raw_policies(spark, folder)))
+
+
+def claim_development_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accident year, claims and their amounts as known in each month of claim loads."""
+    claims = raw_claims(spark, folder)
+    return H.claim_development_by_year(V.valid_claim_rows(claims, raw_policies(spark, folder)), H.valuation_months(claims))
+
+
+def claim_reserve_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accident month, the expected final cost of its claims and what is still to be paid."""
+    claims = raw_claims(spark, folder)
+    return H.claim_reserve_estimate(V.valid_claim_rows(claims, raw_policies(spark, folder)), H.valuation_months(claims))
+
+
+def loss_ratio_by_line(spark: SparkSession, folder: str, as_of: str = DEFAULT_ATTACHMENT_AS_OF) -> DataFrame:
+    """Per policy line and year, incurred claims against premium earned before ``as_of``."""
+    return H.loss_ratio_by_line(*validated_tables(spark, folder), as_of)
+
+
+def claim_severity_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report channel and month of first notice, closed claims and their mean severity."""
+    return H.claim_severity_by_channel(star(spark, folder)["fact_claim"])
+
+
 # --- quality ---------------------------------------------------------------------
 
 def late_arriving_policies(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:

@@ -1,9 +1,7 @@
 """Audit trail of the loads: batch stamps, per-load counts and the change feed.
 
 A load is one distinct ``load_timestamp``.  Whether a key was inserted or
-updated by a load depends only on the first load in which it had a valid row,
-so every count here is an aggregation plus a join against that first load
-(no per-key window, which would put a hot key into a single task).
+updated by a load depends only on the first load in which it had a valid row.
 """
 
 from __future__ import annotations
@@ -46,69 +44,20 @@ def stamp_batch_hash(raw: DataFrame) -> DataFrame:
     return raw.join(numbered, "load_timestamp").select(*raw.columns, "batch_id", record_hash().alias("record_hash"))
 
 
-def _key_loads(valid: DataFrame, key: str) -> DataFrame:
-    """``(key, load_timestamp, change_type)`` for every load holding a valid row of the key."""
-    per_load = valid.select(key, "load_timestamp").distinct()
-    first = per_load.groupBy(key).agg(F.min("load_timestamp").alias("_first"))
-    return per_load.join(first, key).select(
-        key, "load_timestamp",
-        F.when(F.col("load_timestamp") == F.col("_first"), "INSERT").otherwise("UPDATE").alias("change_type"),
-    )
-
-
-def validated_change_log(valid_policies: DataFrame, valid_claims: DataFrame) -> DataFrame:
-    """Per feed, business key and load: INSERT for the key's first valid load, else UPDATE."""
-    policies = _key_loads(valid_policies, "policy_number").select(
-        F.lit("POLICY").alias("feed"), F.col("policy_number").alias("business_key"),
-        "load_timestamp", "change_type")
-    claims = _key_loads(valid_claims, "claim_id").select(
-        F.lit("CLAIM").alias("feed"), F.col("claim_id").alias("business_key"),
-        "load_timestamp", "change_type")
-    return policies.unionByName(claims)
-
-
-def _changes_per_load(valid: DataFrame, key: str) -> DataFrame:
-    return _key_loads(valid, key).groupBy("load_timestamp").agg(
-        F.count(F.when(F.col("change_type") == "INSERT", 1)).alias("keys_inserted"),
-        F.count(F.when(F.col("change_type") == "UPDATE", 1)).alias("keys_updated"),
-    )
-
+def load_audit(judged: DataFrame, rejected: Column, labels: DataFrame) -> DataFrame:
+    """One row per load time of a load's judged rows: files, rows read, blank and rejected, keys inserted and updated.
 
-def load_audit_policies(raw: DataFrame, rejected: DataFrame, valid: DataFrame) -> DataFrame:
-    """One row per policy load: files, rows read and rejected, keys inserted and updated."""
-    read = raw.groupBy("load_timestamp").agg(
-        F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("rows_read")
-    )
-    rej = rejected.groupBy("load_timestamp").agg(F.count(F.lit(1)).alias("rows_rejected"))
-    return (
-        read.join(rej, "load_timestamp", "left")
-        .join(_changes_per_load(valid, "policy_number"), "load_timestamp", "left")
-        .select(
-            "load_timestamp", "files", "rows_read",
-            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-              for c in ["rows_rejected", "keys_inserted", "keys_updated"]],
-        )
-    )
-
-
-def load_audit_claims(raw: DataFrame, rejected: DataFrame, valid: DataFrame) -> DataFrame:
-    """One row per claim load: files, lines read, blank and rejected lines, keys changed."""
-    lines = classify_lines(raw)
-    read = lines.groupBy("load_timestamp").agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.col("is_blank"), 1)).alias("blank_rows"),
-    )
-    rej = rejected.groupBy("load_timestamp").agg(F.count(F.lit(1)).alias("rows_rejected"))
-    return (
-        read.join(rej, "load_timestamp", "left")
-        .join(_changes_per_load(valid, "claim_id"), "load_timestamp", "left")
-        .select(
-            "load_timestamp", "files", "rows_read", "blank_rows",
-            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-              for c in ["rows_rejected", "keys_inserted", "keys_updated"]],
-        )
-    )
+    ``judged`` is what the load has just written, of which only the lineage is
+    read.  ``labels`` holds ``load_timestamp`` and ``is_new`` for every key that
+    a load time touched.  Blank rows are those without a verdict.
+    """
+    read = judged.groupBy("load_timestamp").agg(
+        F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(F.col("failed_rules").isNull(), 1)).alias("blank_rows"),
+        F.count(F.when(rejected, 1)).alias("rows_rejected"))
+    keys = labels.groupBy("load_timestamp").agg(
+        F.count(F.when(F.col("is_new"), 1)).alias("keys_inserted"), F.count(F.when(~F.col("is_new"), 1)).alias("keys_updated"))
+    return read.join(keys, "load_timestamp", "left").fillna(0, ["keys_inserted", "keys_updated"])
 
 
 def claim_file_profile(raw: DataFrame) -> DataFrame:

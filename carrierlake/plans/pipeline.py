@@ -1,8 +1,15 @@
 """Loading jobs that move data between the stored layers.
 
-``root`` is the folder that holds the layers of one deployment.  Loads read
-the committed state, merge, and publish a new version, so every job can be
-re-run after a failure and a reader always sees a complete layer.
+``root`` is the folder that holds the layers of one deployment.  Every load has
+a tag that names it.  A load judges its rows once and keeps them with their
+verdicts; from these it updates the validated table, range by range, and
+writes its change entries and its audit rows, each as a part of its own.  A load
+that is run again, whole or after a failure, finds what it has done and repeats
+nothing.
+
+The quarantines are the rows that their loads rejected.  Claims that lack
+nothing but a policy wait in folders by policy number, so a policy load reads
+only the claims that may wait for its policies.
 """
 
 from __future__ import annotations
@@ -10,309 +17,330 @@ from __future__ import annotations
 import threading
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carrierlake.plans import audit as A
 from carrierlake.plans import validated as V
 from carrierlake.plans.curated import refresh_star
-from carrierlake.schemas import CLAIM_SCHEMA, RAW_CLAIM_SCHEMA, RETIRED_KEY_SCHEMA, STAR_SCHEMAS, VALIDATED_POLICY_SCHEMA
-from carrierlake.sources.layers import AppendLog, Layer
-
-REJECTED_POLICY_SCHEMA = T.StructType(
-    [f for f in V.RAW_POLICY_SCHEMA.fields]
-    + [T.StructField("failed_rules", T.ArrayType(T.StringType(), False))]
-)
-REJECTED_CLAIM_SCHEMA = T.StructType([
-    T.StructField("raw_data", T.StringType()), T.StructField("file_name", T.StringType()),
-    T.StructField("load_timestamp", T.TimestampNTZType()), T.StructField("claim_id", T.StringType()),
-    T.StructField("failed_rules", T.ArrayType(T.StringType(), False)),
-])
-CHANGE_LOG_SCHEMA = T.StructType([
-    T.StructField("feed", T.StringType()), T.StructField("business_key", T.StringType()),
-    T.StructField("load_timestamp", T.TimestampNTZType()), T.StructField("change_type", T.StringType()),
-])
-RESOLVED_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("load_timestamp", T.TimestampNTZType()),
-    T.StructField("line_hash", T.StringType()),
-])
-FIRST_VALID_SCHEMA = T.StructType([
-    T.StructField("policy_number", T.StringType()),
-    T.StructField("first_valid_policy_load", T.TimestampNTZType()),
-])
-
-# The claim layer is written by claim loads and, for claims that came before
+from carrierlake.schemas import CLAIM_COLUMNS, CLAIM_SCHEMA, RAW_POLICY_SCHEMA, RETIRED_KEY_SCHEMA, STAR_SCHEMAS
+from carrierlake.schemas import VALIDATED_POLICY_COLUMNS, VALIDATED_POLICY_SCHEMA
+from carrierlake.session import run_folder
+from carrierlake.sources.layers import AppendLog, Layer, SortedLog
+from carrierlake.sources.ranges import RangedTable
+
+# Folders of a load's judged rows.  Claims that wait for a policy have one by a hash of its number, from 0 on.
+VALID, REJECTED, BLANK = -1, -2, -3
+WAITING_FOLDERS = 64
+
+
+def _fields(*specs: tuple[str, T.DataType]) -> list[T.StructField]:
+    return [T.StructField(name, kind) for name, kind in specs]
+
+
+_RULES = T.ArrayType(T.StringType(), False)
+JUDGED_POLICY_SCHEMA = T.StructType([*RAW_POLICY_SCHEMA.fields, *_fields(
+    ("_effective", T.DateType()), ("_expiration", T.DateType()), ("_premium", T.DecimalType(12, 2)),
+    ("failed_rules", _RULES), ("folder", T.IntegerType()))])
+JUDGED_CLAIM_SCHEMA = T.StructType([*_fields(("raw_data", T.StringType()), ("file_name", T.StringType())), *CLAIM_SCHEMA.fields,
+                                    *_fields(("failed_rules", _RULES), ("folder", T.IntegerType()))])
+REJECTED_CLAIM_COLUMNS = ["raw_data", "file_name", "load_timestamp", "claim_id", "failed_rules"]
+CHANGE_SCHEMA = T.StructType(_fields(
+    ("feed", T.StringType()), ("business_key", T.StringType()), ("load_timestamp", T.TimestampNTZType())))
+RESOLVED_SCHEMA = T.StructType(_fields(
+    ("file_name", T.StringType()), ("load_timestamp", T.TimestampNTZType()), ("line_hash", T.StringType())))
+WITHDRAWN_SCHEMA = T.StructType(_fields(("file_name", T.StringType())))
+# The earliest load at which a stored policy or claim was valid.
+FIRST_POLICY_LOAD, FIRST_CLAIM_LOAD = "first_valid_policy_load", "first_valid_load"
+
+# The claim table is written by claim loads and, for claims that came before
 # their policy, by policy loads.  They take turns, so run both in one application.
 _CLAIM_WRITER = threading.Lock()
 
-POLICY_AUDIT_SCHEMA = T.StructType([
-    T.StructField("load_timestamp", T.TimestampNTZType()), T.StructField("files", T.LongType()),
-    T.StructField("rows_read", T.LongType()), T.StructField("rows_rejected", T.LongType()),
-    T.StructField("keys_inserted", T.LongType()), T.StructField("keys_updated", T.LongType()),
-])
-CLAIM_AUDIT_SCHEMA = T.StructType([
-    T.StructField("load_timestamp", T.TimestampNTZType()), T.StructField("files", T.LongType()),
-    T.StructField("rows_read", T.LongType()), T.StructField("blank_rows", T.LongType()),
-    T.StructField("rows_rejected", T.LongType()), T.StructField("keys_inserted", T.LongType()),
-    T.StructField("keys_updated", T.LongType()),
-])
+_COUNT = T.LongType()
+POLICY_AUDIT_SCHEMA = T.StructType(_fields(
+    ("load_timestamp", T.TimestampNTZType()), ("files", _COUNT), ("rows_read", _COUNT), ("rows_rejected", _COUNT),
+    ("keys_inserted", _COUNT), ("keys_updated", _COUNT)))
+CLAIM_AUDIT_SCHEMA = T.StructType(_fields(
+    ("load_timestamp", T.TimestampNTZType()), ("files", _COUNT), ("rows_read", _COUNT), ("blank_rows", _COUNT),
+    ("rows_rejected", _COUNT), ("keys_inserted", _COUNT), ("keys_updated", _COUNT)))
+
+
+# --- stored tables ------------------------------------------------------------------
+
+def policy_layer(spark: SparkSession, root: str) -> RangedTable:
+    """Validated policies, each with the first load at which it was valid."""
+    schema = T.StructType([*VALIDATED_POLICY_SCHEMA.fields, T.StructField(FIRST_POLICY_LOAD, T.TimestampNTZType())])
+    return RangedTable(spark, f"{root}/validated_policies", schema, "policy_number", {
+        "validated_policies": VALIDATED_POLICY_COLUMNS, "policy_first_valid": ["policy_number", FIRST_POLICY_LOAD]})
+
+
+def claim_layer(spark: SparkSession, root: str) -> RangedTable:
+    """Validated claims, each with the first load at which it was valid."""
+    schema = T.StructType([*CLAIM_SCHEMA.fields, T.StructField(FIRST_CLAIM_LOAD, T.TimestampNTZType())])
+    return RangedTable(spark, f"{root}/validated_claims", schema, "claim_id", {
+        "validated_claims": CLAIM_COLUMNS, "claim_first_valid": ["claim_id", FIRST_CLAIM_LOAD]})
+
+
+def star_layer(spark: SparkSession, root: str) -> Layer:
+    return Layer(spark, root, "star", STAR_SCHEMAS | {"retired_keys": RETIRED_KEY_SCHEMA})
 
 
 def policy_audit_log(spark: SparkSession, root: str) -> AppendLog:
     """Append-only audit of policy loads, one row per load time."""
-    return AppendLog(spark, f"{root}/audit/policy_loads", POLICY_AUDIT_SCHEMA, ["load_timestamp"])
+    return AppendLog(spark, f"{root}/audit/policy_loads", POLICY_AUDIT_SCHEMA)
 
 
 def claim_audit_log(spark: SparkSession, root: str) -> AppendLog:
     """Append-only audit of claim loads, one row per load time."""
-    return AppendLog(spark, f"{root}/audit/claim_loads", CLAIM_AUDIT_SCHEMA, ["load_timestamp"])
+    return AppendLog(spark, f"{root}/audit/claim_loads", CLAIM_AUDIT_SCHEMA)
 
 
-def _state_before(layer: Layer, tag: str | None) -> tuple[int | None, int | None]:
-    """``(done, base)`` for a load tagged ``tag``.
+def judged_policies(spark: SparkSession, root: str) -> SortedLog:
+    """Every loaded policy row with its parsed values and the rules it failed."""
+    return SortedLog(spark, f"{root}/judged_policies", JUDGED_POLICY_SCHEMA, "folder")
 
-    ``done`` is the version a retried micro-batch already committed (None if
-    it has not), ``base`` the version the load builds on: the one before
-    ``done``, or the current one.  A retry therefore never reads its own
-    output and never publishes twice.
-    """
-    done = layer.version_of(tag) if tag else None
-    base = layer.version_before(done) if done is not None else layer.current_version()
-    return done, base
 
+class JudgedClaims(SortedLog):
+    """Every loaded claim line, flattened, with the rules it failed; and which rejected lines were admitted since."""
 
-def policy_layer(spark: SparkSession, root: str) -> Layer:
-    """Validated policies plus the first load at which each policy was valid."""
-    return Layer(spark, root, "validated_policies",
-                 {"validated_policies": VALIDATED_POLICY_SCHEMA, "policy_first_valid": FIRST_VALID_SCHEMA})
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, f"{root}/judged_claims", JUDGED_CLAIM_SCHEMA, "folder")
+        self.resolved = AppendLog(spark, f"{root}/resolved_claim_lines", RESOLVED_SCHEMA)
 
+    def rejected(self, folders: Column) -> DataFrame:
+        """The rejected lines of some folders, without those admitted since."""
+        lines = self.read().where(folders).withColumn("line_hash", F.sha2("raw_data", 256))
+        return lines.join(self.resolved.read(), ["file_name", "load_timestamp", "line_hash"], "left_anti").drop("line_hash")
 
-def claim_layer(spark: SparkSession, root: str) -> Layer:
-    return Layer(spark, root, "validated_claims", {"validated_claims": CLAIM_SCHEMA})
+    def resolve(self, lines: DataFrame, tag: str) -> None:
+        """Take rejected ``lines`` out of the quarantine."""
+        self.resolved.write_part(lines.select("file_name", "load_timestamp", F.sha2("raw_data", 256).alias("line_hash")).distinct(), tag)
 
 
-def star_layer(spark: SparkSession, root: str) -> Layer:
-    return Layer(spark, root, "star", STAR_SCHEMAS | {"retired_keys": RETIRED_KEY_SCHEMA})
+class Quarantine:
+    """The rows that the loads of one feed rejected."""
 
+    def __init__(self, rows):
+        self._rows = rows
 
-def policy_quarantine(spark: SparkSession, root: str) -> AppendLog:
-    return AppendLog(spark, f"{root}/quarantine/rejected_policy_rows", REJECTED_POLICY_SCHEMA,
-                     ["file_name", "load_timestamp"])
+    def read(self) -> DataFrame:
+        return self._rows()
 
 
-class ClaimQuarantine(AppendLog):
-    """Quarantined claim lines minus those resubmitted since.
+def policy_quarantine(spark: SparkSession, root: str) -> Quarantine:
+    """Rejected policy rows as they were landed, with the rules they failed."""
+    columns = [*RAW_POLICY_SCHEMA.fieldNames(), "failed_rules"]
+    return Quarantine(lambda: judged_policies(spark, root).read().where(F.col("folder") == REJECTED).join(
+        withdrawn_files(spark, root).read(), "file_name", "left_anti").select(*columns))
 
-    Lines are never rewritten: a resubmission appends the line's identity to
-    a resolved log, and reading the quarantine leaves resolved lines out.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, f"{root}/quarantine/rejected_claim_rows", REJECTED_CLAIM_SCHEMA,
-                         ["file_name", "load_timestamp"])
-        self.resolved = AppendLog(spark, f"{root}/quarantine/resolved_claim_lines", RESOLVED_SCHEMA,
-                                  ["file_name", "load_timestamp", "line_hash"])
+def claim_quarantine(spark: SparkSession, root: str) -> Quarantine:
+    """Rejected claim lines as they were landed, with the rules they failed; admitted ones have left."""
+    rejected = (F.col("folder") >= 0) | (F.col("folder") == REJECTED)
+    return Quarantine(lambda: JudgedClaims(spark, root).rejected(rejected).select(*REJECTED_CLAIM_COLUMNS))
+
+
+class ChangeLog(AppendLog):
+    """Append-only feed of validated inserts and updates: one entry per feed, key and load.
+
+    Loads can arrive in any order, so entries hold no label.  The earliest load
+    of a key is its INSERT, all others are UPDATEs, as the log stands when read.
+    """
 
     def read(self) -> DataFrame:
-        lines = super().read().withColumn("line_hash", F.sha2("raw_data", 256))
-        return lines.join(self.resolved.read(), ["file_name", "load_timestamp", "line_hash"], "left_anti") \
-            .select(*REJECTED_CLAIM_SCHEMA.fieldNames())
-
-    def resolve(self, lines: DataFrame) -> None:
-        """Take quarantined ``lines`` (with raw_data, file_name, load_timestamp) out of the view."""
-        self.resolved.append_new(lines.select("file_name", "load_timestamp",
-                                              F.sha2("raw_data", 256).alias("line_hash")).distinct())
-
-
-def claim_quarantine(spark: SparkSession, root: str) -> ClaimQuarantine:
-    return ClaimQuarantine(spark, root)
-
-
-def change_log(spark: SparkSession, root: str) -> AppendLog:
-    """Append-only feed of validated inserts and updates, one entry per key and load."""
-    return AppendLog(spark, f"{root}/validated_change_log", CHANGE_LOG_SCHEMA,
-                     ["feed", "business_key", "load_timestamp"])
-
-
-def _changes(feed: str, valid: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
-    """Change entries of a delta: INSERT for a key's first valid load, else UPDATE."""
-    per_load = valid.select(key, "load_timestamp").distinct()
-    first = per_load.groupBy(key).agg(F.min("load_timestamp").alias("_first"))
-    entries = per_load.join(first, key)
-    if stored is not None:
-        # Look up only the delta's keys among the stored ones, so a small
-        # delta does not shuffle the stored table's keys.
-        known = stored.select(key).join(first.select(key), key, "left_semi").withColumn("_stored", F.lit(True))
-        entries = entries.join(known, key, "left")
-        is_new = F.col("_stored").isNull()
-    else:
-        is_new = F.lit(True)
-    insert = is_new & (F.col("load_timestamp") == F.col("_first"))
-    return entries.select(
-        F.lit(feed).alias("feed"), F.col(key).alias("business_key"), "load_timestamp",
-        F.when(insert, "INSERT").otherwise("UPDATE").alias("change_type"),
-    )
-
-
-def _quarantine(log: AppendLog, rejected: DataFrame, tag: str | None) -> None:
-    """Keep every rejected row of a load, also if a file's rows arrive in several micro-batches.
-
-    A load without a tag takes whole files, and files already in the log are skipped.
+        loads = super().read().groupBy("feed", "business_key").agg(F.sort_array(F.collect_set("load_timestamp")).alias("loads"))
+        return loads.select("feed", "business_key", F.posexplode("loads").alias("at", "load_timestamp")).select(
+            "feed", "business_key", "load_timestamp", F.when(F.col("at") == 0, "INSERT").otherwise("UPDATE").alias("change_type"))
+
+    def record(self, feed: str, valid: DataFrame, key: str, tag: str) -> None:
+        entries = valid.select(F.lit(feed).alias("feed"), F.col(key).alias("business_key"), "load_timestamp").distinct()
+        self.write_part(entries, f"{feed}:{tag}")
+
+
+def change_log(spark: SparkSession, root: str) -> ChangeLog:
+    return ChangeLog(spark, f"{root}/validated_change_log", CHANGE_SCHEMA)
+
+
+def file_quarantine(spark: SparkSession, root: str) -> AppendLog:
+    """Records of landed policy files that do not fit their header."""
+    return AppendLog(spark, f"{root}/quarantine/policy_file_records", T.StructType(_fields(
+        ("file_name", T.StringType()), ("line_number", _COUNT), ("reason", T.StringType()), ("record_text", T.StringType()))))
+
+
+def withdrawn_files(spark: SparkSession, root: str) -> AppendLog:
+    """Names of policy files that were withdrawn; their rows count as never loaded."""
+    return AppendLog(spark, f"{root}/withdrawn_policy_files", WITHDRAWN_SCHEMA)
+
+
+# --- loads ----------------------------------------------------------------------------
+
+def newest_rows(stored: DataFrame | None, valid: DataFrame) -> DataFrame:
+    """One row per key from stored and new rows: the newest, with the earliest load of them all.
+
+    The first column is the key and the last the earliest load.
     """
-    if tag:
-        log.write_part(rejected, tag)
-    else:
-        log.append_new(rejected)
+    key, *values, first = valid.columns
+    rows = valid if stored is None else stored.unionByName(valid)
+    order = [*V.POLICY_ORDER, *[c for c in values if c not in V.POLICY_ORDER]]
+    latest = rows.groupBy(key).agg(F.max(F.struct(*order)).alias("latest"), F.min(first).alias(first))
+    return latest.select(key, "latest.*", first)
+
+
+def valid_policies(judged: DataFrame) -> DataFrame:
+    """The valid ones of some judged rows, as rows of the validated table."""
+    return V.valid_from_checked(judged.where(F.col("folder") == VALID)).withColumn(FIRST_POLICY_LOAD, F.col("load_timestamp"))
 
 
-def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str | None = None) -> None:
-    """Validate new raw policy rows and upsert them into the validated layer.
+def as_claims(lines: DataFrame) -> DataFrame:
+    """Flattened claim lines as rows of the validated table."""
+    return lines.select(*CLAIM_COLUMNS, F.col("load_timestamp").alias(FIRST_CLAIM_LOAD))
 
-    Also records the changes and quarantines the rejected rows.  Replaying a
-    delta changes nothing: the newest valid row per policy wins whatever the
-    order of application.  ``tag`` names a micro-batch; a retried batch whose
-    tag is already committed does not publish again, its appends to the change
-    feed skip entries already written, and its rejected rows replace those of
-    the first attempt.  Claims that came before their policy are admitted last.
+
+def _is_new(valid: DataFrame, first: DataFrame) -> DataFrame:
+    """``(load_timestamp, is_new)`` for every key and load of some valid rows, given each key's ``first`` valid load."""
+    key, load = first.columns
+    return valid.select(key, "load_timestamp").distinct().join(first, key).select(
+        "load_timestamp", (F.col("load_timestamp") == F.col(load)).alias("is_new"))
+
+
+def load_policies(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str) -> None:
+    """Validate new raw policy rows and upsert them into the validated table.
+
+    The newest valid row per policy wins whatever the order of the loads.  Rows
+    of withdrawn files are left out.  Claims that came before their policy are
+    admitted last.  ``tag`` names the load; one that is complete changes nothing.
     """
-    layer = policy_layer(spark, root)
-    done, base = _state_before(layer, tag)
-    current = layer.read_all(base)
-    checked = V.checked_policy_rows(raw_delta).persist()
-    valid = V.valid_from_checked(checked)
-    if done is None:
-        first = valid.groupBy("policy_number").agg(F.min("load_timestamp").alias("first_valid_policy_load"))
-        if current is None:
-            policies = V.merge_validated_policies(None, valid)
-        else:
-            policies = V.merge_validated_policies(current["validated_policies"], valid)
-            first = (current["policy_first_valid"].unionByName(first)
-                     .groupBy("policy_number")
-                     .agg(F.min("first_valid_policy_load").alias("first_valid_policy_load")))
-        layer.publish({"validated_policies": policies, "policy_first_valid": first}, tag=tag)
-    stored = None if current is None else current["validated_policies"]
-    change_log(spark, root).append_new(_changes("POLICY", valid, "policy_number", stored))
-    _quarantine(policy_quarantine(spark, root), V.rejected_from_checked(checked), tag)
-    checked.unpersist()
+    audit = policy_audit_log(spark, root)
+    if audit.holds(tag):
+        return
+    rows = V.checked_policy_rows(raw_delta.join(withdrawn_files(spark, root).read(), "file_name", "left_anti"))
+    judged = judged_policies(spark, root).write_part(
+        rows.withColumn("folder", F.when(F.size("failed_rules") == 0, VALID).otherwise(REJECTED)), tag)
+    valid = valid_policies(judged)
+    table = policy_layer(spark, root)
+    table.merge(valid, newest_rows, tag)
+    change_log(spark, root).record("POLICY", valid, "policy_number", tag)
     with _CLAIM_WRITER:
-        _admit_waiting_claims(spark, root)
+        _admit_waiting_claims(spark, root, valid, tag)
+    audit.write_part(A.load_audit(judged, F.col("folder") == REJECTED, _is_new(valid, table.read("policy_first_valid"))), tag)
 
 
-def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str | None = None) -> None:
+def load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str) -> None:
     """Validate new raw claim lines against the policies known at their load.
 
-    Valid claims are upserted into the validated claim layer; malformed and
+    Valid claims are upserted into the validated claim table; malformed and
     invalid lines, including claims whose policy was not yet known, go to the
     claim quarantine.  Claims may be loaded before the policies of the same
-    load time: the policy load admits them from the quarantine.
-    ``tag`` works as for ``load_policies``.
+    load time: the policy load admits them.  ``tag`` works as for ``load_policies``.
     """
+    audit = claim_audit_log(spark, root)
+    if audit.holds(tag):
+        return
     with _CLAIM_WRITER:
-        _load_claims(spark, root, raw_delta, tag)
+        log = JudgedClaims(spark, root)
+        # A retry keeps the verdicts of the first attempt, though more policies may be known by now.
+        judged = log.read_part(tag) if log.holds(tag) else log.write_part(_judge_claims(spark, root, raw_delta), tag)
+        valid = as_claims(judged.where(F.col("folder") == VALID))
+        table = claim_layer(spark, root)
+        table.merge(valid, newest_rows, tag)
+        change_log(spark, root).record("CLAIM", valid, "claim_id", tag)
+        rejected = (F.col("folder") >= 0) | (F.col("folder") == REJECTED)
+        audit.write_part(A.load_audit(judged, rejected, _is_new(valid, table.read("claim_first_valid"))), tag)
 
 
-def _first_valid_of(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
-    """First valid loads of the policies that claim ``lines`` name.
+def _judge_claims(spark: SparkSession, root: str, raw_delta: DataFrame) -> DataFrame:
+    """Claim lines with their verdicts, parsed once and checked against the policies that they name."""
+    flat_path = run_folder(spark, "flat-claims")
+    V.flat_claim_lines(raw_delta).write.parquet(flat_path)
+    flat = spark.read.parquet(flat_path)
+    # Only the named policies are looked up, so a small load does not shuffle the whole table.
+    named = flat.select("policy_number").distinct()
+    first = policy_layer(spark, root).read("policy_first_valid").join(named, "policy_number", "left_semi")
+    checked = V.judge_claim_lines(flat, first)
+    waits = F.col("failed_rules") == F.array(F.lit("unknown_policy"))
+    return checked.withColumn("folder", F.when(F.col("is_blank"), BLANK).when(F.col("is_valid"), VALID)
+                              .when(waits, _waiting_folder()).otherwise(REJECTED))
 
-    A semi join against the distinct policy numbers keeps a small delta from
-    shuffling the whole first-load table.
-    """
-    wanted = lines.select(
-        F.from_json("raw_data", "policy_number string")["policy_number"].alias("policy_number")).distinct()
-    return policy_layer(spark, root).read("policy_first_valid").join(wanted, "policy_number", "left_semi")
-
-
-def _load_claims(spark: SparkSession, root: str, raw_delta: DataFrame, tag: str | None) -> None:
-    first = _first_valid_of(spark, root, raw_delta)
-    layer = claim_layer(spark, root)
-    done, base = _state_before(layer, tag)
-    current = layer.read_all(base)
-    stored = None if current is None else current["validated_claims"]
-    checked = V.checked_claim_lines(raw_delta, first).persist()
-    valid = checked.where("is_valid").select(*CLAIM_SCHEMA.fieldNames())
-    if done is None:
-        # The quarantine comes first: a retry after the publish may see more
-        # policies, and must not take lines out that it does not publish.
-        _quarantine(claim_quarantine(spark, root), V.rejected_claims_from_checked(checked), tag)
-        layer.publish({"validated_claims": V.merge_validated_claims(stored, valid)}, tag=tag)
-    change_log(spark, root).append_new(_changes("CLAIM", valid, "claim_id", stored))
-    checked.unpersist()
-
-
-def _admit_waiting_claims(spark: SparkSession, root: str) -> None:
-    """Upsert quarantined claims whose policy proves valid at their load, and take them out of the quarantine.
-
-    They lacked nothing but a policy that was loaded after them.  Claims older
-    than their policy's first valid load stay.
+
+def _waiting_folder() -> Column:
+    return F.pmod(F.xxhash64("policy_number"), F.lit(WAITING_FOLDERS)).cast("int")
+
+
+def return_to_waiting(spark: SparkSession, root: str, lines: DataFrame, tag: str) -> None:
+    """Put claim ``lines`` whose policy is no longer known into the quarantine, where they wait for it."""
+    rules = F.array(F.lit("unknown_policy")).cast(_RULES)
+    JudgedClaims(spark, root).write_part(lines.withColumns({"failed_rules": rules, "folder": _waiting_folder()}), tag)
+
+
+def _admit(spark: SparkSession, root: str, lines: DataFrame, tag: str) -> None:
+    """Upsert quarantined ``lines``, a stored table, and take them out of the quarantine."""
+    claims = as_claims(lines)
+    claim_layer(spark, root).merge(claims, newest_rows, tag)
+    change_log(spark, root).record("CLAIM", claims, "claim_id", tag)
+    JudgedClaims(spark, root).resolve(lines, tag)
+
+
+def _admit_waiting_claims(spark: SparkSession, root: str, policies: DataFrame, tag: str) -> None:
+    """Admit waiting claims whose policy proves valid at their load, as it was only loaded after them.
+
+    Claims older than their policy's first valid load stay.
     """
-    quarantine = claim_quarantine(spark, root)
-    waiting = quarantine.read().where(F.col("failed_rules") == F.array(F.lit("unknown_policy"))).select(
-        *RAW_CLAIM_SCHEMA.fieldNames())
-    valid = V.checked_claim_lines(waiting, _first_valid_of(spark, root, waiting)).where("is_valid").persist()
-    if not valid.isEmpty():
-        layer = claim_layer(spark, root)
-        stored, claims = layer.read("validated_claims"), valid.select(*CLAIM_SCHEMA.fieldNames())
-        layer.publish({"validated_claims": V.merge_validated_claims(stored, claims)})
-        change_log(spark, root).append_new(_changes("CLAIM", claims, "claim_id", stored))
-        quarantine.resolve(valid)
-    valid.unpersist()
+    folders = [r[0] for r in policies.select(_waiting_folder()).distinct().collect()]
+    waiting = JudgedClaims(spark, root).rejected(F.col("folder").isin(folders))
+    first = policy_layer(spark, root).read("policy_first_valid").join(policies.select("policy_number").distinct(), "policy_number", "left_semi")
+    lines = waiting.join(first, "policy_number").where(F.col(FIRST_POLICY_LOAD) <= F.col("load_timestamp"))
+    path = run_folder(spark, "admitted")
+    lines.select(*JUDGED_CLAIM_SCHEMA.fieldNames()).write.parquet(path)
+    admitted = spark.read.schema(JUDGED_CLAIM_SCHEMA).parquet(path)
+    if not admitted.isEmpty():
+        _admit(spark, root, admitted, f"{tag}/waiting")
 
 
 def resubmit_orphan_claims(spark: SparkSession, root: str) -> DataFrame:
-    """Re-check quarantined claims that failed only for a policy not yet known.
+    """Admit quarantined claims that failed only for a policy not yet known, if it is known by now.
 
-    Those whose policy is now validated are upserted into the validated claim
-    layer (with their change entries) and taken out of the quarantine.
-    Returns the resubmitted claim rows, stored in the run folder before the
-    claim layer changes.
+    Of several lines of a claim the newest counts, unless the table holds the
+    claim from the same or a later load.  All lines whose policy is known leave
+    the quarantine.  Returns the claims that were upserted.
     """
     with _CLAIM_WRITER:
-        return _resubmit_orphan_claims(spark, root)
-
-
-def _resubmit_orphan_claims(spark: SparkSession, root: str) -> DataFrame:
-    policies = policy_layer(spark, root).read("validated_policies")
-    layer = claim_layer(spark, root)
-    claims = layer.read("validated_claims")
-    quarantine = claim_quarantine(spark, root)
-    pending = quarantine.read()
-    rows = V.orphan_claims_to_resubmit(pending, policies, claims)
-    staged_path = f"{root}/resubmitted/v={(layer.current_version() or 0) + 1}"
-    rows.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(CLAIM_SCHEMA).parquet(staged_path)
-    layer.publish({"validated_claims": V.merge_validated_claims(claims, staged)})
-    change_log(spark, root).append_new(_changes("CLAIM", staged, "claim_id", claims))
-    qualifying = pending.where(F.col("failed_rules") == F.array(F.lit("unknown_policy"))).join(
-        policies.select("policy_number"),
-        F.from_json("raw_data", "policy_number string")["policy_number"] == F.col("policy_number"),
-        "left_semi",
-    )
-    quarantine.resolve(qualifying)
-    return staged
+        waiting = JudgedClaims(spark, root).rejected(F.col("folder") >= 0)
+        known = waiting.join(policy_layer(spark, root).read("policy_first_valid"), "policy_number", "left_semi")
+        path = run_folder(spark, "resubmitted")
+        known.select(*JUDGED_CLAIM_SCHEMA.fieldNames()).write.parquet(f"{path}/lines")
+        lines = spark.read.schema(JUDGED_CLAIM_SCHEMA).parquet(f"{path}/lines")
+        V.newer_claims(lines, claim_layer(spark, root).read("validated_claims")).write.parquet(f"{path}/claims")
+        claims = spark.read.schema(CLAIM_SCHEMA).parquet(f"{path}/claims")
+        tag = f"resubmitted:{path.rsplit('/', 1)[-1]}"
+        claim_layer(spark, root).merge(as_claims(claims), newest_rows, tag)
+        change_log(spark, root).record("CLAIM", claims, "claim_id", tag)
+        JudgedClaims(spark, root).resolve(lines, tag)
+        return claims
 
 
 def refresh_curated(spark: SparkSession, root: str, run_ts: datetime | None = None,
                     tag: str | None = None) -> None:
-    """Refresh the whole star from the committed validated layers and publish it."""
+    """Refresh the whole star from the validated tables and publish it; once for each ``tag``."""
     star = star_layer(spark, root)
-    done, base = _state_before(star, tag)
-    if done is not None:
+    if tag and star.version_of(tag) is not None:
         return
     policies = policy_layer(spark, root).read("validated_policies")
     claims = claim_layer(spark, root).read("validated_claims")
     version = star.next_version()
-    refresh_star(policies, claims, star.read_all(base), run_ts,
+    refresh_star(policies, claims, star.read_all(), run_ts,
                  materialize=lambda name, frame: star.write_table(name, frame, version))
     star.commit(version, tag)
 
 
 def backfill(spark: SparkSession, root: str, raw_policies: DataFrame, raw_claims: DataFrame,
              run_ts: datetime | None = None) -> None:
-    """Rebuild validated layers, quarantines and star from the whole raw layer.
+    """Build validated tables, quarantines and star from the whole raw layer.
 
     Claims are checked against the first valid load of their policy, which
     equals loading policies and claims load by load in time order.
     """
-    load_policies(spark, root, raw_policies)
-    load_claims(spark, root, raw_claims)
+    load_policies(spark, root, raw_policies, "backfill")
+    load_claims(spark, root, raw_claims, "backfill")
     refresh_curated(spark, root, run_ts)

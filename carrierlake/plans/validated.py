@@ -94,28 +94,38 @@ def rejected_policy_rows(raw: DataFrame) -> DataFrame:
 
 # --- claims -------------------------------------------------------------------
 
-def checked_claim_lines(raw_claims: DataFrame, first_valid: DataFrame) -> DataFrame:
-    """Every non-blank claim line with its flattened fields and rule verdicts.
-
-    Adds ``is_malformed``, ``failed_rules`` (``[malformed]`` alone for a line
-    that is not one JSON object) and ``is_valid``.
-    """
-    lines = classify_lines(raw_claims).where(~F.col("is_blank"))
+def flat_claim_lines(raw_claims: DataFrame) -> DataFrame:
+    """Every claim line with its flattened fields, ``is_blank`` and ``is_malformed``; each line is parsed once."""
     fields = claim_fields(F.col("doc"))
-    flat = lines.select(
-        "raw_data", "file_name", "is_malformed",
+    fields["claim_id"] = F.when(~F.col("is_malformed"), fields["claim_id"])
+    return classify_lines(raw_claims).select(
+        "raw_data", "file_name", "is_blank", "is_malformed",
         *[fields[c].alias(c) for c in CLAIM_COLUMNS if c in fields],
         F.col("file_name").alias("source_file"), "load_timestamp",
     )
+
+
+def judge_claim_lines(flat: DataFrame, first_valid: DataFrame) -> DataFrame:
+    """Add ``failed_rules`` and ``is_valid`` to flattened lines.
+
+    ``failed_rules`` is ``[malformed]`` alone for a line that is not one JSON
+    object, and NULL for a blank one, which is neither valid nor rejected.
+    """
     # Lines without a policy number cannot match; keeping them out of the
     # join stops a flood of NULL keys from landing in one shuffle partition.
     keyed = flat.where(F.col("policy_number").isNotNull()).join(first_valid, "policy_number", "left")
     unkeyed = flat.where(F.col("policy_number").isNull()).withColumn(
         "first_valid_policy_load", F.lit(None).cast("timestamp_ntz"))
-    checked = keyed.unionByName(unkeyed)
     rules = claim_rules()
-    failed = F.when(F.col("is_malformed"), F.array(F.lit("malformed"))).otherwise(failed_rule_names(rules))
-    return checked.withColumn("failed_rules", failed).withColumn("is_valid", F.size("failed_rules") == 0)
+    failed = (F.when(F.col("is_blank"), F.lit(None)).when(F.col("is_malformed"), F.array(F.lit("malformed")))
+              .otherwise(failed_rule_names(rules)))
+    return keyed.unionByName(unkeyed).withColumn("failed_rules", failed).withColumn(
+        "is_valid", F.coalesce(F.size("failed_rules") == 0, F.lit(False)))
+
+
+def checked_claim_lines(raw_claims: DataFrame, first_valid: DataFrame) -> DataFrame:
+    """Every non-blank claim line with its flattened fields and rule verdicts."""
+    return judge_claim_lines(flat_claim_lines(raw_claims).where(~F.col("is_blank")), first_valid)
 
 
 def valid_claim_rows(raw_claims: DataFrame, raw_policies: DataFrame) -> DataFrame:
@@ -142,8 +152,7 @@ def validated_claims(raw_claims: DataFrame, raw_policies: DataFrame, as_of=None)
 def rejected_claims_from_checked(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("is_valid")).select(
         "raw_data", "file_name", "load_timestamp",
-        F.when(~F.col("is_malformed"), F.col("claim_id")).alias("claim_id"),
-        "failed_rules",
+        "claim_id", "failed_rules",
     )
 
 
@@ -152,25 +161,9 @@ def rejected_claim_rows(raw_claims: DataFrame, raw_policies: DataFrame) -> DataF
     return rejected_claims_from_checked(checked_claim_lines(raw_claims, first_valid_policy_loads(raw_policies)))
 
 
-def orphan_claims_to_resubmit(rejected: DataFrame, policies: DataFrame,
-                              claims: DataFrame) -> DataFrame:
-    """Quarantined claims that failed only for an unknown policy that is now known.
-
-    ``rejected`` holds quarantined lines (with ``raw_data``), ``policies`` the
-    current validated policies and ``claims`` the current validated claims.
-    Returns one flattened row per claim_id, the newest qualifying line, unless
-    the validated claim table already holds that claim from the same or a
-    later load.
-    """
-    orphans = rejected.where(F.col("failed_rules") == F.array(F.lit("unknown_policy")))
-    lines = classify_lines(orphans.select("raw_data", "file_name", "load_timestamp"))
-    fields = claim_fields(F.col("doc"))
-    flat = lines.select(
-        *[fields[c].alias(c) for c in CLAIM_COLUMNS if c in fields],
-        F.col("file_name").alias("source_file"), "load_timestamp",
-    )
-    known = flat.join(policies.select("policy_number").distinct(), "policy_number", "left_semi")
-    newest = latest_per_key(known.select(*CLAIM_COLUMNS), ["claim_id"], CLAIM_ORDER)
+def newer_claims(lines: DataFrame, claims: DataFrame) -> DataFrame:
+    """The newest of some claim ``lines`` per claim_id, unless ``claims`` holds the claim from the same or a later load."""
+    newest = latest_per_key(lines.select(*CLAIM_COLUMNS), ["claim_id"], CLAIM_ORDER)
     stored = claims.select("claim_id", F.col("load_timestamp").alias("_stored_load"))
     return (
         newest.join(stored, "claim_id", "left")

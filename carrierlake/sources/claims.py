@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrierlake.functions.parse import parse_date, parse_money, parse_timestamp
+from carrierlake.functions.parse import ntz_literal, parse_date, parse_money, parse_timestamp
 from carrierlake.schemas import CLAIM_COLUMNS
 
 # White space around a document (JSON's four, plus vertical tab and form feed).
@@ -37,13 +37,28 @@ def classify_lines(raw: DataFrame) -> DataFrame:
     docs = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), _DOC_SCHEMA, _JSON_OPTIONS)
     text = F.btrim("raw_data", F.lit(_WHITE_SPACE))
     blank = F.coalesce(text == "", F.lit(True))
-    parsed = raw.withColumn("_docs", docs).withColumns({
-        "doc": F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0))), "is_blank": blank}).drop("_docs")
+    # One row out for one row in.  Unlike a plain column, its parse is not repeated by the filters above it.
+    one = F.transform(F.array(docs), lambda d: F.when(F.size(d) == 1, F.get(d, F.lit(0))))
+    parsed = raw.select("*", F.explode(one).alias("doc")).withColumn("is_blank", blank)
     whole_object = text.startswith("{") & text.endswith("}")
     is_object = whole_object & F.col("doc").isNotNull()
     return parsed.withColumn("is_malformed", ~F.col("is_blank") & ~F.coalesce(is_object, F.lit(False)))
 
 
+def split_claim_files(files: DataFrame, load_time) -> DataFrame:
+    """Raw claim rows of whole files ``(file_name, content)``: one row per line, kept as written.
+
+    A line ends at a line feed or at the end of the file.  A carriage return
+    directly before a line feed belongs to the line end, any other one to the
+    line.  Blank and broken lines come along; the load judges them.
+    """
+    stamp = load_time if isinstance(load_time, Column) else ntz_literal(load_time)
+    # A line feed at the very end begins no further line.
+    body = F.regexp_replace("content", r"\r?\n\z", "")
+    lines = F.when(F.col("content") != "", F.split(body, r"\r?\n", -1))
+    return files.select(F.explode(lines).alias("raw_data"), "file_name", stamp.cast("timestamp_ntz").alias("load_timestamp"))
+
+
 def _address(text: Column) -> Column:
     """The address struct of a key whose value is a JSON object, else NULL."""
     return F.when(F.ltrim(text).startswith("{"), F.from_json(text, _ADDRESS_SCHEMA))

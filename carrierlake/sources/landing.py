@@ -31,10 +31,11 @@ def read_claim_files(spark: SparkSession, path: str, load_time: datetime | Colum
 
     Each line is kept whole as ``raw_data`` (blank and broken lines included,
     so validation can report them), with the file's name and the load time.
+    Lines end at line feeds only; a carriage return before one is no data.
     """
     stamp = load_time if isinstance(load_time, Column) else ntz_literal(load_time)
-    return spark.read.text(path).select(
-        F.col("value").alias("raw_data"),
+    return spark.read.text(path, lineSep="\n").select(
+        F.regexp_replace("value", r"\r\z", "").alias("raw_data"),
         F.col("_metadata.file_name").alias("file_name"),
         stamp.cast("timestamp_ntz").alias("load_timestamp"),
     )

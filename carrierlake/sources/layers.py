@@ -7,10 +7,8 @@ they never see a half-written group, and a publish that dies part-way leaves
 the previous version in force.  Re-running a publish of the same version
 rewrites that version's folders, which no reader of the committed state uses.
 
-An ``AppendLog`` only ever adds rows: entries whose key is already present are
-not written again, so re-running a load never rewrites or repeats entries.
-Rows that may repeat have no such key; a micro-batch writes them as a part of
-its own, which a retry replaces.
+An ``AppendLog`` only ever adds rows: every load writes a part of its own,
+which only a retry of the same load replaces.
 """
 
 from __future__ import annotations
@@ -30,7 +28,8 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet files below ``path``; None if there are none."""
     reader = spark.read.option("recursiveFileLookup", True)
     reader = reader if schema is None else reader.schema(schema)
     try:
@@ -53,25 +52,18 @@ class Layer:
         return f"{self.base}/{table}/v={version}"
 
     def current_version(self) -> int | None:
-        commits = _read_or_none(self.spark, f"{self.base}/_commits", _COMMIT_SCHEMA)
+        commits = read_or_none(self.spark, f"{self.base}/_commits", _COMMIT_SCHEMA)
         if commits is None:
             return None
         return commits.agg(F.max("version")).first()[0]
 
     def version_of(self, tag: str) -> int | None:
         """The committed version published under ``tag`` (a micro-batch id), if any."""
-        commits = _read_or_none(self.spark, f"{self.base}/_commits", _COMMIT_SCHEMA)
+        commits = read_or_none(self.spark, f"{self.base}/_commits", _COMMIT_SCHEMA)
         if commits is None:
             return None
         return commits.where(F.col("tag") == tag).agg(F.max("version")).first()[0]
 
-    def version_before(self, version: int) -> int | None:
-        """The newest committed version older than ``version``."""
-        commits = _read_or_none(self.spark, f"{self.base}/_commits", _COMMIT_SCHEMA)
-        if commits is None:
-            return None
-        return commits.where(F.col("version") < version).agg(F.max("version")).first()[0]
-
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The committed state of ``table`` (an empty frame before the first publish)."""
         version = self.current_version() if version is None else version
@@ -115,7 +107,8 @@ class Layer:
         commit = self.spark.createDataFrame(
             [(int(version), datetime.now().replace(microsecond=0), tag)], _COMMIT_SCHEMA
         )
-        commit.coalesce(1).write.mode("append").parquet(f"{self.base}/_commits")
+        # Of two writers that build on the same version, the second fails here.
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.base}/_commits/v={version}")
         return version
 
     def row_counts(self, tables: list[str] | None = None) -> DataFrame:
@@ -126,29 +119,55 @@ class Layer:
 
 
 class AppendLog:
-    """An append-only Parquet dataset keyed by ``key`` columns."""
+    """An append-only Parquet dataset, written in parts.
+
+    Every load writes its entries as the part named by its tag.  A load that is
+    run again replaces its own part, so nothing is repeated and nothing is lost,
+    whatever the entries hold.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.key = list(key)
+
+    def part_path(self, tag: str) -> str:
+        return f"{self.path}/part={hashlib.sha256(tag.encode()).hexdigest()[:32]}"
 
     def read(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.path, self.schema)
+        df = read_or_none(self.spark, self.path, self.schema)
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
-    def append_new(self, entries: DataFrame) -> None:
-        """Append the entries whose key is not yet in the log."""
-        existing = _read_or_none(self.spark, self.path, self.schema)
-        new = entries.select(*self.schema.fieldNames())
-        if existing is not None:
-            # Appending to a dataset the plan reads is safe: its files were
-            # listed when the plan was made, and nothing is overwritten.
-            new = new.join(existing.select(*self.key).distinct(), self.key, "left_anti")
-        new.write.mode("append").parquet(self.path)
-
-    def write_part(self, entries: DataFrame, tag: str) -> None:
-        """Write all entries of the micro-batch ``tag``, in place of those an earlier attempt wrote."""
-        part = hashlib.sha256(tag.encode()).hexdigest()[:32]
-        entries.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/part-{part}")
+    def holds(self, tag: str) -> bool:
+        """Whether the load named ``tag`` has written its part, to the end."""
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.part_path(tag)}/_SUCCESS")
+        return mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(mark)
+
+    def write_part(self, entries: DataFrame, tag: str) -> DataFrame:
+        """Write all entries of the load ``tag``, in place of those an earlier attempt wrote; returns them read back."""
+        entries.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.part_path(tag))
+        return self.spark.read.schema(self.schema).parquet(self.part_path(tag))
+
+
+class SortedLog(AppendLog):
+    """An append-only dataset whose rows lie in folders by the column ``kind``, so that readers list only what they need."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, kind: str):
+        super().__init__(spark, path, schema)
+        self.kind = kind
+
+    def _rows(self, path: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(path).select(*self.schema.fieldNames())
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+
+    def read(self) -> DataFrame:
+        return self._rows(self.path)
+
+    def read_part(self, tag: str) -> DataFrame:
+        return self._rows(self.part_path(tag))
+
+    def write_part(self, entries: DataFrame, tag: str) -> DataFrame:
+        entries.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(self.kind).parquet(self.part_path(tag))
+        return self.read_part(tag)

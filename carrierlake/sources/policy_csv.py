@@ -12,7 +12,7 @@ closed again; any other quote is text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrierlake.functions.parse import ntz_literal
@@ -105,3 +105,33 @@ def parse_policy_files(files: DataFrame, load_time) -> DataFrame:
         "file_name",
         stamp.cast("timestamp_ntz").alias("load_timestamp"),
     )
+
+
+# The same for text as it was written, where a line may also end in a carriage return and a line feed.
+_LINE_END = r"\r?\n"
+_WRITTEN_VALUE = rf" *+(?:{_QUOTED} *+(?=,|{_LINE_END}|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
+_WRITTEN_RECORD = rf"({_WRITTEN_VALUE}(?:,{_WRITTEN_VALUE})*+)(?:{_LINE_END}|\z)"
+
+
+def rejected_records(files: DataFrame) -> DataFrame:
+    """``(file_name, line_number, reason, record_text)``: records that do not fit their file's header.
+
+    ``unterminated_quote``: a value starts with a quote that is never closed, or
+    closed before other text; it encloses nothing then.  ``too_many_values``:
+    more values than the header has names.  Lines count from 1, the header.
+    Equal file names are still two files.
+    """
+    rows = files.select(
+        F.monotonically_increasing_id().alias("file"), "file_name",
+        F.size(F.split(F.split("content", "\n", 2)[0], ",", -1)).alias("names"),
+        F.regexp_replace("content", r"\A[^\n]*+\n?+", "").alias("body"))
+    records = rows.select("file", "file_name", "names", F.posexplode(
+        F.regexp_extract_all("body", F.lit(_WRITTEN_RECORD), F.lit(1))).alias("at", "record_text"))
+    before = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    lines = F.length("record_text") - F.length(F.replace("record_text", F.lit("\n"), F.lit(""))) + 1
+    values = F.regexp_extract_all(F.concat(F.lit(","), "record_text"), F.lit(f",({_WRITTEN_VALUE})"), F.lit(1))
+    unclosed = F.exists("values", lambda v: F.trim(v).startswith('"') & ~F.trim(v).rlike(rf"\A{_QUOTED}\z"))
+    reason = F.when(unclosed, "unterminated_quote").when(F.size("values") > F.col("names"), "too_many_values")
+    return (records.withColumns({"line_number": F.coalesce(F.sum(lines).over(before), F.lit(0)) + 2, "values": values})
+            .withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("file_name", F.col("line_number").cast("bigint").alias("line_number"), "reason", "record_text"))

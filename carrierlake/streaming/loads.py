@@ -13,7 +13,6 @@ wins whatever the arrival order, so no watermark is needed.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carrierlake.plans import pipeline as P
 from carrierlake.schemas import POLICY_FILE_SCHEMA, RAW_CLAIM_SCHEMA, RAW_POLICY_SCHEMA
-from carrierlake.sources.layers import AppendLog
-from carrierlake.sources.policy_csv import parse_policy_files
+from carrierlake.sources.raw_layer import raw_policy_layer
 
 POLICY_TRIGGER = {"processingTime": "5 minutes"}
 CLAIM_TRIGGER = {"processingTime": "1 minute"}
@@ -40,7 +38,7 @@ def _file_stream(spark: SparkSession, schema, path: str, pattern: str | None) ->
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", True).parquet(path)
 
 
 def _start(stream: DataFrame, apply, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -78,7 +76,7 @@ def stream_claim_loads(spark: SparkSession, raw_path: str, root: str, checkpoint
 def stream_curated_refresh(spark: SparkSession, change_log_path: str, root: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Refresh the whole star whenever the validated change feed has new entries."""
-    stream = _file_stream(spark, P.CHANGE_LOG_SCHEMA, change_log_path, None)
+    stream = _file_stream(spark, P.CHANGE_SCHEMA, change_log_path, None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         P.refresh_curated(spark, root, datetime.now().replace(microsecond=0), tag=f"{checkpoint}#{batch_id}")
@@ -96,43 +94,9 @@ def stream_policy_csv_files(spark: SparkSession, files_path: str, raw_root: str,
     records the file names it took; files already taken are skipped.
     """
     stream = _file_stream(spark, POLICY_FILE_SCHEMA, files_path, pattern)
-    taken = ingested_files_log(spark, raw_root)
     stream_name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        load_time = datetime.now().replace(microsecond=0)
-        name = f"{stream_name}-{batch_id}"
-        before = taken.read().where(~F.col("batch").eqNullSafe(name)).select("file_name")
-        new_files = batch.join(before, "file_name", "left_anti").dropDuplicates(["file_name"])
-        records = parse_policy_files(new_files, load_time)
-        records.write.mode("overwrite").parquet(f"{raw_root}/raw_policies/batch={name}")
-        taken.append_new(new_files.select("file_name", F.lit(name).alias("batch")))
+        raw_policy_layer(spark, raw_root).ingest(batch, datetime.now().replace(microsecond=0), f"{stream_name}-{batch_id}")
 
     return _start(stream, apply, checkpoint, trigger, "policy_csv_files")
-
-
-def ingest_policy_files(spark: SparkSession, files: DataFrame, raw_root: str, load_time: datetime) -> None:
-    """Parse pending policy files not taken before and append their records.
-
-    Records land in a new ``batch=`` folder under ``{raw_root}/raw_policies``
-    and the taken file names in the ingested-files log, so running it again
-    over the same files adds nothing.
-    """
-    taken = ingested_files_log(spark, raw_root)
-    name = f"files-{uuid.uuid4().hex}"
-    new_files = files.join(taken.read().select("file_name"), "file_name", "left_anti").dropDuplicates(["file_name"])
-    parse_policy_files(new_files, load_time).write.parquet(f"{raw_root}/raw_policies/batch={name}")
-    taken.append_new(new_files.select("file_name", F.lit(name).alias("batch")))
-
-
-def read_landed_policies(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The raw policy records appended below ``raw_root``."""
-    return (spark.read.schema(RAW_POLICY_SCHEMA).option("recursiveFileLookup", True)
-            .parquet(f"{raw_root}/raw_policies"))
-
-
-def ingested_files_log(spark: SparkSession, raw_root: str) -> AppendLog:
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("batch", T.StringType())])
-    return AppendLog(spark, f"{raw_root}/_ingested_files", schema, ["file_name"])

@@ -12,6 +12,7 @@ from carrierlake.schemas import POLICY_FIELDS, RAW_POLICY_SCHEMA
 from carrierlake.session import run_folder
 from carrierlake.sources import policy_csv as CSV
 from carrierlake.sources.raw import raw_claims, raw_policies
+from carrierlake.sources.raw_layer import raw_policy_layer
 from carrierlake.streaming import loads as S
 
 
@@ -63,13 +64,13 @@ def test_keys_survive_a_refresh_with_new_data(spark, sf0001):
     raw = raw_policies(spark, sf0001)
     claims = raw_claims(spark, sf0001)
     cut = F.col("load_timestamp") <= F.lit("2026-03-01 00:00:00").cast("timestamp_ntz")
-    P.load_policies(spark, root, raw.where(cut))
-    P.load_claims(spark, root, claims.where(cut))
+    P.load_policies(spark, root, raw.where(cut), "early")
+    P.load_claims(spark, root, claims.where(cut), "early")
     P.refresh_curated(spark, root, datetime(2026, 3, 1, 5))
     star = P.star_layer(spark, root)
     before = {t: star.read(t).collect() for t in star.schemas}
-    P.load_policies(spark, root, raw.where(~cut))
-    P.load_claims(spark, root, claims.where(~cut))
+    P.load_policies(spark, root, raw.where(~cut), "late")
+    P.load_claims(spark, root, claims.where(~cut), "late")
     P.refresh_curated(spark, root, datetime(2026, 7, 2, 5))
     after = {t: star.read(t).collect() for t in star.schemas}
     for table, key, sk in [("dim_customer", "customer_id", "customer_key"), ("dim_agent", "agent_id", "agent_key"),
@@ -88,10 +89,10 @@ def test_keys_survive_a_refresh_with_new_data(spark, sf0001):
 def test_batch_ingest_twice_adds_nothing(spark, sf001):
     files = spark.read.parquet(f"{sf001}/policy_csv_files.parquet")
     raw_root = run_folder(spark, "raw")
-    S.ingest_policy_files(spark, files, raw_root, datetime(2026, 7, 1, 2))
-    once = S.read_landed_policies(spark, raw_root).count()
-    S.ingest_policy_files(spark, files, raw_root, datetime(2026, 7, 2, 2))
-    landed = S.read_landed_policies(spark, raw_root)
+    raw_policy_layer(spark, raw_root).ingest(files, datetime(2026, 7, 1, 2))
+    once = raw_policy_layer(spark, raw_root).read().count()
+    raw_policy_layer(spark, raw_root).ingest(files, datetime(2026, 7, 2, 2))
+    landed = raw_policy_layer(spark, raw_root).read()
     assert landed.count() == once > 0
     assert {r.load_timestamp for r in landed.select("load_timestamp").distinct().collect()} == {datetime(2026, 7, 1, 2)}
 
@@ -101,19 +102,19 @@ def test_stream_after_batch_ingest_keeps_its_records(spark, sf001):
     names = sorted(r.file_name for r in files.select("file_name").collect())
     raw_root, landing = run_folder(spark, "raw"), run_folder(spark, "landing")
     files.write.parquet(landing)
-    S.ingest_policy_files(spark, files.where(F.col("file_name") == names[0]), raw_root, datetime(2026, 7, 1, 2))
+    raw_policy_layer(spark, raw_root).ingest(files.where(F.col("file_name") == names[0]), datetime(2026, 7, 1, 2))
     S.stream_policy_csv_files(spark, landing, raw_root, f"{raw_root}/_cp").awaitTermination()
     alone = run_folder(spark, "raw")
-    S.ingest_policy_files(spark, files, alone, datetime(2026, 7, 1, 2))
-    rows = [sorted(map(repr, S.read_landed_policies(spark, r).drop("load_timestamp").collect())) for r in (raw_root, alone)]
+    raw_policy_layer(spark, alone).ingest(files, datetime(2026, 7, 1, 2))
+    rows = [sorted(map(repr, raw_policy_layer(spark, r).read().drop("load_timestamp").collect())) for r in (raw_root, alone)]
     assert rows[0] == rows[1]
 
 
 def test_rejected_rows_survive_a_file_arriving_in_parts(spark, sf0001):
     raw, claims = raw_policies(spark, sf0001), raw_claims(spark, sf0001)
     whole, parts = run_folder(spark, "whole"), run_folder(spark, "parts")
-    P.load_policies(spark, whole, raw)
-    P.load_claims(spark, whole, claims)
+    P.load_policies(spark, whole, raw, "all")
+    P.load_claims(spark, whole, claims, "all")
     # The second part of each is run twice, as after a failure.
     for number in (0, 1, 1):
         P.load_policies(spark, parts, raw.where(F.abs(F.xxhash64(*raw.columns) % 2) == number), tag=f"cp#{number}")
@@ -147,8 +148,8 @@ def test_retried_micro_batch_publishes_once(spark, sf0001):
 
 def test_resubmission_upserts_and_clears_the_quarantine(spark, sf001):
     root = run_folder(spark, "resubmit-test")
-    P.load_policies(spark, root, raw_policies(spark, sf001))
-    P.load_claims(spark, root, raw_claims(spark, sf001))
+    P.load_policies(spark, root, raw_policies(spark, sf001), "all")
+    P.load_claims(spark, root, raw_claims(spark, sf001), "all")
     before = P.claim_quarantine(spark, root).read().count()
     claims_before = P.claim_layer(spark, root).read("validated_claims").count()
     sent = P.resubmit_orphan_claims(spark, root)

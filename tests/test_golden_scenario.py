@@ -92,8 +92,8 @@ def layers(spark):
     raw_c = spark.createDataFrame(CLAIMS, RAW_CLAIM_SCHEMA)
     # Load batch by batch, policies before the claims of the same day.
     for ts in (B1, B2):
-        P.load_policies(spark, root, raw_p.where(raw_p.load_timestamp == ts))
-        P.load_claims(spark, root, raw_c.where(raw_c.load_timestamp.cast("date") == ts.date()))
+        P.load_policies(spark, root, raw_p.where(raw_p.load_timestamp == ts), str(ts))
+        P.load_claims(spark, root, raw_c.where(raw_c.load_timestamp.cast("date") == ts.date()), str(ts))
     P.refresh_curated(spark, root, datetime(2026, 2, 16))
     return root
 
@@ -135,7 +135,7 @@ def test_refresh_keeps_keys_and_replay_changes_nothing(spark, layers):
     star = P.star_layer(spark, layers)
     before = {t: sorted(tuple(r) for r in star.read(t).drop("updated_at").collect()) for t in star.schemas}
     raw_p = spark.createDataFrame(POLICIES, RAW_POLICY_SCHEMA)
-    P.load_policies(spark, layers, raw_p.where(raw_p.load_timestamp == B1))  # replay an old load
+    P.load_policies(spark, layers, raw_p.where(raw_p.load_timestamp == B1), "again")  # replay an old load
     P.refresh_curated(spark, layers, datetime(2026, 2, 17))
     after = {t: sorted(tuple(r) for r in star.read(t).drop("updated_at").collect()) for t in star.schemas}
     assert after == before

@@ -1,11 +1,10 @@
-"""Landing-folder readers and the keyed upsert operator on small rows."""
+"""Landing-folder readers on small files."""
 
 from __future__ import annotations
 
 import os
 from datetime import datetime
 
-from carrierlake.operators.upsert import upsert
 from carrierlake.session import run_folder
 from carrierlake.sources.claims import flatten_claims
 from carrierlake.sources.landing import list_landing_files, read_claim_files
@@ -25,12 +24,3 @@ def test_claim_files_keep_every_line_with_lineage(spark):
     assert [(r.claim_id, r.city) for r in flat] == [("C1", "Reno")]
     listed = list_landing_files(spark, folder).collect()
     assert [(r.file_name, r.size_bytes) for r in listed] == [("clm_a.ndjson", os.path.getsize(f"{folder}/clm_a.ndjson"))]
-
-
-def test_upsert_replaces_inserts_keeps_and_lets_null_overwrite(spark):
-    target = spark.createDataFrame([(1, "a", "t0"), (2, "b", "t0"), (3, "c", "t0")], "k int, v string, created string")
-    source = spark.createDataFrame([(2, None, "t1"), (4, "d", "t1")], "k int, v string, created string")
-    plain = sorted(tuple(r) for r in upsert(target, source, ["k"]).collect())
-    assert plain == [(1, "a", "t0"), (2, None, "t1"), (3, "c", "t0"), (4, "d", "t1")]
-    kept = sorted(tuple(r) for r in upsert(target, source, ["k"], keep=["created"]).collect())
-    assert kept == [(1, "a", "t0"), (2, None, "t0"), (3, "c", "t0"), (4, "d", "t1")]

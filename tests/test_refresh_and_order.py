@@ -45,8 +45,8 @@ def test_refreshed_star_equals_a_rebuilt_one(spark):
     root, landed, keys = run_folder(spark, "refreshed"), [], []
     for day, rows in enumerate(loads, 1):
         landed += rows
-        P.load_policies(spark, root, spark.createDataFrame(rows, RAW_POLICY_SCHEMA))
-        P.load_claims(spark, root, claims)
+        P.load_policies(spark, root, spark.createDataFrame(rows, RAW_POLICY_SCHEMA), f"day {day}")
+        P.load_claims(spark, root, claims, f"day {day}")
         P.refresh_curated(spark, root, datetime(2026, 3, day))
         rebuilt = run_folder(spark, "rebuilt")
         P.backfill(spark, rebuilt, spark.createDataFrame(landed, RAW_POLICY_SCHEMA), claims)
@@ -62,11 +62,11 @@ def test_refreshed_star_equals_a_rebuilt_one(spark):
 def test_claims_before_their_policies_end_like_policies_first(spark, sf0001):
     policies, claims = raw_policies(spark, sf0001), raw_claims(spark, sf0001)
     usual, early = run_folder(spark, "usual"), run_folder(spark, "early")
-    P.load_policies(spark, usual, policies)
-    P.load_claims(spark, usual, claims)
+    P.load_policies(spark, usual, policies, "policies#0")
+    P.load_claims(spark, usual, claims, "claims#0")
     P.load_claims(spark, early, claims, tag="claims#0")
     assert P.claim_layer(spark, early).read("validated_claims").count() == 0
-    P.load_policies(spark, early, policies)
+    P.load_policies(spark, early, policies, "policies#0")
     P.load_claims(spark, early, claims, tag="claims#0")     # the first micro-batch run again
     for read in (lambda root: P.claim_layer(spark, root).read("validated_claims"),
                  # A line with other faults keeps the verdict of its load, unknown policy included.

@@ -50,8 +50,8 @@ def test_stream_with_restart_equals_batch(spark, sf0001):
 def test_change_log_and_curated_stream(spark, sf0001):
     root = run_folder(spark, "changes")
     raw = raw_policies(spark, sf0001)
-    P.load_policies(spark, root, raw)
-    P.load_claims(spark, root, raw_claims(spark, sf0001))
+    P.load_policies(spark, root, raw, "all")
+    P.load_claims(spark, root, raw_claims(spark, sf0001), "all")
     log = P.change_log(spark, root).read()
     assert log.groupBy("feed", "business_key", "load_timestamp").count().where("count > 1").count() == 0
     inserts = log.where("feed = 'POLICY' AND change_type = 'INSERT'").count()
