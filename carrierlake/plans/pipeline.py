@@ -287,6 +287,8 @@ def _admit_waiting_claims(spark: SparkSession, root: str, policies: DataFrame, t
 
     Claims older than their policy's first valid load stay.
     """
+    if claim_layer(spark, root).state() is None:
+        return    # no claims were loaded yet
     folders = [r[0] for r in policies.select(_waiting_folder()).distinct().collect()]
     waiting = JudgedClaims(spark, root).rejected(F.col("folder").isin(folders))
     first = policy_layer(spark, root).read("policy_first_valid").join(policies.select("policy_number").distinct(), "policy_number", "left_semi")
