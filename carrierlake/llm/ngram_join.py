@@ -49,6 +49,8 @@ HASH_BYTES = 1 << 20
 BLOCK_GRAMS = 1_200_000
 SET_GRAMS = 400
 GRAMS_AT_ONCE = 4096
+# Sets (24 bytes each) whose texts are found by sending their ids to every task; beyond that, the texts are shuffled.
+MOST_SENT = 1_000_000
 # Number of a set's outline among its pieces, and the most outlines on either side of one comparison.
 OUTLINE = -1
 BLOCK_OUTLINES = 4096
@@ -278,6 +280,26 @@ def common_grams(a: pd.Series, b: pd.Series) -> pd.Series:
         for x, y in zip(a, b)], dtype="int64")
 
 
+@F.pandas_udf(LongType())
+def outlines_apart(a: pd.Series, b: pd.Series) -> pd.Series:
+    """In how many places two outlines differ, both brought to the shorter length."""
+    apart = []
+    for x, y in zip(a, b):
+        one, other = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        size = min(len(one), len(other))
+        apart.append(int(np.bitwise_count(narrowed(one, size) ^ narrowed(other, size)).sum()))
+    return pd.Series(apart, dtype="int64")
+
+
+def possible_pairs(pairs: DataFrame, sets: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The ``(a, b)`` of ``pairs`` whose outlines do not rule a link out; outlines are far smaller than n-grams."""
+    lines = outlines.join(sets.select("set_key", "n"), "set_key").select("set_key", "n", "grams")
+    both = pairs.join(lines.toDF("a", "na", "outline_a"), "a").join(lines.toDF("b", "nb", "outline_b"), "b")
+    similar_size = both.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+    apart = similar_size.select("a", "b", (F.col("na") + F.col("nb")).alias("n"), outlines_apart("outline_a", "outline_b").alias("apart"))
+    return apart.where((100 + percent) * F.col("apart") <= (100 - percent) * F.col("n")).select("a", "b")
+
+
 def linked_pairs(pairs: DataFrame, sets: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
     """The ``(a, b)`` of ``pairs`` that reach the threshold, overlaps counted per fragment and summed."""
     sizes = sets.select("set_key", "n")
@@ -316,15 +338,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/signatures")
     done.getFileSystem(spark._jsc.hadoopConfiguration()).delete(done, True)
 
-    involved = shared.select("set_key").distinct().join(sets, "set_key").select("set_key", "id", "text_hash")
+    involved = stored(shared.select("set_key").distinct().join(sets, "set_key").select("set_key", "id", "text_hash"), "involved")
+    if involved.count() <= MOST_SENT:
+        involved = F.broadcast(involved)
     # Rows may repeat an id and its text, and a set that is cut twice would count its overlaps twice.
     # Ids and hashes tell which; only the texts of those rows are shuffled.
     repeated = signed.groupBy("id", "text_hash").count().where("count > 1").join(involved, ["id", "text_hash"]).select(
-        involved.columns).checkpoint(eager=True)
+        "set_key", "id", "text_hash").checkpoint(eager=True)
     once = texts.join(involved, ["id", "text_hash"]).select("set_key", "text")
     if not repeated.isEmpty():
-        single = texts.join(involved.join(repeated, "set_key", "left_anti"), ["id", "text_hash"])
-        once = single.unionByName(texts.join(repeated, ["id", "text_hash"]).dropDuplicates(["set_key"])).select("set_key", "text")
+        single = once.join(repeated.select("set_key"), "set_key", "left_anti")
+        once = single.unionByName(texts.join(repeated, ["id", "text_hash"]).dropDuplicates(["set_key"]).select("set_key", "text"))
     pieces = stored(cut_sets(once, words), "pieces")
 
     links = _link_components(shared, sets, pieces.where(F.col("fragment") != OUTLINE),
@@ -357,7 +381,8 @@ def _link_components(shared: DataFrame, sets: DataFrame, pieces: DataFrame, outl
               .agg(F.max(F.struct("weight", "set_key"))["set_key"].alias("a")))
     pairs = stored(shared.join(centre, "signature").where("a <> set_key")
                    .select("a", F.col("set_key").alias("b")).distinct(), "pairs")
-    links = stored(linked_pairs(pairs, sets, pieces, percent), "links-centre")
+    possible = stored(possible_pairs(pairs, sets, outlines, percent), "possible")
+    links = stored(linked_pairs(possible, sets, pieces, percent), "links-centre")
     component = stored(smallest_in_component(links, "a", "b").toDF("set_key", "component"), "components-centre")
     near = stored(_near_outlines(shared, component, sets, outlines, percent), "near")
     return links.union(stored(_links_between(near.union(links), component, sets, pieces, percent), "links-between"))
