@@ -8,6 +8,8 @@ rounded half away from zero (``carrierlake.functions.measures``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -294,13 +296,14 @@ def all_reports(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def compare_reports(left: dict[str, DataFrame], right: dict[str, DataFrame]) -> DataFrame:
-    """``(report_name, unchanged)``: TRUE when both sides hold the same multiset of rows."""
-    from functools import reduce
+    """``(report_name, unchanged)``: TRUE when both sides hold the same multiset of rows.
 
+    Rows count +1 on one side and -1 on the other; equal sides cancel out.
+    Each report is computed once.
+    """
     rows = []
     for name in left:
-        a, b = left[name], right[name]
-        diff = a.exceptAll(b).unionByName(b.exceptAll(a))
-        rows.append(diff.agg((F.count(F.lit(1)) == 0).alias("unchanged"))
-                    .select(F.lit(name).alias("report_name"), "unchanged"))
+        sides = left[name].withColumn("_side", F.lit(1)).unionByName(right[name].withColumn("_side", F.lit(-1)))
+        surplus = sides.groupBy(*left[name].columns).agg(F.sum("_side").alias("_surplus")).where("_surplus <> 0")
+        rows.append(surplus.agg((F.count(F.lit(1)) == 0).alias("unchanged")).select(F.lit(name).alias("report_name"), "unchanged"))
     return reduce(DataFrame.unionByName, rows)
