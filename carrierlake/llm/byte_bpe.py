@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import islice
@@ -30,6 +31,9 @@ from carrierlake.llm.batches import gather_runs, once_per_worker, text_slices
 # Where a text is cut into pieces before merging: contractions, words, numbers,
 # other symbols and white space, each with at most one leading space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for texts of ASCII characters only, which a simpler engine splits in half the time.
+ASCII_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+                 r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 
 # Pairs of the lowest ranks are so frequent that all their places in pieces of up to so many bytes merge together.
 FREQUENT_RANKS = 1500
@@ -109,7 +113,8 @@ def _merge_frequent(tokens: np.ndarray, after: np.ndarray, before: np.ndarray, p
     heapq.heapify(waiting)
     while waiting:
         rank = heapq.heappop(waiting)
-        places = np.unique(np.concatenate(index.pop(rank)))
+        places = index.pop(rank)
+        places = np.sort(places[0]) if len(places) == 1 else np.unique(np.concatenate(places))
         places = places[pairs[places] == rank]
         # One place of a piece at a time: the next one waits, as a merge may form a pair of lower rank.
         first = np.diff(piece_of[places], prepend=-1) != 0
@@ -197,6 +202,7 @@ class Encoder:
         self.ranks = ranks
         self.merges = Merges(ranks)
         self.pattern = regex.compile(pattern)
+        self.ascii_pattern = re.compile(ASCII_PATTERN) if pattern == SPLIT_PATTERN else self.pattern
         self._forget()
 
     def _forget(self) -> None:
@@ -244,9 +250,10 @@ class Encoder:
             sizes.clear()
 
         for text in texts:
-            found = self.pattern.finditer(text or "")
-            if len(text or "") <= 4 * STEP_PIECES:
-                part = self.pattern.findall(text or "")
+            text = text or ""
+            pattern = self.ascii_pattern if text.isascii() else self.pattern
+            if len(text) <= 4 * STEP_PIECES:
+                part = pattern.findall(text)
                 if len(pieces) + len(part) > STEP_PIECES and sizes:
                     flush()
                 pieces += part
@@ -255,7 +262,7 @@ class Encoder:
             # A very long text passes in steps whose counts are summed.
             if sizes:
                 flush()
-            total = 0
+            total, found = 0, pattern.finditer(text)
             while part := [m[0] for m in islice(found, STEP_PIECES)]:
                 pieces += part
                 sizes.append(len(part))

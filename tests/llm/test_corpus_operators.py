@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -70,6 +71,14 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs, texts):
         assert bytes(row["decoded"]).decode() == text
 
 
+def test_ascii_texts_are_split_alike_by_both_patterns():
+    rnd = random.Random(12)
+    every = [chr(c) for c in range(128)]
+    texts = ["".join(rnd.choices(every, k=300)) for _ in range(300)] + ["".join(rnd.choices("a1' \n\tst-", k=200)) for _ in range(300)]
+    usual, simple = regex.compile(byte_bpe.SPLIT_PATTERN), re.compile(byte_bpe.ASCII_PATTERN)
+    assert all(usual.findall(t) == simple.findall(t) for t in texts)
+
+
 def test_exact_copies_equal_grouping_in_memory(docs, texts, nothing):
     lower = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
     groups = collections.defaultdict(list)
