@@ -24,6 +24,7 @@ from carrierlake.plans import audit as A
 from carrierlake.plans import governance as G
 from carrierlake.plans import history as H
 from carrierlake.plans import incremental as I
+from carrierlake.plans import people
 from carrierlake.plans import pipeline as P
 from carrierlake.plans import quality as Q
 from carrierlake.plans import reports as R
@@ -491,8 +492,24 @@ def claim_severity_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return H.claim_severity_by_channel(star(spark, folder)["fact_claim"])
 
 
+def uncovered_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims for losses outside the policy's term, or while it was not active, as known on the day of the incident."""
+    return H.uncovered_claims(validated_tables(spark, folder)[1], V.valid_policy_rows(raw_policies(spark, folder)))
+
+
+def portfolio_movement_by_month(spark: SparkSession, folder: str, as_of: str = DEFAULT_ATTACHMENT_AS_OF) -> DataFrame:
+    """Per agency region, policy line and month before ``as_of``, policies and premium in force, started and ended."""
+    s = star(spark, folder)
+    return H.portfolio_movement_by_month(s["fact_policy"], s["dim_policy"], s["dim_agent"], as_of)
+
+
 # --- quality ---------------------------------------------------------------------
 
+def policy_feed_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per policy load and field, missing and never-seen values against all earlier loads."""
+    return Q.policy_feed_drift(raw_policies(spark, folder))
+
+
 def late_arriving_policies(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
     """Per policy load, valid rows whose term began more than ``days`` before the load."""
     return Q.late_arriving_policies(V.valid_policy_rows(raw_policies(spark, folder)), days)
@@ -529,6 +546,16 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return Q.customer_identity_clusters(validated_tables(spark, folder)[0], connected_components)
 
 
+def merge_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person with all their customer ids, the newest usable contact data and counts."""
+    return people.merge_customer_records(*validated_tables(spark, folder), customer_identity_clusters(spark, folder))
+
+
+def repeated_loss_claims(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
+    """Pairs of claims in which one person may have claimed the same loss twice."""
+    return people.repeated_loss_claims(validated_tables(spark, folder)[1], customer_identity_clusters(spark, folder), days)
+
+
 # --- governance -------------------------------------------------------------------
 
 def _access(spark: SparkSession, folder: str):

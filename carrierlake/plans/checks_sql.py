@@ -629,6 +629,43 @@ SELECT load_timestamp, count(*) AS valid_rows,
 FROM ({_VALID_ROWS}) GROUP BY load_timestamp
 """
 
+UNCOVERED_CLAIMS_SQL = f"""
+WITH judged AS (
+  SELECT c.claim_id, c.policy_number, c.incident_date, v.effective_date, v.expiration_date,
+         upper(trim(v.policy_status, ' ')) AS status, c.total_paid, CAST(v.load_timestamp AS DATE) <= c.incident_date AS known
+  FROM ({VALIDATED_CLAIMS_SQL}) c JOIN ({_VALID_ROWS}) v ON v.policy_number = c.policy_number
+  QUALIFY row_number() OVER (PARTITION BY c.claim_id ORDER BY known DESC, CASE WHEN known THEN v.load_timestamp END DESC,
+    v.load_timestamp, v.source_file DESC, v.expiration_date DESC, v.effective_date DESC, status DESC NULLS LAST) = 1)
+SELECT claim_id, policy_number, incident_date, effective_date, expiration_date, status,
+       CASE WHEN incident_date < effective_date THEN 'BEFORE_TERM' WHEN incident_date >= expiration_date THEN 'AFTER_TERM'
+            WHEN known AND coalesce(status, '') <> 'ACTIVE' THEN 'NOT_ACTIVE' END AS reason, total_paid
+FROM judged WHERE reason IS NOT NULL
+"""
+
+PORTFOLIO_MOVEMENT_BY_MONTH_SQL = f"""
+WITH {_STAR},
+f AS (SELECT agency_region, policy_type, annual_premium AS premium, effective_date AS e, expiration_date AS x
+      FROM fact_policy JOIN dim_agent USING (agent_id) JOIN dim_policy USING (policy_number)),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(e)), TIMESTAMP '2026-06-01', INTERVAL 1 MONTH)) AS DATE) AS month FROM f),
+r AS (SELECT f.*, month, e < month AS opening, e >= month AS started, x <= last_day(month) AS ended, x > last_day(month) AS closing
+      FROM f JOIN m ON e <= last_day(month) AND x >= month)
+SELECT agency_region, policy_type, month,
+       {", ".join(f"count(*) FILTER (WHERE {k})" for k in ("opening", "started", "ended", "closing"))},
+       {", ".join(f"CAST(coalesce(sum(premium) FILTER (WHERE {k}), 0) AS DECIMAL(22,2))" for k in ("opening", "started", "ended", "closing"))}
+FROM r GROUP BY ALL
+"""
+
+POLICY_FEED_DRIFT_SQL = f"""
+WITH v AS ({" UNION ALL ".join(f"SELECT load_timestamp, '{f}' AS field, upper(trim({f}, ' ')) AS value FROM raw_policies" for f in _FIELDS)}),
+n AS (SELECT load_timestamp, field, count(*) AS n, count(*) FILTER (WHERE coalesce(value, '') = '') AS missing FROM v GROUP BY ALL),
+s AS (SELECT *, sum(n) OVER w AS n_before, sum(missing) OVER w AS missing_before FROM n
+      WINDOW w AS (PARTITION BY field ORDER BY load_timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+firsts AS (SELECT field, value, min(load_timestamp) AS load_timestamp FROM v WHERE value <> '' GROUP BY ALL),
+new AS (SELECT field, load_timestamp, count(*) AS new_values FROM firsts GROUP BY ALL)
+SELECT load_timestamp, field, n, missing, {_pct('missing', 'n')}, {_pct('missing_before', 'n_before')}, coalesce(new_values, 0)
+FROM s LEFT JOIN new USING (field, load_timestamp)
+"""
+
 MASKING_KPI_INVARIANCE_SQL = """
 SELECT * FROM (VALUES ('agent_contact_quality', true), ('policy_validation_by_state', true),
   ('claim_matching_coverage', true), ('city_premium_benchmark', true), ('top_cities_by_severity', true),
@@ -712,5 +749,8 @@ ORACLE_SQL: dict[str, str] = {
     "policy_file_header_check": POLICY_FILE_HEADER_CHECK_SQL,
     "claim_payment_ratio_by_type": CLAIM_PAYMENT_RATIO_BY_TYPE_SQL,
     "late_arriving_policies": LATE_ARRIVING_POLICIES_SQL,
+    "uncovered_claims": UNCOVERED_CLAIMS_SQL,
+    "portfolio_movement_by_month": PORTFOLIO_MOVEMENT_BY_MONTH_SQL,
+    "policy_feed_drift": POLICY_FEED_DRIFT_SQL,
     "masking_kpi_invariance": MASKING_KPI_INVARIANCE_SQL,
 }

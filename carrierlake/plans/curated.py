@@ -48,11 +48,9 @@ def _latest_policy_per(validated: DataFrame, key: str) -> DataFrame:
     return latest_per_key(rows, [key], _DIM_ORDER) if key != "policy_number" else rows
 
 
-def customer_rows(validated: DataFrame) -> DataFrame:
-    """Latest validated policy per customer, contact fields standardised."""
-    latest = _latest_policy_per(validated, "customer_id")
-    return latest.select(
-        "customer_id",
+def contact_fields() -> list[Column]:
+    """A policy's customer fields, standardised as the customer dimension holds them."""
+    return [
         trim_spaces("first_name").alias("first_name"),
         trim_spaces("last_name").alias("last_name"),
         F.col("ssn"),
@@ -62,7 +60,12 @@ def customer_rows(validated: DataFrame) -> DataFrame:
         trim_spaces("city").alias("city"),
         upper_trimmed("state").alias("state"),
         trim_spaces("zip").alias("zip"),
-    )
+    ]
+
+
+def customer_rows(validated: DataFrame) -> DataFrame:
+    """Latest validated policy per customer, contact fields standardised."""
+    return _latest_policy_per(validated, "customer_id").select("customer_id", *contact_fields())
 
 
 def agent_rows(validated: DataFrame) -> DataFrame:

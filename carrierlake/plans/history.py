@@ -160,3 +160,64 @@ def claim_severity_by_channel(fact_claim: DataFrame) -> DataFrame:
     return closed.groupBy("report_channel", _month("fnol_datetime").alias("fnol_month")).agg(
         F.count(F.lit(1)).alias("closed_claims"), F.sum(cents("claim_severity")).alias("total")).select(
         "report_channel", "fnol_month", "closed_claims", mean_from_cents("total", "closed_claims").alias("avg_closed_claim_severity"))
+
+
+def uncovered_claims(claims: DataFrame, valid_rows: DataFrame) -> DataFrame:
+    """Claims for losses that the policy did not cover, as it was known on the day of the incident.
+
+    ``valid_rows`` are typed valid policy rows of all loads.  A version counts
+    from the day of its load until the day of the next; the first one also
+    stands for all days before it, when its status was not known yet.  So each
+    claim meets one version of its policy, however many there are.
+    """
+    terms = F.max(F.struct("source_file", "expiration_date", "effective_date", upper_trimmed("policy_status").alias("policy_status")))
+    versions = valid_rows.groupBy("policy_number", "load_timestamp").agg(terms.alias("terms"))
+    loads = Window.partitionBy("policy_number").orderBy("load_timestamp")
+    day, always = F.to_date("load_timestamp"), F.lit(None).cast("date")
+    spans = versions.withColumns({"day": day, "next_day": F.lead(day).over(loads), "number": F.row_number().over(loads)})
+    known = F.struct(F.col("day").alias("since"), F.col("next_day").alias("until"), F.lit(True).alias("status_known"))
+    before = F.when(F.col("number") == 1, F.struct(always.alias("since"), F.col("day").alias("until"), F.lit(False).alias("status_known")))
+    spans = spans.select("policy_number", "terms.*", F.explode(F.array_compact(F.array(known, before))).alias("span")).select(
+        "policy_number", "effective_date", "expiration_date", "policy_status", "span.*").where("since IS NULL OR until IS NULL OR since < until")
+    incident = F.col("incident_date")
+    judged = claims.select("claim_id", "policy_number", "incident_date", "total_paid").join(spans, "policy_number").where(
+        (F.col("since").isNull() | (F.col("since") <= incident)) & (F.col("until").isNull() | (incident < F.col("until"))))
+    reason = (F.when(incident < F.col("effective_date"), "BEFORE_TERM").when(incident >= F.col("expiration_date"), "AFTER_TERM")
+              .when(F.col("status_known") & ~F.col("policy_status").eqNullSafe("ACTIVE"), "NOT_ACTIVE"))
+    return judged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "claim_id", "policy_number", "incident_date", "effective_date", "expiration_date", "policy_status", "reason", "total_paid")
+
+
+def portfolio_movement_by_month(fact_policy: DataFrame, dim_policy: DataFrame, dim_agent: DataFrame, as_of: str) -> DataFrame:
+    """Per agency region, policy line and month before ``as_of``, policies and premium in force, started and ended.
+
+    A policy counts in the month it starts and in the month it ends; running
+    sums give what is in force.  Months in which nothing moved are filled in
+    from the month before them, after the policies have been summed up.
+    """
+    group = ["agency_region", "policy_type"]
+    policies = (fact_policy.select("agent_key", "policy_key", "annual_premium", "effective_date", "expiration_date")
+                .join(dim_policy.select("policy_key", "policy_type"), "policy_key")
+                .join(dim_agent.select("agent_key", "agency_region"), "agent_key"))
+    moves = F.array(F.struct(_month("effective_date").alias("month"), F.lit(True).alias("starts")),
+                    F.struct(_month("expiration_date").alias("month"), F.lit(False).alias("starts")))
+    one = {"policies": F.lit(1), "premium": F.col("annual_premium")}
+    kinds = {"policies": "long", "premium": _AMOUNT}
+    last = F.add_months(_month(F.lit(as_of).cast("date")), -1)
+    moved = (policies.select(*group, "annual_premium", F.explode(moves).alias("move")).select(*group, "annual_premium", "move.*")
+             .where(F.col("month") <= last).groupBy(*group, "month")
+             .agg(*[F.sum(F.when(F.col("starts") == starts, one[what]).otherwise(0)).cast(kinds[what]).alias(f"{name}_{what}")
+                    for name, starts in (("started", True), ("ended", False)) for what in one]))
+    months = Window.partitionBy(*group).orderBy("month")
+    so_far = months.rowsBetween(Window.unboundedPreceding, 0)
+    states = moved.withColumns({
+        **{f"closing_{what}": F.sum(F.col(f"started_{what}") - F.col(f"ended_{what}")).over(so_far).cast(kinds[what]) for what in one},
+        "quiet_until": F.coalesce(F.add_months(F.lead("month").over(months), -1), last)})
+    until = F.when(F.col("closing_policies") > 0, F.col("quiet_until")).otherwise(F.col("month"))
+    filled = states.withColumn("moved", F.col("month")).withColumn("month", F.explode(F.sequence("moved", until, F.expr("INTERVAL 1 MONTH"))))
+    quiet = F.col("month") > F.col("moved")
+    counts = {f"{name}_{what}": F.when(quiet, F.lit(0)).otherwise(F.col(f"{name}_{what}")).cast(kinds[what])
+              for what in one for name in ("started", "ended")}
+    filled = filled.withColumns(counts).withColumns({
+        f"opening_{what}": (F.col(f"closing_{what}") - F.col(f"started_{what}") + F.col(f"ended_{what}")).cast(kinds[what]) for what in one})
+    return filled.select(*group, "month", *[f"{name}_{what}" for what in one for name in ("opening", "started", "ended", "closing")])

@@ -7,7 +7,7 @@ their policy, and repeated records in landed files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrierlake.functions.measures import pct
@@ -15,6 +15,7 @@ from carrierlake.functions.parse import ntz_literal, parse_date, parse_money
 from carrierlake.functions.rules import email_ok, invalid_contact, ssn_ok
 from carrierlake.functions.text import digits_only, is_blank, upper_trimmed
 from carrierlake.operators.latest import latest_per_key
+from carrierlake.schemas import POLICY_FIELDS
 
 
 def latest_raw_policies(raw: DataFrame) -> DataFrame:
@@ -186,3 +187,25 @@ def late_arriving_policies(valid_rows: DataFrame, days: int = 90) -> DataFrame:
         F.count(F.when(lag > days, 1)).alias("late_rows"),
         F.max(lag).cast("int").alias("max_lag_days"),
     )
+
+
+def policy_feed_drift(raw: DataFrame) -> DataFrame:
+    """Per policy load and field, missing values against all earlier loads, and values never seen before.
+
+    Missing values are counted for all fields in one pass, so only one row per
+    load is compared with those before it.  A value is new in its earliest load.
+    """
+    counts = raw.groupBy("load_timestamp").agg(
+        F.count(F.lit(1)).alias("row_count"), *[F.count(F.when(is_blank(f), 1)).alias(f) for f in POLICY_FIELDS])
+    counts = counts.unpivot(["load_timestamp", "row_count"], list(POLICY_FIELDS), "field", "missing_count")
+    values = raw.select("load_timestamp", *[upper_trimmed(f).alias(f) for f in POLICY_FIELDS]).unpivot(
+        "load_timestamp", list(POLICY_FIELDS), "field", "value").where("value != ''")
+    new = (values.groupBy("field", "value").agg(F.min("load_timestamp").alias("load_timestamp"))
+           .groupBy("load_timestamp", "field").agg(F.count(F.lit(1)).alias("new_values")))
+    before = Window.partitionBy("field").orderBy("load_timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    compared = counts.withColumns({
+        "missing_pct": pct("missing_count", "row_count"),
+        "earlier_missing_pct": pct(F.sum("missing_count").over(before), F.sum("row_count").over(before))})
+    return compared.join(new, ["load_timestamp", "field"], "left").select(
+        "load_timestamp", "field", "row_count", "missing_count", "missing_pct", "earlier_missing_pct",
+        F.coalesce("new_values", F.lit(0)).cast("long").alias("new_values"))
