@@ -69,12 +69,16 @@ def sign_of_diff(s1: Column, n1: Column, s2: Column, n2: Column) -> Column:
 
 
 def mean_sort_key(total_cents: Column | str, count: Column | str) -> Column:
-    """floor(total_cents * 10^15 / count), used only to order groups by their mean.
+    """Orders groups by their mean, ``total_cents`` (not negative) over ``count``; equal means get equal keys.
 
-    Two different means s1/n1 and s2/n2 differ by at least 1/(n1*n2) cents, so
-    the key orders them exactly while n1*n2 stays below 10^15 (groups of up to
-    about 30 million rows each); equal means get equal keys.
+    The key is the mean's whole part and its first 30 decimal places.  Two
+    different means s1/n1 and s2/n2 differ by at least 1/(n1*n2), so it tells
+    them apart for groups of up to 10^15 rows each.
     """
-    x = col_(total_cents).cast("decimal(38,0)") * F.lit(10**15).cast("decimal(38,0)")
     n = col_(count).cast("decimal(38,0)")
-    return ((x - F.pmod(x, n)) / n).cast("decimal(38,0)")
+    rest, parts = col_(total_cents).cast("decimal(38,0)"), []
+    for _ in range(3):
+        left = F.pmod(rest, n)
+        parts.append(((rest - left) / n).cast(_WIDE))
+        rest = (left.cast("decimal(15,0)") * F.lit(10**15).cast("decimal(16,0)")).cast("decimal(38,0)")
+    return F.struct(*[part.alias(f"part_{i}") for i, part in enumerate(parts)])

@@ -53,7 +53,7 @@ def with_surrogate_keys(rows: DataFrame, known: DataFrame | None, key: str, surr
     """
     if known is None:
         return number_rows(rows, 0, surrogate)
-    found = rows.join(known, key, "left")
     top = known.agg(F.max(surrogate)).first()[0] or 0
-    new = number_rows(found.where(F.col(surrogate).isNull()).drop(surrogate), int(top), surrogate)
-    return found.where(F.col(surrogate).isNotNull()).unionByName(new)
+    # Only the keys themselves are looked up and numbered first; whole rows are joined once.
+    new = number_rows(rows.select(key).join(known.select(key), key, "left_anti"), int(top), surrogate)
+    return rows.join(known.unionByName(new, allowMissingColumns=True), key)
