@@ -8,7 +8,7 @@ name is noted first, so later loads leave its rows out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrierlake.plans import pipeline as P
@@ -22,9 +22,11 @@ def _replace(table: RangedTable, keys: DataFrame, remaining: DataFrame, tag: str
     lineage = [key, "source_file", "load_timestamp"]
     before = table.read().join(keys, key, "left_semi").select(*lineage)
 
-    def combine(stored: DataFrame | None, touched: DataFrame) -> DataFrame:
-        newest = P.newest_rows(None, remaining)
-        return newest if stored is None else stored.join(touched, key, "left_anti").unionByName(newest)
+    def combine(stored: DataFrame | None, touched: DataFrame, place: dict[str, Column]) -> DataFrame:
+        newest = P.newest_rows(None, remaining, place)
+        if stored is None:
+            return newest
+        return stored.join(touched, key, "left_anti").withColumns(place).unionByName(newest).repartition("slice")
 
     table.merge(keys, combine, tag)
     after = table.read().join(keys, key, "left_semi").select(key, F.struct("source_file", "load_timestamp").alias("now"))
