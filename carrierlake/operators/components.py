@@ -5,7 +5,8 @@ normalised SSN or e-mail).  Labels start as each entity's own id and the
 smallest label flows through shared tokens until nothing changes.  Each round
 is two aggregations (per token, then per entity) that combine map-side, and
 the labels are checkpointed every round so the plan does not grow with the
-number of rounds.  Each round also replaces a label by that label's own label,
+number of rounds.  Tokens of one entity link nothing, so they take no part in
+the rounds.  Each round also replaces a label by that label's own label,
 so a long chain needs far fewer rounds than it has links.
 """
 
@@ -24,7 +25,9 @@ def connected_components(edges: DataFrame, entity: str, token: str) -> DataFrame
     not in ``edges``; callers add them as components of their own.
     """
     checkpoint_root(edges.sparkSession)
-    links = edges.select(entity, token).where(F.col(token).isNotNull()).distinct().checkpoint(eager=True)
+    held = edges.select(entity, token).where(F.col(token).isNotNull()).distinct().checkpoint(eager=True)
+    shared = held.groupBy(token).agg(F.min(entity).alias("_first"), F.max(entity).alias("_last")).where("_first < _last")
+    links = held.join(shared.select(token), token, "left_semi").checkpoint(eager=True)
     labels = links.select(entity).distinct().withColumn("label", F.col(entity)).checkpoint(eager=True)
     while True:
         token_label = links.join(labels, entity).groupBy(token).agg(F.min("label").alias("tl"))
@@ -42,4 +45,4 @@ def connected_components(edges: DataFrame, entity: str, token: str) -> DataFrame
         labels = (updated.drop("_changed").join(above, "label", "left")
                   .select(entity, F.least("label", F.coalesce("_above", "label")).alias("label"))
                   .checkpoint(eager=True))
-    return labels.withColumnRenamed("label", "component")
+    return held.select(entity).distinct().join(labels, entity, "left").select(entity, F.coalesce("label", entity).alias("component"))
