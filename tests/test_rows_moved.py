@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from carrierlake.operators.components import connected_components
+from carrierlake.plans import curated as C
 from carrierlake.plans import pipeline as P
 from carrierlake.plans import validated as V
+from carrierlake.schemas import VALIDATED_POLICY_SCHEMA
 from carrierlake.session import run_folder
 from carrierlake.sources.raw import raw_claims, raw_policies
 from tests.test_plans import plan_text
@@ -19,6 +21,12 @@ def _final_plan(frame) -> str:
     return plan_text(frame).split("\n\n")[0]
 
 
+def _stored_policies(spark):
+    path = run_folder(spark, "policies")
+    spark.createDataFrame([], VALIDATED_POLICY_SCHEMA).write.parquet(path)
+    return spark.read.schema(VALIDATED_POLICY_SCHEMA).parquet(path)
+
+
 def test_a_log_without_entries_moves_no_rows(spark, sf0001):
     root = run_folder(spark, "no-log")
     rows = raw_policies(spark, sf0001).join(P.withdrawn_files(spark, root).read(), "file_name", "left_anti")
@@ -43,6 +51,19 @@ def test_a_merge_moves_rows_once_and_fills_every_range(spark, sf0001):
     assert sorted(map(repr, table.read("validated_policies").collect())) == sorted(map(repr, expected.select(*table.views["validated_policies"]).collect()))
 
 
+def test_customers_are_found_without_moving_other_fields(spark):
+    scans = [line for line in plan_text(C.customer_rows(_stored_policies(spark))).splitlines() if line.startswith("ReadSchema")]
+    assert scans and all("email" in s and "annual_premium" not in s and "source_file" not in s for s in scans)
+
+
+def test_policy_fact_joins_move_flags_not_contact_fields(spark):
+    policies = _stored_policies(spark)
+    keyed = {name: spark.createDataFrame([], f"{key} string, {number} bigint") for name, (key, number) in C._DIM_KEYS.items()}
+    steps = plan_text(C.fact_policy_rows(policies, **keyed)).split("\n\n")
+    moved = [step for step in steps if "Exchange" in step.split("\n")[0] and "Input [" in step]
+    assert moved and not any("email" in step for step in moved)
+
+
 def test_late_policies_give_the_verdicts_of_the_whole_policy_table(spark, sf001):
     flat_path = run_folder(spark, "flat")
     V.flat_claim_lines(raw_claims(spark, sf001)).write.parquet(flat_path)
