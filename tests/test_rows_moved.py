@@ -12,6 +12,7 @@ from carrierlake.plans import pipeline as P
 from carrierlake.plans import validated as V
 from carrierlake.schemas import VALIDATED_POLICY_SCHEMA
 from carrierlake.session import run_folder
+from carrierlake.sources import ranges
 from carrierlake.sources.raw import raw_claims, raw_policies
 from tests.test_plans import plan_text
 
@@ -51,6 +52,37 @@ def test_a_merge_moves_rows_once_and_fills_every_range(spark, sf0001):
     assert sorted(map(repr, table.read("validated_policies").collect())) == sorted(map(repr, expected.select(*table.views["validated_policies"]).collect()))
 
 
+def test_a_merge_leaves_stored_rows_of_other_keys_in_place(spark, sf0001):
+    table = P.policy_layer(spark, run_folder(spark, "in-place"))
+    table.range_rows = 50
+    valid = V.valid_policy_rows(raw_policies(spark, sf0001)).withColumn(P.FIRST_POLICY_LOAD, F.col("load_timestamp"))
+    table.merge(valid, P.newest_rows, "one")
+    before = {r["policy_number"]: r for r in table.read().collect()}
+    again = valid.where(F.col("policy_number").isin(sorted(before)[::9]))
+    later = again.withColumns({"load_timestamp": F.lit("2031-01-01 00:00:00").cast("timestamp_ntz"), "city": F.lit("Later")})
+    shuffled = []
+
+    def combine(stored, delta, place):
+        shuffled.extend(r[0] for r in stored.select("policy_number").collect())
+        return P.newest_rows(stored, delta, place)
+
+    table.merge(later, combine, "two")
+    assert sorted(shuffled) == sorted(before)[::9]
+    after = {r["policy_number"]: r for r in table.read().collect()}
+    assert table.read().count() == len(before) == table.state()["rows"] and set(after) == set(before)
+    assert all(after[k]["city"] == "Later" if k in shuffled else after[k] == before[k] for k in before)
+
+
+def test_a_merge_deals_out_ranges_of_many_files_again(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(ranges, "MOST_FILES", 0)
+    table = P.policy_layer(spark, run_folder(spark, "many-files"))
+    valid = V.valid_policy_rows(raw_policies(spark, sf0001)).withColumn(P.FIRST_POLICY_LOAD, F.col("load_timestamp"))
+    table.merge(valid, P.newest_rows, "one")
+    before, seen = sorted(map(repr, table.read().collect())), []
+    table.merge(valid.limit(1), lambda stored, delta, place: seen.append(stored.count()) or P.newest_rows(stored, delta, place), "two")
+    assert seen == [len(before)] and sorted(map(repr, table.read().collect())) == before
+
+
 def test_customers_are_found_without_moving_other_fields(spark):
     scans = [line for line in plan_text(C.customer_rows(_stored_policies(spark))).splitlines() if line.startswith("ReadSchema")]
     assert scans and all("email" in s and "annual_premium" not in s and "source_file" not in s for s in scans)
