@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from carrierlake.functions.parse import ntz_literal
 from carrierlake.schemas import RAW_CLAIM_SCHEMA, RAW_POLICY_SCHEMA
 from carrierlake.sources.claims import split_claim_files
-from carrierlake.sources.layers import AppendLog
+from carrierlake.sources.layers import COMPRESSION, AppendLog
 from carrierlake.sources.policy_csv import parse_policy_files
 
 _LANDED_SCHEMA = T.StructType([
@@ -49,12 +49,12 @@ class RawLayer:
         if new.isEmpty():
             return
         new = new.dropDuplicates(["file_name"])
-        self.parse(new, load_time).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        self.parse(new, load_time).write.mode("overwrite").parquet(f"{self.path}/batch={batch}", compression=COMPRESSION)
         self.landed.write_part(new.select("file_name", ntz_literal(load_time).alias("load_timestamp"), F.lit(batch).alias("batch")), batch)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Append rows that were landed elsewhere, with the lineage they have, as the load ``batch``."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch}", compression=COMPRESSION)
         files = self.read_batch(batch).select("file_name", "load_timestamp").distinct()
         self.landed.write_part(files.withColumn("batch", F.lit(batch)), batch)
 

@@ -14,6 +14,7 @@ from carrierlake.schemas import VALIDATED_POLICY_SCHEMA
 from carrierlake.session import run_folder
 from carrierlake.sources import ranges
 from carrierlake.sources.raw import raw_claims, raw_policies
+from carrierlake.sources.raw_layer import raw_policy_layer
 from tests.test_plans import plan_text
 
 
@@ -83,6 +84,12 @@ def test_a_merge_deals_out_ranges_of_many_files_again(spark, sf0001, monkeypatch
     assert seen == [len(before)] and sorted(map(repr, table.read().collect())) == before
 
 
+def test_landed_rows_are_stored_as_compactly_as_the_other_layers(spark, sf0001):
+    layer = raw_policy_layer(spark, run_folder(spark, "landed"))
+    layer.append(raw_policies(spark, sf0001), "one")
+    assert all(name.endswith(".zstd.parquet") for name in layer.read().inputFiles())
+
+
 def test_customers_are_found_without_moving_other_fields(spark):
     scans = [line for line in plan_text(C.customer_rows(_stored_policies(spark))).splitlines() if line.startswith("ReadSchema")]
     assert scans and all("email" in s and "annual_premium" not in s and "source_file" not in s for s in scans)
