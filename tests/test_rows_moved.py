@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -90,6 +91,15 @@ def test_landed_rows_are_stored_as_compactly_as_the_other_layers(spark, sf0001):
     assert all(name.endswith(".zstd.parquet") for name in layer.read().inputFiles())
 
 
+def test_a_claim_load_stores_its_lines_only_with_their_verdicts(spark, sf0001, monkeypatch):
+    root, work = run_folder(spark, "claims"), run_folder(spark, "work")
+    monkeypatch.setattr(P, "run_folder", lambda spark, name: work)
+    judged = P._judge_claims(spark, root, raw_claims(spark, sf0001))
+    assert judged.count() == raw_claims(spark, sf0001).count()
+    stored = {c for part in Path(work).iterdir() for c in spark.read.parquet(str(part)).columns}
+    assert "policy_number" in stored and "raw_data" not in stored
+
+
 def test_customers_are_found_without_moving_other_fields(spark):
     scans = [line for line in plan_text(C.customer_rows(_stored_policies(spark))).splitlines() if line.startswith("ReadSchema")]
     assert scans and all("email" in s and "annual_premium" not in s and "source_file" not in s for s in scans)
