@@ -141,3 +141,14 @@ def test_tokens_of_one_entity_stay_out_of_the_rounds(spark, monkeypatch):
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "c string, t string"), "c", "t").collect()))
     assert found == {f"c{i:02d}": "c03" if i in (3, 5, 9) else f"c{i:02d}" for i in range(40)}
     assert sizes[0] == 44 and max(sizes[1:]) == 4
+
+
+def test_a_first_load_counts_its_keys_without_a_lookup(spark, sf0001):
+    root = run_folder(spark, "counted")
+    P.load_policies(spark, root, raw_policies(spark, sf0001), "one")
+    table, entries = P.policy_layer(spark, root), P.change_log(spark, root).read()
+    inserted = P._inserted(entries.withColumnRenamed("business_key", "policy_number"), table, "policy_first_valid")
+    assert "Join" not in _final_plan(inserted) and "Exchange" not in _final_plan(inserted)
+    counted = {r["load_timestamp"]: (r["keys_inserted"], r["keys_updated"]) for r in P.policy_audit_log(spark, root).read().collect()}
+    changes = {(r["load_timestamp"], r["change_type"]): r["count"] for r in entries.groupBy("load_timestamp", "change_type").count().collect()}
+    assert counted == {load: (changes.get((load, "INSERT"), 0), changes.get((load, "UPDATE"), 0)) for load in counted}
