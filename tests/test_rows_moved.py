@@ -143,18 +143,21 @@ def test_tokens_of_one_entity_stay_out_of_the_rounds(spark, monkeypatch):
     assert sizes[0] == 44 and max(sizes[1:]) == 4
 
 
-def test_a_first_build_numbers_policies_where_they_are_stored(spark, sf0001, monkeypatch):
+def test_a_first_build_numbers_policies_and_claims_where_they_are_stored(spark, sf0001, monkeypatch):
     copied, checkpoint = set(), type(spark.range(1)).checkpoint
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda frame, eager=True: copied.update(frame.columns) or checkpoint(frame, eager))
     root = run_folder(spark, "numbered")
     monkeypatch.setattr(ranges, "RANGE_ROWS", 50)    # so that the tables have many files
     P.backfill(spark, root, raw_policies(spark, sf0001), raw_claims(spark, sf0001))
-    assert "customer_id" in copied and "policy_type" not in copied
+    assert "customer_id" in copied and not copied & {"policy_number", "claim_id"}
     star = P.star_layer(spark, root)
     keys = {r["policy_number"]: r["policy_key"] for r in star.read("dim_policy").collect()}
     assert len(P.policy_layer(spark, root).read().inputFiles()) > 4
     assert sorted(keys.values()) == list(range(1, len(keys) + 1))
     assert all(keys[r["policy_number"]] == r["policy_key"] == r["policy_fact_key"] for r in star.read("fact_policy").collect())
+    claims = star.read("fact_claim").collect()
+    assert sorted(r["claim_fact_key"] for r in claims) == list(range(1, len(claims) + 1))
+    assert all(r["policy_key"] == keys[r["policy_number"]] for r in claims)
 
 
 def test_a_first_load_counts_its_keys_without_a_lookup(spark, sf0001):
